@@ -1,0 +1,71 @@
+"""Take in each play exactly once, although events carry no id and may be sent again.
+
+A ledger keeps a SHA-256 digest of every play seen, partitioned by the day of the play. A copy has
+the same time as its original, so a batch is checked against the days it touches and no others.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spinmart.functions import clock
+from spinmart.functions.events import batch_date, is_play, present
+from spinmart.sources.scratch import materialize
+from spinmart.sources.warehouse import Transaction, partitions_touched
+from spinmart.tables import BIGINT, BINARY, DATE, EVENT_COLUMNS, Table, optional, required
+
+PLAY_LEDGER = Table(
+    "play_ledger",
+    (required("digest", BINARY), optional("play_date", DATE), optional("userid", BIGINT)),
+    key="digest",
+    partition="coalesce(cast(play_date AS string), 'undated')",
+)
+
+DAILY_PLAYS = Table(
+    "daily_plays",
+    (required("play_date", DATE), required("plays", BIGINT), required("listeners", BIGINT)),
+    key="play_date",
+    partition="play_date",
+)
+
+
+def _with_digest(plays: DataFrame) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0, which are equal values but would be spelled differently.
+    event = F.struct(*EVENT_COLUMNS).withField("length", F.col("length") + 0.0)
+    digest = F.unhex(F.sha2(F.to_json(event), 256))
+    return plays.withColumns({"digest": digest, "play_date": clock.event_date()})
+
+
+def open_ledger(changes: Transaction, staged_events: DataFrame) -> None:
+    """Start the ledger with the plays of the full load."""
+    plays = _with_digest(staged_events.where(is_play()))
+    changes.overwrite(PLAY_LEDGER, plays.select(PLAY_LEDGER.names).distinct())
+
+
+def admit_new_plays(changes: Transaction, events: DataFrame) -> DataFrame:
+    """Record and return the plays not seen before, once each, with their earliest batch_date."""
+    plays = events.where(is_play())
+    days = partitions_touched(PLAY_LEDGER, _with_digest(plays))
+    arrivals = plays.groupBy(*EVENT_COLUMNS).agg(F.min(batch_date(events)).alias("batch_date"))
+    known = changes.read(PLAY_LEDGER, partitions=days)
+    fresh = materialize(_with_digest(arrivals).join(known, "digest", "left_anti"), "new-plays")
+    changes.append(PLAY_LEDGER, fresh)
+    return fresh
+
+
+def summarize_days(changes: Transaction, new_plays: DataFrame | None = None) -> None:
+    """Count plays and listeners per day from the ledger.
+
+    Given the plays just admitted, only their days are counted again and replaced.
+    """
+    days = None
+    if new_plays is not None:
+        days = partitions_touched(DAILY_PLAYS, new_plays.where(present("play_date")))
+    counts = (
+        changes.read(PLAY_LEDGER, partitions=days)
+        .where(present("play_date"))
+        .groupBy("play_date")
+        .agg(F.count("*").alias("plays"), F.count_distinct("userid").alias("listeners"))
+    )
+    changes.overwrite(DAILY_PLAYS, counts, partitions=days)
