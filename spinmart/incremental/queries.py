@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.functions.events import present
-from spinmart.incremental import backfill, dimensions, level_history, plays, refresh
+from spinmart.functions.events import is_play, present
+from spinmart.incremental import backfill, daily_plays, dimensions, ledger, level_history, refresh
 from spinmart.operators.frames import labelled, stack
 from spinmart.plans import load, star
 from spinmart.sources.dataset import Dataset
@@ -67,9 +67,9 @@ def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_SONGPLAYS)
     with warehouse.transaction() as changes:
-        plays.open_ledger(changes, data.events)
+        ledger.open_ledger(changes, data.events.where(is_play()))
     with warehouse.transaction() as changes:
-        new_plays = plays.admit_new_plays(changes, data.new_events)
+        new_plays = ledger.admit_new_events(changes, data.new_events.where(is_play()))
         star.INSERT_SONGPLAYS.write(changes, new_plays, data.songs)
     fact = warehouse.read(FACT_SONGPLAY, tracking=True)
     return fact.where(present("batch_date")).select(*FACT_SONGPLAY.names, "batch_date")
@@ -89,18 +89,23 @@ def restate_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily play summary before and after late and resent events."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
-        plays.open_ledger(changes, data.events)
-        plays.summarize_days(changes)
-    before = warehouse.read(plays.DAILY_PLAYS).toDF("play_date", "plays_before", "listeners_before")
+        ledger.open_ledger(changes, data.events.where(is_play()))
+        daily_plays.start_summary(changes)
+    before = warehouse.read(daily_plays.DAILY_PLAYS)
     with warehouse.transaction() as changes:
-        plays.summarize_days(changes, plays.admit_new_plays(changes, data.new_events))
+        new_plays = ledger.admit_new_events(changes, data.new_events.where(is_play()))
+        daily_plays.restate(changes, new_plays)
     outcome = (
         F.when(F.col("plays_before") == 0, "inserted")
         .when(F.col("plays") > F.col("plays_before"), "restated")
         .otherwise("kept")
     )
-    both = before.join(warehouse.read(plays.DAILY_PLAYS), "play_date", "right")
-    return both.fillna(0).withColumn("outcome", outcome)
+    return (
+        before.toDF("play_date", "plays_before", "listeners_before")
+        .join(warehouse.read(daily_plays.DAILY_PLAYS), "play_date", "right")
+        .fillna(0)
+        .withColumn("outcome", outcome)
+    )
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:

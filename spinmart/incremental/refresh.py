@@ -4,40 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spinmart.incremental import backfill, dimensions, level_history, plays
+from spinmart.incremental import backfill, daily_plays, dimensions, ledger, level_history
 from spinmart.plans import star
 from spinmart.sources.warehouse import Warehouse
-from spinmart.tables import DIM_SONG, STAGING_EVENTS, STAR_TABLES
+from spinmart.tables import CORE_TABLES, DIM_SONG, STAGING_EVENTS, STAGING_SONGS
 
-MAINTAINED_TABLES = (*STAR_TABLES, plays.DAILY_PLAYS, level_history.LEVEL_HISTORY)
+MAINTAINED_TABLES = (*CORE_TABLES, daily_plays.DAILY_PLAYS, level_history.LEVEL_HISTORY)
 
 
 def prepare(warehouse: Warehouse) -> None:
-    """Derive the play ledger, daily summary and level history from a full load, unless done."""
-    if warehouse.snapshot().exists(plays.PLAY_LEDGER):
+    """Derive the event ledger, daily summary and level history from a full load, unless done."""
+    if warehouse.snapshot().exists(ledger.EVENT_LEDGER):
         return
     with warehouse.transaction() as changes:
         staged = changes.read(STAGING_EVENTS)
-        plays.open_ledger(changes, staged)
-        plays.summarize_days(changes)
+        ledger.open_ledger(changes, staged)
+        daily_plays.start_summary(changes)
         level_history.start_history(changes, staged)
 
 
 def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
     """Bring a fully loaded warehouse up to date with batches of events and songs.
 
-    New plays are matched against the song dimension after its merge. Readers see the dimensions,
-    the fact table and the summaries change at the same moment.
+    New plays are matched against the song dimension after its merge. Readers see staging, the
+    star tables and the summaries change at the same moment.
     """
     prepare(warehouse)
     with warehouse.transaction() as changes:
-        dimensions.merge_users(changes, new_events)
+        songs = new_songs.select(STAGING_SONGS.names).distinct()
+        changes.append(STAGING_SONGS, songs.subtract(changes.read(STAGING_SONGS).distinct()))
         dimensions.merge_songs(changes, new_songs)
         dimensions.merge_artists(changes, new_songs)
-        dimensions.extend_times(changes, new_events)
-        level_history.merge_history(changes, new_events)
-
         backfill.backfill_songs(changes, new_songs)
-        new_plays = plays.admit_new_plays(changes, new_events)
-        star.INSERT_SONGPLAYS.write(changes, new_plays, changes.read(DIM_SONG))
-        plays.summarize_days(changes, new_plays)
+
+        events = ledger.admit_new_events(changes, new_events)
+        changes.append(STAGING_EVENTS, events)
+        dimensions.merge_users(changes, events)
+        dimensions.extend_times(changes, events)
+        star.INSERT_SONGPLAYS.write(changes, events, changes.read(DIM_SONG))
+        daily_plays.restate(changes, events)
+        level_history.merge_history(changes, events)

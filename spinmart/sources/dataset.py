@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spinmart.sources.json_lines import LINES, JsonSources
+from spinmart.sources.warehouse import Snapshot, Warehouse
 from spinmart.tables import DATE, STAGING_EVENTS, STAGING_SONGS, required
 
 _BATCH_DATE = required("batch_date", DATE)
@@ -25,7 +27,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Dataset:
-    """Staged events and songs, the daily batches that followed them, and landed JSON lines."""
+    """Staged events and songs, the daily batches that followed them, and landed JSON lines.
+
+    The folder may also be a warehouse, whose current staging tables are then read.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,7 +38,13 @@ class Dataset:
     def location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    @cached_property
+    def _stored(self) -> Snapshot:
+        return Warehouse(self.spark, self.folder).snapshot()
+
     def read(self, name: str) -> DataFrame:
+        if name in self._stored.table_names:
+            return self._stored.read(self._stored.definition(name))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.location(name))
 
     def stream(self, name: str, **options: str) -> DataFrame:
