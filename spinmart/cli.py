@@ -1,10 +1,11 @@
-"""Build, maintain and query a song play warehouse."""
+"""Build, maintain and query a song play warehouse. An argument @FILE reads options from FILE."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,6 +141,11 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "--warehouse": dict(required=True, help="folder of the stored tables"),
@@ -172,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         "sql": (_sql, ("statement", "--warehouse", "--output", "--show")),
         "query": (_query, ("name", "--data", "--output", "--show")),
     }
-    parser = argparse.ArgumentParser(prog="spinmart", description=__doc__)
+    parser = _Parser(prog="spinmart", description=__doc__, fromfile_prefix_chars="@")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, flags) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)

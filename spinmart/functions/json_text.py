@@ -1,20 +1,24 @@
 """Strict reading of JSON lines with Spark's own parser.
 
-Left to its defaults, that parser turns a quoted "39" into a null integer, accepts single quotes
-and ignores whatever follows the first object. A load must notice all of these, so values are
-read as text and converted here.
+Left to its defaults, that parser turns a quoted "39" or a broken string into a null, accepts single
+quotes and ignores whatever follows the first object. A load must notice all of these, so values
+are read as text and converted here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_KEY = "end of line"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damaged",
+}
+_SEAL_KEY = "seal of the line"
 
 _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -22,6 +26,15 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BEYOND_DOUBLE = r"-?[0-9.]{17}"
 
 
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with the value computed once however often the function looks at it.
+
+    The lambda also keeps the function out of Spark's generated code. Inlined, the conversions of a
+    whole line form a method too long for the JVM to compile, which halves the speed of a load.
+    """
+    return F.transform(F.array(value), function)[0]
+
+
 def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
@@ -29,17 +42,20 @@ def is_blank(line: Column) -> Column:
 def _single_object(line: Column, shape: T.StructType | T.MapType) -> Column:
     """Parse a line that is exactly one JSON object; any other line gives null.
 
-    The line is parsed as the head of a two-element array. The second element carries the line's
-    hash, so it only comes out intact if the parser used up the whole line on one value.
+    The line is parsed in an array between two seals, objects that carry its hash. They only come
+    out in their places if the parser used up the whole line on one value.
     """
-    seal = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_KEY}":"'), seal, F.lit('"}]'))
-    pair = F.from_json(wrapped, T.ArrayType(shape), _STANDARD_JSON)
-    # Passing the array through a lambda parses it once, however often the check looks at it.
-    sealed = F.transform(
-        F.array(pair), lambda both: F.when(F.get(both, 1)[_END_KEY] == seal, F.get(both, 0))
-    )
-    return sealed[0]
+    line_hash = F.xxhash64(line).cast("string")
+    seal = F.concat(F.lit(f'{{"{_SEAL_KEY}":"'), line_hash, F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
+    envelope = T.StructType().add("items", T.ArrayType(shape)).add("damaged", T.StringType())
+
+    def unseal(parsed: Column) -> Column:
+        first, middle, last = (F.get(parsed["items"], n) for n in range(3))
+        in_place = (first[_SEAL_KEY] == line_hash) & (last[_SEAL_KEY] == first[_SEAL_KEY])
+        return F.when(parsed["damaged"].isNull() & in_place, middle)
+
+    return _apply(unseal, F.from_json(sealed, envelope, _STRICT))
 
 
 def object_values(line: Column, keys: Sequence[str]) -> Column:
@@ -48,7 +64,7 @@ def object_values(line: Column, keys: Sequence[str]) -> Column:
     Keys are case-sensitive and the last of a repeated key counts. Strings are decoded, other
     values become JSON text. The struct is null unless the line is exactly one object.
     """
-    by_key = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _END_KEY)])
+    by_key = T.StructType([T.StructField(key, T.StringType()) for key in (*keys, _SEAL_KEY)])
     by_position = T.StructType([T.StructField(f"v{n}", T.StringType()) for n in range(len(by_key))])
     return _single_object(line, by_key).cast(by_position)
 
@@ -73,8 +89,8 @@ def key_types(line: Column) -> Column:
     def describe(entry: Column) -> Column:
         initial = F.substring(entry["value"], 1, 1)
         json_type = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
+            F.when(initial == "s", "string")
+            .when(initial.isNull(), "null")
             .when(initial == "{", "object")
             .when(initial == "[", "array")
             .when(initial.isin("t", "f"), "boolean")
@@ -84,7 +100,7 @@ def key_types(line: Column) -> Column:
             F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type")
         )
 
-    return F.transform(F.transform(F.array(entries), _last_of_each_key)[0], describe)
+    return F.transform(_apply(_last_of_each_key, entries), describe)
 
 
 def _last_of_each_key(entries: Column) -> Column:
@@ -100,18 +116,23 @@ def to_number(text: Column, data_type: T.DataType) -> Column:
 
     Integer types take any spelling of a whole value: 12, 12.0 and 1.2E1, but not 12.5.
     """
-    is_number = text.rlike(rf"\A{_NUMBER}\z")
-    as_double = text.try_cast("double")
-    if isinstance(data_type, T.DoubleType):
-        return F.when(is_number & (F.abs(as_double) < float("inf")), as_double)
+    convert = _to_double if data_type == T.DoubleType() else _to_bigint
+    return _apply(convert, text).try_cast(data_type)
+
+
+def _to_double(text: Column) -> Column:
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(value) < float("inf")), value)
+
 
+def _to_bigint(text: Column) -> Column:
     digits = F.btrim(F.regexp_replace(text, r"[eE].*|[-.]", ""), F.lit("0"))
-    whole = text.try_cast("decimal(38, 0)").try_cast(data_type)
+    whole = text.try_cast("decimal(38, 0)").try_cast("bigint")
     keeps_every_digit = F.btrim(whole.cast("string"), F.lit("-0")) == digits
     return (
-        F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast(data_type))
-        .when(~is_number, None)
-        .when(digits == "", F.lit(0).cast(data_type))
+        F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
+        .when(~text.rlike(rf"\A{_NUMBER}\z"), None)
+        .when(digits == "", 0)
         # The range test keeps absurd exponents away from decimal arithmetic.
-        .when(F.abs(as_double).between(1.0, 1e19) & keeps_every_digit, whole)
+        .when(F.abs(text.try_cast("double")).between(1.0, 1e19) & keeps_every_digit, whole)
     )

@@ -122,7 +122,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, apply all new batches in one commit, and count each table twice."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     load.append(warehouse, load.typed_steps(data.events, data.songs))
-    refresh.prepare(warehouse)
+    with warehouse.transaction() as changes:
+        refresh.prepare(changes)
     before = warehouse.snapshot()
     refresh.refresh(warehouse, data.new_events, data.new_songs)
     after = warehouse.snapshot()

@@ -6,21 +6,26 @@ from pyspark.sql import DataFrame
 
 from spinmart.incremental import backfill, daily_plays, dimensions, ledger, level_history
 from spinmart.plans import star
-from spinmart.sources.warehouse import Warehouse
+from spinmart.sources.warehouse import Transaction, Warehouse
 from spinmart.tables import CORE_TABLES, DIM_SONG, STAGING_EVENTS, STAGING_SONGS
 
 MAINTAINED_TABLES = (*CORE_TABLES, daily_plays.DAILY_PLAYS, level_history.LEVEL_HISTORY)
 
+_JOB = "refresh"
 
-def prepare(warehouse: Warehouse) -> None:
-    """Derive the event ledger, daily summary and level history from a full load, unless done."""
-    if warehouse.snapshot().exists(ledger.EVENT_LEDGER):
+
+def prepare(changes: Transaction) -> None:
+    """Derive the event ledger, daily summary and level history from the staged events.
+
+    This only does work the first time, and after another job has added to the staged events.
+    """
+    if changes.progress(_JOB) == changes.write_count(STAGING_EVENTS):
         return
-    with warehouse.transaction() as changes:
-        staged = changes.read(STAGING_EVENTS)
-        ledger.open_ledger(changes, staged)
-        daily_plays.start_summary(changes)
-        level_history.start_history(changes, staged)
+    staged = changes.read(STAGING_EVENTS)
+    ledger.open_ledger(changes, staged)
+    daily_plays.start_summary(changes)
+    level_history.start_history(changes, staged)
+    changes.note_progress(_JOB, changes.write_count(STAGING_EVENTS))
 
 
 def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
@@ -29,18 +34,25 @@ def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -
     New plays are matched against the song dimension after its merge. Readers see staging, the
     star tables and the summaries change at the same moment.
     """
-    prepare(warehouse)
     with warehouse.transaction() as changes:
-        songs = new_songs.select(STAGING_SONGS.names).distinct()
-        changes.append(STAGING_SONGS, songs.subtract(changes.read(STAGING_SONGS).distinct()))
-        dimensions.merge_songs(changes, new_songs)
-        dimensions.merge_artists(changes, new_songs)
-        backfill.backfill_songs(changes, new_songs)
-
-        events = ledger.admit_new_events(changes, new_events)
-        changes.append(STAGING_EVENTS, events)
-        dimensions.merge_users(changes, events)
-        dimensions.extend_times(changes, events)
-        star.INSERT_SONGPLAYS.write(changes, events, changes.read(DIM_SONG))
-        daily_plays.restate(changes, events)
-        level_history.merge_history(changes, events)
+        prepare(changes)
+        _take_songs(changes, new_songs)
+        _take_events(changes, ledger.admit_new_events(changes, new_events))
+        changes.note_progress(_JOB, changes.write_count(STAGING_EVENTS))
+
+
+def _take_songs(changes: Transaction, songs: DataFrame) -> None:
+    unseen = songs.select(STAGING_SONGS.names).distinct()
+    changes.append(STAGING_SONGS, unseen.subtract(changes.read(STAGING_SONGS).distinct()))
+    dimensions.merge_songs(changes, songs)
+    dimensions.merge_artists(changes, songs)
+    backfill.backfill_songs(changes, songs)
+
+
+def _take_events(changes: Transaction, events: DataFrame) -> None:
+    changes.append(STAGING_EVENTS, events)
+    dimensions.merge_users(changes, events)
+    dimensions.extend_times(changes, events)
+    star.INSERT_SONGPLAYS.write(changes, events, changes.read(DIM_SONG))
+    daily_plays.restate(changes, events)
+    level_history.merge_history(changes, events)

@@ -18,40 +18,53 @@ def pagerank(
 
     A walker without an outgoing edge always jumps. Scores sum to 1, and each is within the
     relative `tolerance` of its limit.
+    """
+    totals = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("total"))
+    # Every step sorts and shuffles the nodes, so they travel as numbers.
+    numbered = materialize(
+        nodes.join(totals, "node", "left").withColumn("id", F.monotonically_increasing_id()),
+        "nodes",
+    )
+    sources = numbered.withColumnRenamed("node", "source")
+    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
+    linked = lookup(lookup(edges, sources, ["source"]), targets, ["target"], skewed_like=edges)
+    share = damping * F.col("weight") / F.col("total")
+    # A loop that carries nothing keeps nodes without incoming edges in every step's result.
+    loops = numbered.select("id", F.col("id").alias("target_id"), F.lit(None).alias("share"))
+    graph = materialize(linked.select("id", "target_id", share.alias("share")).union(loops), "graph")
+
+    scores = _iterate(SaltedRows(graph, ["id"]), numbered.select("id"), 1 - damping, tolerance)
+    return numbered.join(scores, "id").select("node", "score")
+
+
+def _iterate(graph: SaltedRows, nodes: DataFrame, jump: float, tolerance: float) -> DataFrame:
+    """Pass scores along the edges until they have settled.
 
     What a node's score has beyond its inflow must have come from jumps, and in the limit that
     surplus is the same everywhere. Scores grow with the surpluses, so if these differ by at most
     some factor, no score is off by more than that factor.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, ["source"], "inner").select(
-        F.col("source").alias("node"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
-    # A loop that carries nothing keeps nodes without incoming edges in every step's result.
-    loops = nodes.select("node", F.col("node").alias("target"), F.lit(None).alias("share"))
-    graph = SaltedRows(materialize(shares.unionByName(loops), "graph"), ["node"])
-
-    def step(scores: DataFrame) -> DataFrame:
-        return (
-            graph.join(scores)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)).alias("inflow"),
-                F.max(F.when(F.isnull("share"), F.col("score"))).alias("before"),
-            )
-        )
-
-    scores, jump = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    scores = nodes.withColumn("score", F.lit(1.0))
     surplus = F.col("before") - F.col("inflow")
     while True:
         for _ in range(_STEPS_PER_CHECK - 1):
-            scores = step(scores).select("node", (F.col("inflow") + jump).alias("score"))
-        state = materialize(step(scores), "scores")
+            scores = _step(graph, scores).select("id", (F.col("inflow") + jump).alias("score"))
+        state = materialize(_step(graph, scores), "scores")
         least, most, jump, total = state.agg(
             F.min(surplus), F.max(surplus), F.avg(surplus), F.sum("before")
         ).first()
-        scores = state.select("node", (F.col("inflow") + F.lit(jump)).alias("score"))
+        scores = state.select("id", (F.col("inflow") + F.lit(jump)).alias("score"))
         if total is None or most <= least * (1 + tolerance):
             return scores.withColumn("score", F.col("score") / F.lit(total))
+
+
+def _step(graph: SaltedRows, scores: DataFrame) -> DataFrame:
+    """Each node's `inflow` from the given scores, and its own score `before`."""
+    return (
+        graph.join(scores)
+        .groupBy(F.col("target_id").alias("id"))
+        .agg(
+            F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)).alias("inflow"),
+            F.max(F.when(F.isnull("share"), F.col("score"))).alias("before"),
+        )
+    )

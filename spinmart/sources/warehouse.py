@@ -32,13 +32,27 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
 
 
-def _conform(rows: DataFrame, fields: Collection[StructField]) -> list[Column]:
+def _conform(rows: DataFrame, fields: Collection[StructField]) -> list[Column | str]:
     """Pick and type the given columns. Those that `rows` lacks are null."""
-    have = set(rows.columns)
-    return [
-        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in fields
-    ]
+    have = {field.name: field.dataType for field in rows.schema}
+
+    def pick(field: StructField) -> Column | str:
+        if have.get(field.name) == field.dataType:
+            return field.name
+        value = F.col(field.name) if field.name in have else F.lit(None)
+        return value.cast(field.dataType).alias(field.name)
+
+    return [pick(field) for field in fields]
+
+
+def _arrange(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows into the table's layout: few files per partition, in sort-key order."""
+    if not table.partition:
+        return balanced_sort(rows, table.sort_key) if table.sort_key else rows
+    rows = rows.withColumn(_PART, F.expr(table.partition))
+    if table.sort_key:
+        return balanced_sort(rows, (_PART, *table.sort_key))
+    return rows.hint("rebalance", _PART)
 
 
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
@@ -131,12 +145,7 @@ class Transaction(Snapshot):
         self.create(table)
         entry = self._entry(table.name)
 
-        rows = rows.select(_conform(rows, table.columns + table.tracking))
-        order = table.sort_key
-        if table.partition:
-            rows, order = rows.withColumn(_PART, F.expr(table.partition)), (_PART, *order)
-        if order:
-            rows = balanced_sort(rows, order)
+        rows = _arrange(table, rows.select(_conform(rows, table.columns + table.tracking)))
         if table.identity:
             # Numbered in the writing task, after the last shuffle: a retried task writes its own
             # id range again and cannot collide with another's.
@@ -216,6 +225,8 @@ class Warehouse:
         """Commit the changes of the block when it ends, unless it raises."""
         changes = Transaction(self.snapshot())
         yield changes
+        if changes.state == changes.base.state:
+            return
         with self._committing:
             state = _rebase(changes, self.snapshot())
             target = self._commit_file(self._version + 1)

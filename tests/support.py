@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinmart.sources.dataset import SCHEMAS
-from spinmart.sources.json_lines import PATHS
+from spinmart.sources.json_lines import PATHS, JsonSources
 from spinmart.sql_specs import sql_spec
 from spinmart.tables import EVENT_COLUMNS
 
@@ -54,10 +56,13 @@ def song(**values) -> dict:
 
 
 def lines(texts: Iterable[str], file_path: str = "logs/2021/01/a.json", first_id: int = 1) -> list:
-    return [
-        {"line_id": n, "file_path": file_path, "delivered_at": datetime(2021, 1, 5), "raw_line": text}
-        for n, text in enumerate(texts, start=first_id)
-    ]
+    origin = {"file_path": file_path, "delivered_at": datetime(2021, 1, 5)}
+    return [origin | {"line_id": n, "raw_line": text} for n, text in enumerate(texts, first_id)]
+
+
+def log_line(row: Mapping) -> str:
+    """An event as the app logs it."""
+    return json.dumps({LOG_KEYS[name]: value for name, value in row.items()})
 
 
 def path_rows(keys: Mapping[str, str] = LOG_KEYS) -> list[dict]:
@@ -91,6 +96,20 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_json_sources(
+    folder: Path, logs: Mapping[str, Iterable[str]], songs: Mapping[str, Iterable[str]]
+) -> JsonSources:
+    """Two trees of JSON files with the given lines under each path, and the usual mapping file."""
+    for tree, files in {"logs": logs, "songs": songs}.items():
+        for name, texts in files.items():
+            path = folder / tree / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text("\n".join(texts), encoding="utf-8")
+    mapping = folder / "mapping.json"
+    mapping.write_text(json.dumps({"jsonpaths": [row["json_path"] for row in path_rows()]}))
+    return JsonSources(str(folder / "logs"), str(mapping), str(folder / "songs"))
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as db:
         for name in INPUT_SCHEMAS:
@@ -103,6 +122,12 @@ def rows_of(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def stored_files(rows: DataFrame) -> list[pa.Table]:
+    """The content of each Parquet file behind a stored table, in the order of the file names."""
+    paths = sorted(unquote(urlparse(location).path) for location in rows.inputFiles())
+    return [pq.ParquetFile(path).read() for path in paths]
+
+
 def _comparable(rows: pa.Table) -> list[tuple]:
     def sort_key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -148,4 +173,5 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
