@@ -24,6 +24,7 @@ def backfill_songs(changes: Transaction, new_songs: DataFrame) -> None:
         waiting.drop("song_id", "artist_id", "resolved_on"), arrivals, ["unmatched_title"], "left"
     )
     kept_while_unmatched = {
-        name: F.when(F.isnull("song_id"), F.col(name)) for name in ("songplay_id", "unmatched_title")
+        name: F.when(F.isnull("song_id"), F.col(name))
+        for name in ("songplay_id", "unmatched_title")
     }
     changes.overwrite(FACT_SONGPLAY, matched.withColumns(kept_while_unmatched), [UNMATCHED])

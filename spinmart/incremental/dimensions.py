@@ -61,6 +61,8 @@ def with_outcome(table: Table, before: DataFrame, after: DataFrame) -> DataFrame
     values = F.struct(*table.names[1:])
     old = before.select(table.key, values.alias("old"))
     outcome = (
-        F.when(F.isnull("old"), "inserted").when(F.col("old") == values, "kept").otherwise("updated")
+        F.when(F.isnull("old"), "inserted")
+        .when(F.col("old") == values, "kept")
+        .otherwise("updated")
     )
     return after.join(old, table.key, "left").withColumn("outcome", outcome).drop("old")

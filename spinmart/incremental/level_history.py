@@ -38,6 +38,11 @@ LEVEL_HISTORY = Table(
 )
 
 
+def level_periods(events: DataFrame) -> DataFrame:
+    """The rows of the history that `events` tell, without storing them."""
+    return _periods(_sightings(events))
+
+
 def start_history(changes: Transaction, staged_events: DataFrame) -> None:
     """Store the history that the events of the full load tell."""
     changes.overwrite(LEVEL_SIGHTINGS, _sightings(staged_events))

@@ -19,13 +19,13 @@ def prepare(changes: Transaction) -> None:
 
     This only does work the first time, and after another job has added to the staged events.
     """
-    if changes.progress(_JOB) == changes.write_count(STAGING_EVENTS):
+    if changes.progress(_JOB) == _last_staged(changes):
         return
     staged = changes.read(STAGING_EVENTS)
     ledger.open_ledger(changes, staged)
     daily_plays.start_summary(changes)
     level_history.start_history(changes, staged)
-    changes.note_progress(_JOB, changes.write_count(STAGING_EVENTS))
+    changes.note_progress(_JOB, _last_staged(changes))
 
 
 def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
@@ -38,7 +38,11 @@ def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -
         prepare(changes)
         _take_songs(changes, new_songs)
         _take_events(changes, ledger.admit_new_events(changes, new_events))
-        changes.note_progress(_JOB, changes.write_count(STAGING_EVENTS))
+        changes.note_progress(_JOB, _last_staged(changes))
+
+
+def _last_staged(changes: Transaction) -> list[str]:
+    return changes.folders(STAGING_EVENTS)[-1:]
 
 
 def _take_songs(changes: Transaction, songs: DataFrame) -> None:

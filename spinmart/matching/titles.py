@@ -67,22 +67,16 @@ def suggest_titles(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> D
     Artists and titles are compared in lower case.
     """
     played = events.where(is_play("artist", "song"))
-    unknown = (
-        lookup(
-            played.groupBy("artist", "song").agg(F.count("*").alias("plays")),
-            songs.select(F.col("title").alias("song")).distinct(),
-            ["song"],
-            "left_anti",
-            skewed_like=played,
-        )
+    counts = played.groupBy("artist", "song").agg(F.count("*").alias("plays"))
+    known = songs.select(F.col("title").alias("song")).distinct()
+    unknown = materialize(
+        lookup(counts, known, ["song"], "left_anti", skewed_like=played), "unknown-titles"
     ).withColumns({"credited": F.lower("artist"), "typed": F.lower("song")})
     catalogue = (
         songs.groupBy(F.lower("artist_name").alias("credited"), "title")
         .agg(F.min("song_id").alias("song_id"))
         .withColumn("listed", F.lower("title"))
     )
-    near = join_within_edits(
-        materialize(unknown, "unknown-titles"), catalogue, ["credited"], "typed", "listed", max_edits
-    )
+    near = join_within_edits(unknown, catalogue, ["credited"], "typed", "listed", max_edits)
     best = first_per_key(near, ["artist", "song"], ["distance", "song_id", "title"])
     return best.select("artist", "song", "song_id", "title", "distance", "plays")

@@ -29,7 +29,8 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
     )
     # The history is measured in days with any play, so that a stray date does not stretch it.
     calendar = days.select("day").distinct()
-    days_now, days_then = calendar.agg(F.count("*"), F.count_if(F.col("day") < -HORIZON_DAYS)).first()
+    known_in_training = F.col("day") < -HORIZON_DAYS
+    days_now, days_then = calendar.agg(F.count("*"), F.count_if(known_in_training)).first()
     history_days = F.when(F.col("training"), max(days_then, 1)).otherwise(max(days_now, 1))
 
     def plays(condition: Column) -> Column:
@@ -37,6 +38,7 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
     age = F.col("age")
     usual_plays = F.col("all_plays") * HORIZON_DAYS / history_days
+    features = array_to_vector(F.array(F.log1p("recent_plays"), F.log1p(usual_plays)))
     cases = materialize(
         backtest.with_both_origins(days)
         .groupBy("artist", "training")
@@ -47,7 +49,7 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
         )
         .where(F.col("all_plays") > 0),
         "forecast-cases",
-    ).withColumn("features", array_to_vector(F.array(F.log1p("recent_plays"), F.log1p(usual_plays))))
+    ).withColumn("features", features)
     training, current = cases.where(F.col("training")), cases.where(~F.col("training"))
 
     forecast = usual_plays
@@ -59,7 +61,8 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
 def score(forecasts: DataFrame, later_events: DataFrame, cutoff_ms: int) -> DataFrame:
     """The mean squared log error, against that of repeating the last two weeks."""
-    truth = later_events.where(is_play() & backtest.within_horizon(cutoff_ms)).groupBy("artist").count()
+    later_plays = later_events.where(is_play() & backtest.within_horizon(cutoff_ms))
+    truth = later_plays.groupBy("artist").count()
 
     def error(guess: str) -> Column:
         return F.avg((F.log1p(guess) - F.log1p(F.coalesce("count", F.lit(0)))) ** 2)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def stack(frames: Iterable[DataFrame], *, fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, by column name. With `fill_missing`, absent columns are null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, fill_missing), frames)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

@@ -28,10 +28,10 @@ def pagerank(
     sources = numbered.withColumnRenamed("node", "source")
     targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("target_id"))
     linked = lookup(lookup(edges, sources, ["source"]), targets, ["target"], skewed_like=edges)
-    share = damping * F.col("weight") / F.col("total")
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
     # A loop that carries nothing keeps nodes without incoming edges in every step's result.
     loops = numbered.select("id", F.col("id").alias("target_id"), F.lit(None).alias("share"))
-    graph = materialize(linked.select("id", "target_id", share.alias("share")).union(loops), "graph")
+    graph = materialize(linked.select("id", "target_id", share).union(loops), "graph")
 
     scores = _iterate(SaltedRows(graph, ["id"]), numbered.select("id"), 1 - damping, tolerance)
     return numbered.join(scores, "id").select("node", "score")

@@ -96,6 +96,7 @@ def _candidates(members: DataFrame, threshold: float, least_size: int) -> DataFr
     small, large = F.col("small"), F.col("large")
     sizes = small["size"] + large["size"]
     unseen = F.when(small["tier"] <= large["tier"], small["beyond"]).otherwise(large["beyond"])
+    needed = F.col("sizes") * threshold / (1 + threshold)
     return (
         join_many(role("large"), role("small"), ["item"])
         .where((small < large) & (small["owner"] != large["owner"]))
@@ -107,8 +108,6 @@ def _candidates(members: DataFrame, threshold: float, least_size: int) -> DataFr
             unseen.alias("unseen"),
         )
         .count()
-        .where(
-            F.col("count") + F.col("unseen") + _SLACK >= F.col("sizes") * threshold / (1 + threshold)
-        )
+        .where(F.col("count") + F.col("unseen") + _SLACK >= needed)
         .select("small", "large", "sizes")
     )

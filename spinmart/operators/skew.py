@@ -21,9 +21,11 @@ _FEWEST_SAMPLED_ROWS = 5
 def scatter(rows: DataFrame) -> Column:
     """A number that differs between rows, and between identical rows of different input splits.
 
-    It does not depend on row order, so a retried task sends every row to the same place again.
+    A retried task must send every row to the same place again. So the number depends neither on
+    row order nor on floating-point columns, whose sums change with that order.
     """
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.xxhash64(*exact, F.spark_partition_id())
 
 
 def balanced_sort(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:

@@ -14,10 +14,10 @@ WITH layout (source, names) AS (
            END AS integer_range,
            name IN ('length', 'artist_latitude', 'artist_longitude', 'duration') AS is_real,
            name IN ('artist_id', 'artist_name', 'song_id', 'title') AS is_required
-    FROM (SELECT source, unnest(names) AS name, generate_subscripts(names, 1) AS column_no FROM layout)
+    FROM layout, unnest(names) WITH ORDINALITY AS listed (name, column_no)
     LEFT JOIN log_paths USING (column_no)
 ), lines AS (
-    SELECT *, CASE WHEN json_valid(raw_line) THEN json_type(raw_line) = 'OBJECT' ELSE false END AS ok
+    SELECT *, if(json_valid(raw_line), json_type(raw_line) = 'OBJECT', false) AS ok
     FROM (SELECT 'logs' AS source, * FROM log_lines UNION ALL SELECT 'songs', * FROM song_lines)
     WHERE regexp_matches(raw_line, '\S')
 ), cells AS (

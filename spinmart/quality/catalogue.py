@@ -13,6 +13,7 @@ from spinmart.functions import clock
 from spinmart.functions.events import FACT_NEEDS, is_complete_play, is_play, present
 from spinmart.functions.text import fold
 from spinmart.operators.skew import lookup
+from spinmart.sources.scratch import materialize
 
 
 def reconcile(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -69,6 +70,33 @@ def shared_titles(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
+def borrowed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The artists credited with fact rows of plays that name another artist, and with how many.
+
+    The fact table compares titles only, so a cover or a namesake collects the original's plays.
+    Artist names are compared without regard to case and spacing.
+    """
+    named = events.where(is_play(*FACT_NEEDS, "song", "artist"))
+    per_name = materialize(
+        named.groupBy(F.col("song").alias("title"), fold("artist").alias("name")).count(), "named"
+    )
+    per_title = per_name.groupBy("title").agg(F.sum("count").alias("plays"))
+    credits = songs.groupBy("title", fold("artist_name").alias("name"), "artist_id").agg(
+        F.count("*").alias("copies")
+    )
+    played = lookup(credits, per_title, ["title"], "inner", skewed_like=songs)
+    by_others = F.col("plays") - F.coalesce("count", F.lit(0))
+    return (
+        lookup(played, per_name, ["title", "name"], skewed_like=credits)
+        .groupBy("artist_id")
+        .agg(
+            F.sum(F.col("copies") * F.col("plays")).alias("fact_rows"),
+            F.sum(F.col("copies") * by_others).alias("borrowed_rows"),
+        )
+        .where(F.col("borrowed_rows") > 0)
+    )
+
+
 def missing_titles(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Played titles that the catalogue lacks; a variant differs only in case or spacing."""
     missing = (

@@ -14,8 +14,8 @@ from spinmart.tables import DIMENSIONS, FACT_SONGPLAY, TEXT, Table
 TEXT_LIMIT_BYTES = 256
 
 
-def _row_per_column(table: Table, rows: DataFrame, measures: list[Column]) -> DataFrame:
-    """Evaluate one struct of aggregates per column in a single pass over the rows."""
+def row_per_measure(table: Table, rows: DataFrame, measures: list[Column]) -> DataFrame:
+    """Evaluate structs of aggregates in a single pass over the rows; each becomes a report row."""
     measured = rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
     return labelled(measured, table_name=table.name)
 
@@ -49,7 +49,7 @@ def missing_values(tables: Mapping[Table, DataFrame]) -> DataFrame:
         )
 
     return stack(
-        _row_per_column(table, rows, [measure(name) for name in table.required_names])
+        row_per_measure(table, rows, [measure(name) for name in table.required_names])
         for table, rows in tables.items()
     )
 
@@ -67,7 +67,7 @@ def overlong_text(tables: Mapping[Table, DataFrame], limit: int = TEXT_LIMIT_BYT
         )
 
     return stack(
-        _row_per_column(table, rows, [measure(c.name) for c in table.columns if c.dataType == TEXT])
+        row_per_measure(table, rows, [measure(c.name) for c in table.columns if c.dataType == TEXT])
         for table, rows in tables.items()
     )
 
@@ -78,24 +78,20 @@ def orphans(tables: Mapping[Table, DataFrame]) -> DataFrame:
     Fact and dimension keys meet in one aggregation instead of four joins, so the fact table is
     read once and its hot keys are counted before they are shuffled.
     """
-
-    def entry(table: Table, value: Column, fact_rows: int) -> Column:
-        return F.struct(
-            F.lit(table.key).alias("column_name"),
-            value.cast("string").alias("value"),
-            F.lit(fact_rows).alias("fact_rows"),
-        )
-
+    keys = [table.key for table in DIMENSIONS]
+    each_key = F.explode(F.lit(keys)).alias("column_name")
     fact = tables[FACT_SONGPLAY]
-    used = fact.select(F.inline(F.array(*(entry(t, F.col(t.key), 1) for t in DIMENSIONS))))
-    known = [tables[t].select(F.inline(F.array(entry(t, F.col(t.key), 0)))) for t in DIMENSIONS]
-    always_listed = fact.sparkSession.range(1).select(
-        F.inline(F.array(*(entry(table, F.lit(None), 0) for table in DIMENSIONS)))
+    used = (
+        fact.select(*keys, each_key, F.lit(1).alias("uses"))
+        .withColumns({key: F.when(F.col("column_name") == key, F.col(key)) for key in keys})
+        .dropna(how="all", subset=keys)
     )
+    known = [labelled(tables[t].select(t.key), column_name=t.key, uses=0) for t in DIMENSIONS]
+    always_listed = labelled(fact.sparkSession.range(1).select(each_key), uses=0)
     per_value = (
-        stack([used.where(F.isnotnull("value")), *known, always_listed])
-        .groupBy("column_name", "value")
-        .agg(F.sum("fact_rows").alias("uses"), (F.min("fact_rows") > 0).alias("orphaned"))
+        stack([used, *known, always_listed], fill_missing=True)
+        .groupBy("column_name", *keys)
+        .agg(F.sum("uses").alias("uses"), (F.min("uses") > 0).alias("orphaned"))
     )
     return per_value.groupBy("column_name").agg(
         F.sum("uses").alias("checked_rows"),

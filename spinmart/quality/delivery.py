@@ -49,6 +49,32 @@ def lateness(new_events: DataFrame, staged_events: DataFrame) -> DataFrame:
     return counts.withColumn("batch_share", F.col("event_count") / batch_size)
 
 
+def daily_volume(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+    """Each day's events beside the usual number: the median of that weekday in earlier weeks.
+
+    A day off by more than `factor` is a drop or a spike, such as a lost or doubled delivery. Days
+    without any event are listed too if one was expected.
+    """
+    days = events.where(present("ts")).groupBy(clock.event_date().alias("event_date")).count()
+    weeks_later, count, usual = F.col("weeks_later"), F.col("event_count"), F.col("usual_count")
+    verdict = (
+        F.when(usual.isNull(), "no_history")
+        .when(count * factor < usual, "drop")
+        .when(count > usual * factor, "spike")
+        .otherwise("normal")
+    )
+    return (
+        days.withColumn("weeks_later", F.explode(F.lit(list(range(weeks + 1)))))
+        .groupBy(F.date_add("event_date", 7 * weeks_later).alias("event_date"))
+        .agg(
+            F.sum(F.when(weeks_later == 0, F.col("count")).otherwise(0)).alias("event_count"),
+            F.median(F.when(weeks_later > 0, F.col("count"))).alias("usual_count"),
+        )
+        .where(F.col("event_date") <= days.agg(F.max("event_date")).scalar())
+        .withColumn("verdict", verdict)
+    )
+
+
 def lost_items(events: DataFrame) -> DataFrame:
     """The holes in each session's item numbers, which show where events were lost."""
     items = events.where(present("sessionid")).withColumnRenamed("sessionid", "session_id")

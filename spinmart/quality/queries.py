@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinmart.operators.frames import stack
 from spinmart.plans import star
-from spinmart.quality import catalogue, constraints, delivery, profile
+from spinmart.quality import catalogue, constraints, delivery, plausibility, profile
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.json_lines import read_paths
 from spinmart.sources.warehouse import Warehouse
@@ -56,6 +56,11 @@ def check_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.overlong_text(_staged(Dataset(spark, data_dir)))
 
 
+def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows whose values have the right type but cannot be true, counted by rule."""
+    return plausibility.implausible_rows(_staged(Dataset(spark, data_dir)))
+
+
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, cardinality and skew of every staged column."""
     staged = _staged(Dataset(spark, data_dir))
@@ -82,6 +87,11 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness(data.new_events, data.events)
 
 
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's events against those of the same weekday before, with drops and spikes marked."""
+    return delivery.daily_volume(Dataset(spark, data_dir).events)
+
+
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of item numbers missing from each session."""
     return delivery.lost_items(Dataset(spark, data_dir).events)
@@ -99,6 +109,12 @@ def title_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.shared_titles(data.events, data.songs)
 
 
+def misattributed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artists whom the title match credits with other artists' plays."""
+    data = Dataset(spark, data_dir)
+    return catalogue.borrowed_plays(data.events, data.songs)
+
+
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The played titles missing from the catalogue, spelling variants told from real gaps."""
     data = Dataset(spark, data_dir)

@@ -17,7 +17,8 @@ FROM (
            count(*), count(*) - count(start_time)
     FROM distinct_start_times
     UNION ALL
-    SELECT 'fact_songplay', unnest(['songplay_id', 'start_time', 'user_id', 'user_agent']), count(*),
+    SELECT 'fact_songplay', unnest(['songplay_id', 'start_time', 'user_id', 'user_agent']),
+           count(*),
            count(*) - unnest([count(*), count(ts), count(userid), count(useragent)])
     FROM (FROM staging_events WHERE page = 'NextSong')
     LEFT JOIN staging_songs ON song = title

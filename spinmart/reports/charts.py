@@ -33,8 +33,8 @@ def top_songs(events: DataFrame, songs: DataFrame, size: int = 100) -> DataFrame
         .withColumn("place", F.row_number().over(Window.orderBy(*order))),
         "top-songs",
     )
-    their_rows = lookup(songs.select("song_id", "title", "artist_id"), winners, ["song_id"], "inner")
-    their_rows = materialize(their_rows.distinct(), "top-song-rows")
+    names = songs.select("song_id", "title", "artist_id")
+    their_rows = materialize(lookup(names, winners, ["song_id"], "inner").distinct(), "top-names")
     listeners = (
         join_many(plays.select("title", "userid"), their_rows.select("title", "song_id"), ["title"])
         .groupBy("song_id")

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spinmart.reports import audience, capacity, charts, listeners, sessions, sketches, wide
+from spinmart.incremental.level_history import level_periods
+from spinmart.reports import (
+    audience,
+    capacity,
+    charts,
+    listeners,
+    sessions,
+    sketches,
+    subscriptions,
+    wide,
+)
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.warehouse import Warehouse
 
@@ -73,6 +83,21 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return listeners.upgrade_funnel(Dataset(spark, data_dir).events)
 
 
+def daily_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's upgrades and downgrades, and how long the level before them had lasted."""
+    return subscriptions.level_changes(level_periods(Dataset(spark, data_dir).events))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play in several sessions at once, and how habitually."""
+    return subscriptions.shared_accounts(Dataset(spark, data_dir).events)
+
+
+def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's part of a month's subscription fees, split by play and split by subscriber."""
+    return subscriptions.royalty_shares(Dataset(spark, data_dir).events)
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Times, plays, and entry and exit page of every session."""
     return sessions.summaries(Dataset(spark, data_dir).events)

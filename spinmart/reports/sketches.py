@@ -43,7 +43,8 @@ def estimate_listeners(sketches: DataFrame) -> DataFrame:
 
     Sketches of the same week merge, so those of later batches can simply be appended.
     """
-    return sketches.groupingSets([["artist", "week_start"], ["artist"]], "artist", "week_start").agg(
+    weekly = ["artist", "week_start"]
+    return sketches.groupingSets([weekly, ["artist"]], *weekly).agg(
         F.sum("plays").alias("plays"),
         F.hll_sketch_estimate(F.hll_union_agg("listener_sketch")).alias("listeners"),
     )
@@ -67,7 +68,8 @@ def heavy_titles(events: DataFrame, share: float = 0.002) -> DataFrame:
 
     The counts are exact: each task sums its own titles first, which makes a sketch unnecessary.
     """
-    counts = events.where(is_play("song")).groupBy("song").agg(F.count("*").alias("estimated_plays"))
+    plays = events.where(is_play("song"))
+    counts = plays.groupBy("song").agg(F.count("*").alias("estimated_plays"))
     return counts.withColumn("total_plays", counts.agg(F.sum("estimated_plays")).scalar()).where(
         F.col("estimated_plays") / F.col("total_plays") >= share
     )

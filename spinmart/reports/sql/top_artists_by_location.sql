@@ -4,6 +4,9 @@ SELECT location,
        artist_id, plays, plays / sum(plays) OVER (PARTITION BY location) AS local_share,
        local_share / (sum(plays) OVER (PARTITION BY artist_id) / sum(plays) OVER ()) AS lift
 FROM (
-    SELECT location, artist_id, count(*) AS plays FROM matched_plays WHERE location <> '' GROUP BY ALL
+    SELECT location, artist_id, count(*) AS plays
+    FROM matched_plays
+    WHERE location <> ''
+    GROUP BY ALL
 )
 QUALIFY place <= 3

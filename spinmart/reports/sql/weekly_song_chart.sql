@@ -1,7 +1,8 @@
 -- uses: matched_plays
 WITH chart AS (
     SELECT week_start,
-           (row_number() OVER (PARTITION BY week_start ORDER BY listeners DESC, plays DESC, song_id))
+           (row_number() OVER (PARTITION BY week_start
+                               ORDER BY listeners DESC, plays DESC, song_id))
                ::INT AS place,
            song_id, listeners, plays
     FROM (

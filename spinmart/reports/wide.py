@@ -59,7 +59,8 @@ def wide_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     artists = star.artists(songs).select("artist_id", F.col("name").alias("artist_name"))
     keys = songs.select(F.col("title").alias("song"), "song_id", "artist_id")
     described = lookup(keys, one_row_per_song, ["song_id"])
-    catalogue = materialize(lookup(described, artists, ["artist_id"], skewed_like=keys), "catalogue")
+    credited = lookup(described, artists, ["artist_id"], skewed_like=keys)
+    catalogue = materialize(credited, "catalogue")
 
     users = star.users(events).select("user_id", "gender", F.col("level").alias("current_level"))
     plays = events.where(is_complete_play()).select(

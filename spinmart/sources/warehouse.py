@@ -200,8 +200,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
-        commits = files.list_names(spark, f"{self.root}/commits")
-        self._version = int(commits[-1].removesuffix(".json")) - 1 if commits else 0
+        self._version = 0
         self._state: dict[str, dict[str, Any]] = {"tables": {}, "progress": {}}
 
     @classmethod
@@ -212,9 +211,9 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
         with self._committing:
-            while files.exists(self.spark, newer := self._commit_file(self._version + 1)):
-                self._state = json.loads(files.read_text(self.spark, newer))
-                self._version += 1
+            if (newest := self._newest_version()) > self._version:
+                self._state = json.loads(files.read_text(self.spark, self._commit_file(newest)))
+                self._version = newest
             return Snapshot(self.spark, self.root, self._state)
 
     def read(self, table: Table, *, tracking: bool = False) -> DataFrame:
@@ -257,6 +256,16 @@ class Warehouse:
             retired += [f"{self.root}/{folder}" for folder in folders if folder not in live]
         return retired
 
+    def _newest_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes replace listing them all."""
+        version, stride = self._version, 1
+        while stride:
+            if files.exists(self.spark, self._commit_file(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        return version
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 

@@ -5,5 +5,7 @@ WITH marked AS (
 )
 SELECT userid AS user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS plays,
        count(*) FILTER (level = 'paid') AS paid_plays
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY userid ORDER BY ts) AS pauses FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY userid ORDER BY ts) AS pauses FROM marked
+)
 GROUP BY userid, pauses

@@ -4,7 +4,8 @@ SELECT window_start,
        song, count(*) AS plays
 FROM (
     SELECT song,
-           time_bucket(INTERVAL 6 HOUR, start_time) - to_hours(unnest([0, 6, 12, 18])) AS window_start
+           time_bucket(INTERVAL 6 HOUR, start_time) - to_hours(unnest([0, 6, 12, 18]))
+               AS window_start
     FROM timed_events
     WHERE page = 'NextSong' AND ts IS NOT NULL AND song IS NOT NULL
 )

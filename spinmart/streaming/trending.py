@@ -25,8 +25,9 @@ WINDOW_PLAYS = Table(
 def count_plays(changes: Transaction, events: DataFrame) -> None:
     """Add plays to the counts of their windows. Only the days of those windows are rewritten."""
     slide = clock.floor_div(clock.epoch_second(), SLIDE_SECONDS).alias("slide")
+    plays = events.where(is_play("ts", "song"))
     # Counting per slide first means that counts, not plays, are repeated for each window.
-    per_slide = materialize(events.where(is_play("ts", "song")).groupBy(slide, "song").count(), "slides")
+    per_slide = materialize(plays.groupBy(slide, "song").count(), "slides")
     windows = F.sequence(F.col("slide") - (WINDOW_SECONDS // SLIDE_SECONDS - 1), F.col("slide"))
     additions = per_slide.withColumn("slide", F.explode(windows)).select(
         clock.timestamp_at(F.col("slide") * SLIDE_SECONDS).alias("window_start"),

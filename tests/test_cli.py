@@ -16,7 +16,8 @@ from tests.support import event, log_line, song, write_json_sources
 def sources(tmp_path):
     # The cut-off line is made up for the test.
     logs = [log_line(event()), log_line(event(userid=2, song="Unknown")), '{"cut']
-    return write_json_sources(tmp_path, {"2021/01/a.json": logs}, {"a/b.json": [json.dumps(song())]})
+    songs = [json.dumps(song())]
+    return write_json_sources(tmp_path, {"2021/01/a.json": logs}, {"a/b.json": songs})
 
 
 @pytest.fixture

@@ -29,16 +29,17 @@ def test_times_are_cut_toward_zero_in_any_session_zone(spark, zone):
         )
         found = {ts: (time, date) for ts, time, date in times.collect()}
     assert dict(times.dtypes)["time"] == "timestamp_ntz"
-    assert found == {ts: (time, time.date()) for ts, time in expected.items()} | {None: (None, None)}
+    assert found.pop(None) == (None, None)
+    assert found == {ts: (time, time.date()) for ts, time in expected.items()}
 
 
 def test_calendar_fields_agree_with_the_standard_library_over_many_new_years(spark):
     every_few_hours = spark.range(-800 * clock.DAY_MS, 4000 * clock.DAY_MS, 19 * clock.HOUR_MS)
     fields = clock.calendar_fields(clock.event_time("id"))
-    rows = every_few_hours.withColumns(fields | {"monday": clock.week_start(clock.event_date("id"))})
-    for row in rows.collect():
+    fields["monday"] = clock.week_start(clock.event_date("id"))
+    for row in every_few_hours.withColumns(fields).collect():
         time = EPOCH + timedelta(milliseconds=row.id)
-        assert (row.hour, row.day, row.month, row.year) == (time.hour, time.day, time.month, time.year)
+        assert datetime(row.year, row.month, row.day, row.hour) == time
         assert (row.week, row.weekday) == (time.isocalendar().week, time.isoweekday() % 7)
         assert row.monday == time.date() - timedelta(days=time.weekday())
 

@@ -35,9 +35,8 @@ def test_components_of_long_chains_stars_and_loops(spark):
     edges = [*pairwise(chain), *pairwise(ring + ring), (-1, -1)]
     edges += [(max(hub_and_spokes), spoke) for spoke in hub_and_spokes]
     found = connected_components(table(spark, "a int, b int", edges)).collect()
-    assert sorted(map(tuple, found)) == sorted(
-        (node, min(part)) for part in (chain, hub_and_spokes, ring) for node in part if node != min(part)
-    )
+    parts = map(sorted, (chain, hub_and_spokes, ring))
+    assert sorted(found) == sorted((node, root) for root, *others in parts for node in others)
 
 
 def test_pagerank_with_a_hub_dead_ends_a_closed_loop_and_lone_nodes(spark):

@@ -79,8 +79,8 @@ def test_each_second_is_added_once_by_the_first_batch_that_has_it(warehouse, dat
 
 
 def test_a_late_event_splits_a_period_at_sightings_of_earlier_batches(spark, warehouse):
-    def sightings(**times_by_level):
-        rows = [event(ts=ts, level=level) for level, times in times_by_level.items() for ts in times]
+    def sightings(**times):
+        rows = [event(ts=ts, level=level) for level in times for ts in times[level]]
         return frame(spark, "staging_events", rows)
 
     merge_each(warehouse, level_history.start_history, [sightings(free=[0, 9 * DAY_MS])])
@@ -95,7 +95,8 @@ def test_a_late_event_splits_a_period_at_sightings_of_earlier_batches(spark, war
 
 def test_the_ledger_admits_an_event_once_and_tells_near_copies_apart(spark, warehouse):
     staged = [event(length=0.0), event(ts=None), event(firstname="Lee")]
-    near_copies = [event(lastname="Lee"), event(firstname="Lee", gender=""), event(ts=MONDAY_MS + 1)]
+    near_copies = [event(lastname="Lee"), event(firstname="Lee", gender="")]
+    near_copies.append(event(length=0.0, ts=MONDAY_MS + 1))
     sent = [*staged, event(length=-0.0), *near_copies, *near_copies]
     batch = frame(spark, "new_events", [row | {"batch_date": BATCH} for row in sent])
     with warehouse.transaction() as changes:

@@ -112,8 +112,8 @@ def test_compaction_keeps_rows_and_ids_and_brings_each_key_into_few_files(spark,
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         for _ in range(3):
             with warehouse.transaction() as changes:
-                changes.append(DIM_TIME, star.INSERT_TIMES.fit_rows(data.events, data.songs))
-                changes.append(FACT_SONGPLAY, star.INSERT_SONGPLAYS.fit_rows(data.events, data.songs))
+                for insert in (star.INSERT_TIMES, star.INSERT_SONGPLAYS):
+                    changes.append(insert.table, insert.fit_rows(data.events, data.songs))
         before = rows_of(warehouse.read(FACT_SONGPLAY, tracking=True))
         report = compaction.compact(warehouse, [DIM_TIME, FACT_SONGPLAY]).collect()
 

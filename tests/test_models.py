@@ -55,7 +55,8 @@ def check_recommendations(rows, unheard: dict[int, list[str]]) -> None:
 
 
 def test_recommendations_are_played_more_often_than_popular_titles(spark, sample_dir, reported):
-    rows, unheard = queries.recommend_songs(spark, sample_dir).collect(), unheard_by_popularity(sample_dir)
+    rows = queries.recommend_songs(spark, sample_dir).collect()
+    unheard = unheard_by_popularity(sample_dir)
     check_recommendations(rows, unheard)
     later = read(sample_dir, "new_events", "userid", "song")
     played = set(zip(later.userid, later.song))

@@ -83,7 +83,8 @@ def test_top_partners_are_exact_however_many_baskets_are_giants(spark, giant_abo
             expected[item, partner, together, -similarity, place] += 1
 
     members = [(number, item) for item, numbers in holders.items() for number in numbers] * 2
-    assert rows_of(top_partners(table(spark, "basket int, item int", members), 4, giant_above)) == expected
+    found = top_partners(table(spark, "basket int, item int", members), 4, giant_above)
+    assert rows_of(found) == expected
 
 
 def test_baskets_with_billions_of_pairs_are_never_paired(spark):

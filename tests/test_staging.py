@@ -213,6 +213,7 @@ def test_a_strict_load_writes_nothing_of_a_source_with_one_bad_line(
 
 
 def test_inspected_numbers_are_those_that_get_staged(spark, awkward_dir):
-    numbers = inspection.typed_log_numbers(spark, awkward_dir).where("reason IS NULL").drop("reason")
+    inspected = inspection.typed_log_numbers(spark, awkward_dir)
+    numbers = inspected.where("reason IS NULL").drop("reason")
     staged = run_sql(sql_spec("accepted_log_lines"), awkward_dir)
     assert_same_table(numbers.toArrow(), staged.select(numbers.columns))

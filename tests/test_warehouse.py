@@ -98,8 +98,9 @@ def test_overwriting_a_partition_retires_that_partition_alone(warehouse, numbers
 
 def test_files_are_in_key_order_and_a_hot_key_fills_several(spark, warehouse, numbers):
     scrambled = F.when(F.col("n") % 3 == 0, 500).otherwise(F.pmod(F.hash("n"), F.lit(1000)))
+    rows = numbers(30_000).select(scrambled.alias("n"), F.col("n").alias("note"))
     with settings(spark, MANY_FILES), warehouse.transaction() as changes:
-        changes.append(NUMBERED, numbers(30_000).select(scrambled.alias("n"), F.col("n").alias("note")))
+        changes.append(NUMBERED, rows)
     for partition in ("even", "odd"):
         files = stored_files(warehouse.snapshot().read(NUMBERED, partitions=[partition]))
         keys = [key for file in files for key in file["n"].to_pylist()]
