@@ -16,7 +16,7 @@ from spinmart.incremental import queries as incremental_queries
 from spinmart.incremental.refresh import refresh
 from spinmart.matching import queries as matching_queries
 from spinmart.models import queries as model_queries
-from spinmart.plans import compaction, inspection, load
+from spinmart.plans import compaction, inspection, load, publish
 from spinmart.plans import queries as load_queries
 from spinmart.quality import constraints
 from spinmart.quality import queries as quality_queries
@@ -28,7 +28,7 @@ from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner
 from spinmart.streaming import queries as streaming_queries
-from spinmart.tables import STAGING_EVENTS, STAR_TABLES
+from spinmart.tables import STAGING_SONGS, STAR_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -97,11 +97,20 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     refresh(Warehouse(spark, args.warehouse), events, songs)
 
 
+def _publish(spark: SparkSession, args: Arguments) -> None:
+    """Publish the daily batches that pass the audit to the fact table, and withhold the others."""
+    warehouse = Warehouse(spark, args.warehouse)
+    events = spark.read.schema(SCHEMAS["new_events"]).parquet(args.new_events)
+    with warehouse.transaction() as changes:
+        publish.publish_batches(changes, events, changes.read(STAGING_SONGS))
+    publish.publication_report(warehouse.snapshot()).orderBy("batch_date").show(_REPORT_ROWS)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
-    """Stage log files as they land, continuing where the last run stopped."""
+    """Load log files into staging and the star as they land, from where the last run stopped."""
     warehouse, lines = Warehouse(spark, args.warehouse), stream_lines(spark, args.logs)
-    job = loads.stage_log_lines(read_log_keys(spark, args.mapping))
-    runner.start(warehouse, STAGING_EVENTS.name, lines, job, args.every).awaitTermination()
+    job = loads.load_log_lines(read_log_keys(spark, args.mapping))
+    runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
@@ -170,6 +179,7 @@ def _parser() -> argparse.ArgumentParser:
         "resume": (_resume, loading),
         "reset": (_reset, ("--warehouse",)),
         "refresh": (_refresh, ("--warehouse", "--new-events", "--new-songs")),
+        "publish": (_publish, ("--warehouse", "--new-events")),
         "follow": (_follow, ("--warehouse", "--logs", "--mapping", "--every")),
         "compact": (_compact, ("--warehouse",)),
         "check": (_check, ("--warehouse",)),

@@ -9,6 +9,8 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 HOUR_MS = 1000 * HOUR_SECONDS
 DAY_MS = 1000 * DAY_SECONDS
+# A timestamp counts microseconds in 64 bits.
+FURTHEST_MS = 2**63 // 1000
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -37,7 +39,7 @@ def event_time(millis: str = "ts") -> Column:
 
 
 def event_date(millis: str = "ts") -> Column:
-    return F.date_from_unix_date(epoch_day(millis).cast("int"))
+    return F.date_from_unix_date(epoch_day(millis).try_cast("int"))
 
 
 def week_start(date: Column) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import DAY_SECONDS
+from spinmart.functions.clock import DAY_SECONDS, FURTHEST_MS
 
 # The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
@@ -22,18 +22,24 @@ def present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(name).isNotNull() for name in columns), F.lit(True))
 
 
+def has_time() -> Column:
+    """True where `ts` can become a timestamp: not null, and not nanoseconds logged by mistake."""
+    return present("ts") & F.col("ts").between(-FURTHEST_MS, FURTHEST_MS)
+
+
 def is_play(*with_values: str) -> Column:
     """A song play that has a value in each of the named columns."""
     return (F.col("page") == PLAY_PAGE) & present(*with_values)
 
 
 def is_complete_play() -> Column:
-    """A play that the fact table can hold."""
+    """A play with all the values that the fact table requires."""
     return is_play(*FACT_NEEDS)
 
 
 def is_incomplete_play() -> Column:
-    return is_play() & ~present(*FACT_NEEDS)
+    """A play that the fact table cannot hold."""
+    return is_play() & ~(present(*FACT_NEEDS) & has_time())
 
 
 def is_paid() -> Column:

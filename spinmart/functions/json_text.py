@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,13 +25,27 @@ _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BEYOND_DOUBLE = r"-?[0-9.]{17}"
 
+_TEXT_TO_DOUBLE = rf"""
+    CASE WHEN text RLIKE r'\A{_NUMBER}\z' AND abs(try_cast(text AS double)) < double('inf')
+         THEN try_cast(text AS double)
+    END
+"""
+# A value is whole if rounding keeps its significant digits. The range test before it keeps absurd
+# exponents away from decimal arithmetic.
+_DIGITS = "btrim(regexp_replace(text, '[eE].*|[-.]', ''), '0')"
+_ROUNDED = "try_cast(try_cast(text AS decimal(38, 0)) AS bigint)"
+_TEXT_TO_BIGINT = rf"""
+    CASE WHEN text RLIKE r'\A{_INTEGER}\z' THEN try_cast(text AS bigint)
+         WHEN text NOT RLIKE r'\A{_NUMBER}\z' THEN NULL
+         WHEN {_DIGITS} = '' THEN 0
+         WHEN abs(try_cast(text AS double)) NOT BETWEEN 1 AND 1e19 THEN NULL
+         WHEN btrim(string({_ROUNDED}), '-0') = {_DIGITS} THEN {_ROUNDED}
+    END
+"""
 
-def _apply(function: Callable[[Column], Column], value: Column) -> Column:
-    """`function(value)`, with the value computed once however often the function looks at it.
 
-    The lambda also keeps the function out of Spark's generated code. Inlined, the conversions of a
-    whole line form a method too long for the JVM to compile, which halves the speed of a load.
-    """
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with the value computed once however often the function looks at it."""
     return F.transform(F.array(value), function)[0]
 
 
@@ -80,27 +94,28 @@ def quote_long_numbers(line: Column) -> Column:
     return F.when(line.rlike(rf":\s*{_BEYOND_DOUBLE}"), quoted)
 
 
-def key_types(line: Column) -> Column:
-    """An array of (json_key, json_type) with one entry per top-level key, last value counting."""
+def top_level_keys(lines: DataFrame, line: Column) -> DataFrame:
+    """One row per line and top-level key, with its `json_key` and the `json_type` of its value.
+
+    The last value of a repeated key counts. A line that is not exactly one object gives no row.
+    """
     # A mark at the start of every string tells "1" from 1 after both have been read as text.
     marked = F.regexp_replace(line, f'"({_STRING_BODY})"', '"s$1"')
     entries = F.map_entries(_single_object(marked, T.MapType(T.StringType(), T.StringType())))
-
-    def describe(entry: Column) -> Column:
-        initial = F.substring(entry["value"], 1, 1)
-        json_type = (
-            F.when(initial == "s", "string")
-            .when(initial.isNull(), "null")
-            .when(initial == "{", "object")
-            .when(initial == "[", "array")
-            .when(initial.isin("t", "f"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(
-            F.substr(entry["key"], F.lit(2)).alias("json_key"), json_type.alias("json_type")
-        )
-
-    return F.transform(_apply(_last_of_each_key, entries), describe)
+    initial = F.substring("_entry.value", 1, 1)
+    json_type = (
+        F.when(initial == "s", "string")
+        .when(initial.isNull(), "null")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
+        .when(initial.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+    return (
+        lines.withColumn("_entry", F.explode(_apply(_last_of_each_key, entries)))
+        .withColumns({"json_key": F.substr("_entry.key", F.lit(2)), "json_type": json_type})
+        .drop("_entry")
+    )
 
 
 def _last_of_each_key(entries: Column) -> Column:
@@ -111,28 +126,12 @@ def _last_of_each_key(entries: Column) -> Column:
     return F.when(F.array_size(F.array_distinct(keys)) == count, entries).otherwise(last_ones)
 
 
-def to_number(text: Column, data_type: T.DataType) -> Column:
+def to_number(column: str, data_type: T.DataType) -> Column:
     """Convert the text of a JSON number; null if it is no such number or does not fit the type.
 
     Integer types take any spelling of a whole value: 12, 12.0 and 1.2E1, but not 12.5.
     """
-    convert = _to_double if data_type == T.DoubleType() else _to_bigint
-    return _apply(convert, text).try_cast(data_type)
-
-
-def _to_double(text: Column) -> Column:
-    value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{_NUMBER}\z") & (F.abs(value) < float("inf")), value)
-
-
-def _to_bigint(text: Column) -> Column:
-    digits = F.btrim(F.regexp_replace(text, r"[eE].*|[-.]", ""), F.lit("0"))
-    whole = text.try_cast("decimal(38, 0)").try_cast("bigint")
-    keeps_every_digit = F.btrim(whole.cast("string"), F.lit("-0")) == digits
-    return (
-        F.when(text.rlike(rf"\A{_INTEGER}\z"), text.try_cast("bigint"))
-        .when(~text.rlike(rf"\A{_NUMBER}\z"), None)
-        .when(digits == "", 0)
-        # The range test keeps absurd exponents away from decimal arithmetic.
-        .when(F.abs(text.try_cast("double")).between(1.0, 1e19) & keeps_every_digit, whole)
-    )
+    rule = _TEXT_TO_DOUBLE if data_type == T.DoubleType() else _TEXT_TO_BIGINT
+    # The lambda keeps the rule out of Spark's generated code. Inlined, the conversions of a whole
+    # line form a method too long for the JVM to compile, which halves the speed of a load.
+    return F.expr(f"transform(array({column}), text -> {rule})[0]").try_cast(data_type)

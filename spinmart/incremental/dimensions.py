@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import batch_date, present
+from spinmart.functions.events import batch_date, has_time
 from spinmart.operators.ranking import first_per_key, nulls_last
 from spinmart.plans import star
 from spinmart.sources.warehouse import Transaction
@@ -48,7 +48,7 @@ def extend_times(changes: Transaction, events: DataFrame) -> None:
     """Append the seconds that the time dimension lacks, each with the first batch that had it."""
     changes.create(DIM_TIME)
     seconds = (
-        events.where(present("ts"))
+        events.where(has_time())
         .groupBy(clock.event_time().alias("start_time"))
         .agg(F.min(batch_date(events)).alias("first_batch"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions.events import is_play, present
@@ -13,6 +13,9 @@ from spinmart.operators.ranking import first_per_key
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 
+# How the player describes what it plays.
+_TRACK = ("song", "artist", "length")
+
 
 def resolve_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Attribute every play to at most one song.
@@ -22,24 +25,11 @@ def resolve_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     description is resolved once, however often it was played.
     """
     plays = events.where(is_play()).select(
-        F.col("userid").alias("user_id"), "ts", F.struct("song", "artist", "length").alias("track")
-    )
-    questions = (
-        events.where(is_play("song"))
-        .select("song", "artist", "length")
-        .distinct()
-        .select("*", _scopes("song", "artist"), F.col("length").alias("duration"))
-    )
-    candidates = songs.select(
-        _scopes("title", "artist_name"), "duration", F.struct("song_id", "artist_id").alias("pick")
-    )
-    answered = (
-        nearest_choice(questions, candidates, "scope", "duration", "pick")
-        .where(present("pick"))
-        .select(F.struct("song", "artist", "length").alias("track"), "pick.*", "scope.match_kind")
+        F.col("userid").alias("user_id"), "ts", F.struct(*_TRACK).alias("track")
     )
-    answers = first_per_key(answered, ["track"], [F.col("match_kind") != "title_artist"])
-    return lookup(plays, materialize(answers, "resolved-tracks"), ["track"]).select(
+    tracks = events.where(is_play("song")).select(*_TRACK).distinct()
+    answers = materialize(_resolve_tracks(tracks, songs), "resolved-tracks")
+    return lookup(plays, answers, ["track"]).select(
         "user_id",
         "ts",
         "track.song",
@@ -49,16 +39,31 @@ def resolve_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     )
 
 
-def _scopes(title: str, artist: str) -> Column:
-    """The two groups in which a song is looked for: by title and artist, and by title alone."""
+def _resolve_tracks(tracks: DataFrame, songs: DataFrame) -> DataFrame:
+    """The song and match_kind of each track whose title is catalogued.
 
-    def scope(match_kind: str, credited: Column) -> Column:
-        return F.struct(
-            F.lit(match_kind).alias("match_kind"), fold(title).alias("title"), credited.alias("by")
-        )
+    A track is looked for among the songs with its title and artist if there are any, else among
+    all with its title. So every song is a candidate twice, once with and once without its artist.
+    """
+    catalogue = songs.select(
+        fold("title").alias("title"),
+        fold("artist_name").alias("by"),
+        F.col("duration").alias("length"),
+        F.struct("song_id", "artist_id").alias("pick"),
+    )
+    credited = catalogue.select("title", "by", F.lit("title_artist").alias("match_kind")).distinct()
+    folded = tracks.withColumns({"title": fold("song"), "by": fold("artist")})
+    asked = lookup(materialize(folded, "tracks"), credited, ["title", "by"])
+    asked = asked.fillna({"match_kind": "title"})
+    offered = catalogue.withColumn("match_kind", F.explode(F.lit(["title_artist", "title"])))
 
-    both = F.array(scope("title_artist", fold(artist)), scope("title", F.lit("")))
-    return F.explode(both).alias("scope")
+    by = F.when(F.col("match_kind") == "title", "").otherwise(F.col("by"))
+    scope = ["title", "by", "match_kind"]
+    resolved = nearest_choice(
+        asked.withColumn("by", by), offered.withColumn("by", by), scope, "length", "pick"
+    )
+    track = F.struct(*_TRACK).alias("track")
+    return resolved.where(present("pick")).select(track, "pick.*", "match_kind")
 
 
 def suggest_titles(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:

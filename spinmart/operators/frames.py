@@ -1,11 +1,13 @@
-"""Small conveniences for assembling reports and balancing small inputs."""
+"""Small conveniences for assembling, reusing and balancing DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,6 +21,20 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
 
 
+def constant(value: object, data_type: str) -> Column:
+    """A literal of nested lists and dicts, sent to Spark in one piece instead of value by value."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a block that reads them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def use_every_core(scanned: DataFrame, key: str) -> DataFrame:
     """Spread a file scan with fewer splits than cores, ahead of costly work on each row.
 

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinmart.sources.scratch import materialize
+
 _LAST_SLICE = 100_000
 
 
 def nearest_choice(
-    rows: DataFrame, candidates: DataFrame, key: str, value: str, choice: str
+    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], value: str, choice: str
 ) -> DataFrame:
-    """Add to each row the `choice` of the candidate that has its `key` and the nearest `value`.
+    """Add to each row the `choice` of the candidate that has its `keys` and the nearest `value`.
 
     Ties go to the smallest choice. Null or non-finite distances tie last, and a key without
     candidates gives null. Keys must not be null.
@@ -21,46 +25,47 @@ def nearest_choice(
     closest candidates outside it.
     """
     finite = F.when(F.abs(value) < float("inf"), F.col(value))
-    offers = candidates.groupBy(key, finite.alias("_at")).agg(F.min(choice).alias(choice))
+    offers = candidates.groupBy(*keys, finite.alias("_at")).agg(F.min(choice).alias(choice))
     clamped = F.least(F.greatest("_at", F.lit(0.0)), F.lit(_LAST_SLICE))
-    points = (
-        offers.select(key, "_at", F.struct("_at", choice).alias("_offer"))
+    points = materialize(
+        offers.select(*keys, "_at", F.struct("_at", choice).alias("_offer"))
         .unionByName(rows.withColumn("_at", finite), allowMissingColumns=True)
-        .withColumn("_slice", F.floor(clamped))
+        .withColumn("_slice", F.floor(clamped)),
+        "points",
     )
 
+    slice_keys = [*keys, "_slice"]
     placed = F.when(F.isnotnull("_at"), F.col("_offer"))
     slices = (
-        points.groupBy(key, "_slice")
+        points.groupBy(slice_keys)
         .agg(
             F.min(placed).alias("_lowest"),
             F.max(placed).alias("_highest"),
             F.min(F.col("_offer")[choice]).alias("_smallest"),
         )
         .select(
-            key,
-            "_slice",
-            _last_before(F.col("_highest"), [key], F.asc("_slice")).alias("_below"),
-            _last_before(F.col("_lowest"), [key], F.desc("_slice")).alias("_above"),
-            F.min("_smallest").over(Window.partitionBy(key)).alias("_smallest"),
+            *slice_keys,
+            _last_before(F.col("_highest"), keys, F.asc("_slice")).alias("_below"),
+            _last_before(F.col("_lowest"), keys, F.desc("_slice")).alias("_above"),
+            F.min("_smallest").over(Window.partitionBy(*keys)).alias("_smallest"),
         )
     )
 
     def ranked(direction: Column, outside: str) -> Column:
-        inside = _last_before(placed, [key, "_slice"], direction, F.isnull("_offer"))
+        inside = _last_before(placed, slice_keys, direction, F.isnull("_offer"))
         offer = F.coalesce(inside, outside)
         distance = F.abs(offer["_at"] - F.col("_at"))
         return F.when(distance < float("inf"), F.struct(distance, offer[choice].alias(choice)))
 
     best = F.least(ranked(F.asc("_at"), "_below"), ranked(F.desc("_at"), "_above"))
     return (
-        points.join(slices, [key, "_slice"])
+        points.join(slices, slice_keys)
         .withColumn(choice, F.coalesce(best[choice], "_smallest"))
         .where(F.isnull("_offer"))
         .select(*rows.columns, choice)
     )
 
 
-def _last_before(value: Column, keys: list[str], *order: Column) -> Column:
+def _last_before(value: Column, keys: Sequence[str], *order: Column) -> Column:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)

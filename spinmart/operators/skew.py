@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SAMPLED_SHARE = 0.02
+SAMPLED_SHARE = 0.02
 _FEWEST_SAMPLED_ROWS = 5
 
 
@@ -49,7 +49,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         key_hash = F.xxhash64(*keys)
-        sample = rows.select(key_hash.alias("key")).sample(_SAMPLED_SHARE, seed=1)
+        sample = rows.select(key_hash.alias("key")).sample(SAMPLED_SHARE, seed=1)
         counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1)
 
         hashes_by_salts = defaultdict(list)

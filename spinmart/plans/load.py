@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.operators.frames import labelled, stack
+from spinmart.operators.frames import constant, labelled, stack
 from spinmart.plans import staging, star
 from spinmart.sources.json_lines import JsonSources, read_lines, read_log_keys
 from spinmart.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -79,6 +79,12 @@ def json_steps(spark: SparkSession, sources: JsonSources, rules: Rules = LENIENT
     ]
 
 
+def catalogue_steps(spark: SparkSession, songs: str, rules: Rules = LENIENT) -> list[Step]:
+    """Stage the song metadata and fill its two dimensions, ahead of a stream of logs."""
+    inserts = (star.INSERT_SONGS, star.INSERT_ARTISTS)
+    return [song_step(spark, songs, rules), *_steps_from_staging(rules.strict, inserts)]
+
+
 def typed_steps(events: DataFrame, songs: DataFrame, *, strict: bool = False) -> list[Step]:
     """Stage rows that are typed already, then fill the star tables from everything staged."""
     return [
@@ -95,12 +101,14 @@ def star_steps(events: DataFrame, songs: DataFrame, *, strict: bool = False) ->
     ]
 
 
-def _steps_from_staging(strict: bool) -> list[Step]:
+def _steps_from_staging(
+    strict: bool, inserts: Sequence[star.StarInsert] = star.INSERTS
+) -> list[Step]:
     def write(insert: star.StarInsert, changes: Transaction) -> None:
         events, songs = changes.read(STAGING_EVENTS), changes.read(STAGING_SONGS)
         insert.write(changes, events, songs, strict=strict)
 
-    return [Step(insert.table, partial(write, insert)) for insert in star.INSERTS]
+    return [Step(insert.table, partial(write, insert)) for insert in inserts]
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -157,16 +165,20 @@ def describe(stored: Snapshot) -> DataFrame:
     """One row per column of each stored table, with the table's number of rows."""
 
     def columns_of(table: Table) -> DataFrame:
-        columns = (
-            F.struct(
-                F.lit(column_no).alias("column_no"),
-                F.lit(column.name).alias("column_name"),
-                F.lit(column.dataType.simpleString()).alias("data_type"),
-                F.lit(not column.nullable).alias("required"),
-            )
+        columns = [
+            {
+                "column_no": column_no,
+                "column_name": column.name,
+                "data_type": column.dataType.simpleString(),
+                "required": not column.nullable,
+            }
             for column_no, column in enumerate(table.columns, start=1)
+        ]
+        listed = constant(
+            columns,
+            "array<struct<column_no int, column_name string, data_type string, required boolean>>",
         )
-        described = row_count(stored, table).select(F.inline(F.array(*columns)), "row_count")
+        described = row_count(stored, table).select(F.inline(listed), "row_count")
         return labelled(described, table_name=table.name)
 
     if not stored.table_names:

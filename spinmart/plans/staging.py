@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField
+from pyspark.sql.types import StructField
 
 from spinmart.errors import LoadRefused
 from spinmart.functions import json_text
@@ -55,20 +55,19 @@ def _parse(
         .select("line_id", "file_path", "raw_line", F.inline(F.array(both_readings)))
     )
 
-    def text_of(column: StructField) -> Column:
+    def text_of(column: StructField) -> str:
         if column.name not in keys:
-            return F.lit(None).cast("string")
+            return "string(NULL)"
         slot = f"v{wanted.index(keys[column.name])}"
-        text = F.col("found")[slot]
-        if isinstance(column.dataType, IntegralType):
-            text = F.coalesce(F.col("verbatim")[slot], text)
-        return text if column.dataType == TEXT else F.trim(text)
+        if column.dataType == TEXT:
+            return f"found.{slot}"
+        return f"trim(coalesce(verbatim.{slot}, found.{slot}))"
 
     numeric = [column for column in table.columns if column.dataType != TEXT]
     typed = (
-        read.withColumns({column.name: text_of(column) for column in table.columns})
-        .withColumn("given", F.struct(*((F.col(c.name) != "").alias(c.name) for c in numeric)))
-        .withColumns({c.name: json_text.to_number(F.col(c.name), c.dataType) for c in numeric})
+        read.selectExpr("*", *(f"{text_of(column)} AS {column.name}" for column in table.columns))
+        .withColumn("given", F.struct(*(column.name for column in numeric)))
+        .withColumns({c.name: json_text.to_number(c.name, c.dataType) for c in numeric})
         .withColumn("fault", _first_fault(table, max_text_bytes))
     )
     return typed.select(
@@ -85,16 +84,13 @@ def _parse(
 def _first_fault(table: Table, max_text_bytes: int | None) -> Column:
     texts = [column.name for column in table.columns if column.dataType == TEXT]
     numbers = [name for name in table.names if name not in texts]
-    tests = [("malformed", None, F.col("found").isNull())]
-    tests += [("bad_value", name, F.col("given")[name] & F.isnull(name)) for name in numbers]
-    tests += [("missing_required", name, F.isnull(name)) for name in table.required_names]
+    faults = [(f"given.{name} <> '' AND {name} IS NULL", "bad_value", name) for name in numbers]
+    faults += [(f"{name} IS NULL", "missing_required", name) for name in table.required_names]
     if max_text_bytes is not None:
-        tests += [("too_long", name, F.octet_length(name) > max_text_bytes) for name in texts]
-
-    def fault(reason: str, name: str | None) -> Column:
-        return F.struct(F.lit(reason).alias("reason"), F.lit(name).cast(TEXT).alias("column_name"))
-
-    return F.coalesce(*(F.when(applies, fault(reason, name)) for reason, name, applies in tests))
+        faults += [(f"octet_length({name}) > {max_text_bytes}", "too_long", name) for name in texts]
+    cases = " ".join(f"WHEN {test} THEN ('{reason}', '{name}')" for test, reason, name in faults)
+    first = F.expr(f"CASE WHEN found IS NULL THEN ('malformed', NULL) {cases} END")
+    return first.cast("struct<reason: string, column_name: string>")
 
 
 def is_rejected() -> Column:

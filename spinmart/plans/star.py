@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spinmart.errors import LoadRefused
 from spinmart.functions import clock
-from spinmart.functions.events import batch_date, is_incomplete_play, is_play, present
+from spinmart.functions.events import batch_date, has_time, is_incomplete_play, is_play, present
 from spinmart.operators.frames import labelled
 from spinmart.operators.ranking import first_per_key, nulls_last
 from spinmart.operators.skew import join_many
@@ -143,7 +143,7 @@ class StarInsert:
 INSERT_USERS = StarInsert(DIM_USER, lambda events, _: users(events))
 INSERT_SONGS = StarInsert(DIM_SONG, lambda _, staged_songs: songs(staged_songs))
 INSERT_ARTISTS = StarInsert(DIM_ARTIST, lambda _, staged_songs: artists(staged_songs))
-INSERT_TIMES = StarInsert(DIM_TIME, lambda events, _: times(events), lambda: F.isnull("ts"))
+INSERT_TIMES = StarInsert(DIM_TIME, lambda events, _: times(events), lambda: ~has_time())
 INSERT_SONGPLAYS = StarInsert(FACT_SONGPLAY, songplays, is_incomplete_play)
 
 # The fact comes last, so that readers never see a fact row before the rows it points to.

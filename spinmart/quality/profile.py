@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -16,16 +16,19 @@ _SLOTS = {"text": TEXT, "whole": BIGINT, "real": DOUBLE}
 def profile_columns(table: Table, rows: DataFrame) -> DataFrame:
     """Per column: nulls, blanks, the exact number of values, and the rows of the commonest one."""
 
-    def cell(column: StructField) -> Column:
+    def cell(position: int, column: StructField) -> str:
+        """The column's number, and its value in the slot for its type."""
         own_type = BIGINT if column.dataType == INT else column.dataType
         slots = (
-            (F.col(column.name) if kind == own_type else F.lit(None)).cast(kind).alias(slot)
-            for slot, kind in _SLOTS.items()
+            f"CAST({column.name if kind == own_type else 'NULL'} AS {kind.simpleString()})"
+            for kind in _SLOTS.values()
         )
-        return F.struct(F.lit(table.names.index(column.name)).alias("position"), *slots)
+        return ", ".join([str(position), *slots])
 
+    cells = ", ".join(cell(*numbered) for numbered in enumerate(table.columns))
     frequencies = (
-        rows.select(F.inline(F.array(*map(cell, table.columns))))
+        rows.selectExpr(f"stack({len(table.columns)}, {cells})")
+        .toDF("position", *_SLOTS)
         .groupBy("position", *_SLOTS)
         .count()
     )
@@ -47,9 +50,7 @@ def profile_columns(table: Table, rows: DataFrame) -> DataFrame:
 
 def key_drift(lines: DataFrame, paths: DataFrame) -> DataFrame:
     """Each top-level JSON key and value type in the logs, since when, and whether it is loaded."""
-    entries = use_every_core(lines, "line_id").select(
-        "delivered_at", F.inline(json_text.key_types(F.col("raw_line")))
-    )
+    entries = json_text.top_level_keys(use_every_core(lines, "line_id"), F.col("raw_line"))
     seen = entries.groupBy("json_key", "json_type").agg(
         F.count("*").alias("line_count"),
         F.min("delivered_at").alias("first_seen"),

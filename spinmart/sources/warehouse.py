@@ -12,7 +12,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -32,17 +32,14 @@ def _partition_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
 
 
-def _conform(rows: DataFrame, fields: Collection[StructField]) -> list[Column | str]:
+def _conform(rows: DataFrame, fields: Collection[StructField], *kept: str) -> DataFrame:
     """Pick and type the given columns. Those that `rows` lacks are null."""
-    have = {field.name: field.dataType for field in rows.schema}
-
-    def pick(field: StructField) -> Column | str:
-        if have.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in have else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
-
-    return [pick(field) for field in fields]
+    have = set(rows.columns)
+    casts = (
+        f"CAST({f.name if f.name in have else 'NULL'} AS {f.dataType.simpleString()}) AS {f.name}"
+        for f in fields
+    )
+    return rows.selectExpr(*casts, *kept)
 
 
 def _arrange(table: Table, rows: DataFrame) -> DataFrame:
@@ -96,16 +93,16 @@ class Snapshot:
         self, table: Table, *, tracking: bool = False, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of a table or of some partitions, with the tracking columns on request."""
-        fields = [*self.definition(table.name).columns, *(table.tracking if tracking else ())]
-        paths = [
-            f"{self.root}/{folder}"
-            for folder in self.folders(table)
-            if partitions is None or _partition_of(folder) in partitions
-        ]
+        folders = self.folders(table)
+        if partitions is not None:
+            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+        return self._scan(folders, (*table.columns, *(table.tracking if tracking else ())))
+
+    def _scan(self, folders: Collection[str], fields: Sequence[StructField]) -> DataFrame:
+        paths = [f"{self.root}/{folder}" for folder in folders]
         if not paths:
-            nothing = self.spark.range(0).select()
-            return nothing.select(_conform(nothing, fields)).limit(0)
-        reader = self.spark.read.schema(StructType(fields))
+            return _conform(self.spark.range(0).select(), fields).limit(0)
+        reader = self.spark.read.schema(StructType(list(fields)))
         return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _entry(self, name: str) -> dict[str, Any]:
@@ -121,6 +118,11 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
         self.base = base
 
+    def read_added(self, table: Table) -> DataFrame:
+        """The rows that this transaction has written to a table."""
+        before = set(self.base.folders(table)) if self.base.exists(table) else set()
+        return self._scan([f for f in self.folders(table) if f not in before], table.columns)
+
     def create(self, *tables: Table) -> None:
         """Create each table, empty, unless it exists."""
         for table in tables:
@@ -145,7 +147,7 @@ class Transaction(Snapshot):
         self.create(table)
         entry = self._entry(table.name)
 
-        rows = _arrange(table, rows.select(_conform(rows, table.columns + table.tracking)))
+        rows = _arrange(table, _conform(rows, table.columns + table.tracking))
         if table.identity:
             # Numbered in the writing task, after the last shuffle: a retried task writes its own
             # id range again and cannot collide with another's.
@@ -155,7 +157,7 @@ class Transaction(Snapshot):
         written = self._write(table.name, rows)
         entry["folders"] += written
         if table.identity and written:
-            highest = self._highest(table.identity, written)
+            (highest,) = self._scan(written, table.columns).agg(F.max(table.identity)).first()
             entry["next_id"] = max(entry.get("next_id", 0), highest + 1)
 
     def overwrite(
@@ -174,7 +176,7 @@ class Transaction(Snapshot):
         """Append each row to the unsorted table that `target` names, computing `rows` once."""
         fields = {f.name: f for table in tables for f in table.columns + table.tracking}
         self.create(*tables)
-        routed = rows.select(*_conform(rows, fields.values()), target.alias(_PART))
+        routed = _conform(rows.withColumn(_PART, target), fields.values(), _PART)
         for folder in self._write(next(iter(tables)).name, routed):
             self._entry(_partition_of(folder))["folders"].append(folder)
 
@@ -187,11 +189,6 @@ class Transaction(Snapshot):
         rows.write.partitionBy(_PART).parquet(location)
         return [f"{folder}/{part}" for part in files.list_names(self.spark, location)]
 
-    def _highest(self, column: str, folders: list[str]) -> int:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        ids = self.spark.read.schema(f"{column} bigint").parquet(*paths, recursiveFileLookup=True)
-        return ids.agg(F.max(column)).first()[0]
-
 
 class Warehouse:
     """The tables below `root`, which may be on any file system that Spark can write to."""

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from spinmart.incremental import dimensions
 from spinmart.plans import staging, star
 from spinmart.sources.json_lines import number_lines
 from spinmart.sources.warehouse import Transaction
 from spinmart.streaming.runner import BatchJob
-from spinmart.tables import STAGING_EVENTS
+from spinmart.tables import CORE_TABLES, STAGING_EVENTS, STAGING_SONGS
 
 
 def stage_log_lines(keys: Mapping[str, str]) -> BatchJob:
@@ -29,3 +30,21 @@ def append_songplays(songs: DataFrame) -> BatchJob:
         star.INSERT_SONGPLAYS.write(changes, events, songs)
 
     return job
+
+
+def load_log_lines(keys: Mapping[str, str]) -> BatchJob:
+    """Take lines all the way: into staging, the user and time dimensions and the fact table.
+
+    All four change in one commit, so a reader never meets a play whose user or time is missing.
+    Plays are matched against the songs that are staged when their batch starts.
+    """
+
+    def job(changes: Transaction, lines: DataFrame) -> None:
+        changes.create(*CORE_TABLES)
+        stage_log_lines(keys)(changes, lines)
+        events = changes.read_added(STAGING_EVENTS)
+        dimensions.merge_users(changes, events)
+        dimensions.extend_times(changes, events)
+        star.INSERT_SONGPLAYS.write(changes, events, changes.read(STAGING_SONGS))
+
+    return job

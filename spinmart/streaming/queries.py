@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.incremental import dimensions
+from spinmart.plans import load
+from spinmart.reports.wide import plays_with_user_and_time
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.json_lines import read_log_keys
 from spinmart.sources.warehouse import Warehouse
@@ -15,12 +17,16 @@ from spinmart.tables import DIM_TIME, DIM_USER, EVENT_COLUMNS, FACT_SONGPLAY, ST
 BATCH_BYTES = 256 * 2**30
 
 
+def _catch_up(warehouse: Warehouse, data: Dataset, source: str, job: runner.BatchJob) -> None:
+    stream = data.stream(source, maxBytesPerTrigger=str(BATCH_BYTES))
+    runner.catch_up(warehouse, source, stream, job)
+
+
 def _streamed(data: Dataset, source: str, job: runner.BatchJob, table: Table) -> DataFrame:
     warehouse = Warehouse.in_scratch(data.spark)
     with warehouse.transaction() as changes:
         changes.create(table)
-    stream = data.stream(source, maxBytesPerTrigger=str(BATCH_BYTES))
-    runner.catch_up(warehouse, table.name, stream, job)
+    _catch_up(warehouse, data, source, job)
     return warehouse.read(table, tracking=True)
 
 
@@ -50,6 +56,15 @@ def stream_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return times.select(DIM_TIME.names)
 
 
+def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole load as a stream of log lines: the fact rows, joined to their user and time."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
+    load.append(warehouse, load.catalogue_steps(spark, data.json_sources.songs))
+    job = loads.load_log_lines(read_log_keys(spark, data.json_sources.mapping))
+    _catch_up(warehouse, data, "log_lines", job)
+    return plays_with_user_and_time(warehouse.snapshot())
+
+
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played titles of every 24 hours, starting anew each six hours."""
     data = Dataset(spark, data_dir)

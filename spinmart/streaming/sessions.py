@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS, floor_div
 from spinmart.functions.events import is_paid, is_play
-from spinmart.sources.scratch import materialize
+from spinmart.operators.frames import cached
 from spinmart.sources.warehouse import Transaction
 from spinmart.tables import BIGINT, Table, required
 
@@ -28,9 +28,19 @@ LISTENING_SESSIONS = Table(
 
 def merge_plays(changes: Transaction, events: DataFrame) -> None:
     """Open, extend and join stored sessions with new plays, which may be of any age."""
-    # Plays within one idle period always share a session. Reducing them first leaves a user at
-    # most 48 rows a day, however much they play.
-    stretches = materialize(
+    changes.create(LISTENING_SESSIONS)
+    with cached(_stretches(events)) as stretches:
+        nearby = _within_reach(changes.partitions(LISTENING_SESSIONS), stretches)
+        stored = changes.read(LISTENING_SESSIONS, partitions=nearby)
+        changes.overwrite(LISTENING_SESSIONS, _join_up(stretches.unionByName(stored)), nearby)
+
+
+def _stretches(events: DataFrame) -> DataFrame:
+    """A user's plays summed per half hour of the clock, within which they always share a session.
+
+    This leaves a user at most 48 rows a day, however much they play.
+    """
+    return (
         events.where(is_play("userid", "ts"))
         .groupBy(F.col("userid").alias("user_id"), floor_div(F.col("ts"), IDLE_MS).alias("period"))
         .agg(
@@ -39,13 +49,8 @@ def merge_plays(changes: Transaction, events: DataFrame) -> None:
             F.count("*").alias("plays"),
             F.count_if(is_paid()).alias("paid_plays"),
         )
-        .drop("period"),
-        "stretches",
+        .drop("period")
     )
-    changes.create(LISTENING_SESSIONS)
-    nearby = _within_reach(changes.partitions(LISTENING_SESSIONS), stretches)
-    stored = changes.read(LISTENING_SESSIONS, partitions=nearby)
-    changes.overwrite(LISTENING_SESSIONS, _join_up(stretches.unionByName(stored)), nearby)
 
 
 def _within_reach(partitions: set[str], stretches: DataFrame) -> set[str]:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from spinmart.functions import clock
 from spinmart.functions.events import is_play
+from spinmart.operators.frames import cached
 from spinmart.operators.ranking import top_per_key
-from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction, partitions_touched
 from spinmart.tables import BIGINT, TEXT, TIMESTAMP, Table, required
 
@@ -25,23 +25,26 @@ WINDOW_PLAYS = Table(
 def count_plays(changes: Transaction, events: DataFrame) -> None:
     """Add plays to the counts of their windows. Only the days of those windows are rewritten."""
     slide = clock.floor_div(clock.epoch_second(), SLIDE_SECONDS).alias("slide")
-    plays = events.where(is_play("ts", "song"))
     # Counting per slide first means that counts, not plays, are repeated for each window.
-    per_slide = materialize(plays.groupBy(slide, "song").count(), "slides")
+    with cached(events.where(is_play("ts", "song")).groupBy(slide, "song").count()) as per_slide:
+        additions = _in_each_window(per_slide)
+        changes.create(WINDOW_PLAYS)
+        days = partitions_touched(WINDOW_PLAYS, additions)
+        totals = (
+            additions.unionByName(changes.read(WINDOW_PLAYS, partitions=days))
+            .groupBy("window_start", "song")
+            .agg(F.sum("plays").alias("plays"))
+        )
+        changes.overwrite(WINDOW_PLAYS, totals, partitions=days)
+
+
+def _in_each_window(per_slide: DataFrame) -> DataFrame:
     windows = F.sequence(F.col("slide") - (WINDOW_SECONDS // SLIDE_SECONDS - 1), F.col("slide"))
-    additions = per_slide.withColumn("slide", F.explode(windows)).select(
+    return per_slide.withColumn("slide", F.explode(windows)).select(
         clock.timestamp_at(F.col("slide") * SLIDE_SECONDS).alias("window_start"),
         "song",
         F.col("count").alias("plays"),
     )
-    changes.create(WINDOW_PLAYS)
-    days = partitions_touched(WINDOW_PLAYS, additions)
-    totals = (
-        additions.unionByName(changes.read(WINDOW_PLAYS, partitions=days))
-        .groupBy("window_start", "song")
-        .agg(F.sum("plays").alias("plays"))
-    )
-    changes.overwrite(WINDOW_PLAYS, totals, partitions=days)
 
 
 def trending(window_plays: DataFrame, size: int = 10) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from spinmart.cli import named_queries
+from spinmart.operators import skew
 from tests.support import AS_IF_LARGE, assert_matches_sql, settings
 
 QUERIES = named_queries()
@@ -18,6 +19,7 @@ OTHER_STATEMENTS = {
     "stream_songplays": "fact_rows",
     "stream_dim_user": "latest_users",
     "stream_dim_time": "dim_time",
+    "stream_star_schema": "rebuilt_fact_rows",
     "stream_trending_songs": "trending_songs",
     "stream_listening_sessions": "listening_sessions",
 }
@@ -49,7 +51,9 @@ def test_sample_data(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_without_broadcasts_in_another_time_zone(spark, awkward_dir, name):
+def test_awkward_rows_with_salted_joins_in_another_time_zone(spark, awkward_dir, monkeypatch, name):
+    # So few rows show their hot keys only if all are looked at.
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
     with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}):
         check(spark, name, awkward_dir)
 

@@ -8,7 +8,8 @@ import pandas as pd
 import pytest
 
 from spinmart.cli import main, named_queries
-from spinmart.tables import FACT_SONGPLAY, LOAD_ERRORS, STAGING_EVENTS
+from spinmart.tables import DIM_USER, FACT_SONGPLAY, LOAD_ERRORS
+from tests.awkward import BATCH_DATES
 from tests.support import event, log_line, song, write_json_sources
 
 
@@ -56,12 +57,20 @@ def test_a_refused_strict_load_fails_the_command_and_names_the_file(run, options
     assert "2021/01/a.json" in caplog.text
 
 
-def test_following_a_folder_stages_each_file_once(run, warehouse, sources, tmp_path):
+def test_daily_batches_are_published_after_their_audit(run, warehouse, awkward_dir, capsys):
+    assert run("reset") == run("publish", "--new-events", f"{awkward_dir}/new_events.parquet") == 0
+    assert capsys.readouterr().out.count("false") == 2
+    published = warehouse.read(FACT_SONGPLAY, tracking=True)
+    assert {row.batch_date for row in published.collect()} == {BATCH_DATES[1]}
+
+
+def test_following_a_folder_loads_each_file_once(run, warehouse, sources, tmp_path):
     follow = ("follow", "--logs", sources.logs, "--mapping", sources.mapping)
     run(*follow)
     write_json_sources(tmp_path, {"2021/02/b.json": [log_line(event(userid=3))]}, {})
     run(*follow)
-    assert sorted(row.userid for row in warehouse.read(STAGING_EVENTS).collect()) == [1, 2, 3]
+    for table in (DIM_USER, FACT_SONGPLAY):
+        assert sorted(row.user_id for row in warehouse.read(table).collect()) == [1, 2, 3]
     assert warehouse.read(LOAD_ERRORS).count() == 1
 
 

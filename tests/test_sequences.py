@@ -80,7 +80,7 @@ def test_the_nearest_candidate_is_the_one_found_by_trying_them_all(spark):
     chosen = nearest_choice(
         table(spark, "id int, key string, at double", [(n, *row) for n, row in enumerate(asked)]),
         table(spark, "key string, at double, pick int", candidates),
-        key="key",
+        keys=["key"],
         value="at",
         choice="pick",
     )

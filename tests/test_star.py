@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from spinmart.errors import LoadRefused
+from spinmart.functions.clock import FURTHEST_MS
 from spinmart.plans import star
 from spinmart.tables import FACT_SONGPLAY, QUARANTINED_EVENTS
 from tests.support import MONDAY_MS, event, frame, rows_of, song
@@ -85,6 +86,15 @@ def test_identical_plays_get_different_ids_and_incomplete_ones_are_quarantined(
     assert quarantined == Counter({("fact_songplay",): 3, ("dim_time",): 1})
 
 
+def test_a_time_that_no_timestamp_can_hold_is_quarantined(warehouse, events, songs):
+    times = (FURTHEST_MS, -FURTHEST_MS, FURTHEST_MS + 1, MONDAY_MS * 10**6, -(2**63))
+    with warehouse.transaction() as changes:
+        for insert in (star.INSERT_TIMES, star.INSERT_SONGPLAYS):
+            insert.write(changes, events(*(event(ts=ts) for ts in times)), songs())
+            assert changes.read(insert.table).count() == 2
+    assert warehouse.read(QUARANTINED_EVENTS).count() == 6
+
+
 @pytest.mark.parametrize(
     ("insert", "unfit"),
     [(star.INSERT_TIMES, event(page="Home", ts=None)), (star.INSERT_SONGPLAYS, event(userid=None))],

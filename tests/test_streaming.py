@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from spinmart.functions.clock import DAY_MS
 from spinmart.incremental import dimensions
 from spinmart.plans import load
+from spinmart.reports.wide import plays_with_user_and_time
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner, sessions, trending
@@ -90,6 +91,13 @@ def test_times(stream_with_restart, warehouse, awkward_dir):
     assert_matches_sql(warehouse.read(DIM_TIME), "dim_time", awkward_dir)
 
 
+def test_the_whole_star(spark, stream_with_restart, warehouse, awkward_dir):
+    load.append(warehouse, load.catalogue_steps(spark, f"{awkward_dir}/song_lines.parquet"))
+    stream_with_restart(loads.load_log_lines(LOG_KEYS), "log_lines")
+    plays = plays_with_user_and_time(warehouse.snapshot())
+    assert_matches_sql(plays, "rebuilt_fact_rows", awkward_dir)
+
+
 def test_trending_titles(stream_with_restart, warehouse, awkward_dir):
     stream_with_restart(trending.count_plays)
     leaders = trending.trending(warehouse.read(trending.WINDOW_PLAYS))
