@@ -8,10 +8,11 @@ import logging
 import shlex
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from spinmart.discovery import queries as discovery_queries
-from spinmart.errors import CommitConflict, LoadRefused
+from spinmart.errors import WarehouseError
 from spinmart.incremental import queries as incremental_queries
 from spinmart.incremental.refresh import refresh
 from spinmart.matching import queries as matching_queries
@@ -72,7 +73,7 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Reset the warehouse and load it from the JSON sources."""
-    load.rebuild(Warehouse(spark, args.warehouse), *_sources_and_rules(args))
+    load.rebuild(Warehouse(spark, args.warehouse), *_sources_and_rules(args), swap=args.swap)
 
 
 def _append(spark: SparkSession, args: Arguments) -> None:
@@ -163,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
         "--songs": dict(required=True, help="folder tree of JSON song metadata"),
         "--strict": dict(action="store_true", help="fail on a bad row instead of setting it aside"),
         "--max-text-bytes": dict(type=int, help="reject lines that hold a longer text"),
+        "--swap": dict(action="store_true", help="keep the old tables until all new ones are done"),
         "--new-events": dict(required=True, help="Parquet table of events with a batch_date"),
         "--new-songs": dict(required=True, help="Parquet table of songs with a batch_date"),
         "--every": dict(help='keep running, with a batch every e.g. "5 minutes"'),
@@ -174,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     loading = ("--warehouse", "--logs", "--mapping", "--songs", "--strict", "--max-text-bytes")
     commands = {
-        "rebuild": (_rebuild, loading),
+        "rebuild": (_rebuild, (*loading, "--swap")),
         "append": (_append, loading),
         "resume": (_resume, loading),
         "reset": (_reset, ("--warehouse",)),
@@ -210,6 +212,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("spinmart").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (LoadRefused, CommitConflict) as refusal:
+    except (WarehouseError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1

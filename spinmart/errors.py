@@ -1,9 +1,17 @@
 """Failures that a caller is expected to handle."""
 
 
-class LoadRefused(Exception):
-    """A strict load met rows that it may not store. Nothing of that load was written."""
+class WarehouseError(Exception):
+    """A job could not do what it was asked, and published nothing of the step it was in."""
 
 
-class CommitConflict(Exception):
-    """Another writer changed the same table first. Nothing was published; run the job again."""
+class LoadRefused(WarehouseError):
+    """A strict load met rows that it may not store."""
+
+
+class CommitConflict(WarehouseError):
+    """Another writer changed the same table first. Run the job again."""
+
+
+class MissingTable(WarehouseError, LookupError):
+    """The warehouse has no such table, or the location holds no warehouse."""

@@ -59,17 +59,23 @@ def _single_object(line: Column, shape: T.StructType | T.MapType) -> Column:
     The line is parsed in an array between two seals, objects that carry its hash. They only come
     out in their places if the parser used up the whole line on one value.
     """
-    line_hash = F.xxhash64(line).cast("string")
-    seal = F.concat(F.lit(f'{{"{_SEAL_KEY}":"'), line_hash, F.lit('"}'))
-    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, line, seal), F.lit("]}"))
     envelope = T.StructType().add("items", T.ArrayType(shape)).add("damaged", T.StringType())
 
-    def unseal(parsed: Column) -> Column:
-        first, middle, last = (F.get(parsed["items"], n) for n in range(3))
-        in_place = (first[_SEAL_KEY] == line_hash) & (last[_SEAL_KEY] == first[_SEAL_KEY])
-        return F.when(parsed["damaged"].isNull() & in_place, middle)
+    def parse(text: Column) -> Column:
+        text_hash = F.xxhash64(text).cast("string")
+        seal = F.concat(F.lit(f'{{"{_SEAL_KEY}":"'), text_hash, F.lit('"}'))
+        comma = F.lit(",")
+        sealed = F.concat(F.lit('{"items":['), seal, comma, text, comma, seal, F.lit("]}"))
+        parsed = F.from_json(sealed, envelope, _STRICT)
+        return F.when(text.isNotNull(), _apply(lambda found: _unseal(found, text_hash), parsed))
 
-    return _apply(unseal, F.from_json(sealed, envelope, _STRICT))
+    return _apply(parse, line)
+
+
+def _unseal(parsed: Column, text_hash: Column) -> Column:
+    first, middle, last = (F.get(parsed["items"], n) for n in range(3))
+    in_place = (first[_SEAL_KEY] == text_hash) & (last[_SEAL_KEY] == text_hash)
+    return F.when(parsed["damaged"].isNull() & in_place, middle)
 
 
 def object_values(line: Column, keys: Sequence[str]) -> Column:

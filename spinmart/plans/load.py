@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinmart.errors import MissingTable
 from spinmart.operators.frames import constant, labelled, stack
 from spinmart.plans import staging, star
 from spinmart.sources.json_lines import JsonSources, read_lines, read_log_keys
@@ -114,20 +115,37 @@ def _steps_from_staging(
 def reset(warehouse: Warehouse) -> None:
     """Drop every table, along with what was derived from it, and create the core tables empty."""
     with warehouse.transaction() as changes:
-        for table in (*STAGING_TABLES, FACT_SONGPLAY, *DIMENSIONS):
-            changes.drop(table.name)
-        for name in changes.table_names:
-            changes.drop(name)
-        changes.forget_progress()
-        changes.create(*CORE_TABLES)
+        _start_afresh(changes)
+
+
+def _start_afresh(changes: Transaction) -> None:
+    for table in (*STAGING_TABLES, FACT_SONGPLAY, *DIMENSIONS):
+        changes.drop(table.name)
+    for name in changes.table_names:
+        changes.drop(name)
+    changes.forget_progress()
+    changes.create(*CORE_TABLES)
 
 
-def rebuild(warehouse: Warehouse, sources: JsonSources, rules: Rules = LENIENT) -> None:
-    """Replace whatever the warehouse holds with a fresh load of the JSON sources."""
+def rebuild(
+    warehouse: Warehouse, sources: JsonSources, rules: Rules = LENIENT, *, swap: bool = False
+) -> None:
+    """Replace whatever the warehouse holds with a fresh load of the JSON sources.
+
+    Args:
+        swap: Commit once instead of step by step. Readers then keep the old tables until all new
+            ones are complete, but a load that stops cannot be resumed.
+    """
     # The sources are opened first: a mistyped location must not cost the stored tables.
     steps = json_steps(warehouse.spark, sources, rules)
-    reset(warehouse)
-    resume(warehouse, steps)
+    if swap:
+        with warehouse.transaction() as changes:
+            _start_afresh(changes)
+            for step in steps:
+                _run(step, changes, run_no=1)
+    else:
+        reset(warehouse)
+        resume(warehouse, steps)
 
 
 def append(warehouse: Warehouse, steps: Sequence[Step]) -> None:
@@ -143,13 +161,15 @@ def resume(warehouse: Warehouse, steps: Sequence[Step]) -> None:
     done = committed_steps(warehouse.snapshot())
     run_no = max(done.values(), default=0) + 1
     for step in steps:
-        if step.table.name in done:
-            continue
-        done = {**done, step.table.name: run_no}
-        with warehouse.transaction() as changes:
-            step.write(changes)
-            changes.note_progress(_JOB, done)
-        log.info("loaded %s", step.table.name)
+        if step.table.name not in done:
+            with warehouse.transaction() as changes:
+                _run(step, changes, run_no)
+
+
+def _run(step: Step, changes: Transaction, run_no: int) -> None:
+    log.info("loading %s", step.table.name)
+    step.write(changes)
+    changes.note_progress(_JOB, committed_steps(changes) | {step.table.name: run_no})
 
 
 def committed_steps(stored: Snapshot) -> dict[str, int]:
@@ -182,5 +202,5 @@ def describe(stored: Snapshot) -> DataFrame:
         return labelled(described, table_name=table.name)
 
     if not stored.table_names:
-        raise LookupError(f"no tables in {stored.root}")
+        raise MissingTable(f"no tables in {stored.root}")
     return stack(columns_of(stored.definition(name)) for name in stored.table_names)

@@ -11,7 +11,16 @@ from spinmart.quality import catalogue, constraints, delivery, plausibility, pro
 from spinmart.sources.dataset import Dataset
 from spinmart.sources.json_lines import read_paths
 from spinmart.sources.warehouse import Warehouse
-from spinmart.tables import FACT_SONGPLAY, STAGING_EVENTS, STAGING_SONGS, Table
+from spinmart.tables import (
+    DIM_ARTIST,
+    DIM_SONG,
+    DIM_TIME,
+    DIM_USER,
+    FACT_SONGPLAY,
+    STAGING_EVENTS,
+    STAGING_SONGS,
+    Table,
+)
 
 
 def _staged(data: Dataset) -> dict[Table, DataFrame]:
@@ -45,7 +54,13 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows of the new batches whose time, user, song or artist is not loaded yet."""
     data = Dataset(spark, data_dir)
-    loaded = {insert.table: insert.fit_rows(data.events, data.songs) for insert in star.INSERTS}
+    # Only the keys matter here, not which row a dimension picks for each.
+    loaded = {
+        DIM_USER: star.user_versions(data.events),
+        DIM_SONG: data.songs,
+        DIM_ARTIST: data.songs,
+        DIM_TIME: star.INSERT_TIMES.fit_rows(data.events, data.songs),
+    }
     all_songs = data.songs.unionByName(data.new_songs.drop("batch_date"))
     new_facts = star.INSERT_SONGPLAYS.fit_rows(data.new_events, all_songs)
     return constraints.orphans({**loaded, FACT_SONGPLAY: new_facts})

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from spinmart.errors import CommitConflict
+from spinmart.errors import CommitConflict, MissingTable
 from spinmart.operators.skew import balanced_sort
 from spinmart.sources import files, scratch
 from spinmart.tables import Table
@@ -107,7 +107,7 @@ class Snapshot:
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self.state["tables"]:
-            raise LookupError(f"no table {name} in {self.root}")
+            raise MissingTable(f"no table {name} in {self.root}")
         return self.state["tables"][name]
 
 

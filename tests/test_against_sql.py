@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack
+from unittest.mock import patch
+
 import pytest
 
 from spinmart.cli import named_queries
@@ -41,26 +46,36 @@ WITHOUT_STATEMENT = {
 STATED = sorted(set(QUERIES) - WITHOUT_STATEMENT)
 
 
-def check(spark, name: str, data_dir: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, data_dir), OTHER_STATEMENTS.get(name, name), data_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request, spark) -> Iterator[str]:
+    """Each dataset in turn. The awkward rows also get salted joins and an unusual time zone."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    with ExitStack() as conditions:
+        if request.param == "awkward":
+            zone = {"spark.sql.session.timeZone": "America/St_Johns"}
+            conditions.enter_context(settings(spark, AS_IF_LARGE | zone))
+            # So few rows show their hot keys only if all are looked at.
+            conditions.enter_context(patch.object(skew, "SAMPLED_SHARE", 1.0))
+        yield folder
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The outcomes of the selected queries, run side by side since none can fill the cores."""
 
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, OTHER_STATEMENTS.get(name, name), data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows_with_salted_joins_in_another_time_zone(spark, awkward_dir, monkeypatch, name):
-    # So few rows show their hot keys only if all are looked at.
-    monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
-    with settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "America/St_Johns"}):
-        check(spark, name, awkward_dir)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    names = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_the_query_equals_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - {"daily_refresh", "reset_warehouse"}))

@@ -57,6 +57,12 @@ def test_a_refused_strict_load_fails_the_command_and_names_the_file(run, options
     assert "2021/01/a.json" in caplog.text
 
 
+def test_a_wrong_location_or_table_name_fails_the_command_with_a_message(run, caplog):
+    assert run("check") == run("sql", "SELECT * FROM absent") == 1
+    assert "no table dim_user" in caplog.text
+    assert "`absent`" in caplog.text
+
+
 def test_daily_batches_are_published_after_their_audit(run, warehouse, awkward_dir, capsys):
     assert run("reset") == run("publish", "--new-events", f"{awkward_dir}/new_events.parquet") == 0
     assert capsys.readouterr().out.count("false") == 2

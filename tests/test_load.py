@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
+from spinmart.errors import LoadRefused
 from spinmart.plans import compaction, load, publish, queries, star
 from spinmart.quality import constraints
 from spinmart.reports.wide import plays_with_user_and_time
@@ -30,11 +31,12 @@ def data(spark, awkward_dir):
     return Dataset(spark, awkward_dir)
 
 
-def test_a_rebuild_replaces_whatever_was_stored(spark, warehouse, data):
+@pytest.mark.parametrize("swap", [False, True], ids=["step by step", "swapped in"])
+def test_a_rebuild_replaces_whatever_was_stored(warehouse, data, swap):
     with warehouse.transaction() as changes:
         changes.append(STAGING_EVENTS, data.events)
         star.INSERT_SONGPLAYS.write(changes, data.events, data.songs)
-    load.rebuild(warehouse, data.json_sources)
+    load.rebuild(warehouse, data.json_sources, swap=swap)
 
     stored = warehouse.snapshot()
     assert_matches_sql(stored.read(STAGING_EVENTS), "accepted_events", data.folder)
@@ -44,11 +46,13 @@ def test_a_rebuild_replaces_whatever_was_stored(spark, warehouse, data):
     assert rows_of(orphans, "orphan_rows") == Counter({(0,): 4})
 
 
-def test_a_mistyped_source_does_not_cost_the_stored_tables(warehouse, data):
+def test_a_mistyped_source_or_a_refused_swap_does_not_cost_the_stored_tables(warehouse, data):
     with warehouse.transaction() as changes:
         changes.append(STAGING_SONGS, data.songs)
     with pytest.raises(AnalysisException):
         load.rebuild(warehouse, replace(data.json_sources, songs=f"{data.folder}/nowhere"))
+    with pytest.raises(LoadRefused):
+        load.rebuild(warehouse, data.json_sources, load.Rules(strict=True), swap=True)
     assert warehouse.read(STAGING_SONGS).count() == data.songs.count()
 
 
