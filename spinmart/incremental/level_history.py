@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import HOUR_MS, floor_div
 from spinmart.functions.events import present
 from spinmart.operators.frames import stack
-from spinmart.operators.sequences import with_next, with_position, with_previous
+from spinmart.operators.sequences import with_neighbour
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction
@@ -40,18 +39,19 @@ LEVEL_HISTORY = Table(
 
 def level_periods(events: DataFrame) -> DataFrame:
     """The rows of the history that `events` tell, without storing them."""
-    return _periods(_sightings(events))
+    sightings = _sightings(events)
+    return _periods(_one_level_per_instant(sightings), skewed_like=sightings)
 
 
 def start_history(changes: Transaction, staged_events: DataFrame) -> None:
     """Store the history that the events of the full load tell."""
-    changes.overwrite(LEVEL_SIGHTINGS, _sightings(staged_events))
+    changes.overwrite(LEVEL_SIGHTINGS, _one_level_per_instant(_sightings(staged_events)))
     changes.overwrite(LEVEL_HISTORY, _periods(changes.read(LEVEL_SIGHTINGS)))
 
 
 def merge_history(changes: Transaction, events: DataFrame) -> None:
     """Correct the history of the users in `events`, from each one's earliest new event onward."""
-    arrivals = materialize(_sightings(events), "sightings")
+    arrivals = materialize(_one_level_per_instant(_sightings(events)), "sightings")
     touched = arrivals.groupBy("user_id").agg(F.min("ts").alias("since"))
     history = changes.read(LEVEL_HISTORY)
 
@@ -64,7 +64,8 @@ def merge_history(changes: Transaction, events: DataFrame) -> None:
         .where(F.col("ts") >= F.col("since"))
         .drop("since")
     )
-    revised = _periods(_one_level_per_instant(stack([period_starts, reopened, arrivals])))
+    evidence = _one_level_per_instant(stack([period_starts, reopened, arrivals]))
+    revised = _periods(materialize(evidence, "evidence"))
 
     untouched = lookup(history, touched, ["user_id"], "left_anti")
     changes.overwrite(LEVEL_HISTORY, untouched.unionByName(revised))
@@ -73,24 +74,25 @@ def merge_history(changes: Transaction, events: DataFrame) -> None:
 
 def _sightings(events: DataFrame) -> DataFrame:
     known = events.where(present("userid", "ts", "level"))
-    return _one_level_per_instant(known.withColumnRenamed("userid", "user_id"))
+    return known.select(F.col("userid").alias("user_id"), "ts", "level")
 
 
 def _one_level_per_instant(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("user_id", "ts").agg(F.min("level").alias("level"))
 
 
-def _periods(sightings: DataFrame) -> DataFrame:
-    timeline = (["user_id"], ["ts"], floor_div(F.col("ts"), HOUR_MS))
+def _periods(sightings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """The history told by sightings that have one level per user and instant."""
+    timeline = (["user_id"], ["ts"])
     starts = materialize(
-        with_previous(sightings, *timeline, "level")
+        with_neighbour(sightings, *timeline, "previous", ["level"], skewed_like=skewed_like)
         .where(~F.col("level").eqNullSafe(F.col("previous.level")))
-        .drop("previous"),
+        .select(sightings.columns),
         "period-starts",
     )
-    return with_next(with_position(starts, *timeline, "version"), *timeline, "ts").select(
+    return with_neighbour(starts, *timeline, "next", ["ts"]).select(
         "user_id",
-        "version",
+        F.col("position").alias("version"),
         "level",
         F.col("ts").alias("valid_from_ms"),
         F.col("next.ts").alias("valid_to_ms"),

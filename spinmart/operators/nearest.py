@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinmart.operators.skew import balanced_sort
 from spinmart.sources.scratch import materialize
 
-_LAST_SLICE = 100_000
-
 
 def nearest_choice(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], value: str, choice: str
@@ -21,18 +20,16 @@ def nearest_choice(
     candidates gives null. Keys must not be null.
 
     Rows and candidates are sorted together, so each row looks at just the candidate below it and
-    the one above. A key is sorted in slices one unit of `value` wide, each of which is told the
-    closest candidates outside it.
+    the one above. A hot key spans several slices of that order, each of which is told the closest
+    candidates outside it.
     """
     finite = F.when(F.abs(value) < float("inf"), F.col(value))
     offers = candidates.groupBy(*keys, finite.alias("_at")).agg(F.min(choice).alias(choice))
-    clamped = F.least(F.greatest("_at", F.lit(0.0)), F.lit(_LAST_SLICE))
-    points = materialize(
-        offers.select(*keys, "_at", F.struct("_at", choice).alias("_offer"))
-        .unionByName(rows.withColumn("_at", finite), allowMissingColumns=True)
-        .withColumn("_slice", F.floor(clamped)),
-        "points",
+    mixed = offers.select(*keys, "_at", F.struct("_at", choice).alias("_offer")).unionByName(
+        rows.withColumn("_at", finite), allowMissingColumns=True
     )
+    ordered = balanced_sort(mixed, [*keys, "_at", F.isnull("_offer")])
+    points = materialize(ordered.withColumn("_slice", F.spark_partition_id()), "points")
 
     slice_keys = [*keys, "_slice"]
     placed = F.when(F.isnotnull("_at"), F.col("_offer"))

@@ -62,6 +62,7 @@ class HotKeys:
         self.salts = F.coalesce(
             *(F.when(key_hash.isin(hashes), n) for n, hashes in hashes_by_salts.items()), F.lit(1)
         )
+        self.is_hot = self.salts > 1
 
     def split(self, rows: DataFrame, salt: str) -> DataFrame:
         """Give each row one of its key's salts."""
@@ -131,4 +132,4 @@ def join_many(
         how,
     )
     # A key that is hot on the right has a match, so an empty tile of it is no unmatched row.
-    return tiles.where(F.col("_met") | (hot.salts == 1)).drop("_row", "_column", "_met")
+    return tiles.where(F.col("_met") | ~hot.is_hot).drop("_row", "_column", "_met")

@@ -1,4 +1,4 @@
-"""Sliced windows and numbering agree with doing the same over each whole group."""
+"""Windows and numbering spread over many tasks agree with doing the same in one."""
 
 from __future__ import annotations
 
@@ -11,38 +11,44 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import floor_div
 from spinmart.operators import sequences
 from spinmart.operators.nearest import nearest_choice
 from spinmart.operators.ranking import number_rows
-from tests.support import rows_of, settings, table
+from tests.support import AS_IF_LARGE, rows_of, settings, table
 
 _draw = random.Random(1)
 GROUPS = {
-    "dense": _draw.sample(range(-50, 400), 300),
-    "sparse": _draw.sample(range(-9000, 20_000), 40),
-    "around a border": [4094, 4095, 4096, 4098],
+    "hot": _draw.sample(range(-500, 9000), 8000),
+    "also hot": _draw.sample(range(5000), 4000),
+    "sparse": _draw.sample(range(-900, 2000), 40),
     "single": [5],
     "complete": [0, 1, 2],
 }
 
 
+@pytest.fixture(autouse=True)
+def many_tasks(spark):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def numbers(spark):
     return table(spark, "name string, n int", [(g, n) for g, ns in GROUPS.items() for n in ns])
 
 
-@pytest.mark.parametrize("width", [1, 7, 10**6])
-def test_neighbours_and_positions_cross_slice_borders(numbers, width):
-    timeline = (["name"], ["n"], floor_div(F.col("n"), width))
-    whole_group = Window.partitionBy("name").orderBy("n")
-    comparisons = [
-        (sequences.with_next(numbers, *timeline, "n"), F.lead(F.struct("n"))),
-        (sequences.with_previous(numbers, *timeline, "n"), F.lag(F.struct("n"))),
-        (sequences.with_position(numbers, *timeline, "position"), F.row_number()),
-    ]
-    for sliced, plain in comparisons:
-        assert rows_of(sliced) == rows_of(numbers.select("*", plain.over(whole_group)))
+@pytest.mark.parametrize(("side", "neighbour"), [("next", F.lead), ("previous", F.lag)])
+@pytest.mark.parametrize("groups", ["true", "name NOT LIKE '%hot'"], ids=["all", "ordinary"])
+def test_neighbours_and_positions_are_those_of_a_plain_window(numbers, groups, side, neighbour):
+    rows, group = numbers.where(groups), Window.partitionBy("name").orderBy("n")
+    plain = rows.select("*", F.row_number().over(group), neighbour(F.struct("n")).over(group))
+    assert rows_of(sequences.with_neighbour(rows, ["name"], ["n"], side, ["n"])) == rows_of(plain)
+
+
+def test_no_task_gets_a_whole_hot_group(numbers):
+    linked = sequences.with_neighbour(numbers, ["name"], ["n"], "next", ["n"])
+    tasks = Counter(row.task for row in linked.withColumn("task", F.spark_partition_id()).collect())
+    assert max(tasks.values()) < len(GROUPS["hot"]) / 3
 
 
 def test_missing_runs_are_the_longest_runs_of_absent_numbers(numbers):
@@ -56,8 +62,7 @@ def test_missing_runs_are_the_longest_runs_of_absent_numbers(numbers):
 
 def test_row_numbers_are_consecutive_across_partitions(spark):
     rows = spark.range(5000).select((F.hash("id") % 40).alias("n"))
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = sorted(rows_of(number_rows(rows, ["n"], "number"), "number", "n").elements())
+    numbered = sorted(rows_of(number_rows(rows, ["n"], "number"), "number", "n").elements())
     assert numbered == list(enumerate(sorted(n for (n,) in rows.collect())))
 
 
