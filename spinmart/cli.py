@@ -7,6 +7,7 @@ import inspect
 import logging
 import shlex
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spinmart.discovery import queries as discovery_queries
 from spinmart.errors import WarehouseError
 from spinmart.incremental import queries as incremental_queries
-from spinmart.incremental.refresh import refresh
+from spinmart.incremental.refresh import ingest, refresh
 from spinmart.matching import queries as matching_queries
 from spinmart.models import queries as model_queries
 from spinmart.plans import compaction, inspection, load, publish
@@ -91,8 +92,14 @@ def _reset(spark: SparkSession, args: Arguments) -> None:
     load.reset(Warehouse(spark, args.warehouse))
 
 
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Merge one day's JSON files into a loaded warehouse."""
+    delivery = JsonSources(args.logs, args.mapping, args.songs)
+    ingest(Warehouse(spark, args.warehouse), delivery, args.batch_date)
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Merge daily batches of events and songs into a loaded warehouse."""
+    """Merge typed daily batches of events and songs into a loaded warehouse."""
     events = spark.read.schema(SCHEMAS["new_events"]).parquet(args.new_events)
     songs = spark.read.schema(SCHEMAS["new_songs"]).parquet(args.new_songs)
     refresh(Warehouse(spark, args.warehouse), events, songs)
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": dict(action="store_true", help="fail on a bad row instead of setting it aside"),
         "--max-text-bytes": dict(type=int, help="reject lines that hold a longer text"),
         "--swap": dict(action="store_true", help="keep the old tables until all new ones are done"),
+        "--batch-date": dict(required=True, type=date.fromisoformat, help="day of the delivery"),
         "--new-events": dict(required=True, help="Parquet table of events with a batch_date"),
         "--new-songs": dict(required=True, help="Parquet table of songs with a batch_date"),
         "--every": dict(help='keep running, with a batch every e.g. "5 minutes"'),
@@ -174,12 +182,14 @@ def _parser() -> argparse.ArgumentParser:
         "statement": dict(help="a SELECT statement"),
         "name": dict(choices=sorted(named_queries()), metavar="name", help="see the list command"),
     }
-    loading = ("--warehouse", "--logs", "--mapping", "--songs", "--strict", "--max-text-bytes")
+    locations = ("--warehouse", "--logs", "--mapping", "--songs")
+    loading = (*locations, "--strict", "--max-text-bytes")
     commands = {
         "rebuild": (_rebuild, (*loading, "--swap")),
         "append": (_append, loading),
         "resume": (_resume, loading),
         "reset": (_reset, ("--warehouse",)),
+        "ingest": (_ingest, (*locations, "--batch-date")),
         "refresh": (_refresh, ("--warehouse", "--new-events", "--new-songs")),
         "publish": (_publish, ("--warehouse", "--new-events")),
         "follow": (_follow, ("--warehouse", "--logs", "--mapping", "--every")),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinmart.incremental import backfill, daily_plays, dimensions, ledger, level_history
-from spinmart.plans import star
+from spinmart.operators.skew import lookup
+from spinmart.plans import staging, star
+from spinmart.sources.json_lines import JsonSources, read_lines, read_log_keys
+from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction, Warehouse
-from spinmart.tables import CORE_TABLES, DIM_SONG, STAGING_EVENTS, STAGING_SONGS
+from spinmart.tables import CORE_TABLES, DIM_SONG, LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 
 MAINTAINED_TABLES = (*CORE_TABLES, daily_plays.DAILY_PLAYS, level_history.LEVEL_HISTORY)
 
@@ -35,10 +41,32 @@ def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -
     star tables and the summaries change at the same moment.
     """
     with warehouse.transaction() as changes:
-        prepare(changes)
-        _take_songs(changes, new_songs)
-        _take_events(changes, ledger.admit_new_events(changes, new_events))
-        changes.note_progress(_JOB, _last_staged(changes))
+        _merge(changes, new_events, new_songs)
+
+
+def ingest(warehouse: Warehouse, delivery: JsonSources, day: date) -> None:
+    """Refresh the warehouse from the JSON files delivered on `day`, setting bad lines aside."""
+    spark = warehouse.spark
+    keys = read_log_keys(spark, delivery.mapping)
+    logs = materialize(staging.parse_logs(read_lines(spark, delivery.logs), keys), "logs")
+    songs = materialize(staging.parse_songs(read_lines(spark, delivery.songs)), "songs")
+
+    def accepted(parsed: DataFrame) -> DataFrame:
+        return parsed.where(~staging.is_rejected()).withColumn("batch_date", F.lit(day))
+
+    with warehouse.transaction() as changes:
+        changes.create(LOAD_ERRORS)
+        line = ["source", "file_path", "raw_line"]
+        known = changes.read(LOAD_ERRORS).select(line).distinct()
+        changes.append(LOAD_ERRORS, lookup(staging.rejects(logs, songs), known, line, "left_anti"))
+        _merge(changes, accepted(logs), accepted(songs))
+
+
+def _merge(changes: Transaction, new_events: DataFrame, new_songs: DataFrame) -> None:
+    prepare(changes)
+    _take_songs(changes, new_songs)
+    _take_events(changes, ledger.admit_new_events(changes, new_events))
+    changes.note_progress(_JOB, _last_staged(changes))
 
 
 def _last_staged(changes: Transaction) -> list[str]:

@@ -30,6 +30,7 @@ def top_partners(members: DataFrame, count: int, giant_above: int = 256) -> Data
         (item, partner, together, similarity, place), for pairs that share two baskets or more.
     """
     members = materialize(members.select("basket", "item").distinct(), "members")
+    # The giants are no more rows than a mask has bits, so they can be numbered and broadcast.
     largest = [F.desc("count"), "basket"]
     giants = materialize(
         members.groupBy("basket")

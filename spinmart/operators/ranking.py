@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spinmart.operators.frames import constant
 from spinmart.operators.skew import balanced_sort
 from spinmart.sources.scratch import materialize
 
@@ -52,8 +53,6 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     shifts, before = {}, 0
     for block, first_position, size in sorted(blocks):
         shifts[block], before = before - first_position, before + size
-    by_block = F.array(
-        *(F.lit(shifts.get(n, 0)).cast("bigint") for n in range(max(shifts, default=0) + 1))
-    )
-    number = F.col("_position") + F.get(by_block, F.col("_block"))
+    by_block = [shifts.get(block, 0) for block in range(max(shifts, default=0) + 1)]
+    number = F.col("_position") + F.get(constant(by_block, "array<bigint>"), F.col("_block"))
     return placed.withColumn(name, number).drop("_block", "_position")

@@ -152,11 +152,10 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every JSON line that the staging loads refuse, with the reason."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     keys = read_log_keys(spark, data.json_sources.mapping)
-    parsed = (
+    rejects = staging.rejects(
         staging.parse_logs(data.read("log_lines"), keys),
         staging.parse_songs(data.read("song_lines")),
     )
-    rejects = stack(rows.where(staging.is_rejected()).select(LOAD_ERRORS.names) for rows in parsed)
     with warehouse.transaction() as changes:
         changes.append(LOAD_ERRORS, rejects)
     return warehouse.read(LOAD_ERRORS)

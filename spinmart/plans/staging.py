@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField
 
 from spinmart.errors import LoadRefused
 from spinmart.functions import json_text
-from spinmart.operators.frames import use_every_core
+from spinmart.operators.frames import stack, use_every_core
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction
@@ -97,13 +97,18 @@ def is_rejected() -> Column:
     return F.col("reason").isNotNull()
 
 
+def rejects(*parsed: DataFrame) -> DataFrame:
+    """The rejected lines of any parsed sources, as rows of `load_errors`."""
+    return stack(lines.where(is_rejected()).select(LOAD_ERRORS.names) for lines in parsed)
+
+
 def stage(changes: Transaction, table: Table, parsed: DataFrame, *, strict: bool = False) -> None:
     """Append accepted lines to a staging table and rejected ones to `load_errors`, in one pass.
 
     Raises:
         LoadRefused: In strict mode, if any line is rejected.
     """
-    if strict and (bad := parsed.where(is_rejected()).select(LOAD_ERRORS.names[:-1]).first()):
+    if strict and (bad := rejects(parsed).drop("raw_line").first()):
         where = f" in column {bad.column_name}" if bad.column_name else ""
         raise LoadRefused(f"{table.name}: {bad.reason}{where}, {bad.file_path}")
     target = F.when(is_rejected(), LOAD_ERRORS.name).otherwise(table.name)
@@ -113,12 +118,12 @@ def stage(changes: Transaction, table: Table, parsed: DataFrame, *, strict: bool
 def stage_whole_files(changes: Transaction, lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:
     """Stage only the log files without a single rejected line, and return a verdict per file."""
     parsed = materialize(parse_logs(lines, keys), "parsed-logs")
-    rejects = parsed.where(is_rejected())
-    faults = rejects.groupBy("file_path").agg(
+    refused = rejects(parsed)
+    faults = refused.groupBy("file_path").agg(
         F.count("*").alias("bad_lines"), F.min("line_id").alias("first_bad_line")
     )
     changes.append(STAGING_EVENTS, lookup(parsed, faults, ["file_path"], "left_anti"))
-    changes.append(LOAD_ERRORS, rejects)
+    changes.append(LOAD_ERRORS, refused)
 
     sizes = lines.groupBy("file_path").agg(F.count("*").alias("line_count"))
     return (

@@ -53,7 +53,7 @@ def _arrange(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions of `table` into which `rows` would fall."""
+    """The names of the partitions, such as days, into which `rows` would fall."""
     labels = rows.select(F.expr(table.partition).cast("string")).distinct()
     return {label for (label,) in labels.collect()}
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import date
 
 import pandas as pd
 import pytest
@@ -10,7 +11,7 @@ import pytest
 from spinmart.cli import main, named_queries
 from spinmart.tables import DIM_USER, FACT_SONGPLAY, LOAD_ERRORS
 from tests.awkward import BATCH_DATES
-from tests.support import event, log_line, song, write_json_sources
+from tests.support import event, log_line, rows_of, song, write_json_sources
 
 
 @pytest.fixture
@@ -70,6 +71,15 @@ def test_daily_batches_are_published_after_their_audit(run, warehouse, awkward_d
     assert {row.batch_date for row in published.collect()} == {BATCH_DATES[1]}
 
 
+def test_ingesting_a_delivery_twice_stores_its_plays_and_rejects_once(run, warehouse, options_file):
+    run("reset")
+    for _ in range(2):
+        assert run("ingest", options_file, "--batch-date", "2021-01-05") == 0
+    plays = rows_of(warehouse.read(FACT_SONGPLAY, tracking=True), "song_id", "batch_date")
+    assert plays == {("S1", date(2021, 1, 5)): 1, (None, date(2021, 1, 5)): 1}
+    assert warehouse.read(LOAD_ERRORS).count() == 1
+
+
 def test_following_a_folder_loads_each_file_once(run, warehouse, sources, tmp_path):
     follow = ("follow", "--logs", sources.logs, "--mapping", sources.mapping)
     run(*follow)
