@@ -158,6 +158,15 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(named_queries()[args.name](spark, args.data), args)
 
 
+def _list(args: Arguments) -> None:
+    """List the named queries, or explain one of them."""
+    if args.name:
+        print(inspect.getdoc(named_queries()[args.name]))
+        return
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in named_queries().items()}
+    print("\n".join(f"{name:30}{purpose}" for name, purpose in purposes.items()))
+
+
 class _Parser(argparse.ArgumentParser):
     def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
         return shlex.split(arg_line, comments=True)
@@ -207,15 +216,15 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for flag in flags:
             command.add_argument(flag, **options[flag])
-    subparsers.add_parser("list", help="List the named queries.")
+    listing = subparsers.add_parser("list", help=_list.__doc__)
+    listing.add_argument("name", nargs="?", choices=sorted(named_queries()), metavar="name")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:30}{query.__doc__}")
+        _list(args)
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -9,26 +9,43 @@ from spinmart.sources.dataset import Dataset
 
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each title, the ten titles most tied to it by shared sessions."""
+    """For each title, the ten titles most tied to it by shared sessions.
+
+    Two titles are as similar as the share of their sessions that hold both, which keeps a hit from
+    being everyone's partner. One shared session is not enough.
+    """
     return affinity.played_together(Dataset(spark, data_dir).events)
 
 
 def similar_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of users with ten titles or more who have half of their titles in common."""
+    """The pairs of users with ten titles or more who have half of their titles in common.
+
+    They may be friends worth introducing, or two accounts of one person. No pair is missed.
+    """
     return affinity.similar_listeners(Dataset(spark, data_dir).events)
 
 
 def song_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each title is in the flow of listening from song to song."""
+    """How central each title is in the flow of listening from song to song.
+
+    This is PageRank over the moves from one title to the next within sessions. Scores add up to 1.
+    """
     return flow.centrality(Dataset(spark, data_dir).events)
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A vector per title from the order of plays; the dot product of two is their similarity."""
+    """A vector per title from the order of plays; the dot product of two is their similarity.
+
+    Titles can be close without ever having met in a session, which suits radio and similar-song
+    search.
+    """
     return flow.embeddings(Dataset(spark, data_dir).events)
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists grouped into genre-like communities by the listeners that they share."""
+    """Artists grouped into genre-like communities by the listeners that they share.
+
+    The catalogue has no genres, so they are learned from behaviour, and so is their number.
+    """
     data = Dataset(spark, data_dir)
     return communities.artist_communities(data.events, data.songs)

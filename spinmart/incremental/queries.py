@@ -22,7 +22,11 @@ def _warehouse_with(data: Dataset, insert: star.StarInsert) -> Warehouse:
 
 
 def upsert_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user dimension after the new events, each user marked inserted, updated or kept."""
+    """The user dimension after the new events, each user marked inserted, updated or kept.
+
+    The stored rows remember the time of their event, so old events are not read again and a late
+    event cannot undo a newer one.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_USERS)
     before = warehouse.read(DIM_USER)
@@ -32,7 +36,10 @@ def upsert_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per song after new and corrected metadata, marked inserted, updated or kept."""
+    """One row per song after new and corrected metadata, marked inserted, updated or kept.
+
+    The row of the latest batch wins whole, even where it replaces a value with null.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         dimensions.merge_songs(changes, data.songs)
@@ -43,7 +50,10 @@ def upsert_dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artist dimension after the new songs, with the artists they introduced marked."""
+    """The artist dimension after the new songs, with the artists they introduced marked.
+
+    An artist takes the values of their latest batch, and keeps the stored row if no batch has them.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_ARTISTS)
     before = warehouse.read(DIM_ARTIST)
@@ -54,7 +64,10 @@ def upsert_dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extend_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the new events add to the time dimension."""
+    """The rows that the new events add to the time dimension.
+
+    Stored rows are left alone. Each added second names the first batch that had it.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_TIMES)
     with warehouse.transaction() as changes:
@@ -63,7 +76,11 @@ def extend_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that the new events add, with resent plays left out."""
+    """The fact rows that the new events add, with resent plays left out.
+
+    Events have no id, so a play is new if no earlier one equals it in every column. It is added
+    however late it is, under the first batch that brought it.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_SONGPLAYS)
     with warehouse.transaction() as changes:
@@ -76,7 +93,11 @@ def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows that replace plays whose song was catalogued only later."""
+    """The fact rows that replace plays whose song was catalogued only later.
+
+    Songs are often played before their metadata arrives. Without this repair those plays would be
+    missing from every report by song or artist.
+    """
     data = Dataset(spark, data_dir)
     warehouse = _warehouse_with(data, star.INSERT_SONGPLAYS)
     with warehouse.transaction() as changes:
@@ -86,7 +107,11 @@ def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily play summary before and after late and resent events."""
+    """The daily play summary before and after late and resent events.
+
+    A play counts once, on the day it happened. `outcome` tells the consumers of the summary which
+    days were inserted, restated or kept.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         ledger.open_ledger(changes, data.events.where(is_play()))
@@ -109,7 +134,11 @@ def restate_daily_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's free and paid periods, corrected for the late rows among the new events."""
+    """Each user's free and paid periods, corrected for the late rows among the new events.
+
+    A period starts at the first event with its level and ends where the next one starts. The last
+    period has no end and is marked current.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         level_history.start_history(changes, data.events)
@@ -119,7 +148,10 @@ def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, apply all new batches in one commit, and count each table twice."""
+    """Load the warehouse, apply all new batches in one commit, and count each table twice.
+
+    This is the whole daily job: songs, backfill, new events, dimensions, plays and summaries.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     load.append(warehouse, load.typed_steps(data.events, data.songs))
     with warehouse.transaction() as changes:

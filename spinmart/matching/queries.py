@@ -9,17 +9,29 @@ from spinmart.sources.dataset import Dataset
 
 
 def resolve_plays_to_one_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each play with the one song it most likely was, by title, artist and length."""
+    """Each play with the one song it most likely was, by title, artist and length.
+
+    Unlike the fact table, this has exactly one row per play, so it can be counted for payouts.
+    `match_kind` says how much agreed.
+    """
     data = Dataset(spark, data_dir)
     return titles.resolve_plays(data.events, data.songs)
 
 
 def fuzzy_title_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A catalogue song for each played title within two typos of a title by the same artist."""
+    """A catalogue song for each played title within two typos of a title by the same artist.
+
+    These are suggestions for whoever maintains the catalogue, with the plays that each would
+    recover.
+    """
     data = Dataset(spark, data_dir)
     return titles.suggest_titles(data.events, data.songs)
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artist ids grouped by the names that they share."""
+    """Artist ids grouped by the names that they share.
+
+    One act often has several ids, which splits its plays. An id that shares no name is a cluster of
+    one.
+    """
     return artists.identity_clusters(Dataset(spark, data_dir).songs)

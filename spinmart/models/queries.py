@@ -15,7 +15,10 @@ CUTOFF_MS = 1000 * int(datetime(2021, 1, 25, tzinfo=UTC).timestamp())
 
 
 def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten unheard titles per listener. Their later hits are recorded beside those of popularity."""
+    """Ten unheard titles per listener. Their later hits are recorded beside those of popularity.
+
+    Only staged events are learned from. The new events serve to count the hits.
+    """
     data = Dataset(spark, data_dir)
     model = recommend.Recommender(data.events)
     recommended = model.recommend()
@@ -27,7 +30,11 @@ def recommend_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_lapsing_users(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS
 ) -> DataFrame:
-    """Each user's chance of staying away for 14 days. The later error is recorded."""
+    """Each user's chance of staying away for 14 days. The later error is recorded.
+
+    It tells whom a reminder is worth sending to. Only staged events before the cutoff are learned
+    from.
+    """
     data = Dataset(spark, data_dir)
     predictions = lapse.predict(data.events, cutoff_ms)
     error = lapse.score(predictions, data.new_events, cutoff_ms)
@@ -38,7 +45,11 @@ def predict_lapsing_users(
 def forecast_artist_plays(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS
 ) -> DataFrame:
-    """Each artist's expected plays in the next 14 days. The later error is recorded."""
+    """Each artist's expected plays in the next 14 days. The later error is recorded.
+
+    `recent_plays`, those of the 14 days before the cutoff, is the plain guess that the model must
+    beat.
+    """
     data = Dataset(spark, data_dir)
     forecasts = forecast.predict(data.events, cutoff_ms)
     error = forecast.score(forecasts, data.new_events, cutoff_ms)
@@ -47,5 +58,9 @@ def forecast_artist_plays(
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listeners in six segments by the hours of the day at which they play music."""
+    """Listeners in six segments by the hours of the day at which they play music.
+
+    Shares are compared, not volumes, so a light and a heavy morning listener end up together. Hours
+    are UTC.
+    """
     return segments.segment_listeners(Dataset(spark, data_dir).events)

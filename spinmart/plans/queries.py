@@ -33,32 +33,54 @@ def _load_one(data: Dataset, insert: star.StarInsert) -> DataFrame:
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the user dimension: each user as of their latest event."""
+    """Store and return the user dimension: each user as of their latest event.
+
+    Events of every page count, so a change of level shows even before the next play. All values
+    come from that one event, nulls included.
+    """
     return _load_one(Dataset(spark, data_dir), star.INSERT_USERS)
 
 
 def dim_song(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the song dimension: every staged song row."""
+    """Store and return the song dimension: every staged song row.
+
+    Nothing is merged here, so that the key check can show which ids the source repeats.
+    """
     return _load_one(Dataset(spark, data_dir), star.INSERT_SONGS)
 
 
 def dim_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the artist dimension: one row per artist id."""
+    """Store and return the artist dimension: one row per artist id.
+
+    Song rows may disagree about an artist. One of them is taken whole, so a name is never paired
+    with another row's location.
+    """
     return _load_one(Dataset(spark, data_dir), star.INSERT_ARTISTS)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the time dimension: every second with an event, in calendar fields."""
+    """Store and return the time dimension: every second with an event, in calendar fields.
+
+    Events of every page count. Those without a usable time are quarantined.
+    """
     return _load_one(Dataset(spark, data_dir), star.INSERT_TIMES)
 
 
 def fact_songplay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the fact table: plays matched to songs by title, each with a new id."""
+    """Store and return the fact table: plays matched to songs by title, each with a new id.
+
+    A play gives one row per song row of its title, or one row without a song. Plays that lack a
+    time, user or user agent are quarantined.
+    """
     return _load_one(Dataset(spark, data_dir), star.INSERT_SONGPLAYS)
 
 
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill all five star tables and report their stored rows, keys and quarantined events."""
+    """Fill all five star tables and report their stored rows, keys and quarantined events.
+
+    The dimensions are committed one by one before the fact, and the figures are counted from the
+    stored tables, so they show what a reader will find.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     load.append(warehouse, load.star_steps(data.events, data.songs))
 
@@ -81,7 +103,11 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the star tables with required columns enforced, and report where the load stopped."""
+    """Fill the star tables with required columns enforced, and report where the load stopped.
+
+    Use this where a partial table is worse than none. The first step with an unfit event fails and
+    stores nothing, earlier tables stay, and later steps do not run.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with suppress(LoadRefused):
         load.append(warehouse, load.star_steps(data.events, data.songs, strict=True))
@@ -98,7 +124,11 @@ def strict_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a warehouse that holds staged rows, and describe the seven empty tables."""
+    """Reset a warehouse that holds staged rows, and describe the seven empty tables.
+
+    The description has one row per column, with its type and whether it is required. The input data
+    is not touched.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         changes.append(STAGING_EVENTS, data.events)
@@ -108,7 +138,11 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load twice without a reset, and count every table after each run."""
+    """Load twice without a reset, and count every table after each run.
+
+    This shows why a repeated load needs a reset: the second run builds on doubled staging tables,
+    so every title match is found four times.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     counts = []
     for run_no in (1, 2):
@@ -122,7 +156,11 @@ def append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a load inside the artist step, resume it, and count both states."""
+    """A recovery drill: stop a load inside the artist step, resume it, and count both states.
+
+    The unfinished step must show no rows, and the second run must write only the tables that the
+    first had not committed.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     steps = load.json_steps(spark, data.json_sources)
     interrupted = CORE_TABLES.index(DIM_ARTIST)
@@ -149,7 +187,11 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every JSON line that the staging loads refuse, with the reason."""
+    """Store and return every JSON line that the staging loads refuse, with the reason.
+
+    A line is malformed, has a bad_value in a numeric column, or is a song with a missing_required
+    value. Its text and the first column at fault are kept so that it can be repaired.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     keys = read_log_keys(spark, data.json_sources.mapping)
     rejects = staging.rejects(
@@ -162,7 +204,11 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage each log file all or nothing, and report what became of every file."""
+    """Stage each log file all or nothing, and report what became of every file.
+
+    One rejected line refuses its file and no other, so a corrected file can be delivered again
+    without doubling its good lines.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     keys = read_log_keys(spark, data.json_sources.mapping)
     with warehouse.transaction() as changes:
@@ -173,7 +219,11 @@ def strict_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the daily batches that pass the audit, withhold the others, and report on each."""
+    """Publish the daily batches that pass the audit, withhold the others, and report on each.
+
+    A batch passes if all its events have a time and all its plays a user and user agent. Withheld
+    batches are kept for repair and do not hold up later ones.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         publish.publish_batches(changes, data.new_events, data.songs)

@@ -34,7 +34,11 @@ def _with_ids(tables: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys that repeat when the new batches are appended as a second load, unmerged."""
+    """The keys that repeat when the new batches are appended as a second load, unmerged.
+
+    Stored tables do not enforce their keys, and a repeated dimension key multiplies the rows of
+    every join with it. There is one report row per star table.
+    """
     data = Dataset(spark, data_dir)
     loads = ((data.events, data.songs), (data.new_events, data.new_songs))
     tables = {
@@ -45,14 +49,21 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls that required star columns would hold if no event were set aside."""
+    """The nulls that required star columns would hold if no event were set aside.
+
+    Run it before a strict load to learn whether, and in which columns, that load would fail.
+    """
     data = Dataset(spark, data_dir)
     tables = {insert.table: insert.build(data.events, data.songs) for insert in star.INSERTS}
     return constraints.missing_values(_with_ids(tables))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows of the new batches whose time, user, song or artist is not loaded yet."""
+    """The fact rows of the new batches whose time, user, song or artist is not loaded yet.
+
+    These rows would drop out of inner joins if the fact were loaded ahead of the dimensions. A null
+    key is no orphan.
+    """
     data = Dataset(spark, data_dir)
     # Only the keys matter here, not which row a dimension picks for each.
     loaded = {
@@ -67,29 +78,45 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_text_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged text that would not fit a 256-byte column."""
+    """The staged text that would not fit a 256-byte column.
+
+    Parquet has no such limit, but a SQL warehouse that the tables are copied to may have.
+    """
     return constraints.overlong_text(_staged(Dataset(spark, data_dir)))
 
 
 def check_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows whose values have the right type but cannot be true, counted by rule."""
+    """The staged rows whose values have the right type but cannot be true, counted by rule.
+
+    Examples are a clock reset to 1970, a negative length and half a pair of coordinates.
+    """
     return plausibility.implausible_rows(_staged(Dataset(spark, data_dir)))
 
 
 def profile_staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, cardinality and skew of every staged column."""
+    """Nulls, blanks, cardinality and skew of every staged column.
+
+    All counts are exact. `top_value_rows` shows how much of a join on that column one key would be.
+    """
     staged = _staged(Dataset(spark, data_dir))
     return stack(profile.profile_columns(table, rows) for table, rows in staged.items())
 
 
 def log_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON keys and value types in the logs, including those that the load ignores."""
+    """The JSON keys and value types in the logs, including those that the load ignores.
+
+    A renamed key silently loads as null. It shows here as an unmapped key, with the first and last
+    delivery that had it.
+    """
     data = Dataset(spark, data_dir)
     return profile.key_drift(data.read("log_lines"), read_paths(spark, data.json_sources.mapping))
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return a staging table in which each event occurs once."""
+    """Store and return a staging table in which each event occurs once.
+
+    Rows are the same event if all their columns are equal. `copies` says how often it was staged.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         changes.append(delivery.DISTINCT_EVENTS, delivery.distinct_events(data.events))
@@ -97,45 +124,72 @@ def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the events of each daily batch are, and how many were staged already."""
+    """How late the events of each daily batch are, and how many were staged already.
+
+    The delays tell how long a day's figures keep changing after that day.
+    """
     data = Dataset(spark, data_dir)
     return delivery.lateness(data.new_events, data.events)
 
 
 def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's events against those of the same weekday before, with drops and spikes marked."""
+    """Each day's events against those of the same weekday before, with drops and spikes marked.
+
+    A lost or doubled delivery passes every check of single rows, but not this one.
+    """
     return delivery.daily_volume(Dataset(spark, data_dir).events)
 
 
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of item numbers missing from each session."""
+    """The runs of item numbers missing from each session.
+
+    The app numbers a session's events from 0, so each hole is a set of events that never arrived.
+    Events lost from the end of a session cannot be seen.
+    """
     return delivery.lost_items(Dataset(spark, data_dir).events)
 
 
 def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each day has more or fewer fact rows than logged plays."""
+    """Why each day has more or fewer fact rows than logged plays.
+
+    Each play is set aside, unmatched, matched once or matched many times, and these four add up to
+    the day's plays. Plays without a time share a row with no date.
+    """
     data = Dataset(spark, data_dir)
     return catalogue.reconcile(data.events, data.songs)
 
 
 def title_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shared titles that multiply fact rows."""
+    """The shared titles that multiply fact rows.
+
+    `extra_fact_rows` is what a title adds beyond one row per play, so it ranks the catalogue
+    entries worth cleaning up.
+    """
     data = Dataset(spark, data_dir)
     return catalogue.shared_titles(data.events, data.songs)
 
 
 def misattributed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists whom the title match credits with other artists' plays."""
+    """The artists whom the title match credits with other artists' plays.
+
+    `borrowed_rows` is the part of an artist's fact rows whose play named someone else.
+    """
     data = Dataset(spark, data_dir)
     return catalogue.borrowed_plays(data.events, data.songs)
 
 
 def unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The played titles missing from the catalogue, spelling variants told from real gaps."""
+    """The played titles missing from the catalogue, spelling variants told from real gaps.
+
+    A variant can be fixed by matching more loosely. A real gap needs metadata from the supplier.
+    """
     data = Dataset(spark, data_dir)
     return catalogue.missing_titles(data.events, data.songs)
 
 
 def artist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists for whom the dimension's choice of row matters."""
+    """The artists for whom the dimension's choice of row matters.
+
+    Each has song rows that differ in name, location or position; null counts as a value.
+    """
     return catalogue.conflicting_artists(Dataset(spark, data_dir).songs)

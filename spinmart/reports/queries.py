@@ -20,7 +20,10 @@ from spinmart.sources.warehouse import Warehouse
 
 
 def songplay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return every fact row with its time, user, song and artist attributes."""
+    """Store and return every fact row with its time, user, song and artist attributes.
+
+    Analysts can query it without joins, and without repeated song ids multiplying the rows.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         changes.append(wide.SONGPLAY_WIDE, wide.wide_plays(data.events, data.songs))
@@ -28,98 +31,160 @@ def songplay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 songs that users listen to most."""
+    """The 100 songs that users listen to most.
+
+    Songs are ranked by their fact rows, ties going to the smaller id. Each comes with its distinct
+    listeners and the plays made on the paid level.
+    """
     data = Dataset(spark, data_dir)
     return charts.top_songs(data.events, data.songs)
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 20 songs of every week, with last week's place and weeks on the chart."""
+    """The top 20 songs of every week, with last week's place and weeks on the chart.
+
+    Weeks start on Monday. Songs are ranked by listeners before plays, so one account on repeat
+    cannot make a hit.
+    """
     data = Dataset(spark, data_dir)
     return charts.weekly_chart(data.events, data.songs)
 
 
 def top_artists_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three most played artists of each location, and how local their popularity is."""
+    """The three most played artists of each location, and how local their popularity is.
+
+    A `lift` of 2 means that the artist's share of plays there is twice their share over all
+    locations.
+    """
     data = Dataset(spark, data_dir)
     return charts.local_favourites(data.events, data.songs)
 
 
 def artist_audience(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reach, returning listeners and paid share of every artist in the catalogue."""
+    """Reach, returning listeners and paid share of every artist in the catalogue.
+
+    Artists whom nobody played are listed with zeros, since those are often the ones asked about.
+    """
     data = Dataset(spark, data_dir)
     return audience.artist_audience(data.events, data.songs)
 
 
 def listening_time_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and listeners by weekday, hour and level, with every subtotal."""
+    """Plays and listeners by weekday, hour and level, with every subtotal.
+
+    Listeners cannot be added up over cells, so every subtotal has its own exact count. `rolled_up`
+    tells a subtotal from a null level.
+    """
     data = Dataset(spark, data_dir)
     return audience.time_cube(data.events, data.songs)
 
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's listening splits over the decades in which the songs came out."""
+    """How each month's listening splits over the decades in which the songs came out.
+
+    It shows how far the audience lives on new releases. Decade 0 holds the songs of unknown year.
+    """
     data = Dataset(spark, data_dir)
     return audience.release_decades(data.events, data.songs)
 
 
 def user_listening_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, variety, active days and favourite artist of every user."""
+    """Volume, variety, active days and favourite artist of every user.
+
+    Users who only browsed are included. `song_hours` adds up track lengths, not the time heard.
+    """
     return listeners.profiles(Dataset(spark, data_dir).events)
 
 
 def rolling_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, daily, 7-day and 28-day listeners for every day with a play."""
+    """New, daily, 7-day and 28-day listeners for every day with a play.
+
+    The counts are exact, and the ranges are calendar days that end on the day of the row.
+    """
     return listeners.rolling_active(Dataset(spark, data_dir).events)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly sign-up cohort that listens in later weeks."""
+    """The share of each weekly sign-up cohort that listens in later weeks.
+
+    A cohort includes its users who never played, so a low first week points to a poor start.
+    """
     return listeners.retention(Dataset(spark, data_dir).events)
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each free listener got on the way to their first paid play."""
+    """How far each free listener got on the way to their first paid play.
+
+    The steps are a free play, the upgrade offer, its confirmation and a paid play, each the first
+    one after the step before.
+    """
     return listeners.upgrade_funnel(Dataset(spark, data_dir).events)
 
 
 def daily_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's upgrades and downgrades, and how long the level before them had lasted."""
+    """Each day's upgrades and downgrades, and how long the level before them had lasted.
+
+    A change is dated by the user's first event on the new level.
+    """
     return subscriptions.level_changes(level_periods(Dataset(spark, data_dir).events))
 
 
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that play in several sessions at once, and how habitually."""
+    """The accounts that play in several sessions at once, and how habitually.
+
+    Such accounts distort every figure per user, and are the hot keys of joins by user.
+    """
     return subscriptions.shared_accounts(Dataset(spark, data_dir).events)
 
 
 def artist_royalty_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each artist's part of a month's subscription fees, split by play and split by subscriber."""
+    """Each artist's part of a month's subscription fees, split by play and split by subscriber.
+
+    Both shares add up to 1 in a month. Their difference is what an artist would gain from a change
+    of model.
+    """
     return subscriptions.royalty_shares(Dataset(spark, data_dir).events)
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Times, plays, and entry and exit page of every session."""
+    """Times, plays, and entry and exit page of every session.
+
+    A session belongs to one user, even where its id is reused. Copies of an event count once.
+    """
     return sessions.summaries(Dataset(spark, data_dir).events)
 
 
 def song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which title follows which within a session, and how likely."""
+    """Which title follows which within a session, and how likely.
+
+    The probabilities of one title's successors add up to 1, ready for suggesting what to play next.
+    """
     return sessions.transitions(Dataset(spark, data_dir).events)
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each title is left before half of it has played."""
+    """How often each title is left before half of it has played.
+
+    The log has no skip event, so the time until the session's next play stands in for it. A
+    session's last play tells nothing.
+    """
     return sessions.skip_rates(Dataset(spark, data_dir).events)
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most songs playing at once in each hour."""
+    """The most songs playing at once in each hour.
+
+    Every play is taken to run its full length, which makes this an upper bound to plan capacity by.
+    """
     return capacity.hourly_peaks(Dataset(spark, data_dir).events)
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store weekly listener sketches, and estimate each artist's audience from them."""
+    """Store weekly listener sketches, and estimate each artist's audience from them.
+
+    Exact listener counts cannot be added across weeks, but sketches can, without reading the plays
+    again. The row without a week covers all weeks.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     with warehouse.transaction() as changes:
         changes.append(sketches.ARTIST_WEEKS, sketches.sketch_artist_weeks(data.events))
@@ -127,7 +192,10 @@ def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_play_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median, 90th and 99th percentile of the played track length per day."""
+    """Estimated median, 90th and 99th percentile of the played track length per day.
+
+    Each estimate is a length that was really played. Lengths that cannot be true are left out.
+    """
     return sketches.length_quantiles(Dataset(spark, data_dir).events)
 
 

@@ -59,7 +59,11 @@ def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
 
 
 class Snapshot:
-    """The tables and progress notes of a warehouse at one moment."""
+    """The tables and progress notes of a warehouse at one moment.
+
+    `state` is the content of a commit file: under "tables" each table's schema, folders and next
+    free id, and under "progress" each job's note.
+    """
 
     def __init__(self, spark: SparkSession, root: str, state: dict[str, dict[str, Any]]):
         self.spark, self.root, self.state = spark, root, state
@@ -197,7 +201,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
-        self._version = 0
+        commits = files.list_names(spark, f"{self.root}/commits")
+        # Start just behind the newest commit; the first snapshot then reads it.
+        self._version = int(commits[-1].removesuffix(".json")) - 1 if commits else 0
         self._state: dict[str, dict[str, Any]] = {"tables": {}, "progress": {}}
 
     @classmethod
@@ -208,9 +214,9 @@ class Warehouse:
     def snapshot(self) -> Snapshot:
         """The newest committed state."""
         with self._committing:
-            if (newest := self._newest_version()) > self._version:
-                self._state = json.loads(files.read_text(self.spark, self._commit_file(newest)))
-                self._version = newest
+            while files.exists(self.spark, newer := self._commit_file(self._version + 1)):
+                self._state = json.loads(files.read_text(self.spark, newer))
+                self._version += 1
             return Snapshot(self.spark, self.root, self._state)
 
     def read(self, table: Table, *, tracking: bool = False) -> DataFrame:
@@ -231,10 +237,12 @@ class Warehouse:
             self._state, self._version = state, self._version + 1
 
     def register_views(self) -> None:
-        """Make the current tables available to `spark.sql` under their names."""
+        """Make the current tables available to `spark.sql`, as dim_user and as dimUser alike."""
         now = self.snapshot()
         for name in now.table_names:
-            now.read(now.definition(name)).createOrReplaceTempView(name)
+            rows = now.read(now.definition(name))
+            for spelling in (name, name.replace("_", "")):
+                rows.createOrReplaceTempView(spelling)
 
     def retired_folders(self) -> list[str]:
         """Data folders that no current table reads: replaced, dropped or never committed.
@@ -253,16 +261,6 @@ class Warehouse:
             retired += [f"{self.root}/{folder}" for folder in folders if folder not in live]
         return retired
 
-    def _newest_version(self) -> int:
-        """Commits are numbered without gaps, so a few probes replace listing them all."""
-        version, stride = self._version, 1
-        while stride:
-            if files.exists(self.spark, self._commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
-
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 

@@ -31,7 +31,10 @@ def _streamed(data: Dataset, source: str, job: runner.BatchJob, table: Table) ->
 
 
 def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event staging table filled from a stream of log lines, each row with its source line."""
+    """The event staging table filled from a stream of log lines, each row with its source line.
+
+    Lines are typed and rejected exactly as in the batch load.
+    """
     data = Dataset(spark, data_dir)
     job = loads.stage_log_lines(read_log_keys(spark, data.json_sources.mapping))
     staged = _streamed(data, "log_lines", job, STAGING_EVENTS)
@@ -39,7 +42,10 @@ def stream_stage_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table filled from a stream of events."""
+    """The fact table filled from a stream of events.
+
+    Plays are appended however late they are, and their ids stay unique across batches and restarts.
+    """
     data = Dataset(spark, data_dir)
     fact = _streamed(data, "staging_events", loads.append_songplays(data.songs), FACT_SONGPLAY)
     return fact.select(FACT_SONGPLAY.names)
@@ -66,13 +72,21 @@ def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played titles of every 24 hours, starting anew each six hours."""
+    """The ten most played titles of every 24 hours, starting anew each six hours.
+
+    Counts of all titles are stored, not just the leaders, so a late play can still change its
+    windows.
+    """
     data = Dataset(spark, data_dir)
     counts = _streamed(data, "staging_events", trending.count_plays, trending.WINDOW_PLAYS)
     return trending.trending(counts)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's streamed plays grouped into sessions that end after 30 idle minutes."""
+    """Each user's streamed plays grouped into sessions that end after 30 idle minutes.
+
+    The logged session ids are ignored. A late play may close the gap between two stored sessions
+    and join them.
+    """
     data = Dataset(spark, data_dir)
     return _streamed(data, "staging_events", sessions.merge_plays, sessions.LISTENING_SESSIONS)

@@ -42,7 +42,7 @@ def test_a_warehouse_is_rebuilt_checked_queried_and_reset(
     assert run("check") == run("compact") == run("describe") == 0
     assert "orphan_rows" in capsys.readouterr().out
 
-    joined = "SELECT user_id, title FROM fact_songplay JOIN dim_song USING (song_id)"
+    joined = "SELECT user_id, title FROM fact_songplay JOIN dimSong USING (song_id)"
     run("sql", joined, "--output", str(tmp_path / "joined"))
     assert pd.read_parquet(tmp_path / "joined").values.tolist() == [[1, "Tune"]]
     main(["query", "unmatched_titles", "--data", warehouse.root])

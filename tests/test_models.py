@@ -9,10 +9,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spinmart.functions.clock import DAY_MS
+from spinmart.functions.clock import DAY_MS, HOUR_MS
 from spinmart.models import queries
 from spinmart.models.queries import CUTOFF_MS
-from tests.support import MONDAY_MS
+from spinmart.models.segments import segment_listeners
+from tests.support import MONDAY_MS, event, frame
 
 HORIZON_MS = 14 * DAY_MS
 
@@ -121,3 +122,11 @@ def test_segments_are_tighter_than_grouping_by_the_busiest_hours(spark, request,
     assert set(segments) <= set(range(6))
     assert np.mean(nearest == segments) >= 0.95
     assert spread(segments) < spread(shares.reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))
+
+
+@pytest.mark.parametrize("rhythms", [1, 3])
+def test_fewer_rhythms_than_segments_get_a_segment_each(spark, rhythms):
+    plays = [event(userid=user, ts=user % rhythms * HOUR_MS) for user in range(12)]
+    users = segment_listeners(frame(spark, "staging_events", plays)).collect()
+    assert len({(row.user_id % rhythms, row.segment) for row in users}) == rhythms
+    assert len({row.segment for row in users}) == rhythms

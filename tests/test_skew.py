@@ -74,6 +74,15 @@ def test_empty_tiles_of_identical_rows_are_not_taken_for_missing_matches(spark):
     assert rows_of(joined) == rows_of(left.join(right, "key", "left"))
 
 
+def test_a_retry_that_orders_and_rounds_differently_gives_rows_the_same_salts(spark):
+    def salts(order, rounding_error: float):
+        rows = keyed(spark, 100, "row").withColumn("total", F.lit(0.3 + rounding_error))
+        rows = rows.sortWithinPartitions(order)
+        return rows_of(rows.select("row", skew.scatter(rows)))
+
+    assert salts(F.asc("row"), 0.0) == salts(F.desc("row"), 1e-16)
+
+
 def test_a_sort_spreads_identical_rows_and_stays_ordered(spark):
     ordered = skew.balanced_sort(keyed(spark, 30_000, "row").select("key").dropna(), ["key"])
     keys = [key for (key,) in ordered.collect()]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -56,6 +57,15 @@ def test_a_failed_transaction_publishes_neither_rows_nor_progress(warehouse, num
         warehouse.read(NUMBERS)
 
 
+def test_the_newest_commit_file_is_enough_to_open_a_warehouse(spark, warehouse, numbers):
+    for n in range(3):
+        with warehouse.transaction() as changes:
+            changes.append(NUMBERS, numbers(n, n + 1))
+    for older in sorted(Path(warehouse.root, "commits").glob("*.json"))[:-1]:
+        older.unlink()
+    assert values(Warehouse(spark, warehouse.root).read(NUMBERS)) == [0, 1, 2]
+
+
 def test_writers_may_overlap_on_different_tables_only(spark, warehouse, numbers):
     def race(mine: Table, theirs: Table) -> None:
         with warehouse.transaction() as slower:
