@@ -34,8 +34,14 @@ def timestamp_at(second: Column) -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + second * F.expr("INTERVAL '1' SECOND")
 
 
+def fits_timestamp(millis: str = "ts") -> Column:
+    """False for absurd values, such as nanoseconds logged by mistake."""
+    return F.col(millis).between(-FURTHEST_MS, FURTHEST_MS)
+
+
 def event_time(millis: str = "ts") -> Column:
-    return timestamp_at(epoch_second(millis))
+    """The time in whole seconds, or null if no timestamp can hold it."""
+    return F.when(fits_timestamp(millis), timestamp_at(epoch_second(millis)))
 
 
 def event_date(millis: str = "ts") -> Column:

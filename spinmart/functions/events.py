@@ -8,13 +8,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import DAY_SECONDS, FURTHEST_MS
+from spinmart.functions.clock import DAY_SECONDS, fits_timestamp
 
 # The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
 
 # The event columns that fill required columns of the fact table.
-FACT_NEEDS = ("ts", "userid", "useragent")
+_FACT_NEEDS = ("ts", "userid", "useragent")
 
 
 def present(*columns: str) -> Column:
@@ -23,8 +23,8 @@ def present(*columns: str) -> Column:
 
 
 def has_time() -> Column:
-    """True where `ts` can become a timestamp: not null, and not nanoseconds logged by mistake."""
-    return present("ts") & F.col("ts").between(-FURTHEST_MS, FURTHEST_MS)
+    """True where `ts` is neither null nor beyond what a timestamp can hold."""
+    return present("ts") & fits_timestamp()
 
 
 def is_play(*with_values: str) -> Column:
@@ -33,13 +33,13 @@ def is_play(*with_values: str) -> Column:
 
 
 def is_complete_play() -> Column:
-    """A play with all the values that the fact table requires."""
-    return is_play(*FACT_NEEDS)
+    """A play that the fact table can hold."""
+    return is_play(*_FACT_NEEDS) & has_time()
 
 
 def is_incomplete_play() -> Column:
     """A play that the fact table cannot hold."""
-    return is_play() & ~(present(*FACT_NEEDS) & has_time())
+    return is_play() & ~(present(*_FACT_NEEDS) & has_time())
 
 
 def is_paid() -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import is_play
+from spinmart.functions.events import has_time, is_play
 from spinmart.operators.clustering import assign_clusters
 
 
@@ -14,7 +14,7 @@ def segment_listeners(events: DataFrame, count: int = 6) -> DataFrame:
     """Each listener's share of plays in every hour of the day, and their k-means segment."""
     shares = ", ".join(f"sum(if(hour = {hour}, count, 0)) / sum(count)" for hour in range(24))
     rhythms = (
-        events.where(is_play("userid", "ts"))
+        events.where(is_play("userid") & has_time())
         .groupBy(F.col("userid").alias("user_id"), F.hour(clock.event_time()).alias("hour"))
         .count()
         .groupBy("user_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spinmart.operators.ranking import top_per_key
+from spinmart.operators.ranking import number_rows, top_per_key
 from spinmart.operators.skew import join_many, lookup
 from spinmart.sources.scratch import materialize
 
@@ -29,40 +29,53 @@ def top_partners(members: DataFrame, count: int, giant_above: int = 256) -> Data
     Returns:
         (item, partner, together, similarity, place), for pairs that share two baskets or more.
     """
-    members = materialize(members.select("basket", "item").distinct(), "members")
-    # The giants are no more rows than a mask has bits, so they can be numbered and broadcast.
-    largest = [F.desc("count"), "basket"]
-    giants = materialize(
-        members.groupBy("basket")
-        .count()
-        .where(F.col("count") > giant_above)
-        .orderBy(*largest)
-        .limit(_MASK_BITS)
-        .select("basket", (F.row_number().over(Window.orderBy(*largest)) - 1).alias("bit")),
-        "giants",
-    )
-    members_with_bits = members.join(F.broadcast(giants), "basket", "left")
-    items = materialize(
-        members_with_bits.groupBy("item")
+    members = materialize(members.select("basket", F.col("item").alias("name")).distinct(), "held")
+    giants = _giants(members, giant_above)
+    described = (
+        members.join(F.broadcast(giants), "basket", "left")
+        .groupBy("name")
         .agg(F.count("*").alias("baskets"), F.expr("nvl(bit_or(shiftleft(1L, bit)), 0) AS mask"))
-        .where(F.col("baskets") >= _LEAST_TOGETHER),
-        "items",
+        .where(F.col("baskets") >= _LEAST_TOGETHER)
     )
+    # Pairs are many, so items travel as numbers, given out in the order of their names.
+    items = number_rows(described, ["name"], "item")
+
     ordinary = members.join(F.broadcast(giants), "basket", "left_anti")
-    pairs = _pairs_in_baskets(lookup(ordinary, items, ["item"], "inner", skewed_like=members))
+    pairable = lookup(ordinary, items, ["name"], "inner", skewed_like=members).drop("name")
+    pairs = _pairs_in_baskets(pairable)
     if not giants.isEmpty():
         pairs = (
-            pairs.unionByName(_pairs_in_giants(items, count))
+            pairs.unionByName(_pairs_in_giants(items.drop("name"), count))
             .groupBy("item", "partner", "sizes")
             .agg(F.max("together").alias("together"))
         )
-    scored = pairs.select(
-        "item",
-        "partner",
-        "together",
-        (F.col("together") / (F.col("sizes") - F.col("together"))).alias("similarity"),
+    similarity = F.col("together") / (F.col("sizes") - F.col("together"))
+    scored = pairs.select("item", "partner", "together", similarity.alias("similarity"))
+    best = top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], count)
+    return _with_names(materialize(best, "partners"), items)
+
+
+def _giants(members: DataFrame, giant_above: int) -> DataFrame:
+    """The largest baskets with their `bit`: no more rows than a mask has bits."""
+    largest = [F.desc("count"), "basket"]
+    return materialize(
+        members.groupBy("basket")
+        .count()
+        .where(F.col("count") > giant_above)
+        .orderBy(*largest)
+        .limit(_MASK_BITS)
+        .select("basket", (F.row_number().over(Window.orderBy(*largest)) - 1).alias("bit")),
+        "giants",
     )
-    return top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], count)
+
+
+def _with_names(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    named = pairs
+    for end in ("item", "partner"):
+        names = items.select(F.col("item").alias(end), "name")
+        named = lookup(named, names, [end], skewed_like=pairs)
+        named = named.withColumn(end, F.col("name")).select(pairs.columns)
+    return named
 
 
 def _as_partners(items: DataFrame) -> DataFrame:

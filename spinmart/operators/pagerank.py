@@ -33,18 +33,24 @@ def pagerank(
     loops = numbered.select("id", F.col("id").alias("target_id"), F.lit(None).alias("share"))
     graph = materialize(linked.select("id", "target_id", share).union(loops), "graph")
 
-    scores = _iterate(SaltedRows(graph, ["id"]), numbered.select("id"), 1 - damping, tolerance)
+    scores = _iterate(SaltedRows(graph, ["id"]), _guess(numbered, damping), 1 - damping, tolerance)
     return numbered.join(scores, "id").select("node", "score")
 
 
-def _iterate(graph: SaltedRows, nodes: DataFrame, jump: float, tolerance: float) -> DataFrame:
+def _guess(numbered: DataFrame, damping: float) -> DataFrame:
+    """Scores in line with the nodes' traffic. They settle sooner than equal ones."""
+    traffic = F.coalesce("total", F.lit(0))
+    usual = numbered.agg(F.avg(traffic)).first()[0] or 1.0
+    return numbered.select("id", (1 - damping + damping * traffic / usual).alias("score"))
+
+
+def _iterate(graph: SaltedRows, scores: DataFrame, jump: float, tolerance: float) -> DataFrame:
     """Pass scores along the edges until they have settled.
 
     What a node's score has beyond its inflow must have come from jumps, and in the limit that
     surplus is the same everywhere. Scores grow with the surpluses, so if these differ by at most
     some factor, no score is off by more than that factor.
     """
-    scores = nodes.withColumn("score", F.lit(1.0))
     surplus = F.col("before") - F.col("inflow")
     while True:
         for _ in range(_STEPS_PER_CHECK - 1):

@@ -1,8 +1,8 @@
 """Joins and sorts that split a hot key over many tasks.
 
-One shared account or one hit title can hold a large share of all rows. Nothing here forces a
-broadcast: a side within Spark's own broadcast limit is left to Spark, and beyond that limit the
-hot keys are measured and salted. Salting changes where rows go, never which rows come out.
+One shared account or one hit title can hold a large share of all rows. A side that Spark sizes
+within its broadcast limit is broadcast. Beyond that limit the hot keys are measured and salted.
+Salting changes where rows go, never which rows come out.
 """
 
 from __future__ import annotations
@@ -104,7 +104,8 @@ def lookup(
         skewed_like: Rows with the same hot keys that are cheaper to scan than `rows`.
     """
     if is_small(table):
-        return rows.join(table, list(on), how)
+        # Without the hint, adaptive execution may fall back to a shuffle that has no salts.
+        return rows.join(F.broadcast(table), list(on), how)
     return SaltedRows(rows, on, skewed_like).join(table, how)
 
 

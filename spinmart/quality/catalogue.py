@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import FACT_NEEDS, is_complete_play, is_play, present
+from spinmart.functions.events import is_complete_play, is_play, present
 from spinmart.functions.text import fold
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
@@ -23,7 +23,7 @@ def reconcile(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(
             clock.event_date().alias("play_date"),
             F.col("song").alias("title"),
-            present(*FACT_NEEDS).alias("complete"),
+            is_complete_play().alias("complete"),
         )
         .agg(F.count("*").alias("title_plays"))
     )
@@ -76,7 +76,7 @@ def borrowed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
     The fact table compares titles only, so a cover or a namesake collects the original's plays.
     Artist names are compared without regard to case and spacing.
     """
-    named = events.where(is_play(*FACT_NEEDS, "song", "artist"))
+    named = events.where(is_complete_play() & present("song", "artist"))
     per_name = materialize(
         named.groupBy(F.col("song").alias("title"), fold("artist").alias("name")).count(), "named"
     )
@@ -99,17 +99,15 @@ def borrowed_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def missing_titles(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Played titles that the catalogue lacks; a variant differs only in case or spacing."""
-    missing = (
-        events.where(is_play("song"))
-        .groupBy(F.col("song").alias("title"))
-        .agg(
-            F.count("*").alias("plays"),
-            F.count_distinct("userid").alias("listeners"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-        )
-        .join(songs.select("title").distinct(), "title", "left_anti")
+    plays = events.where(is_play("song")).withColumnRenamed("song", "title")
+    played = plays.groupBy("title").agg(
+        F.count("*").alias("plays"),
+        F.count_distinct("userid").alias("listeners"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
     )
+    known = songs.select("title").distinct()
+    missing = lookup(played, known, ["title"], "left_anti", skewed_like=plays)
     spellings = songs.select(fold("title").alias("folded"), F.lit(True).alias("is_variant"))
     flagged = lookup(missing.withColumn("folded", fold("title")), spellings.distinct(), ["folded"])
     return flagged.drop("folded").fillna({"is_variant": False})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import present
+from spinmart.functions.events import has_time, present
 from spinmart.operators.sequences import missing_runs
 from spinmart.operators.skew import lookup
 from spinmart.tables import BIGINT, EVENT_COLUMNS, STAGING_EVENTS, Table, required
@@ -55,7 +55,7 @@ def daily_volume(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> Data
     A day off by more than `factor` is a drop or a spike, such as a lost or doubled delivery. Days
     without any event are listed too if one was expected.
     """
-    days = events.where(present("ts")).groupBy(clock.event_date().alias("event_date")).count()
+    days = events.where(has_time()).groupBy(clock.event_date().alias("event_date")).count()
     weeks_later, count, usual = F.col("weeks_later"), F.col("event_count"), F.col("usual_count")
     verdict = (
         F.when(usual.isNull(), "no_history")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions.clock import HOUR_SECONDS, epoch_second, floor_div, timestamp_at
-from spinmart.functions.events import is_play, plausible_seconds
+from spinmart.functions.events import has_time, is_play, plausible_seconds
 from spinmart.tables import EVENT_COLUMNS
 
 
@@ -17,7 +17,7 @@ def hourly_peaks(events: DataFrame) -> DataFrame:
     stops. These are netted per second first, which leaves at most 3,601 rows to an hour.
     """
     spans = (
-        events.where(is_play("ts") & plausible_seconds("length").isNotNull())
+        events.where(is_play() & has_time() & plausible_seconds("length").isNotNull())
         .select(EVENT_COLUMNS)
         .distinct()
         .select(epoch_second().alias("start"), (epoch_second() + F.ceil("length")).alias("end"))

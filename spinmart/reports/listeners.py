@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import is_paid, is_play, plausible_seconds, present
+from spinmart.functions.events import has_time, is_paid, is_play, plausible_seconds, present
 from spinmart.operators.ranking import first_per_key
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
@@ -53,7 +53,7 @@ def rolling_active(events: DataFrame) -> DataFrame:
     own_days = Window.partitionBy("userid").orderBy(day)
     days_vouched = F.least(F.datediff(F.lead(day).over(own_days), day), F.lit(longest))
     stays = (
-        events.where(is_play("userid", "ts"))
+        events.where(is_play("userid") & has_time())
         .select("userid", clock.event_date().alias("play_date"))
         .distinct()
         .select(day, days_vouched.alias("days"), F.lag(day).over(own_days).isNull().alias("first"))
@@ -78,7 +78,7 @@ def retention(events: DataFrame) -> DataFrame:
         .select("userid", clock.week_start(clock.event_date("signed_up")).alias("cohort_week"))
     )
     active_weeks = (
-        events.where(is_play("userid", "ts"))
+        events.where(is_play("userid") & has_time())
         .select("userid", clock.week_start(clock.event_date()).alias("week"))
         .distinct()
     )

@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.events import FACT_NEEDS, is_play
+from spinmart.functions.events import is_complete_play, present
 
 
 def titled_plays(events: DataFrame) -> DataFrame:
     """The plays that reach the fact table and could match a song, with `song` as `title`."""
-    return events.where(is_play(*FACT_NEEDS, "song")).withColumnRenamed("song", "title")
+    return events.where(is_complete_play() & present("song")).withColumnRenamed("song", "title")
 
 
 def song_copies(songs: DataFrame, *columns: str | Column) -> DataFrame:

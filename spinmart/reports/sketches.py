@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import is_play, plausible_seconds
+from spinmart.functions.events import has_time, is_play, plausible_seconds
 from spinmart.tables import BIGINT, BINARY, DATE, TEXT, Table, required
 
 # 2^14 HyperLogLog registers: at most 8 KB per sketch, with a standard error of 0.8%.
@@ -29,7 +29,7 @@ ARTIST_WEEKS = Table(
 def sketch_artist_weeks(events: DataFrame) -> DataFrame:
     """One mergeable sketch of the listeners per artist and week."""
     return (
-        events.where(is_play("artist", "userid", "ts"))
+        events.where(is_play("artist", "userid") & has_time())
         .groupBy("artist", clock.week_start(clock.event_date()).alias("week_start"))
         .agg(
             F.count("*").alias("plays"),
@@ -54,7 +54,7 @@ def length_quantiles(events: DataFrame) -> DataFrame:
     """The median and upper percentiles of the played track length on each day."""
     quantiles = F.percentile_approx("length", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        events.where(is_play("ts") & plausible_seconds("length").isNotNull())
+        events.where(is_play() & has_time() & plausible_seconds("length").isNotNull())
         .groupBy(clock.event_date().alias("play_date"))
         .agg(
             F.count("*").alias("plays"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import is_paid, is_play
+from spinmart.functions.events import has_time, is_paid, is_play
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 
@@ -64,7 +64,7 @@ def royalty_shares(events: DataFrame) -> DataFrame:
     User-centric, every paying listener weighs the same and is split over their own plays.
     """
     month = F.trunc(clock.event_date(), "month").alias("month_start")
-    paid_plays = events.where(is_play("userid", "artist", "ts") & is_paid())
+    paid_plays = events.where(is_play("userid", "artist") & has_time() & is_paid())
     listening = materialize(paid_plays.groupBy(month, "userid", "artist").count(), "paid-plays")
     subscribers = listening.groupBy("month_start", "userid").agg(F.sum("count").alias("own_plays"))
     months = subscribers.groupBy("month_start").agg(

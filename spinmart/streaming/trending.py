@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import is_play
+from spinmart.functions.events import has_time, is_play
 from spinmart.operators.frames import cached
 from spinmart.operators.ranking import top_per_key
 from spinmart.sources.warehouse import Transaction, partitions_touched
@@ -25,8 +25,9 @@ WINDOW_PLAYS = Table(
 def count_plays(changes: Transaction, events: DataFrame) -> None:
     """Add plays to the counts of their windows. Only the days of those windows are rewritten."""
     slide = clock.floor_div(clock.epoch_second(), SLIDE_SECONDS).alias("slide")
+    plays = events.where(is_play("song") & has_time())
     # Counting per slide first means that counts, not plays, are repeated for each window.
-    with cached(events.where(is_play("ts", "song")).groupBy(slide, "song").count()) as per_slide:
+    with cached(plays.groupBy(slide, "song").count()) as per_slide:
         additions = _in_each_window(per_slide)
         changes.create(WINDOW_PLAYS)
         days = partitions_touched(WINDOW_PLAYS, additions)

@@ -51,11 +51,22 @@ def test_a_lookup_spreads_a_key_with_a_third_of_the_rows(spark, hot_key):
     assert largest_share(skew.lookup(rows, table, ["key"])) < 1 / 4
 
 
-def test_a_table_within_the_broadcast_limit_is_left_to_spark(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
-        plan = plan_of(skew.lookup(keyed(spark, 10**9, "row"), spark.range(9).toDF("key"), ["key"]))
-    assert "BroadcastHashJoin" in plan
-    assert "_salt" not in plan
+@pytest.mark.parametrize(("keys", "broadcast"), [(100, True), (5000, False)])
+def test_only_a_table_within_the_limit_is_broadcast(spark, keys, broadcast):
+    rows, table = keyed(spark, 30_000, "row"), spark.range(keys).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        plan = plan_of(skew.lookup(rows, table, ["key"]))
+    assert ("BroadcastHashJoin" in plan, "_salt" in plan) == (broadcast, not broadcast)
+
+
+def test_a_table_that_proves_a_little_larger_does_not_cause_an_unsalted_shuffle(spark):
+    counts = keyed(spark, 30_000, "row").groupBy("key").count()
+    table = spark.range(5000).select((F.col("id") * 2).alias("key")).distinct()
+    limit = {"spark.sql.autoBroadcastJoinThreshold": "50k", "spark.sql.adaptive.enabled": "true"}
+    with settings(spark, limit):
+        joined = skew.lookup(counts, table, ["key"], "left_anti")
+        joined.collect()
+    assert "SortMergeJoin" not in plan_of(joined)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
