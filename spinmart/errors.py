@@ -14,4 +14,4 @@ class CommitConflict(WarehouseError):
 
 
 class MissingTable(WarehouseError, LookupError):
-    """The warehouse has no such table, or the location holds no warehouse."""
+    """The warehouse or dataset folder has no such table."""

@@ -9,7 +9,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spinmart.sources.json_lines import LINES, JsonSources
+from spinmart.errors import MissingTable
+from spinmart.sources import files
+from spinmart.sources.json_lines import FILES_OF_ANY_AGE, LINES, JsonSources
 from spinmart.sources.warehouse import Snapshot, Warehouse
 from spinmart.tables import DATE, STAGING_EVENTS, STAGING_SONGS, required
 
@@ -49,9 +51,11 @@ class Dataset:
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """Follow a table as a file stream; `options` such as maxFilesPerTrigger pace it."""
+        if not files.exists(self.spark, self.location(name)):
+            raise MissingTable(f"nothing to follow at {self.location(name)}")
         # A stream wants a folder or a pattern. As a pattern, the table may also be a single file.
         literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
-        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**(FILES_OF_ANY_AGE | options))
         return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
 
     @property

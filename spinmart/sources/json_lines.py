@@ -23,6 +23,8 @@ LINES = StructType(
 )
 PATHS = StructType([required("column_no", BIGINT), required("json_path", TEXT)])
 
+# By default, a file stream skips files that were modified a week before the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 # Without the recursive lookup, Spark reads no row from a nested tree and reports no error.
 _TREE_OF_TEXT_FILES = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _BRACKET_PATH = re.compile(r"\$\['(.*)'\]", re.DOTALL)
@@ -52,7 +54,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """Follow the files that land below a folder. Lines are numbered later, batch by batch."""
-    text = spark.readStream.schema("value string").options(**_TREE_OF_TEXT_FILES, **options)
+    options = _TREE_OF_TEXT_FILES | FILES_OF_ANY_AGE | options
+    text = spark.readStream.schema("value string").options(**options)
     return _with_origin(text.format("text").load(folder))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import date
 
 import pandas as pd
@@ -80,10 +81,11 @@ def test_ingesting_a_delivery_twice_stores_its_plays_and_rejects_once(run, wareh
     assert warehouse.read(LOAD_ERRORS).count() == 1
 
 
-def test_following_a_folder_loads_each_file_once(run, warehouse, sources, tmp_path):
+def test_following_a_folder_loads_each_file_once_however_old(run, warehouse, sources, tmp_path):
     follow = ("follow", "--logs", sources.logs, "--mapping", sources.mapping)
     run(*follow)
     write_json_sources(tmp_path, {"2021/02/b.json": [log_line(event(userid=3))]}, {})
+    os.utime(tmp_path / "logs/2021/02/b.json", (1, 1))
     run(*follow)
     for table in (DIM_USER, FACT_SONGPLAY):
         assert sorted(row.user_id for row in warehouse.read(table).collect()) == [1, 2, 3]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spinmart.errors import MissingTable
 from spinmart.functions.clock import DAY_MS
 from spinmart.incremental import dimensions
 from spinmart.plans import load
@@ -142,6 +144,22 @@ def test_failures_on_either_side_of_the_commit_neither_lose_nor_double_rows(feed
     assert warehouse.read(STAGING_EVENTS).count() == source.rows.num_rows
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_still_read(feed, warehouse, tmp_path):
+    source = feed()
+    source.land(0, 1)
+    source.run(copy_events)
+    source.land(2)
+    (late_file,) = (tmp_path / "landing").rglob("2.parquet")
+    os.utime(late_file, (1, 1))
+    source.run(copy_events)
+    assert warehouse.read(STAGING_EVENTS).count() == source.rows.num_rows
+
+
+def test_following_an_absent_table_is_an_error_and_not_an_empty_result(feed):
+    with pytest.raises(MissingTable, match="staging_events"):
+        feed().run(copy_events)
+
+
 def test_a_stream_starts_over_after_a_reset(feed, warehouse):
     source = feed()
     source.land(0)
