@@ -9,10 +9,10 @@ from html.parser import HTMLParser
 
 # Element names of HTML, grouped by what they mean for a page's text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-CONTAINERS = frozenset("article aside div footer form header main nav".split())
+CONTAINERS = frozenset("article aside div footer form header main nav td".split())
 _BLOCKS = HEADINGS | CONTAINERS | frozenset(
     "address blockquote body br caption center dd details dialog dl dt fieldset figcaption figure "
-    "hr li menu ol p pre section summary table td th tr ul".split()
+    "hr li menu ol p pre section summary table th tr ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(

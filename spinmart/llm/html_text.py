@@ -105,28 +105,33 @@ def _upper_cluster(values: np.ndarray) -> np.ndarray:
 
 
 def _containers(line: Line) -> Iterator[Element]:
-    """The containers around a line, from the inside out. A `div` of one line is a paragraph."""
+    """The containers around a line, from the inside out. One with a single line is a paragraph."""
     element = line.holder
     while element.parent:
-        if element.tag in CONTAINERS and (element.tag != "div" or element.end - element.first > 1):
+        if element.tag in CONTAINERS and element.end - element.first > 1:
             yield element
         element = element.parent
     yield element
 
 
-def _article_elements(page: LineParser, dense: np.ndarray, sizes: np.ndarray) -> list[Element]:
-    """The container with the most dense text, widened to its `article` or its like siblings."""
-    votes = Counter({page.elements[0]: 0.0})
+def _densest_container(page: LineParser, dense: np.ndarray, titles: list[int]) -> Element:
+    """A title's container if it holds much dense text itself, or else the one most voted for."""
+    own, votes = Counter(), Counter({page.elements[0]: 0.0})
     for number in np.flatnonzero(dense):
+        own[next(_containers(page.lines[number]))] += dense[number]
         for share, container in zip(_VOTE_SHARES, _containers(page.lines[number])):
             votes[container] += share * dense[number]
-    best = max(votes, key=votes.get)
+    titled = max((next(_containers(page.lines[n])) for n in titles), key=own.__getitem__, default=None)
+    if own and 2 * own[titled] >= max(own.values()):
+        return titled
+    return max(votes, key=votes.get)
+
 
-    text_before = np.cumsum([0, *sizes])
-    articles = [
-        e for e in page.elements if e.tag == "article" and text_before[e.end] > text_before[e.first]
-    ]
+def _article_elements(page: LineParser, dense: np.ndarray, sizes: np.ndarray) -> list[Element]:
+    """The densest container, fitted to its `article` element or joined by its like siblings."""
     titles = [n for n in np.flatnonzero(sizes) if page.lines[n].holder.tag == "h1"]
+    best = _densest_container(page, dense, titles)
+    articles = [e for e in page.elements if e.tag == "article"]
     around = [e for e in articles if e.first <= best.first and best.end <= e.end]
     titled = [e for e in articles if titles and e.first <= titles[-1] < e.end]
     if titled or around:

@@ -84,14 +84,14 @@ class SemiCrf:
         squares, transition_squares = np.full_like(model.weights, 0.1), np.ones((labels, labels))
         for _ in range(epochs):
             for first in range(0, len(examples), _BATCH):
-                rows, gradient, moves = model._gradient(examples[first : first + _BATCH])
+                rows, gradient, moves = model.gradient(examples[first : first + _BATCH])
                 squares[rows] += gradient**2
                 transition_squares += moves**2
                 model.weights[rows] -= _LEARNING_RATE * gradient / np.sqrt(squares[rows])
                 model.transitions[:] -= _LEARNING_RATE * moves / np.sqrt(transition_squares)
         return model
 
-    def _gradient(self, batch: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def gradient(self, batch: Sequence[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Expected less true counts: feature rows, their counts by label, and transitions."""
         spans = Candidates(*map(np.concatenate, zip(*(example.candidates for example in batch))))
         owner = np.repeat(np.arange(len(batch)), [len(e.candidates.ends) for e in batch])
