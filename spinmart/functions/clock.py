@@ -11,6 +11,8 @@ HOUR_MS = 1000 * HOUR_SECONDS
 DAY_MS = 1000 * DAY_SECONDS
 # A timestamp counts microseconds in 64 bits.
 FURTHEST_MS = 2**63 // 1000
+# A device that has lost its clock counts from 1970 again.
+UNSET_UNTIL_MS = DAY_MS
 
 
 def floor_div(value: Column, divisor: int) -> Column:

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import DAY_SECONDS, fits_timestamp
+from spinmart.functions.clock import DAY_SECONDS, UNSET_UNTIL_MS, fits_timestamp
 
 # The page that the app logs when a song starts.
 PLAY_PAGE = "NextSong"
@@ -27,6 +27,11 @@ def has_time() -> Column:
     return present("ts") & fits_timestamp()
 
 
+def clock_is_set() -> Column:
+    """True where `ts` is a real time, and not that of a device which restarted at 1970."""
+    return has_time() & (F.col("ts") > UNSET_UNTIL_MS)
+
+
 def is_play(*with_values: str) -> Column:
     """A song play that has a value in each of the named columns."""
     return (F.col("page") == PLAY_PAGE) & present(*with_values)
@@ -56,3 +61,9 @@ def batch_date(rows: DataFrame) -> Column:
     """The day on which a row arrived; null for rows of a full load, which have no batch."""
     day = F.col("batch_date") if "batch_date" in rows.columns else F.lit(None).cast("date")
     return day.alias("batch_date")
+
+
+def source_file(rows: DataFrame) -> Column:
+    """The log file that a row came from; null for rows that were delivered typed."""
+    path = F.col("file_path") if "file_path" in rows.columns else F.lit(None).cast("string")
+    return path.alias("file_path")

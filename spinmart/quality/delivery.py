@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import has_time, present
+from spinmart.functions.events import clock_is_set, present
 from spinmart.operators.sequences import missing_runs
 from spinmart.operators.skew import lookup
 from spinmart.tables import BIGINT, EVENT_COLUMNS, STAGING_EVENTS, Table, required
@@ -49,13 +51,20 @@ def lateness(new_events: DataFrame, staged_events: DataFrame) -> DataFrame:
     return counts.withColumn("batch_share", F.col("event_count") / batch_size)
 
 
-def daily_volume(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> DataFrame:
+def daily_volume(
+    events: DataFrame, last_day: date | None = None, weeks: int = 4, factor: float = 2.0
+) -> DataFrame:
     """Each day's events beside the usual number: the median of that weekday in earlier weeks.
 
     A day off by more than `factor` is a drop or a spike, such as a lost or doubled delivery. Days
-    without any event are listed too if one was expected.
+    without any event are listed too if one was expected. Events with an unset clock have no day.
+
+    Args:
+        last_day: The last day that should have been delivered. Without it the report ends with
+            the last event, and cannot show that the latest days are missing altogether.
     """
-    days = events.where(has_time()).groupBy(clock.event_date().alias("event_date")).count()
+    days = events.where(clock_is_set()).groupBy(clock.event_date().alias("event_date")).count()
+    end = F.lit(last_day) if last_day else days.agg(F.max("event_date")).scalar()
     weeks_later, count, usual = F.col("weeks_later"), F.col("event_count"), F.col("usual_count")
     verdict = (
         F.when(usual.isNull(), "no_history")
@@ -70,7 +79,7 @@ def daily_volume(events: DataFrame, weeks: int = 4, factor: float = 2.0) -> Data
             F.sum(F.when(weeks_later == 0, F.col("count")).otherwise(0)).alias("event_count"),
             F.median(F.when(weeks_later > 0, F.col("count"))).alias("usual_count"),
         )
-        .where(F.col("event_date") <= days.agg(F.max("event_date")).scalar())
+        .where(F.col("event_date") <= end)
         .withColumn("verdict", verdict)
     )
 

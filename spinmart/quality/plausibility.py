@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.clock import DAY_MS, DAY_SECONDS
+from spinmart.functions.clock import DAY_SECONDS, UNSET_UNTIL_MS
 from spinmart.functions.events import PLAY_PAGE
 from spinmart.operators.frames import stack
 from spinmart.quality.constraints import row_per_measure
@@ -16,7 +16,7 @@ from spinmart.tables import STAGING_EVENTS, STAGING_SONGS, Table
 # Each rule is a SQL condition that a sound row meets. Where it is null, the rule does not apply.
 RULES: Mapping[Table, Mapping[str, str]] = {
     STAGING_EVENTS: {
-        "clock_is_set": f"ts > {DAY_MS}",
+        "clock_is_set": f"ts > {UNSET_UNTIL_MS}",
         "event_follows_registration": "ts >= registration",
         "level_is_known": "level IN ('free', 'paid')",
         "length_is_plausible": f"length > 0 AND length <= {DAY_SECONDS}",

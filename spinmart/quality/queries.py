@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +40,20 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that repeat when the new batches are appended as a second load, unmerged.
 
     Stored tables do not enforce their keys, and a repeated dimension key multiplies the rows of
-    every join with it. There is one report row per star table.
+    every join with it. There is one report row per star table. The fact table gets its key only on
+    being stored, so both of its loads are, and the stored ids are checked.
     """
-    data = Dataset(spark, data_dir)
+    data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     loads = ((data.events, data.songs), (data.new_events, data.new_songs))
     tables = {
         insert.table: stack(insert.fit_rows(events, songs) for events, songs in loads)
         for insert in star.INSERTS
     }
-    return constraints.repeated_keys(_with_ids(tables))
+    for events, songs in loads:
+        with warehouse.transaction() as changes:
+            unsorted = replace(FACT_SONGPLAY, sort_key=(), partition=None)
+            changes.append(unsorted, star.INSERT_SONGPLAYS.fit_rows(events, songs))
+    return constraints.repeated_keys(tables | {FACT_SONGPLAY: warehouse.read(FACT_SONGPLAY)})
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,12 +140,15 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.lateness(data.new_events, data.events)
 
 
-def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_alerts(
+    spark: SparkSession, data_dir: str, last_day: date | None = None
+) -> DataFrame:
     """Each day's events against those of the same weekday before, with drops and spikes marked.
 
-    A lost or doubled delivery passes every check of single rows, but not this one.
+    A lost or doubled delivery passes every check of single rows, but not this one. Name the
+    `last_day` that is due to be told of a delivery that is missing at the end.
     """
-    return delivery.daily_volume(Dataset(spark, data_dir).events)
+    return delivery.daily_volume(Dataset(spark, data_dir).events, last_day)
 
 
 def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: timed_events
 WITH days AS (
-    SELECT start_time::DATE AS day, count(*) AS events FROM timed_events WHERE ts IS NOT NULL
+    SELECT start_time::DATE AS day, count(*) AS events FROM timed_events WHERE ts > 86400000
     GROUP BY day
 ), calendar AS (
     SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS event_date FROM days

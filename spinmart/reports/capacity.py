@@ -10,27 +10,35 @@ from spinmart.functions.events import has_time, is_play, plausible_seconds
 from spinmart.tables import EVENT_COLUMNS
 
 
-def hourly_peaks(events: DataFrame) -> DataFrame:
-    """Per clock hour: the most songs playing at once, when that first was, and the seconds played.
+def starts_and_stops(plays: DataFrame, *carried: str) -> DataFrame:
+    """Two rows of (hour, second, change) for each clock hour in which a play sounds.
 
-    Plays are cut at the hour, so that every hour starts from zero and sums its own starts and
-    stops. These are netted per second first, which leaves at most 3,601 rows to an hour.
+    Plays are cut at the hour, so that every hour starts from zero and can be summed on its own.
+    Those without a plausible length are left out.
     """
-    spans = (
-        events.where(is_play() & has_time() & plausible_seconds("length").isNotNull())
-        .select(EVENT_COLUMNS)
-        .distinct()
-        .select(epoch_second().alias("start"), (epoch_second() + F.ceil("length")).alias("end"))
-    )
-    start, end, hour = F.col("start"), F.col("end"), F.col("hour") * HOUR_SECONDS
+    start, end = epoch_second(), epoch_second() + F.ceil("length")
+    hour = F.col("hour") * HOUR_SECONDS
     hours = F.sequence(floor_div(start, HOUR_SECONDS), floor_div(end - 1, HOUR_SECONDS))
     start_and_stop = F.array(
         F.struct(F.greatest(start, hour).alias("second"), F.lit(1).alias("change")),
         F.struct(F.least(end, hour + HOUR_SECONDS).alias("second"), F.lit(-1).alias("change")),
     )
+    return (
+        plays.where(plausible_seconds("length").isNotNull())
+        .withColumn("hour", F.explode(hours))
+        .select(*carried, "hour", F.inline(start_and_stop))
+    )
+
+
+def hourly_peaks(events: DataFrame) -> DataFrame:
+    """Per clock hour: the most songs playing at once, when that first was, and the seconds played.
+
+    Starts and stops are netted per second first, which leaves at most 3,601 rows to an hour.
+    """
+    plays = events.where(is_play() & has_time()).select(EVENT_COLUMNS).distinct()
+    hour = F.col("hour") * HOUR_SECONDS
     levels = (
-        spans.withColumn("hour", F.explode(hours))
-        .select("hour", F.inline(start_and_stop))
+        starts_and_stops(plays)
         .groupBy("hour", "second")
         .agg(F.sum("change").alias("change"))
         .withColumn("playing", F.sum("change").over(Window.partitionBy("hour").orderBy("second")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinmart.functions.events import clock_is_set
 from spinmart.incremental.level_history import level_periods
 from spinmart.reports import (
     audience,
@@ -124,9 +125,11 @@ def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's upgrades and downgrades, and how long the level before them had lasted.
 
-    A change is dated by the user's first event on the new level.
+    A change is dated by the user's first event on the new level. Events with an unset clock are
+    left out, since no time can be measured from them.
     """
-    return subscriptions.level_changes(level_periods(Dataset(spark, data_dir).events))
+    events = Dataset(spark, data_dir).events.where(clock_is_set())
+    return subscriptions.level_changes(level_periods(events))
 
 
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

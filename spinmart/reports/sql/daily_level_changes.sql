@@ -1,7 +1,7 @@
 WITH sightings AS (
     SELECT userid, ts, min(level) AS level
     FROM staging_events
-    WHERE userid IS NOT NULL AND ts IS NOT NULL AND level IS NOT NULL
+    WHERE userid IS NOT NULL AND ts > 86400000 AND level IS NOT NULL
     GROUP BY userid, ts
 ), starts AS (
     SELECT *, lag(level) OVER (PARTITION BY userid ORDER BY ts) AS from_level

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
-from spinmart.functions.events import has_time, is_paid, is_play
+from spinmart.functions.events import clock_is_set, is_paid, is_play
 from spinmart.operators.skew import lookup
+from spinmart.reports.capacity import starts_and_stops
 from spinmart.sources.scratch import materialize
-
-# Sessions count as simultaneous if they start songs within the same slot of the clock.
-SLOT_MS = 5 * 60 * 1000
+from spinmart.tables import EVENT_COLUMNS
 
 
 def level_changes(history: DataFrame) -> DataFrame:
@@ -38,22 +37,33 @@ def level_changes(history: DataFrame) -> DataFrame:
 
 
 def shared_accounts(events: DataFrame) -> DataFrame:
-    """The users with simultaneous sessions, and in how many of their listening slots they had any.
+    """The users whose sessions ever sound at the same second, and for how long they do.
 
-    Changing devices causes one such slot now and then. Sharing an account causes many.
+    A play sounds for the length of its track. Changing devices causes a short overlap now and
+    then; sharing an account causes many. Starts and stops are netted per second, so a window
+    holds at most the 3,601 rows of one user and hour.
     """
-    slot = clock.floor_div(F.col("ts"), SLOT_MS)
+
+    def running(changes: DataFrame, *owner: str) -> DataFrame:
+        in_hour = Window.partitionBy(*owner, "hour").orderBy("second")
+        netted = changes.groupBy(*owner, "hour", "second").agg(F.sum("change").alias("change"))
+        lasting = F.lead("second").over(in_hour) - F.col("second")
+        return netted.withColumns({"open": F.sum("change").over(in_hour), "seconds": lasting})
+
+    plays = events.where(is_play("userid", "sessionid") & clock_is_set())
+    songs = running(starts_and_stops(plays, "userid", "sessionid"), "userid", "sessionid")
+    # A session sounds once, however many of its skipped songs would still be playing.
+    now, before = F.col("open"), F.col("open") - F.col("change")
+    sessions = songs.withColumn("change", (now > 0).cast("int") - (before > 0).cast("int"))
     return (
-        events.where(is_play("userid", "sessionid", "ts"))
-        .groupBy(F.col("userid").alias("user_id"), slot)
-        .agg(F.count_distinct("sessionid").alias("sessions"))
-        .groupBy("user_id")
+        running(sessions.where(F.col("change") != 0), "userid")
+        .groupBy(F.col("userid").alias("user_id"))
         .agg(
-            F.count("*").alias("listening_slots"),
-            F.count_if(F.col("sessions") > 1).alias("shared_slots"),
-            F.max("sessions").alias("most_sessions"),
+            F.sum(F.when(now > 0, F.col("seconds"))).alias("listening_seconds"),
+            F.sum(F.when(now > 1, F.col("seconds"))).alias("shared_seconds"),
+            F.max(now).alias("most_sessions"),
         )
-        .where(F.col("shared_slots") > 0)
+        .where(F.col("most_sessions") > 1)
     )
 
 
@@ -62,9 +72,11 @@ def royalty_shares(events: DataFrame) -> DataFrame:
 
     Pro rata, every paid play weighs the same, so a heavy account steers everyone's fees.
     User-centric, every paying listener weighs the same and is split over their own plays.
+    A resent play is paid once, and one with an unset clock belongs to no month.
     """
     month = F.trunc(clock.event_date(), "month").alias("month_start")
-    paid_plays = events.where(is_play("userid", "artist") & has_time() & is_paid())
+    paid_plays = events.where(is_play("userid", "artist") & clock_is_set() & is_paid())
+    paid_plays = paid_plays.select(EVENT_COLUMNS).distinct()
     listening = materialize(paid_plays.groupBy(month, "userid", "artist").count(), "paid-plays")
     subscribers = listening.groupBy("month_start", "userid").agg(F.sum("count").alias("own_plays"))
     months = subscribers.groupBy("month_start").agg(
