@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +11,8 @@ from spinmart.models import backtest
 from spinmart.models.backtest import HORIZON_DAYS
 from spinmart.sources.scratch import materialize
 
-FEWEST_TRAINING_ARTISTS = 10
+# The pull of the regression toward the long-run rate, worth about one training artist.
+RIDGE = 1.0
 
 
 def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -20,6 +20,7 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
     For most artists two weeks of plays are largely chance. A regression on the log scale learns,
     from the last two weeks before the cutoff, how far to trust them against the long-run rate.
+    It fits a correction to that rate, so with little to learn from it stays close to it.
     """
     days = materialize(
         events.where(is_play("artist") & (F.col("ts") < cutoff_ms))
@@ -38,7 +39,6 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
     age = F.col("age")
     usual_plays = F.col("all_plays") * HORIZON_DAYS / history_days
-    features = array_to_vector(F.array(F.log1p("recent_plays"), F.log1p(usual_plays)))
     cases = materialize(
         backtest.with_both_origins(days)
         .groupBy("artist", "training")
@@ -49,14 +49,19 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
         )
         .where(F.col("all_plays") > 0),
         "forecast-cases",
-    ).withColumn("features", features)
-    training, current = cases.where(F.col("training")), cases.where(~F.col("training"))
+    )
+    features = [F.lit(1.0), F.log1p("recent_plays"), F.log1p(usual_plays)]
+    weights = _ridge(cases.where(F.col("training")), features, F.col("label") - features[-1])
+    corrected = features[-1] + sum(feature * weight for feature, weight in zip(features, weights))
+    forecast = F.greatest(F.expm1(corrected), F.lit(0.0)).alias("forecast_plays")
+    return cases.where(~F.col("training")).select("artist", "recent_plays", forecast)
+
 
-    forecast = usual_plays
-    if training.count() >= FEWEST_TRAINING_ARTISTS:
-        current = LinearRegression(regParam=0.001, solver="normal").fit(training).transform(current)
-        forecast = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return current.select("artist", "recent_plays", forecast.alias("forecast_plays"))
+def _ridge(rows: DataFrame, features: list[Column], target: Column) -> list[float]:
+    """Regularised least squares, from sums of products that take one pass over the rows."""
+    products = (F.sum(a * b) for a in features for b in (*features, target))
+    sums = np.reshape(rows.agg(*map(F.zeroifnull, products)).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + RIDGE * np.eye(len(features)), sums[:, -1]).tolist()
 
 
 def score(forecasts: DataFrame, later_events: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -7,14 +7,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.events import present
+from spinmart.functions.events import clock_is_set, present
 from spinmart.models import backtest
 from spinmart.sources.scratch import materialize
 
 # Active days are counted twice over, fading quickly and slowly, to tell habit from recent change.
 HALF_LIVES_DAYS = (7, 28)
-# Longer absences all mean the same, and a clock reset to 1970 must not distort the scale.
-LONGEST_ABSENCE_DAYS = 90
 
 
 def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
@@ -22,14 +20,18 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
 
     A logistic regression learns who stayed away during the last two weeks before the cutoff, from
     how recently and how regularly they had come until then.
+
+    An event with an unset clock says nothing about when its user came. Users who have no other
+    get the smoothed lapse rate, and so does everyone if the history shows only one outcome.
     """
+    day = F.when(clock_is_set(), backtest.day_from(cutoff_ms)).alias("day")
     days = (
         events.where(present("userid") & (F.col("ts") < cutoff_ms))
-        .groupBy(F.col("userid").alias("user_id"), backtest.day_from(cutoff_ms))
+        .groupBy(F.col("userid").alias("user_id"), day)
         .agg(F.max("ts").alias("last_ts"))
     )
     past_age = F.when(F.col("age") > 0, F.col("age"))
-    absence = F.least(F.min(past_age), F.lit(LONGEST_ABSENCE_DAYS))
+    absence = F.min(past_age)
     habits = (F.sum(F.pow(0.5, past_age / half_life)) for half_life in HALF_LIVES_DAYS)
     cases = materialize(
         backtest.with_both_origins(days)
@@ -39,20 +41,22 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
             (F.min("age") > 0).cast("double").alias("label"),
             F.max("age").alias("known_for"),
             F.max("last_ts").alias("last_ts"),
-        )
-        .where(F.col("known_for") > 0),
+        ),
         "lapse-cases",
-    ).withColumn("features", array_to_vector(F.col("features")))
-    training, current = cases.where(F.col("training")), cases.where(~F.col("training"))
+    )
+    is_known = F.zeroifnull("known_for") > 0
+    known = cases.where(is_known).withColumn("features", array_to_vector(F.col("features")))
+    training, current = known.where(F.col("training")), cases.where(~F.col("training"))
 
     examples, lapses = training.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
+    predicted = current.withColumn("lapse_probability", F.lit((lapses + 1) / (examples + 2)))
     if 0 < lapses < examples:
-        current = LogisticRegression(regParam=0.01, tol=1e-4).fit(training).transform(current)
-        probability = vector_to_array(F.col("probability"))[1]
-    else:
-        # With one outcome or none there is nothing to tell apart: use the smoothed lapse rate.
-        probability = F.lit((lapses + 1) / (examples + 2))
-    return current.select("user_id", "last_ts", probability.alias("lapse_probability"))
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        modelled = model.transform(known.where(~F.col("training"))).select(
+            "user_id", "last_ts", vector_to_array(F.col("probability"))[1].alias("lapse_probability")
+        )
+        predicted = predicted.where(~is_known).unionByName(modelled, allowMissingColumns=True)
+    return predicted.select("user_id", "last_ts", "lapse_probability")
 
 
 def score(predictions: DataFrame, later_events: DataFrame, cutoff_ms: int) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from spinmart.discovery import communities, flow
 from spinmart.operators.components import connected_components
 from spinmart.operators.pagerank import pagerank
+from spinmart.sources.dataset import Dataset
 from tests import awkward
 from tests.support import event, frame, song, table
 
@@ -98,3 +99,32 @@ def test_communities_recover_the_planted_tastes(spark, planted_plays):
     assert (unplayed.listeners, unplayed.community_id) == (0, None)
     assert all(row.community_id[0] == name[0] for name, row in artists.items())
     assert {row.community_size for row in artists.values()} == {15}
+
+
+def test_there_may_be_more_communities_than_the_first_directions_tried(spark):
+    names = [f"{taste}/{n}" for taste in range(30) for n in range(5)]
+    plays = [
+        event(userid=10 * (n // 5) + fan, song=name, artist=name)
+        for n, name in enumerate(names)
+        for fan in range(10)
+    ]
+    songs = [song(artist_id=name, artist_name=name, title=name) for name in names]
+    found = communities.artist_communities(
+        frame(spark, "staging_events", plays), frame(spark, "staging_songs", songs), first_size=20
+    ).collect()
+    assert all(row.community_id == f"{row.artist_id[:-1]}0" for row in found)
+
+
+def test_embeddings_foresee_which_titles_later_follow_each_other(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    vectors = {row.song: np.array(row.vector) for row in flow.embeddings(data.events).collect()}
+    known, later = (
+        {move[:2] for move in flow.moves(flow.listening_flow(events)).collect()}
+        for events in (data.events, data.new_events)
+    )
+    unseen = [move for move in sorted(later - known) if move[::-1] not in known]
+    sources, targets = np.array(
+        [[vectors[title] for title in move] for move in unseen if vectors.keys() >= set(move)]
+    ).transpose(1, 0, 2)
+    cosines = sources @ targets.T
+    assert np.mean(np.diag(cosines)[:, None] > cosines) > 0.6
