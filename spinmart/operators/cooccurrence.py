@@ -1,20 +1,20 @@
 """Each item's closest partners by the baskets they share, exact for baskets of any size.
 
-Pairing the items of a basket costs the square of its size, so the largest baskets are never
-paired. Each of them becomes one bit of a mask on its items, and the number of giant baskets that
-two items share is read from their masks.
+Pairing the items of a basket costs the square of its size, so every basket is cut into tiles of a
+bounded number of pairs. In large baskets, items that lie in the very same large baskets form a
+kind and are paired as one. That saves much where large baskets are few or alike. Many large
+baskets of differing items still cost their squares, spread evenly over the tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.operators.ranking import number_rows, top_per_key
 from spinmart.operators.skew import join_many, lookup
 from spinmart.sources.scratch import materialize
 
-_MASK_BITS = 63
 _LEAST_TOGETHER = 2
 
 
@@ -23,111 +23,122 @@ def top_partners(members: DataFrame, count: int, giant_above: int = 256) -> Data
 
     Args:
         members: Rows of (basket, item), without nulls.
-        giant_above: The number of items beyond which a basket is worth a bit of the mask. Should
-            more baskets be that large than there are bits, the smaller ones are paired in tiles.
+        giant_above: The number of items beyond which a basket is large. It changes no result.
 
     Returns:
         (item, partner, together, similarity, place), for pairs that share two baskets or more.
     """
     members = materialize(members.select("basket", F.col("item").alias("name")).distinct(), "held")
-    giants = _giants(members, giant_above)
-    described = (
-        members.join(F.broadcast(giants), "basket", "left")
-        .groupBy("name")
-        .agg(F.count("*").alias("baskets"), F.expr("nvl(bit_or(shiftleft(1L, bit)), 0) AS mask"))
-        .where(F.col("baskets") >= _LEAST_TOGETHER)
+    sizes = members.groupBy("basket").count().where(F.col("count") > giant_above)
+    giants = materialize(sizes.select("basket", F.lit(True).alias("giant")), "giants")
+    members = lookup(members, giants, ["basket"])
+
+    # Two hashes of 64 bits tell apart the sets of large baskets that items lie in.
+    marks = (F.bit_xor(F.when(F.col("giant"), F.xxhash64(F.lit(n), "basket"))) for n in range(2))
+    described = members.groupBy("name").agg(
+        F.count("*").alias("baskets"),
+        F.count("giant").alias("giants"),
+        F.array(*marks).alias("kind"),
     )
     # Pairs are many, so items travel as numbers, given out in the order of their names.
-    items = number_rows(described, ["name"], "item")
-
-    ordinary = members.join(F.broadcast(giants), "basket", "left_anti")
-    pairable = lookup(ordinary, items, ["name"], "inner", skewed_like=members).drop("name")
-    pairs = _pairs_in_baskets(pairable)
-    if not giants.isEmpty():
-        pairs = (
-            pairs.unionByName(_pairs_in_giants(items.drop("name"), count))
-            .groupBy("item", "partner", "sizes")
-            .agg(F.max("together").alias("together"))
-        )
-    similarity = F.col("together") / (F.col("sizes") - F.col("together"))
-    scored = pairs.select("item", "partner", "together", similarity.alias("similarity"))
-    best = top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], count)
+    items = number_rows(described.where(F.col("baskets") >= _LEAST_TOGETHER), ["name"], "item")
+    held = materialize(lookup(members, items, ["name"], "inner").drop("name"), "pairable")
+
+    ordinary = held.where(F.isnull("giant"))
+    if giants.isEmpty():
+        best = _closest(count_pairs(ordinary, ["item", "baskets"], giant_above), count)
+    else:
+        pairs = count_pairs(ordinary, ["item", "baskets", "kind"], giant_above)
+        best = _closest_with_giants(pairs, held.where(F.col("giant")), items, count, giant_above)
     return _with_names(materialize(best, "partners"), items)
 
 
-def _giants(members: DataFrame, giant_above: int) -> DataFrame:
-    """The largest baskets with their `bit`: no more rows than a mask has bits."""
-    largest = [F.desc("count"), "basket"]
-    return materialize(
-        members.groupBy("basket")
-        .count()
-        .where(F.col("count") > giant_above)
-        .orderBy(*largest)
-        .limit(_MASK_BITS)
-        .select("basket", (F.row_number().over(Window.orderBy(*largest)) - 1).alias("bit")),
-        "giants",
-    )
-
+def count_pairs(members: DataFrame, columns: list[str], tile_side: int) -> DataFrame:
+    """How many baskets each two different members share, as (a, b, together) in both directions.
 
-def _with_names(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    named = pairs
-    for end in ("item", "partner"):
-        names = items.select(F.col("item").alias(end), "name")
-        named = lookup(named, names, [end], skewed_like=pairs)
-        named = named.withColumn(end, F.col("name")).select(pairs.columns)
-    return named
+    A member is a struct of `columns`. A tile pairs about `tile_side` of them with as many.
+    """
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
+    own, other, member = F.col("block"), F.col("other"), F.struct(*columns)
+    blocks = F.nvl("blocks", F.lit(1))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = (
+        lookup(members, sizes.where(F.col("blocks") > 1), ["basket"])
+        .withColumn("block", F.pmod(F.xxhash64(member), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .repartition(tasks, "basket", "low", "high")
+        .groupBy("basket", "low", "high")
+        .agg(
+            F.collect_list(F.when(own <= other, member)).alias("lows"),
+            F.collect_list(F.when(own >= other, member)).alias("highs"),
+        )
+    )
+    one_way = (
+        tiles.withColumn("a", F.explode("lows"))
+        .withColumn("b", F.explode("highs"))
+        .where((F.col("low") < F.col("high")) | (F.col("a") < F.col("b")))
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.count("*").alias("together"))
+    )
+    return one_way.selectExpr("stack(2, a, b, b, a) AS (a, b)", "together")
 
 
-def _as_partners(items: DataFrame) -> DataFrame:
-    names = {"item": "partner", "baskets": "partner_baskets", "mask": "partner_mask"}
-    return items.withColumnsRenamed(names)
+def _closest(pairs: DataFrame, count: int) -> DataFrame:
+    together = F.col("together")
+    scored = pairs.where(together >= _LEAST_TOGETHER).select(
+        F.col("a.item").alias("item"),
+        F.col("b.item").alias("partner"),
+        together,
+        (together / (F.col("a.baskets") + F.col("b.baskets") - together)).alias("similarity"),
+    )
+    return _ranked(scored, count)
 
 
-def _sizes() -> Column:
-    return (F.col("baskets") + F.col("partner_baskets")).alias("sizes")
+def _ranked(scored: DataFrame, count: int) -> DataFrame:
+    return top_per_key(scored, ["item"], [F.desc("similarity"), "partner"], count)
 
 
-def _common_bits() -> Column:
-    return F.col("mask").bitwiseAND(F.col("partner_mask"))
+def _closest_with_giants(
+    pairs: DataFrame, in_giants: DataFrame, items: DataFrame, count: int, tile_side: int
+) -> DataFrame:
+    """Add the large baskets to the `pairs` of the ordinary ones, and find the pairs they lack."""
+    kinds = materialize(in_giants.select("basket", "kind").distinct(), "kinds")
+    within = kinds.groupBy("kind").count().select("kind", "kind", "count")
+    shared = count_pairs(kinds, ["kind"], tile_side).select("a.kind", "b.kind", "together")
+    shared = materialize(shared.union(within).toDF("kind", "other_kind", "shared"), "kind-pairs")
 
+    keyed = pairs.withColumns({"kind": F.col("a.kind"), "other_kind": F.col("b.kind")})
+    whole = F.col("together") + F.zeroifnull("shared")
+    completed = lookup(materialize(keyed, "pairs"), shared, ["kind", "other_kind"])
+    near = materialize(_closest(completed.withColumn("together", whole), count), "near-partners")
 
-def _pairs_in_baskets(members: DataFrame) -> DataFrame:
-    """The qualifying pairs that share an ordinary basket, counted once and then mirrored."""
-    members = materialize(members, "pairable")
-    one_way = (
-        join_many(members, _as_partners(members), ["basket"])
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner", _sizes(), F.bit_count(_common_bits()).alias("in_giants"))
-        .count()
-        .withColumn("together", F.col("count") + F.col("in_giants"))
-        .where(F.col("together") >= _LEAST_TOGETHER)
+    # On large baskets alone, an item's similarity is at most their share of its baskets.
+    last = near.where(F.col("place") == count).select("item", "similarity")
+    hopeful = items.where(F.col("giants") >= _LEAST_TOGETHER)
+    seeking = hopeful.join(last, "item", "left").where(
+        F.col("giants") / F.col("baskets") >= F.zeroifnull("similarity")
     )
-    return one_way.selectExpr(
-        "stack(2, item, partner, partner, item) AS (item, partner)", "sizes", "together"
+    # Of one kind, the items in the fewest baskets are the most similar to any other. So only the
+    # first `count` can win, plus one in case it is the item itself.
+    contenders = top_per_key(hopeful, ["kind"], ["baskets", "item"], count + 1)
+    member = F.struct("item", "baskets")
+    offers = lookup(
+        shared.where(F.col("shared") >= _LEAST_TOGETHER).withColumnRenamed("shared", "together"),
+        contenders.select(F.col("kind").alias("other_kind"), member.alias("b")),
+        ["other_kind"],
+        "inner",
     )
+    met = join_many(offers, seeking.select("kind", member.alias("a")), ["kind"])
+    found = near.unionByName(_closest(met.where(F.col("a") != F.col("b")), count))
+    best = (F.max(name).alias(name) for name in ("together", "similarity"))
+    return _ranked(found.groupBy("item", "partner").agg(*best), count)
 
 
-def _pairs_in_giants(items: DataFrame, count: int) -> DataFrame:
-    """The pairs that could be among the closest on giant baskets alone.
-
-    Among partners with the same mask, those in the fewest baskets are the most similar to any
-    item. So only the first `count` of each mask can win, plus one in case it is the item itself.
-    """
-    eligible = items.where(F.bit_count("mask") >= _LEAST_TOGETHER)
-    contenders = top_per_key(eligible, ["mask"], ["baskets", "item"], count + 1).drop("place")
-    # Two items meet at the lowest bit they share, which is never the highest bit of either.
-    meeting_bits = F.filter(
-        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)),
-        lambda bit: (F.bit_get("mask", bit) == 1)
-        & (F.call_function("shiftright", F.col("mask"), bit) > 1),
-    )
-    return (
-        join_many(
-            eligible.withColumn("bit", F.explode(meeting_bits)),
-            _as_partners(contenders.withColumn("bit", F.explode(meeting_bits))),
-            ["bit"],
-        )
-        .where(_common_bits().bitwiseAND(F.expr("shiftleft(1L, bit) - 1")) == 0)
-        .select("item", "partner", _sizes(), F.bit_count(_common_bits()).alias("together"))
-        .where((F.col("together") >= _LEAST_TOGETHER) & (F.col("item") != F.col("partner")))
-    )
+def _with_names(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    named = pairs
+    for end in ("item", "partner"):
+        names = items.select(F.col("item").alias(end), "name")
+        named = lookup(named, names, [end], skewed_like=pairs)
+        named = named.withColumn(end, F.col("name")).select(pairs.columns)
+    return named

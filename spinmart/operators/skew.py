@@ -10,12 +10,24 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLED_SHARE = 0.02
 _FEWEST_SAMPLED_ROWS = 5
+# A join that repeats no row more often than this cannot swamp the task that holds the row.
+_HARMLESS_FANOUT = 64
+_ROWS_PER_RANGE = 1_000_000
+_SAMPLED_ROWS_PER_RANGE = 32
+
+
+@dataclass(frozen=True)
+class Sample:
+    """`SAMPLED_SHARE` of some rows, drawn already so that they need not be read again for it."""
+
+    rows: DataFrame
 
 
 def scatter(rows: DataFrame) -> Column:
@@ -33,6 +45,31 @@ def balanced_sort(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return rows.withColumn("_tie", scatter(rows)).orderBy(*order, "_tie").drop("_tie")
 
 
+def sort_like(
+    rows: DataFrame, order: Sequence[str], sample: Sample, within: Sequence[str] = ()
+) -> DataFrame:
+    """Like `balanced_sort`, with ranges taken from `sample`, so `rows` is computed only once.
+
+    Each range is sorted by the columns `within` ahead of `order`.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = sample.rows.count()
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, sampled // 500)
+    ranges = min(most, max(1, cores, math.ceil(sampled / SAMPLED_SHARE / _ROWS_PER_RANGE)))
+    keys = sample.rows.select(F.struct(*order, F.xxhash64(F.rand(1)).alias("tie")).alias("key"))
+    drawn = keys.orderBy(F.xxhash64("key")).limit(ranges * _SAMPLED_ROWS_PER_RANGE)
+    bounds = drawn.agg(F.sort_array(F.collect_list("key"))).scalar()
+
+    # A binary search for each row's range, one bit of it at a time.
+    key, found = F.struct(*order, scatter(rows).alias("tie")), F.col("_range")
+    placed = rows.withColumns({"_key": key, "_range": F.lit(0)})
+    for bit in reversed(range((ranges - 1).bit_length())):
+        reached = F.col("_key") >= F.get(bounds, (found + 2**bit) * _SAMPLED_ROWS_PER_RANGE)
+        placed = placed.withColumn("_range", F.when(reached, found + 2**bit).otherwise(found))
+    dealt = placed.drop("_key").repartitionById(ranges, "_range")
+    return dealt.drop("_range").sortWithinPartitions(*within, *order)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark sizes `rows` within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -42,21 +79,30 @@ def is_small(rows: DataFrame) -> bool:
 class HotKeys:
     """The keys of a table that would overfill a shuffle partition, and their number of salts.
 
-    A key is hot if it holds over half of a fair partition. So there are fewer than twice as many
-    hot keys as shuffle partitions, however large the table, and only their hashes are collected.
+    A key is hot if it holds over half of a fair partition, by its own rows or by those that a
+    join makes of them. So there are fewer than twice as many hot keys of each kind as shuffle
+    partitions, however large the table, and only their hashes are collected.
+
+    Args:
+        fanout: The `matches` that a join will find for each `key` hash, where there are many.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(
+        self, rows: DataFrame | Sample, keys: Sequence[str], fanout: DataFrame | None = None
+    ):
         key_hash = F.xxhash64(*keys)
-        sample = rows.select(key_hash.alias("key")).sample(SAMPLED_SHARE, seed=1)
-        counts = sample.rollup("key").count().orderBy(F.desc("count"), "key").take(most + 1)
+        if not isinstance(rows, Sample):
+            rows = Sample(rows.select(*keys).sample(SAMPLED_SHARE, seed=1))
+        sample = rows.rows.select(key_hash.alias("key"))
+        salts = _salts_by_load(sample, F.lit(1))
+        self.multiplied = {}
+        if fanout is not None:
+            joined = sample.groupBy("key").count().join(fanout, "key", "left")
+            self.multiplied = _salts_by_load(joined, F.col("count") * F.nvl("matches", F.lit(1)))
 
         hashes_by_salts = defaultdict(list)
-        for key, count in counts[1:]:
-            fill = most * count / counts[0]["count"]
-            if fill > 1 and count >= _FEWEST_SAMPLED_ROWS:
-                hashes_by_salts[2 ** math.ceil(math.log2(fill))].append(key)
+        for key in sorted({*salts, *self.multiplied}):
+            hashes_by_salts[max(salts.get(key, 1), self.multiplied.get(key, 1))].append(key)
 
         self.found = bool(hashes_by_salts)
         self.salts = F.coalesce(
@@ -73,6 +119,18 @@ class HotKeys:
         return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self.salts - 1)))
 
 
+def _salts_by_load(sample: DataFrame, load: Column) -> dict[int, int]:
+    """For each key hash with over half a partition's share of the `load`, its number of salts."""
+    most = 2 * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    totals = sample.select("key", load.alias("load")).rollup("key").agg(F.sum("load").alias("load"))
+    loads = totals.orderBy(F.desc("load"), "key").take(most + 1)
+    return {
+        key: 2 ** math.ceil(math.log2(fill))
+        for key, own in loads[1:]
+        if (fill := most * own / loads[0].load) > 1 and own >= _FEWEST_SAMPLED_ROWS
+    }
+
+
 class SaltedRows:
     """Rows whose hot keys are measured and split once, for any number of joins on those keys."""
 
@@ -115,19 +173,37 @@ def join_many(
     on: Sequence[str],
     how: str = "inner",
     *,
-    skewed_like: DataFrame | None = None,
+    skewed_like: DataFrame | Sample | None = None,
 ) -> DataFrame:
     """An inner or left join in which either side may have hot keys.
 
-    A key that is hot on both sides is cut into a grid of tiles, so that no task meets all of it.
+    The left side is split by what each key puts out, its rows on the left times those on the
+    right. A key that is hot on the right too is cut into a grid, so that no task meets all of it.
     """
     right = right.dropna(subset=list(on))
-    hot = None if is_small(right) else HotKeys(right, on)
+    matches = right.groupBy(F.xxhash64(*on).alias("key")).agg(F.count("*").alias("matches"))
+    fanout = matches.where(F.col("matches") > _HARMLESS_FANOUT)
+    small, harmless = is_small(right), fanout.isEmpty()
+    if small and harmless:
+        return left.join(F.broadcast(right), list(on), how)
+
+    measured = left if skewed_like is None else skewed_like
+    hot_left = HotKeys(measured, on, None if harmless else fanout)
+
+    def spread(rows: DataFrame, *salts: str) -> DataFrame:
+        # Adaptive execution sees only the small input, and would merge the salts again.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, *on, *salts) if hot_left.multiplied else rows
+
+    split = hot_left.split(left, "_row")
+    if small:
+        return spread(split, "_row").drop("_row").join(F.broadcast(right), list(on), how)
+    hot = None if harmless else HotKeys(right, on)
     if hot is None or not hot.found:
-        return lookup(left, right, on, how, skewed_like=skewed_like)
+        repeated = hot_left.repeat(right, "_row")
+        return spread(split, "_row").join(repeated, [*on, "_row"], how).drop("_row")
 
-    hot_left = HotKeys(left if skewed_like is None else skewed_like, on)
-    tiles = hot.repeat(hot_left.split(left, "_row"), "_column").join(
+    tiles = spread(hot.repeat(split, "_column"), "_row", "_column").join(
         hot_left.repeat(hot.split(right, "_column"), "_row").withColumn("_met", F.lit(True)),
         [*on, "_row", "_column"],
         how,

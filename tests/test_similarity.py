@@ -64,7 +64,7 @@ def test_no_similar_set_is_missed(spark, threshold):
     assert rows_of(found) == expected
 
 
-@pytest.mark.parametrize("giant_above", [1, 12, 1000], ids=["too many", "some", "none"])
+@pytest.mark.parametrize("giant_above", [1, 12, 1000], ids=["about 100", "some", "none"])
 def test_top_partners_are_exact_however_many_baskets_are_giants(spark, giant_above):
     baskets = popular_sets(2, count=120, items=150, sizes=[1, 2, 3, 5, 8] * 5 + [30, 900])
     holders = defaultdict(set)
@@ -87,7 +87,7 @@ def test_top_partners_are_exact_however_many_baskets_are_giants(spark, giant_abo
     assert rows_of(found) == expected
 
 
-def test_baskets_with_billions_of_pairs_are_never_paired(spark):
+def test_items_of_the_same_large_baskets_are_paired_as_one(spark):
     items = spark.range(60_000).toDF("item")
     partners = top_partners(items.withColumn("basket", F.explode(F.lit([1, 2]))), count=2)
     assert rows_of(partners, "partner") == Counter({(0,): 59_999, (1,): 59_999, (2,): 2})

@@ -99,3 +99,22 @@ def test_a_sort_spreads_identical_rows_and_stays_ordered(spark):
     keys = [key for (key,) in ordered.collect()]
     assert keys == sorted(keys)
     assert max(rows_of(ordered.select(F.spark_partition_id())).values()) < len(keys) / 4
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_a_key_with_few_rows_and_many_pairs_is_split(spark, limit):
+    left, right = (keyed(spark, 100_000, side, hot_every=100) for side in ("left", "right"))
+    adaptive = {"spark.sql.autoBroadcastJoinThreshold": limit, "spark.sql.adaptive.enabled": "true"}
+    with settings(spark, adaptive):
+        joined = skew.join_many(left.coalesce(1), right, ["key"])
+        assert digest(joined) == digest(left.join(right, "key"))
+        assert largest_share(joined) < 1 / 3
+
+
+def test_a_sort_by_a_given_sample_is_ordered_and_balanced(spark):
+    rows = keyed(spark, 300_000, "row").dropna()
+    sample = skew.Sample(rows.sample(skew.SAMPLED_SHARE, seed=1))
+    ordered = skew.sort_like(rows, ["key"], sample)
+    keys = ordered.toArrow()["key"].to_pylist()
+    assert keys == sorted(keys) and len(keys) == rows.count()
+    assert largest_share(ordered) < 2 / min(8, spark.sparkContext.defaultParallelism)
