@@ -7,13 +7,14 @@ reads each whole text once, in Arrow batches, and shuffles nothing.
 from __future__ import annotations
 
 from collections import Counter
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.llm.quality_model import QualityModel, features, gram_hashes, word_hashes
+from spinmart.llm.quality_model import Features, QualityModel, features, gram_hashes, word_hashes
 from spinmart.llm.text import WHITE_SPACE, per_value, whole_text
 
 SYMBOLS = b"#*$%&|<>"
@@ -22,12 +23,30 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 _NOT_A_WORD_CHARACTER = WHITE_SPACE.encode() + bytes(range(0x80, 0xC0))
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3_000) -> QualityModel:
+@dataclass(frozen=True)
+class Thresholds:
+    """The fixed limits of the two base rules, and the probability from which a text is kept."""
+
+    min_words: int = 10
+    max_repeat_percent: int = 20
+    min_probability: float = 0.5
+
+    def base_failed(self, words: int | Column, repeated: int | Column) -> bool | Column:
+        return (words < self.min_words) | (100 * repeated > self.max_repeat_percent * words)
+
+
+STANDARD = Thresholds()
+
+
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, thresholds: Thresholds = STANDARD, max_rows: int = 3_000
+) -> QualityModel:
     """Fit the model to the documents that `labels` (`doc_id`, `quality` 0 or 1) describes.
 
-    `max_rows` bounds the sample, which is chosen by a hash of the id. Null ids and null labels
-    teach nothing, and of an id's several labels the lowest counts. If the labels are all alike,
-    every text gets their smoothed share as its probability; without labels that is one half.
+    `max_rows` bounds the sample, which is chosen by a hash of the id. The model never decides on
+    texts that fail the base rules, so it does not learn from them. Null ids and null labels teach
+    nothing, and of an id's several labels the lowest counts. If the labels are all alike, every
+    text gets their smoothed share as its probability; without labels that is one half.
     """
     order = F.xxhash64("doc_id")
     chosen = (
@@ -41,15 +60,14 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3_00
     )
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
-    featurize = per_value(
-        lambda text: features(text, word_hashes(text.split())),
-        "buckets array<int>, values array<float>",
-    )
+    returns = "buckets array<int>, values array<float>"
+    featurize = per_value(partial(_example, thresholds=thresholds), returns)
     rows = (
         sample.agg(F.min("text").alias("text"))
         .select(order.alias("order"), "good", featurize("text").alias("features"))
         .select("order", "good", "features.*")
         .toArrow()
+        .drop_null()
         .sort_by("order")
     )
     examples = [
@@ -60,35 +78,39 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = 3_00
 
 
 def judge_quality(
-    docs: DataFrame,
-    model: QualityModel,
-    min_probability: float = 0.5,
-    min_words: int = 10,
-    max_repeat_percent: int = 20,
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = STANDARD
 ) -> DataFrame:
     """Add the struct `verdict`: the `MEASURES`, `probability`, `base_failed` and `kept`.
 
-    A text fails the base rules with fewer than `min_words` words, or with over
-    `max_repeat_percent` of them in windows that it repeats. Otherwise it is kept from
-    `min_probability` up. A null or empty text has no words and fails. Every row is judged on its
-    own, so repeated rows repeat and no other column matters.
+    A text fails the base rules with too few words, or with too many of them in windows that it
+    repeats. Otherwise its probability decides, and one at the threshold is kept. A null or empty
+    text has no words and fails. Every row is judged on its own, so repeated rows repeat and no
+    other column matters.
     """
     returns = ", ".join(f"{name} long" for name in MEASURES) + ", probability double"
     verdict = per_value(partial(_assess, model=model), returns)(whole_text().cast("binary"))
-    words = verdict["n_words"]
-    failed = (words < min_words) | (100 * verdict["n_repeat_words"] > max_repeat_percent * words)
-    kept = ~failed & (verdict["probability"] >= min_probability)
+    failed = thresholds.base_failed(verdict["n_words"], verdict["n_repeat_words"])
+    kept = ~failed & (verdict["probability"] >= thresholds.min_probability)
     return docs.withColumn(
         "verdict", verdict.withField("base_failed", failed).withField("kept", kept)
     )
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, **thresholds: float) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, thresholds: Thresholds = STANDARD
+) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns."""
-    judged = judge_quality(docs.select("text", F.struct("*").alias("doc")), model, **thresholds)
+    judged = judge_quality(docs.select("text", F.struct("*").alias("doc")), model, thresholds)
     return judged.where("verdict.kept").select("doc.*")
 
 
+def _example(text: bytes, thresholds: Thresholds) -> Features | None:
+    words = text.split()
+    hashes = word_hashes(words)
+    failed = thresholds.base_failed(len(words), _repeated_words(words, hashes))
+    return None if failed else features(text, hashes)
+
+
 def _assess(text: bytes, model: QualityModel) -> tuple[int, int, int, int, int, float]:
     words = text.split()
     hashes = word_hashes(words)
