@@ -81,12 +81,20 @@ def simhash_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep one row of each group, that with the smallest id. Rows with a null id go."""
+    """Keep one row of each group, that with the smallest id, with its own columns.
+
+    Rows with a null id belong to no group. They stay, but for exact copies of one another.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance)
     keepers = groups.where(F.col("doc_id") == F.col("component_id"))
-    keepers = keepers.select(F.col("doc_id").alias("key")).distinct()
-    kept = attach(docs, F.col("doc_id"), keepers, "left_semi")
-    return kept.dropDuplicates(["key"]).select("doc.*")
+    keepers = keepers.select(F.col("doc_id").alias("key"), F.lit(True).alias("stays")).distinct()
+    return (
+        attach(docs, F.col("doc_id"), keepers)
+        .where(F.col("stays") | F.isnull("key"))
+        .withColumn("content", F.when(F.isnull("key"), F.sha2("doc.text", 256)))
+        .dropDuplicates(["key", "content"])
+        .select("doc.*")
+    )
 
 
 def _fetch_tiles(classes: DataFrame, segments: int, radius: int, chunk_rows: int) -> DataFrame:

@@ -35,13 +35,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in good) == Counter([*range(40), 5, None, 60, 64])
     assert len(cleaned) == len(good)
     assert [row.doc_id for row in cleaned if FOOTER in row.text] == [39]
-    assert sorted(row.doc_id for row in distinct) == [*range(40), 64]
+    assert Counter(row.doc_id for row in distinct) == Counter([*range(40), None, 64])
     assert all(row.n_chars == len(row.text) for row in cleaned + mixed)
     before, after = (sum(len(row.text.split()) for row in rows) for rows in (distinct, mixed))
     assert abs(after - 1.5 * before) <= 1.5
     pieces = queries.production_vocabulary().pieces
     decoded = [(row.doc_id, b"".join(pieces[n] for n in row.ids).decode()) for row in encoded]
-    assert sorted(decoded) == sorted((row.doc_id, row.text) for row in mixed)
+    assert Counter(decoded) == Counter((row.doc_id, row.text) for row in mixed)
 
 
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):

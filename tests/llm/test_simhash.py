@@ -55,8 +55,9 @@ def test_small_chunks_and_four_segments_lose_no_link(spark, texts, prints):
 
 def test_one_row_of_each_group_stays(spark):
     text = corpus.prose(5)
-    rows = [(4, text), (2, text.upper()), (2, text.upper()), (None, "x"), (7, None), (8, " ")]
+    rows = [(4, text), (2, text.upper()), (2, text.upper()), (7, None), (8, " ")]
+    rows += [(None, "x"), (None, "x"), (None, "y")]
     docs = corpus.with_clashing_columns(table(spark, "doc_id int, text string", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept, "doc_id", "key") == {(2, "mine"): 1, (7, "mine"): 1}
+    assert rows_of(kept, "doc_id", "key") == {(2, "mine"): 1, (7, "mine"): 1, (None, "mine"): 2}
