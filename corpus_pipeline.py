@@ -2,8 +2,8 @@
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but
 the last return the columns that they were given. Odd rows fare as each operator describes: null
-and empty texts fail the quality rules, and rows without an id or with a repeated one go with the
-near duplicates. An empty table passes through every stage.
+and empty texts fail the quality rules, repeated rows go with the near duplicates, and a row
+without an id stays. An empty table passes through every stage.
 """
 
 from __future__ import annotations
