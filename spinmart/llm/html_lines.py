@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget".split()
 )
+# Beside one of these, "header" means the article's own heading.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
@@ -54,6 +56,7 @@ class Element:
     end: int = 0
     unseen: bool = False
     furniture: bool = False
+    in_inline_furniture: bool = False
 
     @property
     def may_wrap_article(self) -> bool:
@@ -81,6 +84,7 @@ class LineParser(HTMLParser):
         self._open_tags = Counter()
         self._parts: list[str] = []
         self._tags = self._linked_chars = 0
+        self._has_own_text = False
         # Python refuses numbers of thousands of digits; any of eight is beyond Unicode already.
         self.feed(_LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html))
         # A last tag flushes the text. `close` would take quadratic time on unfinished markup.
@@ -108,6 +112,8 @@ class LineParser(HTMLParser):
         element = Element(tag, name, self._open_blocks[-1], len(self.lines))
         element.furniture = tag in _FURNITURE or tag == "form" or _names_furniture(name)
         element.unseen = self._open[-1].unseen or tag in _UNSEEN or _is_hidden(given)
+        inherited = element.furniture or self._open[-1].in_inline_furniture
+        element.in_inline_furniture = inherited and tag not in _BLOCKS
         self._open.append(element)
         self._open_tags[tag] += 1
         self.elements.append(element)
@@ -129,20 +135,25 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:
             self._parts.append(data)
+            self._has_own_text |= not (self._open[-1].in_inline_furniture or data.isspace())
             if self._open_tags["a"]:
                 self._linked_chars += len(data.strip())
 
     def _end_line(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
+        """Inline furniture, such as a sponsored link, goes only where it is a line's whole text."""
+        if self._has_own_text and (text := " ".join("".join(self._parts).split())):
             linked = min(self._linked_chars, len(text))
             self.lines.append(Line(text, self._tags, linked, self._open_blocks[-1]))
             self._tags = 0
         self._parts.clear()
-        self._linked_chars = 0
+        self._linked_chars, self._has_own_text = 0, False
 
 
 def _names_furniture(name: str) -> bool:
-    return bool(name) and not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(name)))
+    words = set(map(str.lower, _NAME_WORD.findall(name)))
+    if words & _ARTICLE_WORDS:
+        words.discard("header")
+    return bool(words & _FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -52,7 +52,7 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     region = _covered(_article_elements(page, unlinked * dense, unlinked * eligible), len(lines))
 
     prose = np.array([line.holder.tag == "p" or line.holder.tag in HEADINGS for line in lines])
-    kept = region & eligible & (dense | prose | (2 * unlinked >= lengths))
+    kept = region & eligible & (prose | (2 * unlinked >= lengths))
     titles = [n for n in np.flatnonzero(eligible) if lines[n].holder.tag == "h1"]
     if not kept[titles].any():
         kept[[n for n in titles if n < kept.argmax()][-1:]] = True
@@ -82,7 +82,8 @@ def _furniture_lines(page: LineParser, sizes: np.ndarray) -> np.ndarray:
         holds_main = len(main_lines) and first <= main_lines[0] and main_lines[-1] < end
         holds_title = 0 < titles_before[end] - titles_before[first] < end - first
         holds_most = 2 * (text_before[end] - text_before[first]) > text_before[-1]
-        return element.may_wrap_article and bool(holds_main or holds_title and holds_most)
+        is_article = holds_title and (holds_most or element.tag == "article")
+        return element.may_wrap_article and bool(holds_main or is_article)
 
     furniture = [e for e in page.elements if e.furniture and not wraps_article(e)]
     return _covered(furniture, count) & ~(is_title & in_article)
@@ -128,12 +129,12 @@ def _densest_container(page: LineParser, dense: np.ndarray, titles: list[int]) -
 
 
 def _article_elements(page: LineParser, dense: np.ndarray, sizes: np.ndarray) -> list[Element]:
-    """The densest container, fitted to its `article` element or joined by its like siblings."""
+    """The densest container, fitted to its `article` or `main`, or joined by its like siblings."""
     titles = [n for n in np.flatnonzero(sizes) if page.lines[n].holder.tag == "h1"]
     best = _densest_container(page, dense, titles)
-    articles = [e for e in page.elements if e.tag == "article"]
-    around = [e for e in articles if e.first <= best.first and best.end <= e.end]
-    titled = [e for e in articles if titles and e.first <= titles[-1] < e.end]
+    marked = [e for tag in ("article", "main") for e in page.elements if e.tag == tag]
+    titled = [e for e in marked if e.tag == "article" and titles and e.first <= titles[-1] < e.end]
+    around = [e for e in marked if e.first <= best.first and best.end <= e.end]
     if titled or around:
         return (titled or around)[:1]
     like = (best.parent, best.tag, best.name)

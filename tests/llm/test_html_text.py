@@ -43,6 +43,12 @@ LAYOUTS = {
     "title apart": f"<div>{TITLE}</div><div>{BODY}</div><div><ul>{LINKS}</ul></div>",
     "split body": f'<div>{TITLE}<div class="x">{HALVES[0]}</div><div class="x">{HALVES[1]}</div>',
     "sections": f"<div>{TITLE}<section>{HALVES[0]}</section><section>{HALVES[1]}</section></div>",
+    "main": f"<div>{prose(4)}</div><main>{TITLE}<div>{HALVES[0]}</div><div>{HALVES[1]}</div></main>",
+    "inline adverts": (
+        f"<div><div class=post-header>{TITLE}</div>{HALVES[0]}<ins class=ad>{prose(4, 9)}</ins>"
+        f"<div><a href=x>{prose(5, 9)}</a></div>{HALVES[1]}</div>"
+    ),
+    "tagged": f'<article class="tag-social">{TITLE}{BODY}</article><div>{REMARKS * 3}</div>',
     "teasers": f"<article>{TITLE}{BODY}</article><article><h2>Next</h2>{prose(8, 300)}</article>",
     "unclosed": f"<div class=menu><ul>{LINKS.replace('</li>', '')}</div>{TITLE}<p><b>"
     + "<p>".join(BLOCKS[1:]),
