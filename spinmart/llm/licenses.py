@@ -14,18 +14,22 @@ import re
 import string
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinmart.llm.license_templates import TEMPLATES, Template
 from spinmart.llm.text import ascii_lower, bind, document_key, whole_text
+from spinmart.operators.frames import constant
 
 GRAM_WORDS = 3
 MAX_TEMPLATE_GRAMS = 1_000_000
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_TEMPLATE_GRAMS = (
+    "array<struct<wanted: array<string>, place: int, "
+    "template: struct<number: int, label: string, words: int, key_first: int, key_last: int>>>"
+)
 
 
 def scan_licenses(
@@ -61,8 +65,11 @@ def scan_licenses(
         .withColumn("opens_span", opens_span)
         .withColumn("span", F.count_if("opens_span").over(in_order))
         .groupBy(*template, "span")
-        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("places", "starts")),
-             F.max(full).alias("full"))
+        .agg(
+            F.flatten(F.collect_list("places")).alias("places"),
+            F.flatten(F.collect_list("starts")).alias("starts"),
+            F.max(full).alias("full"),
+        )
     )
     matches = F.array_sort(F.collect_list(_verified_match(min_score))).alias("matches")
     return spans.groupBy(*document).agg(matches).select("key.doc_id", "n_words", "matches")
@@ -90,7 +97,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template]) -> DataF
         rows += [{"wanted": gram, "place": n, "template": about} for n, gram in enumerate(grams)]
     if not 0 < len(rows) <= MAX_TEMPLATE_GRAMS:
         raise ValueError(f"templates must hold 1 to {MAX_TEMPLATE_GRAMS} k-grams to be broadcast")
-    return spark.createDataFrame(pa.Table.from_pylist(rows))
+    return spark.range(1, numPartitions=1).select(F.inline(constant(rows, _TEMPLATE_GRAMS)))
 
 
 def _hits(docs: DataFrame, template_grams: DataFrame) -> DataFrame:
