@@ -7,7 +7,7 @@ are read as text and converted here.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ _INTEGER = r"-?(?:0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + r"(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _BEYOND_DOUBLE = r"-?[0-9.]{17}"
+# How the parser writes a decimal, an overflow or -0, and the start of a value that may hold one.
+_MAYBE_RESPELLED = r'(?md)^(?:-?[0-9]++\.[0-9E-]++$|"-?Infinity"$|0$|[\[{])'
 
 _TEXT_TO_DOUBLE = rf"""
     CASE WHEN text RLIKE r'\A{_NUMBER}\z' AND abs(try_cast(text AS double)) < double('inf')
@@ -89,15 +91,33 @@ def object_values(line: Column, keys: Sequence[str]) -> Column:
     return _single_object(line, by_key).cast(by_position)
 
 
-def quote_long_numbers(line: Column) -> Column:
-    """The line with its very long numbers quoted, or null if it has none.
+def exact_values(line: Column, keys: Sequence[str], text_keys: Collection[str]) -> Column:
+    """As `object_values`, but no digit is lost, and numbers under `text_keys` keep their spelling.
 
-    The parser passes a bare decimal through a double, which would change 9007199254740993.0 and
-    hide the fraction of 1608839047201.00001. Quoted, every digit survives.
+    The parser passes a bare decimal through a double, which would change 9007199254740993.0, hide
+    the fraction of 1608839047201.00001 and turn the title 1.50 into 1.5. The few lines where that
+    may have happened are read again with their numbers disguised as marked strings.
     """
-    before = rf'(?:"{_STRING_BODY}"|(?!:\s*{_BEYOND_DOUBLE})[^"])*+:\s*'
-    quoted = F.regexp_replace(line, rf"\G({before})({_NUMBER})", '$1"$2"')
-    return F.when(line.rlike(rf":\s*{_BEYOND_DOUBLE}"), quoted)
+    slots = [f"v{n}" for n in range(len(keys) + 1)]
+    mark = F.concat(F.lit("number "), F.hex(F.xxhash64(line)), F.lit(" "))
+    up_to_number = rf'\G((?:"{_STRING_BODY}"|[^"0-9-]++)*+)({_NUMBER})'
+    marked = F.regexp_replace(line, up_to_number, F.concat(F.lit('$1"'), mark, F.lit('$2"')))
+    nested = F.concat(F.lit('"'), mark, F.lit('([^"]*)"'))
+
+    def unmarked(found: Column) -> Column:
+        texts = F.transform(
+            F.array(*(found[slot] for slot in slots)),
+            lambda text: F.replace(F.regexp_replace(text, nested, "$1"), mark),
+        )
+        return _apply(lambda at: F.struct(*(at[n].alias(s) for n, s in enumerate(slots))), texts)
+
+    def checked(found: Column) -> Column:
+        texts = F.concat_ws("\n", *(found[f"v{keys.index(key)}"] for key in text_keys))
+        altered = texts.rlike(_MAYBE_RESPELLED) | line.rlike(rf":\s*{_BEYOND_DOUBLE}")
+        again = _apply(unmarked, object_values(marked, keys))
+        return F.when(found.isNotNull() & altered, again).otherwise(found)
+
+    return _apply(checked, object_values(line, keys))
 
 
 def top_level_keys(lines: DataFrame, line: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Daily batches merged into a loaded warehouse.
 
-Every job takes any number of batches in one pass. Rows may be late or sent twice: the outcome does
-not depend on how the rows are cut into batches, and a replayed batch changes nothing.
+Every job takes any number of batches in one pass. Rows may be late or sent twice, and a replayed
+batch changes nothing. Dimensions, summaries and backfills do not depend on how the rows are cut
+into batches. A new play does: it is matched with the songs that are staged when it is taken in.
 """

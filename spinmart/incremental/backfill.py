@@ -2,29 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.operators.skew import join_many
-from spinmart.sources.warehouse import Transaction
+from spinmart.operators.skew import join_many, lookup
+from spinmart.sources.scratch import materialize
+from spinmart.sources.warehouse import Transaction, partition_of
 from spinmart.tables import FACT_SONGPLAY, UNMATCHED
 
+TITLE_BUCKETS = 16
+
+# What a backfill rewrites goes into buckets by title, so the next rewrites only those it touches.
+_BUCKETED = replace(
+    FACT_SONGPLAY, partition=f"concat('{UNMATCHED}-', pmod(hash(unmatched_title), {TITLE_BUCKETS}))"
+)
+_OF_THE_MATCH = ("songplay_id", "song_id", "artist_id", "resolved_on")
+
 
 def backfill_songs(changes: Transaction, new_songs: DataFrame) -> None:
-    """Replace each unmatched play by one row per new (song, artist) with its title.
+    """Give each play that was stored unmatched one row per new (song, artist) with its title.
 
-    Only the unmatched partition of the fact table is read and rewritten. The replacing rows get
-    new ids and the day their song arrived as `resolved_on`; every other row keeps its id.
+    Those rows get new ids, the day their song first arrived as `resolved_on`, and the play's
+    first id as `replaces_id`. They keep their title, so a song that arrives later still finds
+    them, and day by day gives the same as one pass. Every other row keeps its id, and only the
+    folders that hold a matching title are rewritten.
     """
-    arrivals = new_songs.groupBy(
-        F.col("title").alias("unmatched_title"), "song_id", "artist_id"
-    ).agg(F.min("batch_date").alias("resolved_on"))
-    waiting = changes.read(FACT_SONGPLAY, tracking=True, partitions=[UNMATCHED])
-    matched = join_many(
-        waiting.drop("song_id", "artist_id", "resolved_on"), arrivals, ["unmatched_title"], "left"
+    title = ["unmatched_title"]
+    arrivals = new_songs.groupBy(F.col("title").alias(*title), "song_id", "artist_id")
+    arrivals = materialize(arrivals.agg(F.min("batch_date").alias("resolved_on")), "new-songs")
+    titles = arrivals.select(title).distinct()
+    open_folders = [f for f in changes.folders(_BUCKETED) if partition_of(f).startswith(UNMATCHED)]
+    wanted = lookup(changes.read_located(_BUCKETED, open_folders), titles, title, "left_semi")
+    wanted = materialize(wanted, "resolved-plays")
+    folders = changes.folders_of(_BUCKETED, wanted)
+    if not folders:
+        return
+
+    wanted = wanted.drop("folder").withColumn("replaces_id", F.nvl("replaces_id", "songplay_id"))
+    plays = wanted.drop(*_OF_THE_MATCH).distinct()
+    resolved = (
+        join_many(plays, arrivals, title, skewed_like=wanted)
+        .unionByName(wanted.where(F.isnotnull("song_id")), allowMissingColumns=True)
+        .groupBy(*plays.columns, "song_id", "artist_id")
+        .agg(F.min("songplay_id").alias("songplay_id"), F.min("resolved_on").alias("resolved_on"))
     )
-    kept_while_unmatched = {
-        name: F.when(F.isnull("song_id"), F.col(name))
-        for name in ("songplay_id", "unmatched_title")
-    }
-    changes.overwrite(FACT_SONGPLAY, matched.withColumns(kept_while_unmatched), [UNMATCHED])
+    others = lookup(changes.read_folders(_BUCKETED, folders), titles, title, "left_anti")
+    changes.replace_folders(_BUCKETED, folders, others.unionByName(resolved))

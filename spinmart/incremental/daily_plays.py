@@ -9,13 +9,13 @@ from spinmart.functions import clock
 from spinmart.functions.events import is_play, present
 from spinmart.incremental.ledger import EVENT_LEDGER
 from spinmart.sources.warehouse import Transaction, partitions_touched
-from spinmart.tables import BIGINT, DATE, Table, required
+from spinmart.tables import BIGINT, DATE, Table, by_date, required
 
 DAILY_PLAYS = Table(
     "daily_plays",
     (required("play_date", DATE), required("plays", BIGINT), required("listeners", BIGINT)),
     key="play_date",
-    partition="play_date",
+    partition=by_date("play_date"),
 )
 
 
@@ -24,9 +24,9 @@ def start_summary(changes: Transaction) -> None:
     changes.overwrite(DAILY_PLAYS, _count(changes.read(EVENT_LEDGER)))
 
 
-def restate(changes: Transaction, admitted_events: DataFrame) -> None:
-    """Count again, and replace, only the days on which the ledger has just admitted plays."""
-    plays = admitted_events.where(is_play("ts")).withColumn("play_date", clock.event_date())
+def restate(changes: Transaction, events: DataFrame) -> None:
+    """Count again, and replace, only the days of plays that the ledger has just gained or lost."""
+    plays = events.where(is_play("ts")).withColumn("play_date", clock.event_date())
     days = partitions_touched(DAILY_PLAYS, plays)
     changes.overwrite(DAILY_PLAYS, _count(changes.read(EVENT_LEDGER, partitions=days)), days)
 

@@ -1,10 +1,13 @@
 """Merge new events and songs into the stored dimensions without reading old input again.
 
-A stored row remembers how recent it is, so a merge simply lets it compete with the new rows.
+A stored row remembers how recent it is, so a merge simply lets it compete with the new rows. Only
+the keys of the batch are shuffled, and only the rows that change are written, as a revision.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,48 +15,77 @@ from spinmart.functions import clock
 from spinmart.functions.events import batch_date, has_time
 from spinmart.operators.ranking import first_per_key, nulls_last
 from spinmart.plans import star
-from spinmart.sources.warehouse import Transaction
+from spinmart.sources.scratch import materialize
+from spinmart.sources.warehouse import Transaction, partitions_touched
 from spinmart.tables import DIM_ARTIST, DIM_SONG, DIM_TIME, DIM_USER, Table
 
+_SONGS_MERGED = "merge_songs"
+
 
 def merge_users(changes: Transaction, events: DataFrame) -> None:
     """Update users from newer events. A late event never overwrites what a newer one said."""
-    changes.create(DIM_USER)
-    versions = changes.read(DIM_USER, tracking=True).unionByName(star.user_versions(events))
-    changes.overwrite(DIM_USER, star.latest_users(versions))
+    _merge(changes, DIM_USER, star.user_versions(events), star.latest_users)
 
 
 def merge_songs(changes: Transaction, songs: DataFrame) -> None:
-    """Keep one row per song id, from the latest batch that has the song."""
-    _merge_by_batch(
-        changes, DIM_SONG, songs.select(*DIM_SONG.names, batch_date(songs).alias("last_batch"))
-    )
+    """Keep one row per song id, from the latest batch that has the song.
+
+    A full load leaves repeated ids, so the first merge after one goes over the whole table.
+    """
+    changes.create(DIM_SONG)
+    latest = _latest_batch(DIM_SONG)
+    arrivals = songs.select(*DIM_SONG.names, batch_date(songs).alias("last_batch"))
+
+    def settled() -> list[str]:
+        return [f for f in changes.folders(DIM_SONG) if f not in changes.revisions(DIM_SONG)]
+
+    if changes.progress(_SONGS_MERGED) == settled():
+        _merge(changes, DIM_SONG, arrivals, latest)
+    else:
+        changes.overwrite(DIM_SONG, latest(changes.read(DIM_SONG, tracking=True).union(arrivals)))
+    changes.note_progress(_SONGS_MERGED, settled())
 
 
 def merge_artists(changes: Transaction, songs: DataFrame) -> None:
     """Keep one row per artist id, from the latest batch that has a song of the artist."""
-    _merge_by_batch(
-        changes, DIM_ARTIST, star.artist_versions(songs, batch_date(songs).alias("last_batch"))
-    )
+    arrivals = star.artist_versions(songs, batch_date(songs).alias("last_batch"))
+    _merge(changes, DIM_ARTIST, arrivals, _latest_batch(DIM_ARTIST))
 
 
-def _merge_by_batch(changes: Transaction, table: Table, arrivals: DataFrame) -> None:
-    changes.create(table)
-    versions = changes.read(table, tracking=True).unionByName(arrivals)
+def _latest_batch(table: Table) -> Callable[[DataFrame], DataFrame]:
     order = [F.desc_nulls_last("last_batch"), *nulls_last(*table.names[1:])]
-    changes.overwrite(table, first_per_key(versions, [table.key], order))
+    return lambda versions: first_per_key(versions, [table.key], order)
+
+
+def _merge(
+    changes: Transaction, table: Table, arrivals: DataFrame, best: Callable[[DataFrame], DataFrame]
+) -> None:
+    changes.create(table)
+    winners = best(arrivals)
+    if changes.folders(table):
+        winners = materialize(winners, "arrivals")
+        stored = changes.read(table, tracking=True).join(winners, table.key, "left_semi")
+        stored = materialize(stored, "rivals")
+        winners = best(stored.unionByName(winners)).subtract(stored)
+    changes.revise(table, winners)
 
 
 def extend_times(changes: Transaction, events: DataFrame) -> None:
-    """Append the seconds that the time dimension lacks, each with the first batch that had it."""
+    """Append the seconds that the time dimension lacks, each with the first batch that had it.
+
+    Only the months in which the events fall are read.
+    """
     changes.create(DIM_TIME)
     seconds = (
         events.where(has_time())
         .groupBy(clock.event_time().alias("start_time"))
         .agg(F.min(batch_date(events)).alias("first_batch"))
     )
-    unseen = seconds.join(changes.read(DIM_TIME), "start_time", "left_anti")
-    changes.append(DIM_TIME, star.with_calendar(unseen))
+    if changes.folders(DIM_TIME):
+        seconds = materialize(seconds, "seconds")
+        known = changes.read(DIM_TIME, partitions=partitions_touched(DIM_TIME, seconds))
+        seconds = seconds.join(known, "start_time", "left_anti")
+    changes.append(DIM_TIME, star.with_calendar(seconds))
 
 
 def with_outcome(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:

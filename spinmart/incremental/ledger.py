@@ -13,7 +13,17 @@ from spinmart.functions import clock
 from spinmart.functions.events import batch_date, is_play
 from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction, partitions_touched
-from spinmart.tables import BIGINT, BINARY, BOOLEAN, DATE, EVENT_COLUMNS, Table, optional, required
+from spinmart.tables import (
+    BIGINT,
+    BINARY,
+    BOOLEAN,
+    DATE,
+    EVENT_COLUMNS,
+    Table,
+    by_date,
+    optional,
+    required,
+)
 
 EVENT_LEDGER = Table(
     "event_ledger",
@@ -24,7 +34,7 @@ EVENT_LEDGER = Table(
         optional("userid", BIGINT),
     ),
     key="digest",
-    partition="coalesce(cast(event_date AS string), 'undated')",
+    partition=by_date("event_date"),
 )
 
 

@@ -2,25 +2,31 @@
 
 Periods alone cannot absorb a late event: when it splits a period, the old level resumes at the
 next event, which the period does not record. So the bare (user, time, level) sightings are kept
-beside the history.
+beside the history, by week. That next event lies in the late one's own week, or else is the user's
+first of a later week. Those firsts are kept once more, apart, so a merge reads no other week.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.functions.events import present
+from spinmart.functions import clock
+from spinmart.functions.events import has_time, present
 from spinmart.operators.frames import stack
 from spinmart.operators.sequences import with_neighbour
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
-from spinmart.sources.warehouse import Transaction
-from spinmart.tables import BIGINT, BOOLEAN, INT, TEXT, Table, optional, required
+from spinmart.sources.warehouse import Transaction, partitions_touched
+from spinmart.tables import BIGINT, BOOLEAN, DATE, INT, TEXT, Table, by_date, optional, required
+
+_FIRSTS = "firsts"
 
 LEVEL_SIGHTINGS = Table(
     "level_sightings",
     (required("user_id", BIGINT), required("ts", BIGINT), required("level", TEXT)),
+    partition=f"if(opens_week, '{_FIRSTS}', {by_date('week')})",
+    tracking=(optional("week", DATE), optional("opens_week", BOOLEAN)),
 )
 
 LEVEL_HISTORY = Table(
@@ -34,6 +40,7 @@ LEVEL_HISTORY = Table(
         required("is_current", BOOLEAN),
     ),
     sort_key=("user_id", "version"),
+    revised_by="user_id",
 )
 
 
@@ -45,8 +52,9 @@ def level_periods(events: DataFrame) -> DataFrame:
 
 def start_history(changes: Transaction, staged_events: DataFrame) -> None:
     """Store the history that the events of the full load tell."""
-    changes.overwrite(LEVEL_SIGHTINGS, _one_level_per_instant(_sightings(staged_events)))
-    changes.overwrite(LEVEL_HISTORY, _periods(changes.read(LEVEL_SIGHTINGS)))
+    sightings = materialize(_one_level_per_instant(_sightings(staged_events)), "sightings")
+    changes.overwrite(LEVEL_SIGHTINGS, _as_stored(sightings))
+    changes.overwrite(LEVEL_HISTORY, _periods(sightings))
 
 
 def merge_history(changes: Transaction, events: DataFrame) -> None:
@@ -55,21 +63,38 @@ def merge_history(changes: Transaction, events: DataFrame) -> None:
     touched = arrivals.groupBy("user_id").agg(F.min("ts").alias("since"))
     history = changes.read(LEVEL_HISTORY)
 
-    # Up to the first new event, the start of a period stands for all of its sightings.
     period_starts = lookup(history, touched, ["user_id"], "left_semi").select(
         "user_id", F.col("valid_from_ms").alias("ts"), "level"
     )
-    reopened = (
-        lookup(changes.read(LEVEL_SIGHTINGS), touched, ["user_id"], "inner")
-        .where(F.col("ts") >= F.col("since"))
-        .drop("since")
-    )
-    evidence = _one_level_per_instant(stack([period_starts, reopened, arrivals]))
-    revised = _periods(materialize(evidence, "evidence"))
 
-    untouched = lookup(history, touched, ["user_id"], "left_anti")
-    changes.overwrite(LEVEL_HISTORY, untouched.unionByName(revised))
-    changes.append(LEVEL_SIGHTINGS, arrivals.join(reopened, LEVEL_SIGHTINGS.names, "left_anti"))
+    def reopened(partitions: set[str]) -> DataFrame:
+        stored = changes.read(LEVEL_SIGHTINGS, partitions=partitions)
+        own = lookup(stored, touched, ["user_id"], "inner")
+        return own.where(F.col("ts") >= F.col("since")).drop("since")
+
+    weeks = partitions_touched(LEVEL_SIGHTINGS, _in_weeks(arrivals, opens_week=False))
+    nearby, later = reopened(weeks), _first_of_weeks(reopened({_FIRSTS}))
+    evidence = _one_level_per_instant(stack([period_starts, nearby, later, arrivals]))
+    changes.revise(LEVEL_HISTORY, _periods(materialize(evidence, "evidence")))
+    unseen = arrivals.join(nearby, LEVEL_SIGHTINGS.names, "left_anti")
+    changes.append(LEVEL_SIGHTINGS, _as_stored(unseen))
+
+
+def _week() -> Column:
+    return clock.week_start(F.when(has_time(), clock.event_date()))
+
+
+def _in_weeks(sightings: DataFrame, opens_week: bool) -> DataFrame:
+    return sightings.withColumns({"week": _week(), "opens_week": F.lit(opens_week)})
+
+
+def _first_of_weeks(sightings: DataFrame) -> DataFrame:
+    first = F.min(F.struct("ts", "level")).alias("first")
+    return sightings.groupBy("user_id", _week()).agg(first).select("user_id", "first.*")
+
+
+def _as_stored(sightings: DataFrame) -> DataFrame:
+    return _in_weeks(sightings, False).union(_in_weeks(_first_of_weeks(sightings), True))
 
 
 def _sightings(events: DataFrame) -> DataFrame:

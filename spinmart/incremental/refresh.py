@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +14,8 @@ from spinmart.operators.skew import lookup
 from spinmart.plans import staging, star
 from spinmart.sources.json_lines import JsonSources, read_lines, read_log_keys
 from spinmart.sources.scratch import materialize
-from spinmart.sources.warehouse import Transaction, Warehouse
-from spinmart.tables import CORE_TABLES, DIM_SONG, LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
+from spinmart.sources.warehouse import Snapshot, Transaction, Warehouse
+from spinmart.tables import CORE_TABLES, LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS
 
 MAINTAINED_TABLES = (*CORE_TABLES, daily_plays.DAILY_PLAYS, level_history.LEVEL_HISTORY)
 
@@ -21,24 +23,42 @@ _JOB = "refresh"
 
 
 def prepare(changes: Transaction) -> None:
-    """Derive the event ledger, daily summary and level history from the staged events.
+    """Bring the event ledger, daily summary and level history in line with the staged events.
 
-    This only does work the first time, and after another job has added to the staged events.
+    The folders of staging that they have absorbed are noted, and only those that another job has
+    added since are read. If an absorbed folder is gone, all is derived again.
     """
-    if changes.progress(_JOB) == _last_staged(changes):
-        return
-    staged = changes.read(STAGING_EVENTS)
-    ledger.open_ledger(changes, staged)
-    daily_plays.start_summary(changes)
-    level_history.start_history(changes, staged)
-    changes.note_progress(_JOB, _last_staged(changes))
+    absorbed, staged = changes.progress(_JOB), changes.folders(STAGING_EVENTS)
+    if absorbed is None or not set(absorbed) <= set(staged):
+        events = changes.read(STAGING_EVENTS)
+        ledger.open_ledger(changes, events)
+        daily_plays.start_summary(changes)
+        level_history.start_history(changes, events)
+    elif added := set(staged) - set(absorbed):
+        events = ledger.admit_new_events(changes, changes.read_folders(STAGING_EVENTS, added))
+        _summarize(changes, events)
+    changes.note_progress(_JOB, staged)
+
+
+def is_prepared(stored: Snapshot) -> bool:
+    return stored.progress(_JOB) is not None
+
+
+@contextmanager
+def keeping_summaries(changes: Transaction) -> Iterator[None]:
+    """For a block that rewrites staged events and leaves the summaries right by itself."""
+    if is_prepared(changes):
+        prepare(changes)
+    yield
+    if is_prepared(changes):
+        changes.note_progress(_JOB, changes.folders(STAGING_EVENTS))
 
 
 def refresh(warehouse: Warehouse, new_events: DataFrame, new_songs: DataFrame) -> None:
     """Bring a fully loaded warehouse up to date with batches of events and songs.
 
-    New plays are matched against the song dimension after its merge. Readers see staging, the
-    star tables and the summaries change at the same moment.
+    New plays are matched against all staged song rows, the new ones included, as in a full load.
+    Readers see staging, the star tables and the summaries change at the same moment.
     """
     with warehouse.transaction() as changes:
         _merge(changes, new_events, new_songs)
@@ -64,18 +84,16 @@ def ingest(warehouse: Warehouse, delivery: JsonSources, day: date) -> None:
 
 def _merge(changes: Transaction, new_events: DataFrame, new_songs: DataFrame) -> None:
     prepare(changes)
-    _take_songs(changes, new_songs)
-    _take_events(changes, ledger.admit_new_events(changes, new_events))
-    changes.note_progress(_JOB, _last_staged(changes))
-
-
-def _last_staged(changes: Transaction) -> list[str]:
-    return changes.folders(STAGING_EVENTS)[-1:]
+    with keeping_summaries(changes):
+        _take_songs(changes, new_songs)
+        _take_events(changes, ledger.admit_new_events(changes, new_events))
 
 
 def _take_songs(changes: Transaction, songs: DataFrame) -> None:
-    unseen = songs.select(STAGING_SONGS.names).distinct()
-    changes.append(STAGING_SONGS, unseen.subtract(changes.read(STAGING_SONGS).distinct()))
+    sent = songs.select(STAGING_SONGS.names).distinct()
+    ids = songs.select("song_id").distinct()
+    staged = lookup(changes.read(STAGING_SONGS), ids, ["song_id"], "left_semi")
+    changes.append(STAGING_SONGS, sent.subtract(staged.select(sent.columns).distinct()))
     dimensions.merge_songs(changes, songs)
     dimensions.merge_artists(changes, songs)
     backfill.backfill_songs(changes, songs)
@@ -85,6 +103,10 @@ def _take_events(changes: Transaction, events: DataFrame) -> None:
     changes.append(STAGING_EVENTS, events)
     dimensions.merge_users(changes, events)
     dimensions.extend_times(changes, events)
-    star.INSERT_SONGPLAYS.write(changes, events, changes.read(DIM_SONG))
-    daily_plays.restate(changes, events)
-    level_history.merge_history(changes, events)
+    star.INSERT_SONGPLAYS.write(changes, events, changes.read(STAGING_SONGS))
+    _summarize(changes, events)
+
+
+def _summarize(changes: Transaction, admitted_events: DataFrame) -> None:
+    daily_plays.restate(changes, admitted_events)
+    level_history.merge_history(changes, admitted_events)

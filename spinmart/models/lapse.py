@@ -52,9 +52,9 @@ def predict(events: DataFrame, cutoff_ms: int) -> DataFrame:
     predicted = current.withColumn("lapse_probability", F.lit((lapses + 1) / (examples + 2)))
     if 0 < lapses < examples:
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        modelled = model.transform(known.where(~F.col("training"))).select(
-            "user_id", "last_ts", vector_to_array(F.col("probability"))[1].alias("lapse_probability")
-        )
+        chance = vector_to_array(F.col("probability"))[1].alias("lapse_probability")
+        scored = model.transform(known.where(~F.col("training")))
+        modelled = scored.select("user_id", "last_ts", chance)
         predicted = predicted.where(~is_known).unionByName(modelled, allowMissingColumns=True)
     return predicted.select("user_id", "last_ts", "lapse_probability")
 

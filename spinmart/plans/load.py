@@ -106,7 +106,7 @@ def _steps_from_staging(
     strict: bool, inserts: Sequence[star.StarInsert] = star.INSERTS
 ) -> list[Step]:
     def write(insert: star.StarInsert, changes: Transaction) -> None:
-        events, songs = changes.read(STAGING_EVENTS), changes.read(STAGING_SONGS)
+        events, songs = changes.read(STAGING_EVENTS, tracking=True), changes.read(STAGING_SONGS)
         insert.write(changes, events, songs, strict=strict)
 
     return [Step(insert.table, partial(write, insert)) for insert in inserts]

@@ -1,7 +1,7 @@
 """Load JSON lines into the two typed staging tables.
 
 Every line is skipped (blank), accepted or rejected. Rejected lines go to `load_errors` with their
-text and reason; in strict mode a single one refuses the load before anything is written.
+text and reason; in strict mode a single one refuses the load, and nothing is stored.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from spinmart.errors import LoadRefused
 from spinmart.functions import json_text
 from spinmart.operators.frames import stack, use_every_core
 from spinmart.operators.skew import lookup
+from spinmart.sources import files
 from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction
 from spinmart.tables import LOAD_ERRORS, STAGING_EVENTS, STAGING_SONGS, TEXT, Table
@@ -39,20 +40,19 @@ def _parse(
 ) -> DataFrame:
     """One row per non-blank line, with the columns of both `table` and `load_errors`.
 
-    `reason` is null for an accepted line. Otherwise it is the first that applies of malformed,
-    bad_value, missing_required and too_long, and `column_name` the first column at fault.
+    `reason` is null for an accepted line. Otherwise it is the first that applies of
+    unread_file, malformed, bad_value, missing_required and too_long, and `column_name` the first
+    column at fault.
     """
     wanted = sorted(set(keys.values()))
     line = F.col("raw_line")
-    both_readings = F.struct(
-        json_text.object_values(line, wanted).alias("found"),
-        json_text.object_values(json_text.quote_long_numbers(line), wanted).alias("verbatim"),
-    )
+    text_keys = [keys[c.name] for c in table.columns if c.dataType == TEXT and c.name in keys]
+    values = json_text.exact_values(line, wanted, text_keys)
     # Behind a generator the line is parsed once; later filters cannot pull in their own copies.
     read = (
         use_every_core(lines, "line_id")
-        .where(~json_text.is_blank(line))
-        .select("line_id", "file_path", "raw_line", F.inline(F.array(both_readings)))
+        .where(line.isNull() | ~json_text.is_blank(line))
+        .select("line_id", "file_path", "raw_line", F.explode(F.array(values)).alias("found"))
     )
 
     def text_of(column: StructField) -> str:
@@ -61,7 +61,7 @@ def _parse(
         slot = f"v{wanted.index(keys[column.name])}"
         if column.dataType == TEXT:
             return f"found.{slot}"
-        return f"trim(coalesce(verbatim.{slot}, found.{slot}))"
+        return f"trim(found.{slot})"
 
     numeric = [column for column in table.columns if column.dataType != TEXT]
     typed = (
@@ -77,7 +77,7 @@ def _parse(
         *table.names,
         "fault.reason",
         "fault.column_name",
-        F.when(F.col("fault").isNotNull(), line).alias("raw_line"),
+        F.when(F.col("fault").isNotNull(), F.nvl(line, F.lit(""))).alias("raw_line"),
     )
 
 
@@ -89,7 +89,8 @@ def _first_fault(table: Table, max_text_bytes: int | None) -> Column:
     if max_text_bytes is not None:
         faults += [(f"octet_length({name}) > {max_text_bytes}", "too_long", name) for name in texts]
     cases = " ".join(f"WHEN {test} THEN ('{reason}', '{name}')" for test, reason, name in faults)
-    first = F.expr(f"CASE WHEN found IS NULL THEN ('malformed', NULL) {cases} END")
+    whole_line = "(if(raw_line IS NULL, 'unread_file', 'malformed'), NULL)"
+    first = F.expr(f"CASE WHEN found IS NULL THEN {whole_line} {cases} END")
     return first.cast("struct<reason: string, column_name: string>")
 
 
@@ -108,11 +109,15 @@ def stage(changes: Transaction, table: Table, parsed: DataFrame, *, strict: bool
     Raises:
         LoadRefused: In strict mode, if any line is rejected.
     """
-    if strict and (bad := rejects(parsed).drop("raw_line").first()):
-        where = f" in column {bad.column_name}" if bad.column_name else ""
-        raise LoadRefused(f"{table.name}: {bad.reason}{where}, {bad.file_path}")
+    changes.create(LOAD_ERRORS)
+    known_errors = len(changes.folders(LOAD_ERRORS))
     target = F.when(is_rejected(), LOAD_ERRORS.name).otherwise(table.name)
     changes.append_split(parsed, target, (table, LOAD_ERRORS))
+    if strict and (errors := changes.folders(LOAD_ERRORS)[known_errors:]):
+        bad = changes.read_folders(LOAD_ERRORS, errors).drop("raw_line").first()
+        files.remove_own(changes.spark, changes.written[-1])
+        where = f" in column {bad.column_name}" if bad.column_name else ""
+        raise LoadRefused(f"{table.name}: {bad.reason}{where}, {bad.file_path}")
 
 
 def stage_whole_files(changes: Transaction, lines: DataFrame, keys: Mapping[str, str]) -> DataFrame:

@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 
 from spinmart.errors import LoadRefused
 from spinmart.functions import clock
-from spinmart.functions.events import batch_date, has_time, is_incomplete_play, is_play, present
+from spinmart.functions.events import (
+    batch_date,
+    has_time,
+    is_incomplete_play,
+    is_play,
+    present,
+    source_file,
+)
+from spinmart.operators import skew
 from spinmart.operators.frames import labelled
 from spinmart.operators.ranking import first_per_key, nulls_last
-from spinmart.operators.skew import join_many
+from spinmart.operators.skew import Sample, is_small, join_many
+from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction
 from spinmart.tables import (
     DIM_ARTIST,
@@ -77,18 +86,14 @@ def times(events: DataFrame) -> DataFrame:
     return with_calendar(events.select(clock.event_time().alias("start_time")).distinct())
 
 
-def match_titles(rows: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_titles(rows: DataFrame, catalogue: DataFrame, sample: Sample | None = None) -> DataFrame:
     """Repeat each row for every catalogue row titled exactly as its `song`; keep it if none is."""
-    return join_many(rows, catalogue.withColumnRenamed("title", "song"), ["song"], "left")
-
+    titled = catalogue.withColumnRenamed("title", "song")
+    return join_many(rows, titled, ["song"], "left", skewed_like=sample)
 
-def songplays(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Fact rows, still without their id: one per play and song of that title, at least one.
 
-    Only the title is compared, so a shared title multiplies its plays. `level` is the one at the
-    time of the play.
-    """
-    plays = events.where(is_play()).select(
+def _plays(events: DataFrame) -> DataFrame:
+    return events.where(is_play()).select(
         clock.event_time().alias("start_time"),
         F.col("userid").alias("user_id"),
         "level",
@@ -97,10 +102,22 @@ def songplays(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
         "location",
         F.col("useragent").alias("user_agent"),
         batch_date(events),
+        source_file(events),
     )
-    matched = match_titles(plays, staged_songs.select("title", "song_id", "artist_id"))
+
+
+def songplays(
+    events: DataFrame, staged_songs: DataFrame, sample: Sample | None = None
+) -> DataFrame:
+    """Fact rows, still without their id: one per play and song of that title, at least one.
+
+    Only the title is compared, so a shared title multiplies its plays. `level` is the one at the
+    time of the play.
+    """
+    catalogue = staged_songs.select("title", "song_id", "artist_id")
     unmatched_title = F.when(F.isnull("song_id"), F.col("song")).alias("unmatched_title")
-    return matched.select(*FACT_SONGPLAY.names[1:], unmatched_title, "batch_date")
+    matched = match_titles(_plays(events), catalogue, sample)
+    return matched.select(*FACT_SONGPLAY.names[1:], unmatched_title, "batch_date", "file_path")
 
 
 @dataclass(frozen=True)
@@ -132,19 +149,41 @@ class StarInsert:
             LoadRefused: In strict mode, if any event is unfit.
         """
         if self.is_unfit:
-            unfit = self.unfit_events(events)
-            if not strict:
-                changes.append(QUARANTINED_EVENTS, labelled(unfit, target_table=self.table.name))
-            elif not unfit.isEmpty():
-                raise LoadRefused(f"{self.table.name}: events lack values for required columns")
+            self._set_aside(changes, self.unfit_events(events), strict)
         changes.append(self.table, self.fit_rows(events, songs))
 
+    def _set_aside(self, changes: Transaction, unfit: DataFrame, strict: bool) -> None:
+        if not strict:
+            changes.append(QUARANTINED_EVENTS, labelled(unfit, target_table=self.table.name))
+        elif not unfit.isEmpty():
+            raise LoadRefused(f"{self.table.name}: events lack values for required columns")
+
+
+class FactInsert(StarInsert):
+    """Reads the events twice and runs the title join once.
+
+    The first pass keeps the unfit plays and a sample of all, which gives both the hot titles of
+    the join and the ranges of the sort. Events few enough to broadcast are not worth that pass.
+    """
+
+    def write(
+        self, changes: Transaction, events: DataFrame, songs: DataFrame, *, strict: bool = False
+    ) -> None:
+        if is_small(events):
+            super().write(changes, events, songs, strict=strict)
+            return
+        plays = events.where(is_play()).withColumn("drawn", F.rand(1) < skew.SAMPLED_SHARE)
+        picked = materialize(plays.where(F.col("drawn") | self.is_unfit()), "drawn-plays")
+        self._set_aside(changes, self.unfit_events(picked), strict)
+        sample = Sample(_plays(picked.where(~self.is_unfit())))
+        changes.append(self.table, songplays(events.where(~self.is_unfit()), songs, sample), sample)
+
 
 INSERT_USERS = StarInsert(DIM_USER, lambda events, _: users(events))
 INSERT_SONGS = StarInsert(DIM_SONG, lambda _, staged_songs: songs(staged_songs))
 INSERT_ARTISTS = StarInsert(DIM_ARTIST, lambda _, staged_songs: artists(staged_songs))
 INSERT_TIMES = StarInsert(DIM_TIME, lambda events, _: times(events), lambda: ~has_time())
-INSERT_SONGPLAYS = StarInsert(FACT_SONGPLAY, songplays, is_incomplete_play)
+INSERT_SONGPLAYS = FactInsert(FACT_SONGPLAY, songplays, is_incomplete_play)
 
 # The fact comes last, so that readers never see a fact row before the rows it points to.
 INSERTS = (INSERT_USERS, INSERT_SONGS, INSERT_ARTISTS, INSERT_TIMES, INSERT_SONGPLAYS)

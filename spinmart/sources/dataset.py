@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from spinmart.errors import MissingTable
 from spinmart.sources import files
-from spinmart.sources.json_lines import FILES_OF_ANY_AGE, LINES, JsonSources
+from spinmart.sources.json_lines import FILES_OF_ANY_AGE, LINES, REPAIRS, JsonSources
 from spinmart.sources.warehouse import Snapshot, Warehouse
-from spinmart.tables import DATE, STAGING_EVENTS, STAGING_SONGS, required
+from spinmart.tables import BIGINT, DATE, STAGING_EVENTS, STAGING_SONGS, optional, required
 
 _BATCH_DATE = required("batch_date", DATE)
 
@@ -24,6 +23,9 @@ SCHEMAS = {
     "new_songs": StructType([*STAGING_SONGS.columns, _BATCH_DATE]),
     "log_lines": LINES,
     "song_lines": LINES,
+    "log_repairs": REPAIRS,
+    "song_repairs": REPAIRS,
+    "erasure_requests": StructType([optional("userid", BIGINT), required("requested_on", DATE)]),
 }
 
 
@@ -54,7 +56,7 @@ class Dataset:
         if not files.exists(self.spark, self.location(name)):
             raise MissingTable(f"nothing to follow at {self.location(name)}")
         # A stream wants a folder or a pattern. As a pattern, the table may also be a single file.
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
+        literal_folder = files.literal_pattern(self.folder)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**(FILES_OF_ANY_AGE | options))
         return reader.parquet(f"{literal_folder}/{{{name}.parquet}}")
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# The locations that this process has named, and so the only ones that it may remove.
+_made: set[str] = set()
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def _resolve(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -17,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and whole path, as any other session would find it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The visible entries of a folder in name order; none if the folder is absent."""
     file_system, path = _resolve(spark, folder)
@@ -26,6 +40,60 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def literal_pattern(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(location))
+
+
+def matching(spark: SparkSession, pattern: str) -> dict[str, bool]:
+    """The locations that match a glob pattern, each with whether it is a folder."""
+    file_system, path = _resolve(spark, pattern)
+    found = file_system.globStatus(path) or []
+    return {status.getPath().toString(): status.isDirectory() for status in found}
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    file_system, path = _resolve(spark, pattern)
+    return bool(file_system.globStatus(path))
+
+
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
+
+
+def parquet_row_count(spark: SparkSession, file: str) -> int:
+    """The number of rows that a Parquet file's footer states."""
+    source = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        _resolve(spark, file)[1], spark._jsc.hadoopConfiguration()
+    )
+    reader = _java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        return reader.getRecordCount()
+    finally:
+        reader.close()
+
+
+def new_location(parent: str, label: str) -> str:
+    """An unused location below `parent`, which `remove_own` may later remove."""
+    location = f"{parent}/{label}-{uuid.uuid4().hex}"
+    _made.add(location)
+    return location
+
+
+def remove_own(spark: SparkSession, location: str) -> int:
+    """Remove a folder that this process made, or a partition of it, and return its bytes.
+
+    Any other location is left alone: a name cannot prove who wrote it, or that they are done.
+    """
+    if location not in _made and location.rpartition("/")[0] not in _made:
+        return 0
+    size = size_in_bytes(spark, location)
+    file_system, path = _resolve(spark, location)
+    file_system.delete(path, True)
+    return size - size_in_bytes(spark, location)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     stream = file_system.open(path)

@@ -21,12 +21,25 @@ LINES = StructType(
         required("raw_line", TEXT),
     ]
 )
+REPAIRS = StructType(
+    [
+        required("repair_id", BIGINT),
+        required("line_id", BIGINT),
+        required("submitted_at", TIMESTAMP),
+        required("raw_line", TEXT),
+    ]
+)
 PATHS = StructType([required("column_no", BIGINT), required("json_path", TEXT)])
 
 # By default, a file stream skips files that were modified a week before the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 # Without the recursive lookup, Spark reads no row from a nested tree and reports no error.
 _TREE_OF_TEXT_FILES = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# Checksums, unfinished files and the markers that tools and jobs leave beside their output.
+_BOOKKEEPING = re.compile(
+    r".*\.(crc|tmp|_COPYING_)|\.(DS_Store|(spark|hive)-staging.*)"
+    r"|_(SUCCESS|temporary|(spark_|common_)?metadata|(started|committed)_.*)"
+)
 _BRACKET_PATH = re.compile(r"\$\['(.*)'\]", re.DOTALL)
 _DOT_PATH = re.compile(r"\$\.(\w+)")
 
@@ -45,11 +58,34 @@ def _is_table(location: str) -> bool:
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of every file below a folder, or the rows of a `.parquet` table of such lines."""
+    """Every line of every file below a folder, or the rows of a `.parquet` table of such lines.
+
+    Spark passes over names that start with an underscore or a dot. Such folders are read all the
+    same. Such a file cannot be, and stands as one line with a null text, which a load rejects.
+    """
     if _is_table(location):
         return spark.read.schema(LINES).parquet(location)
+    hidden = _hidden_entries(spark, location)
+    folders = [files.literal_pattern(path) for path, is_folder in hidden.items() if is_folder]
     text = spark.read.schema("value string").options(**_TREE_OF_TEXT_FILES).format("text")
-    return number_lines(_with_origin(text.load(location)))
+    lines = _with_origin(text.load([location, *folders]))
+    if unread := [path for path, is_folder in hidden.items() if not is_folder]:
+        named = spark.range(1).select(F.explode(F.lit(unread)).alias("file_path"))
+        lines = lines.unionByName(named, allowMissingColumns=True)
+    return number_lines(lines)
+
+
+def _hidden_entries(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The data below a folder whose names Spark passes over, and whether each is a folder."""
+    hidden, level, depth = {}, folder.rstrip("/"), 1
+    while files.any_match(spark, f"{level}/*"):
+        for path, is_folder in files.matching(spark, f"{level}/[_.]*").items():
+            names = path.split("/")[-depth:]
+            is_partition = names[-1].startswith("_") and "=" in names[-1]
+            if not is_partition and not any(map(_BOOKKEEPING.fullmatch, names)):
+                hidden[path] = is_folder
+        level, depth = f"{level}/*", depth + 1
+    return hidden
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -60,10 +96,16 @@ def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines that have no id one that is unique in this read and rises within a file split."""
+    """Give lines that have no id one that rises with their position in the file's split.
+
+    Each split counts from a 62-bit hash of its file, delivery time and offset, so the lines of
+    different deliveries have different ids, in whichever load they come.
+    """
     if "line_id" in lines.columns:
         return lines
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    origin = F.shiftrightunsigned(F.xxhash64("file_path", "delivered_at", "split_start"), 2)
+    position = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return lines.select((origin + position).alias("line_id"), *LINES.names[1:])
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
@@ -73,6 +115,7 @@ def _with_origin(text: DataFrame) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.timestamp_add("MICROSECOND", landed, epoch).alias("delivered_at"),
         F.col("value").alias("raw_line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
     )
 
 

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinmart.sources import files
+
 SETTING = "spark.checkpoint.dir"
 
+_noted: ContextVar[tuple[list[str], ...]] = ContextVar("intermediate_folders", default=())
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -30,7 +36,29 @@ def shared_folder(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused location in the shared folder, grouped with the others of this application."""
     application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/spinmart-{application}/{label}-{uuid.uuid4().hex}"
+    return files.new_location(f"{shared_folder(spark)}/spinmart-{application}", label)
+
+
+@contextmanager
+def noting_intermediates(folders: list[str]) -> Iterator[None]:
+    """Add to `folders` those that `materialize` writes during the block. Blocks may nest."""
+    token = _noted.set((*_noted.get(), folders))
+    try:
+        yield
+    finally:
+        _noted.reset(token)
+
+
+@contextmanager
+def temporary_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes during the block when it ends."""
+    folders: list[str] = []
+    try:
+        with noting_intermediates(folders):
+            yield
+    finally:
+        for folder in folders:
+            files.remove_own(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -40,5 +68,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     measured size of the result, on which Spark decides whether it may be broadcast.
     """
     folder = new_folder(rows.sparkSession, label)
+    for noted in _noted.get():
+        noted.append(folder)
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -2,33 +2,39 @@
 
 Every write goes to a new folder. Readers only see the folders listed in the newest file of
 `commits/`, so a job that stops half way shows nothing, and several tables can change together
-with a note of the progress made. No file is ever changed or deleted: a DataFrame keeps reading
-the state it was opened on, and `retired_folders` lists what an operator may clear away.
+with a note of the progress made. No file is ever changed, so a DataFrame keeps reading the state
+it was opened on until `reclaim` frees what no table uses any more.
 """
 
 from __future__ import annotations
 
 import copy
 import json
+import re
 import threading
-import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from spinmart.errors import CommitConflict, MissingTable
-from spinmart.operators.skew import balanced_sort
-from spinmart.sources import files, scratch
+from spinmart.errors import CommitConflict, LoadRefused, MissingTable
+from spinmart.operators.frames import stack
+from spinmart.operators.skew import Sample, balanced_sort, sort_like
+from spinmart.sources import catalog, files, scratch
 from spinmart.tables import Table
 
 _PART = "part"
+_CATALOG = "catalog"
+_MOST_REVISIONS = 8
+_NULL_REFUSED = "a null in the required column"
 
 
-def _partition_of(folder: str) -> str:
+def partition_of(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
 
 
@@ -42,14 +48,28 @@ def _conform(rows: DataFrame, fields: Collection[StructField], *kept: str) -> Da
     return rows.selectExpr(*casts, *kept)
 
 
-def _arrange(table: Table, rows: DataFrame) -> DataFrame:
+def _refusing_nulls(table: Table, rows: DataFrame) -> DataFrame:
+    """Make the write itself fail on a null in a required column, at no extra pass."""
+    checked = (name for name in table.required_names if name != table.identity)
+    return rows.withColumns(
+        {
+            name: F.expr(f"coalesce({name}, raise_error('{_NULL_REFUSED} {table.name}.{name}'))")
+            for name in checked
+        }
+    )
+
+
+def _arrange(table: Table, rows: DataFrame, like: Sample | None) -> DataFrame:
     """Shuffle rows into the table's layout: few files per partition, in sort-key order."""
-    if not table.partition:
-        return balanced_sort(rows, table.sort_key) if table.sort_key else rows
-    rows = rows.withColumn(_PART, F.expr(table.partition))
-    if table.sort_key:
-        return balanced_sort(rows, (_PART, *table.sort_key))
-    return rows.hint("rebalance", _PART)
+    parts = [_PART] if table.partition else []
+    if parts:
+        rows = rows.withColumn(_PART, F.expr(table.partition))
+    if not table.sort_key:
+        return rows.hint("rebalance", _PART) if parts else rows
+    if like:
+        return sort_like(rows, table.sort_key, like, within=parts)
+    order = [*parts, *table.sort_key]
+    return balanced_sort(rows, order) if table.hot_keys else rows.orderBy(order)
 
 
 def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
@@ -61,8 +81,8 @@ def partitions_touched(table: Table, rows: DataFrame) -> set[str]:
 class Snapshot:
     """The tables and progress notes of a warehouse at one moment.
 
-    `state` is the content of a commit file: under "tables" each table's schema, folders and next
-    free id, and under "progress" each job's note.
+    `state` is the content of a commit file: under "tables" each table's schema, folders, revisions
+    and next free id, and under "progress" each job's note.
     """
 
     def __init__(self, spark: SparkSession, root: str, state: dict[str, dict[str, Any]]):
@@ -79,11 +99,12 @@ class Snapshot:
         """A table with the columns that it was created with."""
         return Table(name, tuple(StructType.fromJson(self._entry(name)["schema"])))
 
-    def folders(self, table: Table) -> list[str]:
-        return list(self._entry(table.name)["folders"])
+    def folders(self, table: Table, partitions: Collection[str] | None = None) -> list[str]:
+        listed = self._entry(table.name)["folders"]
+        return [f for f in listed if partitions is None or partition_of(f) in partitions]
 
     def partitions(self, table: Table) -> set[str]:
-        return {_partition_of(folder) for folder in self.folders(table)}
+        return {partition_of(folder) for folder in self.folders(table)}
 
     def write_count(self, table: Table) -> int:
         """The number of separate writes that the table's rows come from."""
@@ -97,10 +118,39 @@ class Snapshot:
         self, table: Table, *, tracking: bool = False, partitions: Collection[str] | None = None
     ) -> DataFrame:
         """The rows of a table or of some partitions, with the tracking columns on request."""
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        return self._scan(folders, (*table.columns, *(table.tracking if tracking else ())))
+        folders, revisions = self.folders(table, partitions), self.revisions(table)
+        fields = (*table.columns, *(table.tracking if tracking else ()))
+        rows = self._scan([folder for folder in folders if folder not in revisions], fields)
+        if not revisions:
+            return rows
+
+        key = self._entry(table.name)["revised_by"]
+        newer = stack(
+            self._scan([folder], fields).withColumn("revision", F.lit(number))
+            for number, folder in enumerate(revisions)
+        )
+        newest = newer.groupBy(key).agg(F.max("revision").alias("revision"))
+        parts = (rows.join(newest, key, "left_anti"), newer.join(newest, [key, "revision"]))
+        return stack(part.select(rows.columns) for part in parts)
+
+    def revisions(self, table: Table) -> list[str]:
+        """Those of the table's folders whose rows replace earlier ones, oldest first."""
+        return list(self._entry(table.name).get("revisions", ()))
+
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """All that the given folders hold, with the tracking columns."""
+        return self._scan(folders, table.columns + table.tracking)
+
+    def folders_of(self, table: Table, rows: DataFrame) -> list[str]:
+        """The table's folders that hold any of `rows`, which were picked from `read_located`."""
+        found = {folder for (folder,) in rows.select("folder").distinct().collect()}
+        return [folder for folder in self.folders(table) if folder in found]
+
+    def read_located(self, table: Table, folders: Collection[str]) -> DataFrame:
+        """As `read_folders`, with the `folder` of each row."""
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        folder = F.regexp_extract(path, ".*/(data/.*)/", 1)
+        return self.read_folders(table, folders).withColumn("folder", folder)
 
     def _scan(self, folders: Collection[str], fields: Sequence[StructField]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
@@ -121,11 +171,13 @@ class Transaction(Snapshot):
     def __init__(self, base: Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
         self.base = base
+        self.written: list[str] = []
+        self.intermediates: list[str] = []
 
     def read_added(self, table: Table) -> DataFrame:
         """The rows that this transaction has written to a table."""
         before = set(self.base.folders(table)) if self.base.exists(table) else set()
-        return self._scan([f for f in self.folders(table) if f not in before], table.columns)
+        return self.read_folders(table, [f for f in self.folders(table) if f not in before])
 
     def create(self, *tables: Table) -> None:
         """Create each table, empty, unless it exists."""
@@ -141,17 +193,26 @@ class Transaction(Snapshot):
         self.state["progress"][job] = value
 
     def forget_progress(self) -> None:
-        self.state["progress"].clear()
+        notes = self.state["progress"]
+        self.state["progress"] = {job: notes[job] for job in notes if job == _CATALOG}
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows in the table's sort order, creating the table if it is absent."""
+    def append(self, table: Table, rows: DataFrame, sorted_like: Sample | None = None) -> None:
+        """Add rows in the table's sort order, creating the table if it is absent.
+
+        Args:
+            sorted_like: A sample of the sort keys, which spares computing `rows` once to draw it.
+
+        Raises:
+            LoadRefused: If a required column holds a null.
+        """
         missing = set(table.names) - {table.identity, *rows.columns}
         if missing:
             raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
         self.create(table)
         entry = self._entry(table.name)
 
-        rows = _arrange(table, _conform(rows, table.columns + table.tracking))
+        rows = _refusing_nulls(table, _conform(rows, table.columns + table.tracking))
+        rows = _arrange(table, rows, sorted_like)
         if table.identity:
             # Numbered in the writing task, after the last shuffle: a retried task writes its own
             # id range again and cannot collide with another's.
@@ -161,43 +222,92 @@ class Transaction(Snapshot):
         written = self._write(table.name, rows)
         entry["folders"] += written
         if table.identity and written:
-            (highest,) = self._scan(written, table.columns).agg(F.max(table.identity)).first()
-            entry["next_id"] = max(entry.get("next_id", 0), highest + 1)
+            # Each task has a range of 2^33 ids, and its number stands in the names of its files.
+            names = (n for f in written for n in files.list_names(self.spark, f"{self.root}/{f}"))
+            tasks = 1 + max(int(name.split("-")[1]) for name in names)
+            entry["next_id"] = entry.get("next_id", 0) + (tasks << 33)
 
     def overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
     ) -> None:
         """Replace the whole table, or only the named partitions, with `rows`."""
         self.create(table)
-        self._entry(table.name)["folders"] = [
-            folder
-            for folder in self.folders(table)
-            if partitions is not None and _partition_of(folder) not in partitions
-        ]
+        self.replace_folders(table, self.folders(table, partitions), rows)
+
+    def replace_folders(self, table: Table, folders: Collection[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of all that the given folders hold."""
+        self._unlist(table, folders)
         self.append(table, rows)
 
+    def revise(self, table: Table, rows: DataFrame) -> None:
+        """Let `rows` replace the stored rows with the same `revised_by`, writing only them.
+
+        Readers pay a join for revisions. So a few of them are merged into one, and once they
+        amount to a quarter of the table they are folded into it.
+        """
+        self.create(table)
+        if not self.folders(table):
+            self.append(table, rows)
+            return
+        self._add_revision(table, rows)
+        revisions = self.revisions(table)
+        if len(revisions) <= _MOST_REVISIONS:
+            return
+
+        current, folders = self.read(table, tracking=True), self.folders(table)
+        sizes = {f: files.size_in_bytes(self.spark, f"{self.root}/{f}") for f in folders}
+        if 4 * sum(map(sizes.get, revisions)) >= sum(sizes.values()):
+            self.overwrite(table, current)
+        else:
+            revised = self.read_folders(table, revisions)
+            self._unlist(table, revisions)
+            self._add_revision(table, current.join(revised, table.revised_by, "left_semi"))
+
+    def _add_revision(self, table: Table, rows: DataFrame) -> None:
+        entry, before = self._entry(table.name), len(self.folders(table))
+        self.append(table, rows)
+        if added := entry["folders"][before:]:
+            entry.update(revisions=self.revisions(table) + added, revised_by=table.revised_by)
+
+    def _unlist(self, table: Table, folders: Collection[str]) -> None:
+        entry, gone = self._entry(table.name), set(folders)
+        for listing in entry.keys() & {"folders", "revisions"}:
+            entry[listing] = [folder for folder in entry[listing] if folder not in gone]
+
     def append_split(self, rows: DataFrame, target: Column, tables: Collection[Table]) -> None:
         """Append each row to the unsorted table that `target` names, computing `rows` once."""
         fields = {f.name: f for table in tables for f in table.columns + table.tracking}
         self.create(*tables)
         routed = _conform(rows.withColumn(_PART, target), fields.values(), _PART)
         for folder in self._write(next(iter(tables)).name, routed):
-            self._entry(_partition_of(folder))["folders"].append(folder)
+            self._entry(partition_of(folder))["folders"].append(folder)
 
     def _write(self, name: str, rows: DataFrame) -> list[str]:
-        folder = f"data/{name}-{uuid.uuid4().hex}"
-        location = f"{self.root}/{folder}"
-        if _PART not in rows.columns:
-            rows.write.parquet(location)
+        """Write to a new folder, and return it or its partitions; nothing if there is no row."""
+        location = files.new_location(f"{self.root}/data", name)
+        folder = location.removeprefix(f"{self.root}/")
+        self.written.append(location)
+        try:
+            rows.write.parquet(location, partitionBy=[_PART] if _PART in rows.columns else None)
+        except (Py4JJavaError, PySparkException) as error:
+            if refusal := re.search(rf"RAISED_EXCEPTION] ({_NULL_REFUSED} [\w.]+)", str(error)):
+                raise LoadRefused(refusal[1]) from error
+            raise
+
+        names = files.list_names(self.spark, location)
+        if _PART in rows.columns and names:
+            return [f"{folder}/{part}" for part in names]
+        if any(files.parquet_row_count(self.spark, f"{location}/{file}") for file in names):
             return [folder]
-        rows.write.partitionBy(_PART).parquet(location)
-        return [f"{folder}/{part}" for part in files.list_names(self.spark, location)]
+        files.remove_own(self.spark, location)
+        return []
 
 
 class Warehouse:
     """The tables below `root`, which may be on any file system that Spark can write to."""
 
     _committing = threading.RLock()
+    _under_way: list[Transaction] = []
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, str(root).rstrip("/")
@@ -205,6 +315,7 @@ class Warehouse:
         # Start just behind the newest commit; the first snapshot then reads it.
         self._version = int(commits[-1].removesuffix(".json")) - 1 if commits else 0
         self._state: dict[str, dict[str, Any]] = {"tables": {}, "progress": {}}
+        self._finished_intermediates: list[str] = []
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -225,16 +336,36 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes of the block when it ends, unless it raises."""
-        changes = Transaction(self.snapshot())
-        yield changes
-        if changes.state == changes.base.state:
-            return
         with self._committing:
-            state = _rebase(changes, self.snapshot())
+            changes = Transaction(self.snapshot())
+            self._under_way.append(changes)
+        try:
+            with scratch.noting_intermediates(changes.intermediates):
+                yield changes
+            if changes.state != changes.base.state:
+                self._commit(changes)
+        finally:
+            with self._committing:
+                self._under_way.remove(changes)
+                self._finished_intermediates += changes.intermediates
+
+    def _commit(self, changes: Transaction) -> None:
+        with self._committing:
+            newest = self.snapshot()
+            state = _rebase(changes, newest)
             target = self._commit_file(self._version + 1)
             if not files.publish_text(self.spark, target, json.dumps(state)):
                 raise CommitConflict(f"{target} was committed by another writer")
             self._state, self._version = state, self._version + 1
+            if database := newest.progress(_CATALOG):
+                before = newest.state["tables"]
+                catalog.publish(self.spark, database, self.root, state["tables"], before)
+
+    def register_in_catalog(self, database: str) -> None:
+        """Give the tables names in a database of the catalog, which every commit keeps current."""
+        with self._committing, self.transaction() as changes:
+            catalog.publish(self.spark, database, self.root, changes.state["tables"])
+            changes.note_progress(_CATALOG, database)
 
     def register_views(self) -> None:
         """Make the current tables available to `spark.sql`, as dim_user and as dimUser alike."""
@@ -261,6 +392,32 @@ class Warehouse:
             retired += [f"{self.root}/{folder}" for folder in folders if folder not in live]
         return retired
 
+    def reclaim(self) -> int:
+        """Delete what this process wrote and no table needs any more; returns the bytes freed.
+
+        That is replaced, dropped and uncommitted data, and the intermediate results of finished
+        transactions. What an open transaction reads or writes stays, and so do the folders of
+        other runs, which `retired_folders` goes on listing. DataFrames opened on earlier states
+        can no longer be read.
+        """
+        with self._committing:
+            writing = tuple(folder for changes in self._under_way for folder in changes.written)
+            reading = [
+                f"{changes.root}/{folder}"
+                for changes in self._under_way
+                for entry in changes.base.state["tables"].values()
+                for folder in entry["folders"]
+            ]
+            unused = [
+                folder
+                for folder in self.retired_folders()
+                if not folder.startswith(writing) and not any(f.startswith(folder) for f in reading)
+            ]
+            finished = self._finished_intermediates[:]
+        freed = sum(files.remove_own(self.spark, folder) for folder in (*unused, *finished))
+        del self._finished_intermediates[: len(finished)]
+        return freed
+
     def _commit_file(self, version: int) -> str:
         return f"{self.root}/commits/{version:012d}.json"
 

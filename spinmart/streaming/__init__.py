@@ -1,6 +1,6 @@
 """Warehouse tables kept current by Structured Streaming.
 
 No row is ever too late here, so there is no watermark behind which a state store could forget.
-The state of each job is therefore its own stored table, of which a micro-batch reads only what
-it needs.
+The state of each job is therefore its own stored table. A micro-batch writes only what it changes.
+It reads only the partitions that it touches, but for the user table, which it scans for its users.
 """

@@ -10,6 +10,7 @@ from spinmart.incremental import dimensions
 from spinmart.plans import staging, star
 from spinmart.sources.json_lines import number_lines
 from spinmart.sources.warehouse import Transaction
+from spinmart.streaming.catalogue import Catalogue
 from spinmart.streaming.runner import BatchJob
 from spinmart.tables import CORE_TABLES, STAGING_EVENTS, STAGING_SONGS
 
@@ -23,16 +24,16 @@ def stage_log_lines(keys: Mapping[str, str]) -> BatchJob:
     return job
 
 
-def append_songplays(songs: DataFrame) -> BatchJob:
-    """Append plays to the fact table, matched against a catalogue that stands still."""
+def append_songplays(songs: DataFrame, catalogue: Catalogue) -> BatchJob:
+    """Append plays to the fact table, matched against songs that stand still."""
 
     def job(changes: Transaction, events: DataFrame) -> None:
-        star.INSERT_SONGPLAYS.write(changes, events, songs)
+        star.INSERT_SONGPLAYS.write(changes, events, catalogue.songs_of(events, songs))
 
     return job
 
 
-def load_log_lines(keys: Mapping[str, str]) -> BatchJob:
+def load_log_lines(keys: Mapping[str, str], catalogue: Catalogue) -> BatchJob:
     """Take lines all the way: into staging, the user and time dimensions and the fact table.
 
     All four change in one commit, so a reader never meets a play whose user or time is missing.
@@ -45,6 +46,7 @@ def load_log_lines(keys: Mapping[str, str]) -> BatchJob:
         events = changes.read_added(STAGING_EVENTS)
         dimensions.merge_users(changes, events)
         dimensions.extend_times(changes, events)
-        star.INSERT_SONGPLAYS.write(changes, events, changes.read(STAGING_SONGS))
+        songs, version = changes.read(STAGING_SONGS), changes.folders(STAGING_SONGS)
+        star.INSERT_SONGPLAYS.write(changes, events, catalogue.songs_of(events, songs, version))
 
     return job

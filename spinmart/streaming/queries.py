@@ -11,6 +11,7 @@ from spinmart.sources.dataset import Dataset
 from spinmart.sources.json_lines import read_log_keys
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner, sessions, trending
+from spinmart.streaming.catalogue import Catalogue
 from spinmart.tables import DIM_TIME, DIM_USER, EVENT_COLUMNS, FACT_SONGPLAY, STAGING_EVENTS, Table
 
 # A backlog is worked off in micro-batches of about this size, so a failure repeats little work.
@@ -47,8 +48,9 @@ def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     Plays are appended however late they are, and their ids stay unique across batches and restarts.
     """
     data = Dataset(spark, data_dir)
-    fact = _streamed(data, "staging_events", loads.append_songplays(data.songs), FACT_SONGPLAY)
-    return fact.select(FACT_SONGPLAY.names)
+    with Catalogue() as catalogue:
+        job = loads.append_songplays(data.songs, catalogue)
+        return _streamed(data, "staging_events", job, FACT_SONGPLAY).select(FACT_SONGPLAY.names)
 
 
 def stream_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +68,9 @@ def stream_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole load as a stream of log lines: the fact rows, joined to their user and time."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
     load.append(warehouse, load.catalogue_steps(spark, data.json_sources.songs))
-    job = loads.load_log_lines(read_log_keys(spark, data.json_sources.mapping))
-    _catch_up(warehouse, data, "log_lines", job)
+    with Catalogue() as catalogue:
+        job = loads.load_log_lines(read_log_keys(spark, data.json_sources.mapping), catalogue)
+        _catch_up(warehouse, data, "log_lines", job)
     return plays_with_user_and_time(warehouse.snapshot())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from spinmart.errors import CommitConflict
+from spinmart.sources.scratch import temporary_intermediates
 from spinmart.sources.warehouse import Transaction, Warehouse
 
 BatchJob = Callable[[Transaction, DataFrame], None]
@@ -34,7 +35,7 @@ def start(
     offsets = warehouse.snapshot().progress(key)["offsets"]
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        with warehouse.transaction() as changes:
+        with temporary_intermediates(warehouse.spark), warehouse.transaction() as changes:
             progress = changes.progress(key, {})
             if progress.get("offsets") != offsets:
                 raise CommitConflict(f"the warehouse was reset while stream {name} was running")

@@ -31,6 +31,8 @@ class Table:
         partition: A SQL expression whose value names the sub-folder of a row. Jobs can read
             and replace single partitions.
         tracking: Extra stored columns that later merges need; hidden from ordinary reads.
+        hot_keys: Whether one sort key may have so many rows that it must fill several files.
+        revised_by: The column by which a merge replaces rows without rewriting the others.
     """
 
     name: str
@@ -40,6 +42,8 @@ class Table:
     sort_key: tuple[str, ...] = ()
     partition: str | None = None
     tracking: tuple[T.StructField, ...] = ()
+    hot_keys: bool = True
+    revised_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -54,7 +58,14 @@ class Table:
         return [column.name for column in self.columns if not column.nullable]
 
 
-_SOURCE_LINE = (optional("line_id", BIGINT), optional("file_path", TEXT))
+def by_date(date: str) -> str:
+    """A partition per value of a date expression. Absurd dates share the first or the last."""
+    clamped = f"least(greatest({date}, DATE'1969-01-01'), DATE'2100-01-01')"
+    return f"nvl2({date}, string({clamped}), 'undated')"
+
+
+_SOURCE_FILE = optional("file_path", TEXT)
+_SOURCE_LINE = (optional("line_id", BIGINT), _SOURCE_FILE)
 
 # The fields of an activity log record, in the order that the key mapping numbers them.
 STAGING_EVENTS = Table(
@@ -112,6 +123,8 @@ DIM_USER = Table(
     key="user_id",
     sort_key=("user_id",),
     tracking=(optional("as_of_ts", BIGINT),),
+    hot_keys=False,
+    revised_by="user_id",
 )
 
 DIM_SONG = Table(
@@ -126,6 +139,7 @@ DIM_SONG = Table(
     key="song_id",
     sort_key=("song_id",),
     tracking=(optional("last_batch", DATE),),
+    revised_by="song_id",
 )
 
 DIM_ARTIST = Table(
@@ -140,6 +154,8 @@ DIM_ARTIST = Table(
     key="artist_id",
     sort_key=("artist_id",),
     tracking=(optional("last_batch", DATE),),
+    hot_keys=False,
+    revised_by="artist_id",
 )
 
 DIM_TIME = Table(
@@ -155,7 +171,9 @@ DIM_TIME = Table(
     ),
     key="start_time",
     sort_key=("start_time",),
+    partition=by_date("trunc(start_time, 'month')"),
     tracking=(optional("first_batch", DATE),),
+    hot_keys=False,
 )
 
 # Plays without a song are kept apart, with their title, so that late metadata can repair them
@@ -183,6 +201,8 @@ FACT_SONGPLAY = Table(
         optional("unmatched_title", TEXT),
         optional("batch_date", DATE),
         optional("resolved_on", DATE),
+        optional("replaces_id", BIGINT),
+        _SOURCE_FILE,
     ),
 )
 
@@ -201,7 +221,7 @@ LOAD_ERRORS = Table(
 QUARANTINED_EVENTS = Table(
     "quarantined_events",
     (required("target_table", TEXT), *STAGING_EVENTS.columns),
-    tracking=(optional("batch_date", DATE),),
+    tracking=(optional("batch_date", DATE), _SOURCE_FILE),
 )
 
 EVENT_COLUMNS = STAGING_EVENTS.names

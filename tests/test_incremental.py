@@ -178,6 +178,94 @@ def test_the_daily_refresh_ends_with_the_rows_of_its_single_merges(spark, data):
         "dim_artist": "upsert_dim_artist",
         "daily_plays": "restate_daily_plays",
         "user_level_history": "user_level_history",
+        "fact_songplay": "refreshed_fact_rows",
     }
     for name, statement in statements.items():
         assert counts[name] == run_sql(sql_spec(statement), data.folder).num_rows, name
+
+
+def test_a_refresh_matches_a_title_that_the_song_dimension_has_lost(spark, warehouse):
+    events, songs = frame(spark, "staging_events", []), frame(spark, "staging_songs", [song()] * 2)
+    load.append(warehouse, load.typed_steps(events, songs))
+    renamed = frame(spark, "new_songs", [song(title="Tune (Live)", batch_date=BATCH)])
+    refresh(warehouse, frame(spark, "new_events", [event(batch_date=BATCH)]), renamed)
+    assert rows_of(warehouse.read(FACT_SONGPLAY), "song_id") == {("S1",): 2}
+
+
+def test_a_backfill_day_by_day_equals_one_pass(warehouse, data):
+    with warehouse.transaction() as changes:
+        star.INSERT_SONGPLAYS.write(changes, data.events, data.songs)
+    merge_each(warehouse, backfill.backfill_songs, batches(data.new_songs, 2, 0, 1))
+    fact = warehouse.read(FACT_SONGPLAY, tracking=True).where("resolved_on IS NOT NULL")
+    resolved = fact.select(*FACT_SONGPLAY.names, "resolved_on")
+    assert_matches_sql(resolved, "backfilled_fact_rows", data.folder)
+
+
+def test_a_second_song_of_a_title_rewrites_only_the_bucket_of_that_title(spark, warehouse):
+    plays = frame(spark, "staging_events", [event(song=str(n)) for n in range(20)] * 2)
+    with warehouse.transaction() as changes:
+        star.INSERT_SONGPLAYS.write(changes, plays, frame(spark, "staging_songs", []))
+
+    def arrive(**values) -> set[str]:
+        arrival = frame(spark, "new_songs", [song(batch_date=BATCH, **values)])
+        merge_each(warehouse, backfill.backfill_songs, [arrival])
+        return set(warehouse.snapshot().folders(FACT_SONGPLAY))
+
+    first, second = arrive(title="7", song_id="S2"), arrive(title="7", song_id="S3")
+    assert len(first - second) == 1 < len(first)
+    assert arrive(title="Unplayed") == second
+    expected = {("S2",): 2, ("S3",): 2, (None,): 38}
+    assert rows_of(warehouse.read(FACT_SONGPLAY), "song_id") == expected
+
+
+@pytest.mark.parametrize(
+    ("start", "merge"),
+    [
+        (dimensions.merge_users, dimensions.merge_users),
+        (dimensions.extend_times, dimensions.extend_times),
+        (level_history.start_history, level_history.merge_history),
+    ],
+    ids=["users", "times", "history"],
+)
+def test_one_row_rewrites_no_folder_and_no_row_adds_none(spark, warehouse, data, start, merge):
+    def folders_after(job, rows) -> set[str]:
+        merge_each(warehouse, job, [rows])
+        entries = warehouse.snapshot().state["tables"].values()
+        return {folder for entry in entries for folder in entry["folders"]}
+
+    one_row = frame(spark, "staging_events", [event(userid=777, ts=MONDAY_MS + 99 * DAY_MS)])
+    before, after = folders_after(start, data.events), folders_after(merge, one_row)
+    assert before < after == folders_after(merge, one_row.where("userid = 0"))
+
+
+@pytest.mark.parametrize("stored_users", [3, 30_000], ids=["folded in", "merged"])
+def test_revisions_do_not_pile_up(spark, warehouse, stored_users):
+    def users(ids, level: str):
+        blank = {name: F.lit("") for name in DIM_USER.names[1:]}
+        return ids.toDF("user_id").withColumns(blank | {"level": F.lit(level)})
+
+    with warehouse.transaction() as changes:
+        changes.revise(DIM_USER, users(spark.range(stored_users), "stored"))
+        for turn in range(9):
+            changes.revise(DIM_USER, users(spark.range(turn % 2, turn % 2 + 1), str(turn)))
+    assert len(changes.revisions(DIM_USER)) == (stored_users > 3)
+    levels = rows_of(warehouse.read(DIM_USER), "level")
+    assert levels == {("7",): 1, ("8",): 1, ("stored",): stored_users - 2}
+
+
+def test_a_late_event_is_closed_by_a_sighting_weeks_later(spark, warehouse):
+    def seen(level: str, *days: int):
+        rows = [event(ts=MONDAY_MS + day * DAY_MS, level=level) for day in days]
+        return frame(spark, "staging_events", rows)
+
+    merge_each(warehouse, level_history.start_history, [seen("free", 0, 30, 31)])
+    merge_each(warehouse, level_history.merge_history, [seen("paid", 10)])
+    periods = sorted(warehouse.read(level_history.LEVEL_HISTORY).collect())
+    starts = [(row.level, (row.valid_from_ms - MONDAY_MS) // DAY_MS) for row in periods]
+    assert starts == [("free", 0), ("paid", 10), ("free", 30)]
+
+
+def test_a_refresh_gives_the_fact_rows_of_the_one_matching_rule(warehouse, data):
+    load.append(warehouse, load.typed_steps(data.events, data.songs))
+    refresh(warehouse, data.new_events, data.new_songs)
+    assert_matches_sql(warehouse.read(FACT_SONGPLAY), "refreshed_fact_rows", data.folder)

@@ -129,6 +129,12 @@ def test_damaged_lines_are_judged_as_the_standard_library_judges_them(spark):
     assert [text for text, got in zip(texts, found) if got != verdict(text)] == []
 
 
+def test_numbers_keep_their_spelling_in_a_text_column(spark):
+    numbers = ["1.50", "12345678901234567890.123", "1e400", "-0", "1E2", '{"a":[1.50,"2.50"]}']
+    spellings = {number: number for number in numbers} | {'"1.50"': "1.50", r'"[\"1.0"': '["1.0'}
+    assert values_read(spark, "song", list(spellings)) == spellings
+
+
 def test_keys_are_top_level_and_case_sensitive_and_the_last_repeat_counts(spark):
     texts = ['{"userid": 1, "USERID": 2}', '{"x": {"userId": 3}}', '{"userId": "a", "userId": 4}']
     texts.append('{"userId": 5, "userId": null}')
@@ -189,6 +195,27 @@ def test_every_file_below_a_nested_folder_is_loaded(spark, tmp_path, warehouse):
     assert error.file_path.endswith("2021/01/b.json")
 
 
+def test_no_json_file_is_passed_over_in_silence(spark, tmp_path, warehouse):
+    names = ["a.json", "_b.json", "_retry/c.json", "x/.y/_z/d.json"]
+    names += ["_SUCCESS", "_temporary/_e.json"]
+    logs = {name: [log_line(event(song=name))] for name in names}
+    sources = write_json_sources(tmp_path, logs, songs={"a.json": []})
+    load.append(warehouse, load.json_steps(spark, sources)[:1])
+
+    assert rows_of(warehouse.read(STAGING_EVENTS), "song") == {(names[n],): 1 for n in (0, 2, 3)}
+    (error,) = warehouse.read(LOAD_ERRORS).collect()
+    assert error.reason == "unread_file" and error.file_path.endswith("/_b.json")
+    with pytest.raises(LoadRefused, match="unread_file"):
+        load.rebuild(warehouse, sources, load.Rules(strict=True))
+
+
+def test_lines_of_different_loads_have_different_ids(spark, tmp_path, warehouse):
+    for day in ("monday", "tuesday"):
+        sources = write_json_sources(tmp_path / day, {"a.json": ["{", "{"]}, {"a.json": []})
+        load.append(warehouse, load.json_steps(spark, sources)[:1])
+    assert len(rows_of(warehouse.read(LOAD_ERRORS), "line_id")) == 4
+
+
 @pytest.mark.parametrize(
     ("bad_log", "bad_song", "complaint"),
     [

@@ -19,6 +19,7 @@ from spinmart.sources.dataset import Dataset
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner, sessions, trending
 from spinmart.streaming.sessions import IDLE_MS, LISTENING_SESSIONS
+from spinmart.streaming.catalogue import Catalogue
 from spinmart.tables import DIM_TIME, DIM_USER, EVENT_COLUMNS, FACT_SONGPLAY, STAGING_EVENTS
 from tests.support import LOG_KEYS, assert_matches_sql, event, frame, rows_of
 
@@ -79,7 +80,7 @@ def test_staged_events(stream_with_restart, warehouse, awkward_dir):
 
 
 def test_fact_rows(spark, stream_with_restart, warehouse, awkward_dir):
-    stream_with_restart(loads.append_songplays(Dataset(spark, awkward_dir).songs))
+    stream_with_restart(loads.append_songplays(Dataset(spark, awkward_dir).songs, Catalogue()))
     assert_matches_sql(warehouse.read(FACT_SONGPLAY), "fact_rows", awkward_dir)
 
 
@@ -95,7 +96,7 @@ def test_times(stream_with_restart, warehouse, awkward_dir):
 
 def test_the_whole_star(spark, stream_with_restart, warehouse, awkward_dir):
     load.append(warehouse, load.catalogue_steps(spark, f"{awkward_dir}/song_lines.parquet"))
-    stream_with_restart(loads.load_log_lines(LOG_KEYS), "log_lines")
+    stream_with_restart(loads.load_log_lines(LOG_KEYS, Catalogue()), "log_lines")
     plays = plays_with_user_and_time(warehouse.snapshot())
     assert_matches_sql(plays, "rebuilt_fact_rows", awkward_dir)
 

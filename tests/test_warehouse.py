@@ -10,9 +10,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from spinmart.errors import CommitConflict
+from spinmart.errors import CommitConflict, LoadRefused
+from spinmart.quality.queries import check_primary_keys
 from spinmart.sources import scratch
-from spinmart.sources.warehouse import Warehouse
+from spinmart.sources.warehouse import Transaction, Warehouse
 from spinmart.tables import BIGINT, Table, optional, required
 from tests.support import rows_of, settings, stored_files
 
@@ -128,6 +129,25 @@ def test_ids_stay_unique_across_appends_and_are_never_reused(spark, warehouse, n
     assert min(issued) == 0
 
 
+def test_the_key_check_notices_ids_that_are_given_out_twice(spark, awkward_dir, monkeypatch):
+    append = Transaction.append
+
+    def forgetful_append(changes: Transaction, table: Table, rows) -> None:
+        append(changes, table, rows)
+        del changes.state["tables"][table.name]["next_id"]
+
+    monkeypatch.setattr(Transaction, "append", forgetful_append)
+    fact = check_primary_keys(spark, awkward_dir).where("key_column = 'songplay_id'").first()
+    assert fact.repeated_keys > 0 and fact.most_copies == 2
+
+
+@pytest.mark.parametrize("table", [NUMBERS, NUMBERED], ids=["plain", "sorted"])
+def test_a_null_in_a_required_column_fails_the_append(warehouse, numbers, table):
+    with pytest.raises(LoadRefused, match=r"numbers\.n$"), warehouse.transaction() as changes:
+        changes.append(table, numbers(9).selectExpr("nullif(n, 5) AS n"))
+    assert not warehouse.snapshot().exists(table)
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, numbers):
     stored = scratch.materialize(numbers(3), "test")
     assert values(stored) == [0, 1, 2]
