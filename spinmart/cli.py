@@ -16,6 +16,8 @@ from spinmart.discovery import queries as discovery_queries
 from spinmart.errors import WarehouseError
 from spinmart.incremental import queries as incremental_queries
 from spinmart.incremental.refresh import ingest, refresh
+from spinmart.lifecycle import diff, removal, repairs, upkeep
+from spinmart.lifecycle import queries as lifecycle_queries
 from spinmart.matching import queries as matching_queries
 from spinmart.models import queries as model_queries
 from spinmart.plans import compaction, inspection, load, publish
@@ -25,11 +27,12 @@ from spinmart.quality import queries as quality_queries
 from spinmart.reports import queries as report_queries
 from spinmart.session import build_session
 from spinmart.sources.dataset import SCHEMAS
-from spinmart.sources.json_lines import JsonSources, read_log_keys, stream_lines
-from spinmart.sources.scratch import materialize
+from spinmart.sources.json_lines import REPAIRS, JsonSources, read_log_keys, stream_lines
+from spinmart.sources.scratch import materialize, temporary_intermediates
 from spinmart.sources.warehouse import Warehouse
 from spinmart.streaming import loads, runner
 from spinmart.streaming import queries as streaming_queries
+from spinmart.streaming.catalogue import Catalogue
 from spinmart.tables import STAGING_SONGS, STAR_TABLES
 
 log = logging.getLogger(__name__)
@@ -40,6 +43,7 @@ _QUERY_MODULES = (
     load_queries,
     inspection,
     incremental_queries,
+    lifecycle_queries,
     streaming_queries,
     quality_queries,
     report_queries,
@@ -117,13 +121,50 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Load log files into staging and the star as they land, from where the last run stopped."""
     warehouse, lines = Warehouse(spark, args.warehouse), stream_lines(spark, args.logs)
-    job = loads.load_log_lines(read_log_keys(spark, args.mapping))
-    runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
+    with Catalogue() as catalogue:
+        job = loads.load_log_lines(read_log_keys(spark, args.mapping), catalogue)
+        runner.start(warehouse, "logs", lines, job, args.every).awaitTermination()
+
+
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Stage corrected versions of rejected lines and clear their errors."""
+    logs, songs = map(spark.read.schema(REPAIRS).parquet, (args.log_repairs, args.song_repairs))
+    with Warehouse(spark, args.warehouse).transaction() as changes:
+        repairs.reload_repairs(changes, logs, songs, read_log_keys(spark, args.mapping))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take log files back out of the warehouse."""
+    removal.withdraw_files(Warehouse(spark, args.warehouse), spark.read.parquet(args.files))
+
+
+def _erase(spark: SparkSession, args: Arguments) -> int:
+    """Remove users from all tables. Fails, listing them, while old folders may hold their rows."""
+    left = removal.erase_users(Warehouse(spark, args.warehouse), spark.read.parquet(args.requests))
+    if left:
+        log.error("to finish the erasure, delete these folders of earlier runs")
+        print("\n".join(left))
+    return 1 if left else 0
+
+
+def _diff(spark: SparkSession, args: Arguments) -> None:
+    """Store in a review warehouse how a rebuilt star differs from the published one."""
+    old, new, review = (Warehouse(spark, at) for at in (args.warehouse, args.rebuilt, args.review))
+    with review.transaction() as changes:
+        diff.write_differences(changes, old.snapshot(), new.snapshot())
+    review.read(diff.CHANGED_KEYS).groupBy("table_name", "change").count().show(_REPORT_ROWS)
+
+
+def _register(spark: SparkSession, args: Arguments) -> None:
+    """Name the tables in a database of the catalog, which every later commit keeps current."""
+    Warehouse(spark, args.warehouse).register_in_catalog(args.database)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the star tables in sort-key order after many appends."""
-    compaction.compact(Warehouse(spark, args.warehouse)).show(_REPORT_ROWS)
+    """Rewrite the star tables in sort-key order after many appends, and merge the others."""
+    warehouse = Warehouse(spark, args.warehouse)
+    upkeep.compact_side_tables(warehouse)
+    compaction.compact(warehouse).show(_REPORT_ROWS)
 
 
 def _check(spark: SparkSession, args: Arguments) -> int:
@@ -184,6 +225,13 @@ def _parser() -> argparse.ArgumentParser:
         "--batch-date": dict(required=True, type=date.fromisoformat, help="day of the delivery"),
         "--new-events": dict(required=True, help="Parquet table of events with a batch_date"),
         "--new-songs": dict(required=True, help="Parquet table of songs with a batch_date"),
+        "--log-repairs": dict(required=True, help="Parquet table of corrected log lines"),
+        "--song-repairs": dict(required=True, help="Parquet table of corrected song lines"),
+        "--files": dict(required=True, help="Parquet table of the file_path values to withdraw"),
+        "--requests": dict(required=True, help="Parquet table of the userid values to erase"),
+        "--rebuilt": dict(required=True, help="warehouse that holds the rebuild"),
+        "--review": dict(required=True, help="warehouse that takes the differences"),
+        "--database": dict(required=True, help="database of the session's catalog"),
         "--every": dict(help='keep running, with a batch every e.g. "5 minutes"'),
         "--data": dict(required=True, help="dataset folder or warehouse"),
         "--output": dict(help="write the result to this new Parquet folder"),
@@ -202,6 +250,11 @@ def _parser() -> argparse.ArgumentParser:
         "refresh": (_refresh, ("--warehouse", "--new-events", "--new-songs")),
         "publish": (_publish, ("--warehouse", "--new-events")),
         "follow": (_follow, ("--warehouse", "--logs", "--mapping", "--every")),
+        "repair": (_repair, ("--warehouse", "--mapping", "--log-repairs", "--song-repairs")),
+        "withdraw": (_withdraw, ("--warehouse", "--files")),
+        "erase": (_erase, ("--warehouse", "--requests")),
+        "diff": (_diff, ("--warehouse", "--rebuilt", "--review")),
+        "register": (_register, ("--warehouse", "--database")),
         "compact": (_compact, ("--warehouse",)),
         "check": (_check, ("--warehouse",)),
         "describe": (_describe, ("--warehouse",)),
@@ -210,6 +263,9 @@ def _parser() -> argparse.ArgumentParser:
         "query": (_query, ("name", "--data", "--output", "--show")),
     }
     parser = _Parser(prog="spinmart", description=__doc__, fromfile_prefix_chars="@")
+    parser.add_argument(
+        "--reclaim", action="store_true", help="at the end, delete what this run wrote and replaced"
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (run, flags) in commands.items():
         command = subparsers.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -229,8 +285,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spinmart").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+        with temporary_intermediates(spark):
+            status = args.run(spark, args) or 0
+        if args.reclaim and "warehouse" in args:
+            log.info("freed %d bytes", Warehouse(spark, args.warehouse).reclaim())
+        return status
     except (WarehouseError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1

@@ -8,7 +8,7 @@ from __future__ import annotations
 import json
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from spinmart.functions.clock import DAY_MS, HOUR_MS
 from tests.support import MONDAY_MS, lines, log_line
@@ -108,6 +108,20 @@ def _is_json(row: dict) -> bool:
     return all(math.isfinite(value) for value in row.values() if isinstance(value, float))
 
 
+def _repairs(draw: random.Random, good: list[str], first_broken_id: int) -> list[dict]:
+    """Good, bad and blank texts for broken lines, for a few good ones and for unknown ones."""
+    ids = range(first_broken_id - 2, first_broken_id + len(_BROKEN_LINES) + 2)
+    return [
+        {
+            "repair_id": repair_id,
+            "line_id": draw.choice(ids),
+            "submitted_at": datetime(2021, 2, draw.randint(1, 2)),
+            "raw_line": draw.choice([*good[:8], *_BROKEN_LINES, " "]),
+        }
+        for repair_id in range(2 * len(ids))
+    ]
+
+
 def tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
     draw = random.Random(seed)
@@ -131,4 +145,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         + lines(logged[100:] + _BROKEN_LINES, "logs/2020/12/mixed.json", first_id=1000)
         + lines([" "], "logs/2020/12/blank.json", first_id=2000),
         "song_lines": lines(described + _BROKEN_LINES, "songs/a/b/all.json"),
+        "log_repairs": _repairs(draw, logged, 1000 + len(logged[100:])),
+        "song_repairs": _repairs(draw, described, 1 + len(described)),
+        "erasure_requests": [
+            {"userid": user, "requested_on": BATCH_DATES[0]} for user in (2, 2, -1, None, 404)
+        ],
     }

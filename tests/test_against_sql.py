@@ -29,16 +29,20 @@ OTHER_STATEMENTS = {
     "stream_listening_sessions": "listening_sessions",
 }
 # Estimates, learned models and jobs whose point is their effect. Each has tests of its own.
-WITHOUT_STATEMENT = {
+REPORTS_OF_EFFECTS = {
+    "daily_refresh",
+    "reclaim_dropped_storage",
+    "register_catalog_tables",
+    "reset_warehouse",
+}
+WITHOUT_STATEMENT = REPORTS_OF_EFFECTS | {
     "approx_artist_listeners",
     "approx_play_length_quantiles",
     "artist_communities",
-    "daily_refresh",
     "forecast_artist_plays",
     "listener_segments",
     "predict_lapsing_users",
     "recommend_songs",
-    "reset_warehouse",
     "song_embeddings",
     "song_pagerank",
     "typed_log_numbers",
@@ -78,6 +82,6 @@ def test_the_query_equals_its_statement(comparisons, name):
     comparisons[name].result()
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - {"daily_refresh", "reset_warehouse"}))
+@pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - REPORTS_OF_EFFECTS))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
