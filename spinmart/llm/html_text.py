@@ -122,7 +122,8 @@ def _densest_container(page: LineParser, dense: np.ndarray, titles: list[int]) -
         own[next(_containers(page.lines[number]))] += dense[number]
         for share, container in zip(_VOTE_SHARES, _containers(page.lines[number])):
             votes[container] += share * dense[number]
-    titled = max((next(_containers(page.lines[n])) for n in titles), key=own.__getitem__, default=None)
+    holders = (next(_containers(page.lines[number])) for number in titles)
+    titled = max(holders, key=lambda container: own[container], default=None)
     if own and 2 * own[titled] >= max(own.values()):
         return titled
     return max(votes, key=votes.get)

@@ -102,7 +102,8 @@ class SemiCrf:
         for number, example in enumerate(batch):
             path, position = [0], 0
             for start, end, label in sorted(example.entities):
-                excess[(owner == number) & (spans.starts == start) & (spans.ends == end), label] -= 1
+                is_entity = (owner == number) & (spans.starts == start) & (spans.ends == end)
+                excess[is_entity, label] -= 1
                 path += [0] * (start - position) + [label]
                 position = end
             path += [0] * (length - position)

@@ -29,8 +29,8 @@ ODD_TEXTS = [
     " \t\x0b\x0c\r\n\n",
     "one",
     "Two words",
-    "no break em\x1cfile\x85next",
-    "İSTANBUL KELVIN ſ ÉTÉ été",
+    "no\u00a0break\u2003em\x1cfile\x85next",
+    "\u0130STANBUL \u212aELVIN \u017f ÉTÉ été",
     "\U0001f3b5 \U0001f3b6\x00 音楽",
 ]
 

@@ -24,11 +24,13 @@ TINY = Vocabulary((*(bytes([n]) for n in range(256)), b"aa", b"ab", b"aaaa", b"a
 
 def library_encoder(vocabulary: Vocabulary) -> tiktoken.Encoding:
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("ast'1.   \n\t\x1c\x85 à \U0001f3b5"), min_size=1))
+@given(st.lists(st.text("ast'1.   \n\t\x1c\x85\u00a0à\u2003\U0001f3b5"), min_size=1))
 def test_splitting_distinct_stretches_equals_splitting_whole_texts(texts):
     (words,) = split_words(pa.array(["skipped", *texts])[1:], np.ones((256, 256), bool))
     found = words.distinct.cast(pa.string()).take(words.sequence).to_pylist()

@@ -89,4 +89,6 @@ def test_the_query_returns_every_vector(spark, sample_dir):
     vectors = queries.read_table(spark, sample_dir, "embeddings")
     result = queries.embedding_near_duplicates(spark, sample_dir)
     assert rows_of(result, "vec_id") == rows_of(vectors, "vec_id")
-    assert result.dtypes[1:] == [("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
+    assert result.schema.simpleString() == (
+        "struct<vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean>"
+    )

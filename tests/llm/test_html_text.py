@@ -24,17 +24,20 @@ HALVES = ["".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[1:3],
 LAYOUTS = {
     "semantic": (
         f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article><header>{TITLE}"
-        f"</header>{BODY}<footer>Filed under</footer></article><aside>{prose(7, 300)}</aside></main>"
+        f"</header>{BODY}<footer>Filed under</footer></article>"
+        f"<aside>{prose(7, 300)}</aside></main>"
     ),
     "named divs": (
         f'<div id="cookieNotice">{prose(4)}</div><div class="post">{TITLE}{HALVES[0]}'
-        f'<div class="ad-slot">{prose(5)}</div>{HALVES[1]}</div><div id="comments">{REMARKS * 9}</div>'
+        f'<div class="ad-slot">{prose(5)}</div>{HALVES[1]}</div>'
+        f'<div id="comments">{REMARKS * 9}</div>'
     ),
     "nameless divs": (
         f"<div><ul>{LINKS}</ul></div><div>{prose(4, 25)}</div><div><div>{TITLE}{BODY}</div>"
-        f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div>{REMARKS}</div><div>{prose(6, 12)}</div>"
+        f"<div><h3>More</h3><ul>{LINKS}</ul></div></div><div>{REMARKS}</div>"
+        f"<div>{prose(6, 12)}</div>"
     ),
-    "more remarks than article": f"<div>{TITLE}{BODY}</div><div><h2>Remarks</h2>{REMARKS * 9}</div>",
+    "many remarks": f"<div>{TITLE}{BODY}</div><div><h2>Remarks</h2>{REMARKS * 9}</div>",
     "table": (
         f"<table><tr><td colspan=2>{prose(4, 5)}<tr><td><ul>{LINKS}</ul><td>{TITLE}"
         f"{'<br><br>'.join(BLOCKS[1:])}<tr><td>{prose(5, 9)}</table>"
@@ -43,7 +46,9 @@ LAYOUTS = {
     "title apart": f"<div>{TITLE}</div><div>{BODY}</div><div><ul>{LINKS}</ul></div>",
     "split body": f'<div>{TITLE}<div class="x">{HALVES[0]}</div><div class="x">{HALVES[1]}</div>',
     "sections": f"<div>{TITLE}<section>{HALVES[0]}</section><section>{HALVES[1]}</section></div>",
-    "main": f"<div>{prose(4)}</div><main>{TITLE}<div>{HALVES[0]}</div><div>{HALVES[1]}</div></main>",
+    "main": (
+        f"<div>{prose(4)}</div><main>{TITLE}<div>{HALVES[0]}</div><div>{HALVES[1]}</div></main>"
+    ),
     "inline adverts": (
         f"<div><div class=post-header>{TITLE}</div>{HALVES[0]}<ins class=ad>{prose(4, 9)}</ins>"
         f"<div><a href=x>{prose(5, 9)}</a></div>{HALVES[1]}</div>"
@@ -68,10 +73,13 @@ def test_the_article_alone_is_kept_whole(layout):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p> a\n\t<b>b</b>c &amp;lt; &#233;&#x1F3B5; <a href=x>d</a></p>", "a bc &lt; \xe9\U0001f3b5 d"),
+        (
+            "<p> a\n\t<b>b</b>c &amp;lt; &#233;&#x1F3B5; <a href=x>d</a></p>",
+            "a bc &lt; \xe9\U0001f3b5 d",
+        ),
         ("no markup &amp 1 < 2", "no markup & 1 < 2"),
         (f"<nav>{LINKS}</nav><div class=ad>{prose(1)}</div><article></article>", ""),
-        (f"x&#{'9' * 5_000};", "x�"),
+        (f"x&#{'9' * 5_000};", "x\ufffd"),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
         ("kept" + "<a " * 20_000, "kept"),
         ("kept" + "<!--" * 20_000, "kept"),
@@ -95,7 +103,8 @@ def test_the_query_gives_the_blocks_of_each_article_element(spark, sample_dir):
 
 def test_odd_rows_come_back_one_for_one(spark):
     rows = [(None, "<p>a", "old"), (1, None, None), (1, None, None), (2, "", "old")]
-    pages = corpus.with_clashing_columns(table(spark, "page_id long, html string, text string", rows))
+    pages = table(spark, "page_id long, html string, text string", rows)
+    pages = corpus.with_clashing_columns(pages)
     expected = {(None, "a"): 1, (1, ""): 2, (2, ""): 1}
     assert rows_of(extract_main_text(pages), "page_id", "text") == expected
     assert extract_main_text(pages.limit(0)).collect() == []

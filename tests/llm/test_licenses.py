@@ -32,10 +32,11 @@ def plain_search(text: str | None) -> tuple:
 
 
 def test_the_base_phrases_equal_a_plain_search(spark, tmp_path, sample_dir):
-    texts = [*corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS, "cc by nc " * 5_000, "CC_BY\x00NC"]
-    texts += ["under the mit the mit license", "under the MIT license", "cc by ncé"]
-    texts += ["under the mit under the mit license the mit license", "under the mİt license"]
-    texts += [f"{corpus.prose(1, 100_000)}\nApache\nLicense, Version 2.0", "apache license version 20"]
+    texts = [*corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS, "cc by nc " * 5_000]
+    texts += ["under the mit the mit license", "under the MIT\u00a0license", "cc by ncé"]
+    texts += ["under the mit under the mit license the mit license", "under the m\u0130t license"]
+    texts += [f"{corpus.prose(1, 100_000)}\nApache\nLicense, Version 2.0"]
+    texts += ["apache license version 20", "CC_BY\x00NC"]
     result = queries.license_scan(spark, corpus.write_corpus(tmp_path, texts))
     assert not re.search("Python|Arrow|Pandas", plan_of(result))
     rows = corpus.in_id_order(result, *result.columns[1:])

@@ -17,9 +17,10 @@ SHARED = "A line that documents share"
 
 def test_the_query_equals_its_statement(spark, tmp_path, sample_dir):
     texts = [*corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS * 3]
-    texts += [f"{SHARED}\nown\n{SHARED}\n", f"\t{SHARED.upper()} \r", f"{SHARED} "]
+    texts += [f"{SHARED}\nown\n{SHARED}\n", f"\t{SHARED.upper()} \r", f"{SHARED}\u00a0"]
     texts += ["é" * 19, "é" * 20] * 3 + ["É" * 20, "twice in two\t" * 3] * 2
-    texts += ["\n".join(f"{SHARED}\n{corpus.prose(n, 8)}" for n in range(20_000)), f"{SHARED}\n" * 2]
+    texts += ["\n".join(f"{SHARED}\n{corpus.prose(n, 8)}" for n in range(20_000))]
+    texts += [f"{SHARED}\n" * 2]
     folder = corpus.write_corpus(tmp_path, texts)
     with duckdb.connect() as db, settings(spark, AS_IF_LARGE):
         db.read_parquet(f"{folder}/documents.parquet").create_view("documents")

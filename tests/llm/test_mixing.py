@@ -29,8 +29,9 @@ def plain_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 
 
 def test_every_source_meets_its_target_and_reruns_agree(spark, tmp_path, sample_dir):
-    texts = [None, "a tiny source", *corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS, "w " * 99_999]
-    names = ["hot", "hot", "hot", "Z", "", None, "～", "\U0001f3b5", "s10", "s9"]
+    texts = [None, "a tiny source", *corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS]
+    texts += ["w " * 99_999]
+    names = ["hot", "hot", "hot", "Z", "", None, "\uff5e", "\U0001f3b5", "s10", "s9"]
     sources = {n: names[n % len(names)] for n in range(len(texts))} | {0: "blank", 1: "tiny"}
     folder = corpus.write_corpus(tmp_path, texts, sources)
     result = queries.source_mix(spark, folder)
@@ -57,7 +58,8 @@ def test_blocks_are_full_shards_are_mixed_and_the_texts_follow_the_plan(spark):
     mix = mixing.plan_mix(docs, {"a": 2, "b": 1.5}, max_epochs=3, block_words=16, shard_blocks=50)
     pieces, blocks, planned = mix.pieces.collect(), defaultdict(list), Counter()
     for piece in pieces:
-        blocks[piece.shard, piece.slot] += range(piece.block_offset, piece.block_offset + piece.words)
+        offset = piece.block_offset
+        blocks[piece.shard, piece.slot] += range(offset, offset + piece.words)
         planned.update(f"{piece.key.doc_id}.{piece.first_word + k}" for k in range(piece.words))
     assert sorted(blocks) == [divmod(n, 50) for n in range(len(blocks))]
     assert all(sorted(offsets) == list(range(len(offsets))) for offsets in blocks.values())
@@ -79,7 +81,7 @@ def test_the_shuffle_is_a_permutation_of_any_length(spark):
 
 
 def test_equal_rows_are_one_document(spark):
-    rows = [(1, " a  b ", "x"), (1, " a  b ", "x"), (None, "c", None), (None, "d", None), (2, None, "y")]
+    rows = [(1, " a  b ", "x")] * 2 + [(None, "c", None), (None, "d", None), (2, None, "y")]
     docs = corpus.with_clashing_columns(table(spark, DOCS, rows))
     mixed = mixing.mixed_documents(docs, mixing.plan_mix(docs, [1], budget=5, max_epochs=2))
     assert mixed.columns == docs.columns

@@ -119,7 +119,7 @@ def test_the_dynamic_programs_equal_trying_every_segmentation(seed):
         np.add.at(moves[n], (labels[:-1], labels[1:]), 1)
         for start, end, label in path:
             uses[n, spans.index((start, end)), label] = label > 0
-    odds = np.exp((uses * crf.weights).sum(axis=(1, 2)) + (moves * crf.transitions).sum(axis=(1, 2)))
+    odds = np.exp(np.tensordot(uses, crf.weights) + np.tensordot(moves, crf.transitions))
 
     best = [segment for segment in paths[odds.argmax()] if segment[2]]
     assert crf.best_entities(5, [candidates]) == best

@@ -29,7 +29,7 @@ def test_the_measures_equal_plain_counts(spark, tmp_path, sample_dir):
     twice = "a b c d e"
     texts = [*corpus.sample_texts(sample_dir), *corpus.ODD_TEXTS, corpus.prose(1, 100_000)]
     texts += [f"{twice} {corpus.prose(2, words)} {twice}" for words in (39, 40)]
-    texts += ["x " * 6, "x " * 50_000, "<a>\n \n<a>\n \n<a> \n \n ", corpus.prose(3, 10)]
+    texts += ["x " * 6, "x " * 50_000, "<a>\n \n<a>\n \n<a> \n\u00a0\n\u00a0", corpus.prose(3, 10)]
     result = queries.quality_verdicts(spark, corpus.write_corpus(tmp_path, texts))
     expected = [(*measures, not measures[-1]) for measures in map(plain_measures, texts)]
     assert corpus.in_id_order(result, *MEASURES, "base_failed", "kept") == expected

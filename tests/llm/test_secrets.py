@@ -18,7 +18,7 @@ from tests.support import table
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = [
     *"password PassWd secret TOKEN api_key apiKey secretoken AKIA akia = : \" ' - x".split(),
-    *[" ", "\n", "\U0001f3b5", "toKen", "ſecret", "ABCDEF012345", "0123456789abcdef"],
+    *[" ", "\n", "\U0001f3b5", "to\u212aen", "\u017fecret", "ABCDEF012345", "0123456789abcdef"],
 ]
 
 
@@ -30,7 +30,8 @@ def plain_scan(text: str) -> list[tuple[str, int, int]]:
 
 
 def in_base(value: int, alphabet: str, width: int) -> str:
-    return "".join(alphabet[value // len(alphabet) ** n % len(alphabet)] for n in range(width))[::-1]
+    base = len(alphabet)
+    return "".join(alphabet[value // base**place % base] for place in reversed(range(width)))
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -88,5 +89,6 @@ def test_a_key_block_needs_its_own_end():
 def test_odd_rows_come_back_one_for_one(spark):
     docs = table(spark, "doc_id long, text string", [(None, "a" * 32), (1, None), (1, None)])
     scanned = find_secrets(corpus.with_clashing_columns(docs)).collect()
-    assert sorted((len(row.secrets), row.key) for row in scanned) == [(0, "mine")] * 2 + [(1, "mine")]
+    assert sorted(len(row.secrets) for row in scanned) == [0, 0, 1]
+    assert {row.key for row in scanned} == {"mine"}
     assert find_secrets(docs.limit(0)).collect() == []
