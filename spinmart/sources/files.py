@@ -86,11 +86,14 @@ def remove_own(spark: SparkSession, location: str) -> int:
 
     Any other location is left alone: a name cannot prove who wrote it, or that they are done.
     """
-    if location not in _made and location.rpartition("/")[0] not in _made:
+    parent, _, name = location.rpartition("/")
+    if location not in _made and not (parent in _made and "=" in name):
         return 0
     size = size_in_bytes(spark, location)
     file_system, path = _resolve(spark, location)
     file_system.delete(path, True)
+    if not exists(spark, location):
+        _made.discard(location)
     return size - size_in_bytes(spark, location)
 
 

@@ -15,6 +15,12 @@ from spinmart.tables import BIGINT, Table, required
 
 IDLE_MS = 30 * 60 * 1000
 
+
+def _day(millis: str) -> str:
+    """The epoch day of a time. Absurd ones share the first day of 1969 or of 2100."""
+    return f"least(greatest(({millis}) DIV {DAY_MS}, -365), 47482)"
+
+
 # A partition is named for the first and last epoch day of its sessions. The names alone then tell
 # which stored sessions a new play could touch, however long those sessions have lasted.
 LISTENING_SESSIONS = Table(
@@ -22,7 +28,7 @@ LISTENING_SESSIONS = Table(
     tuple(
         required(name, BIGINT) for name in ("user_id", "first_ts", "last_ts", "plays", "paid_plays")
     ),
-    partition=f"concat(first_ts DIV {DAY_MS}, '_', last_ts DIV {DAY_MS})",
+    partition=f"concat({_day('first_ts')}, '_', {_day('last_ts')})",
 )
 
 
@@ -57,7 +63,7 @@ def _within_reach(partitions: set[str], stretches: DataFrame) -> set[str]:
     """The partitions that span a day on which a new play could continue a session."""
     if not partitions:
         return partitions
-    reach = f"sequence((first_ts - {IDLE_MS}) DIV {DAY_MS}, (last_ts + {IDLE_MS}) DIV {DAY_MS})"
+    reach = f"sequence({_day(f'first_ts - {IDLE_MS}')}, {_day(f'last_ts + {IDLE_MS}')})"
     days = sorted(day for (day,) in stretches.select(F.explode(F.expr(reach))).distinct().collect())
 
     def spans_one(partition: str) -> bool:

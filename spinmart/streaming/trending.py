@@ -10,7 +10,7 @@ from spinmart.functions.events import has_time, is_play
 from spinmart.operators.frames import cached
 from spinmart.operators.ranking import top_per_key
 from spinmart.sources.warehouse import Transaction, partitions_touched
-from spinmart.tables import BIGINT, TEXT, TIMESTAMP, Table, required
+from spinmart.tables import BIGINT, TEXT, TIMESTAMP, Table, by_date, required
 
 WINDOW_SECONDS = clock.DAY_SECONDS
 SLIDE_SECONDS = 6 * clock.HOUR_SECONDS
@@ -18,7 +18,7 @@ SLIDE_SECONDS = 6 * clock.HOUR_SECONDS
 WINDOW_PLAYS = Table(
     "window_plays",
     (required("window_start", TIMESTAMP), required("song", TEXT), required("plays", BIGINT)),
-    partition="cast(window_start AS date)",
+    partition=by_date("date(window_start)"),
 )
 
 

@@ -10,6 +10,7 @@ from spinmart.plans import staging, star
 from spinmart.quality import catalogue, delivery
 from spinmart.reports import audience, capacity, charts, listeners, sessions, wide
 from spinmart.sources.dataset import Dataset
+from spinmart.streaming import catalogue as stream_catalogue
 from tests.support import AS_IF_LARGE, LOG_KEYS, plan_of, settings
 
 
@@ -50,6 +51,16 @@ def test_filtering_parsed_lines_does_not_parse_them_again(data):
     assert plan_of(filtered).count("from_json") == plan_of(parsed).count("from_json") == 2
 
 
+def test_a_stream_shuffles_its_titles_and_not_the_catalogue(data, monkeypatch):
+    monkeypatch.setattr(stream_catalogue, "materialize", lambda rows, _: rows)
+    with stream_catalogue.Catalogue() as prepared:
+        prepared.songs_of(data.events, data.songs).collect()
+        later_batch = prepared.songs_of(data.new_events, data.songs)
+        later_batch.collect()
+        above_the_catalogue = plan_of(later_batch).split("InMemoryTableScan")[0]
+    assert "Join" in above_the_catalogue and "Exchange" not in above_the_catalogue
+
+
 def assert_distributed(rows) -> None:
     narrow_steps = r"SinglePartition|Cartesian|NestedLoop|Broadcast|Python|collect_(?:list|set)"
     assert re.findall(narrow_steps, plan_of(rows)) == []
