@@ -8,9 +8,9 @@ only splits the texts into words and looks them up.
 
 from __future__ import annotations
 
-import base64
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,15 @@ from spinmart.operators.frames import constant
 from spinmart.sources.scratch import materialize
 
 _TOKENS_PER_BUCKET = 4
+_TABLE = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20) -> DataFrame:
     """Add `ids`, the tokens of each whole text, without special tokens.
 
     A null or empty text has no tokens. A row's tokens depend on its text alone, so repeated rows
-    repeat and no other column matters.
+    repeat and no other column matters. What is a letter or a digit follows the Unicode version of
+    the installed `regex` package.
 
     Args:
         table_bytes: The bound on the broadcast table of encoded words.
@@ -38,12 +40,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
     joinable = vocabulary.joinable_bytes()
     frequent = _frequent_words(docs, joinable, table_bytes)
     encoded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
-    table = docs.sparkSession.sparkContext.broadcast(encoded.toArrow().combine_chunks())
+    # The table is collected and broadcast compressed, and only tasks unpack it.
+    packed = encoded.mapInArrow(_compress, "batch binary").collect()
+    shared = docs.sparkSession.sparkContext.broadcast([row.batch for row in packed])
 
     @F.arrow_udf("runs array<array<int>>, rare array<binary>")
-    def look_up(texts: pa.Array) -> pa.Array:
-        parts = [_look_up(words, table.value) for words in split_words(texts, joinable)]
-        return pa.concat_arrays(parts)
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = pa.Table.from_batches((next(pa.ipc.open_stream(b)) for b in shared.value), _TABLE)
+        for texts in batches:
+            parts = [_look_up(words, table) for words in split_words(texts, joinable)]
+            yield pa.concat_arrays(parts)
 
     def extend(run: Column, rare: Column) -> Column:
         return F.when(rare.isNull(), run).otherwise(F.concat(run, encode_word(rare, vocabulary)))
@@ -54,15 +60,28 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that `ids` stand for. An id outside the vocabulary stands for none."""
-    return concatenate(ids, vocabulary.pieces)
+    content = F.lit(b"".join(vocabulary.pieces))
+    offsets = constant(list(accumulate(map(len, vocabulary.pieces), initial=0)), "array<int>")
 
+    def pieces(starts: Column) -> Column:
+        def piece(token: Column) -> Column:
+            start = F.get(starts, token)
+            return F.substring(content, start + 1, F.get(starts, token + 1) - start)
 
-def concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """Join the binary pieces that `ids` number."""
+        return _concatenated(ids, piece)
+
+    return bind(offsets, pieces)
+
+
+def as_uint32(ids: Column, vocabulary: Vocabulary) -> Column:
+    """`ids` as little-endian 32-bit integers, the form in which trainers read them."""
+    every_id = F.lit(np.arange(len(vocabulary.pieces), dtype="<u4").tobytes())
+    return _concatenated(ids, lambda token: F.substring(every_id, 4 * token + 1, 4))
+
+
+def _concatenated(ids: Column, piece: Callable[[Column], Column]) -> Column:
     # Cast to strings, the pieces keep their bytes, and Spark joins them all in one copy.
-    literal = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
-    strings = literal.cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(strings, token)), "").cast("binary")
+    return F.concat_ws("", F.transform(ids, lambda n: piece(n).cast("string"))).cast("binary")
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
@@ -73,9 +92,9 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """
     rank_map = _bucketed_ranks(vocabulary)
 
-    def merge_with(buckets: Column) -> Column:
+    def merge_with(buckets: Column, letters: Column) -> Column:
         def rank(start: Column, end: Column) -> Column:
-            piece = F.substring(word, start + 1, end - start)
+            piece = F.substring(letters, start + 1, end - start)
             return F.get(buckets, (F.crc32(piece) % len(rank_map)).cast("int"))[F.hex(piece)]
 
         def step(state: Column, _: Column) -> Column:
@@ -89,10 +108,18 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
             ends = F.slice(cuts, 2, F.array_size(cuts))
             return F.transform(ends, lambda end, n: rank(F.get(cuts, n), end))
 
-        every_cut = F.sequence(F.lit(0), F.length(word))
-        return F.aggregate(every_cut, _state(every_cut, False), step, ids)
+        # A fold cannot stop early and copies its state at every step. So the steps come in
+        # spells of doubling length, and a finished word skips the later spells whole.
+        def spell(state: Column, power: Column) -> Column:
+            steps = F.sequence(F.lit(1), F.least(length, F.pow(2, power)).cast("int"))
+            return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
 
-    return bind(constant(rank_map, "array<map<string, int>>"), merge_with)
+        length = F.length(letters)
+        powers = F.sequence(F.lit(4), F.greatest(F.lit(4), F.ceil(F.log2(length))))
+        return F.aggregate(powers, _state(F.sequence(F.lit(0), length), False), spell, ids)
+
+    literal = constant(rank_map, "array<map<string, int>>")
+    return bind(literal, lambda buckets: bind(word, lambda letters: merge_with(buckets, letters)))
 
 
 def _bucketed_ranks(vocabulary: Vocabulary) -> list[dict[str, int]]:
@@ -108,11 +135,14 @@ def _state(cuts: Column, done: bool) -> Column:
 
 
 def _merge_lowest(cuts: Column, ranks: Column) -> Column:
+    def unmarked(marks: Column) -> Column:
+        return F.filter(cuts, lambda _, n: F.substring(marks, n + 1, 1) == b"-")
+
     def without(lowest: Column) -> Column:
         # Of neighbouring cuts with that rank, as in "aaaa", every second goes, from the left.
         marks = F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-"))
         chosen = F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x-")).cast("binary")
-        rest = bind(chosen, lambda at: F.filter(cuts, lambda _, n: F.substring(at, n + 1, 1) == b"-"))
+        rest = bind(chosen, unmarked)
         return F.when(lowest.isNull(), _state(cuts, True)).otherwise(_state(rest, False))
 
     return bind(F.array_min(ranks), without)
@@ -134,8 +164,16 @@ def _frequent_words(docs: DataFrame, joinable: np.ndarray, table_bytes: int) ->
     fitting = [
         tier for tier, _ in sizes if sum(size for at, size in sizes if at >= tier) <= table_bytes
     ]
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    return tiers.where(F.col("tier").isin(fitting)).select("word").repartition(tasks)
+    return tiers.where(F.col("tier").isin(fitting)).select("word")
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, _TABLE, options=options) as stream:
+            stream.write(batch.cast(_TABLE))
+        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
 
 
 def _look_up(words: Words, table: pa.Table) -> pa.StructArray:

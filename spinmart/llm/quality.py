@@ -7,14 +7,17 @@ reads each whole text once, in Arrow batches, and shuffles nothing.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.llm.quality_model import Features, QualityModel, features, gram_hashes, word_hashes
+from spinmart.llm.quality_model import QualityModel, features, gram_hashes, word_hashes
+from spinmart.llm.sampling import bounded_sample
 from spinmart.llm.text import WHITE_SPACE, per_value, whole_text
 
 SYMBOLS = b"#*$%&|<>"
@@ -49,32 +52,22 @@ def train_quality_model(
     text gets their smoothed share as its probability; without labels that is one half.
     """
     order = F.xxhash64("doc_id")
-    chosen = (
+    labelled = (
         labels.select("doc_id", "quality")
         .dropna()
         .groupBy("doc_id")
         .agg((F.min("quality") > 0).alias("good"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(order)
-        .limit(max_rows)
     )
+    chosen = bounded_sample(labelled, order, max_rows)
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "good")
-    returns = "buckets array<int>, values array<float>"
-    featurize = per_value(partial(_example, thresholds=thresholds), returns)
-    rows = (
-        sample.agg(F.min("text").alias("text"))
-        .select(order.alias("order"), "good", featurize("text").alias("features"))
-        .select("order", "good", "features.*")
-        .toArrow()
-        .drop_null()
-        .sort_by("order")
-    )
-    examples = [
-        (buckets.values.to_numpy(), values.values.to_numpy())
-        for buckets, values in zip(rows["buckets"], rows["values"])
-    ]
-    return QualityModel.fit(examples, np.array(rows["good"].to_pylist(), bool))
+    sample = sample.agg(F.min("text").alias("text")).repartition(1).sortWithinPartitions(order)
+    fit = partial(_fit, thresholds=thresholds)
+    fitted = sample.mapInArrow(fit, "weights binary, intercept double").collect()
+    if not fitted:
+        return QualityModel.fit([], np.zeros(0, bool))
+    return QualityModel(np.frombuffer(fitted[0].weights, np.float32), fitted[0].intercept)
 
 
 def judge_quality(
@@ -104,11 +97,17 @@ def drop_low_quality(
     return judged.where("verdict.kept").select("doc.*")
 
 
-def _example(text: bytes, thresholds: Thresholds) -> Features | None:
-    words = text.split()
-    hashes = word_hashes(words)
-    failed = thresholds.base_failed(len(words), _repeated_words(words, hashes))
-    return None if failed else features(text, hashes)
+def _fit(batches: Iterator[pa.RecordBatch], thresholds: Thresholds) -> Iterator[pa.RecordBatch]:
+    """Fit the bounded sample on an executor, so that only the weights are collected."""
+    examples, labels = [], []
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        words = row["text"].split()
+        hashes = word_hashes(words)
+        if not thresholds.base_failed(len(words), _repeated_words(words, hashes)):
+            examples.append(features(row["text"], hashes))
+            labels.append(row["good"])
+    model = QualityModel.fit(examples, np.array(labels, bool))
+    yield pa.record_batch({"weights": [model.weights.tobytes()], "intercept": [model.intercept]})
 
 
 def _assess(text: bytes, model: QualityModel) -> tuple[int, int, int, int, int, float]:

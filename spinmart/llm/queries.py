@@ -51,10 +51,9 @@ def production_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
 def token_digests(vocabulary: Vocabulary) -> list[Column]:
     """From `ids`: their number, their digest as 32-bit integers, and that of their decoding."""
     ids = F.col("ids")
-    packed = [token.to_bytes(4, "little") for token in range(len(vocabulary.pieces))]
     return [
         F.array_size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenate(ids, packed), 256).alias("ids_sha256"),
+        F.sha2(bpe.as_uint32(ids, vocabulary), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     ]
 

@@ -40,7 +40,8 @@ def test_splitting_distinct_stretches_equals_splitting_whole_texts(texts):
 
 def test_the_query_equals_the_library(spark, tmp_path, sample_dir):
     dice = random.Random(1)
-    texts = [*corpus.sample_texts(sample_dir)[:200], *corpus.ODD_TEXTS, "a" * 100_001, " " * 20_000]
+    texts = [*corpus.sample_texts(sample_dir)[:200], *corpus.ODD_TEXTS, " " * 20_000]
+    texts += ["a" * 100_001] * 2
     texts += ["I'll say it's 'S <|endoftext|>  12345!!!\r\n\r\n x ", "=" * 999, "音楽" * 3_000]
     texts += ["".join(dice.choices(letters, k=5_000)) for letters in (string.ascii_letters, "ACGT")]
     result = queries.bpe_tokens(spark, corpus.write_corpus(tmp_path, texts))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spinmart.llm import queries
 from spinmart.llm.quality import MEASURES, drop_low_quality, judge_quality, train_quality_model
+from spinmart.llm.sampling import bounded_sample
 from tests.llm import corpus
 from tests.support import plan_of, rows_of, table
 
@@ -64,3 +65,8 @@ def test_odd_rows_and_one_sided_labels(spark, labels, kept):
 def test_scoring_reads_each_text_once_and_shuffles_nothing(spark, sample_dir):
     plan = plan_of(queries.quality_verdicts(spark, sample_dir))
     assert plan.count("on_batch(") == 1 and "Exchange" not in plan
+
+
+def test_a_bounded_sample_holds_the_lowest_lots(spark):
+    rows, lot = spark.range(100_000), F.xxhash64("id")
+    assert bounded_sample(rows, lot, 50).collect() == rows.orderBy(lot).take(50)
