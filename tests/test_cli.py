@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from spinmart.cli import main, named_queries
+from spinmart.sources import files
 from spinmart.tables import DIM_USER, FACT_SONGPLAY, LOAD_ERRORS
 from tests.awkward import BATCH_DATES
 from tests.support import event, log_line, rows_of, song, write_json_sources
@@ -97,3 +98,14 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listed) == list(named_queries())
     assert all(purpose.endswith(".") for purpose in listed.values())
+
+
+def test_an_erasure_fails_while_folders_of_an_earlier_run_remain(
+    run, warehouse, options_file, tmp_path, capsys, monkeypatch
+):
+    run("rebuild", options_file)
+    monkeypatch.setattr(files, "_made", set())
+    pd.DataFrame({"userid": [2]}).to_parquet(requests := tmp_path / "requests.parquet")
+    assert run("erase", "--requests", str(requests)) == 1
+    assert rows_of(warehouse.read(DIM_USER), "user_id") == {(1,): 1}
+    assert capsys.readouterr().out.split() == warehouse.retired_folders()
