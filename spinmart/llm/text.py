@@ -43,8 +43,10 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     """Join `facts`, which have one row per `key`, to the documents.
 
     Each document comes back packed in the struct `doc`, where none of its columns can clash.
-    The facts are hashed, so the texts are never sorted.
+    The facts are hashed, so the join does not sort the texts.
     """
+    # With the very type of the facts' key, later steps on `key` reuse the join's partitioning.
+    key = key.cast(facts.schema["key"].dataType)
     packed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
     return lookup(packed, facts.hint("shuffle_hash"), ["key"], how)
 

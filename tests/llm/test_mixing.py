@@ -69,8 +69,10 @@ def test_blocks_are_full_shards_are_mixed_and_the_texts_follow_the_plan(spark):
     counts = [from_a[shard] for shard in range(len(blocks) // 50)]
     assert len(set(counts)) > 1 and all(15 < count < 42 for count in counts)
     assert {piece.stream.source for piece in pieces} == {"a", "b"}
-    mixed = mixing.mixed_documents(docs, mix).collect()
-    assert Counter(word for row in mixed for word in row.text.split()) == planned
+    with settings(spark, AS_IF_LARGE):
+        mixed = mixing.mixed_documents(docs, mix)
+        assert "Exchange" not in plan_of(mixed).split("ShuffledHashJoin")[0]
+        assert Counter(word for row in mixed.collect() for word in row.text.split()) == planned
 
 
 def test_the_shuffle_is_a_permutation_of_any_length(spark):
