@@ -1,8 +1,10 @@
 """Two Bloom filters, of hashes seen once and seen twice, that tell which rows may be repeats.
 
-The filters are cut into segments of a fixed size, and their number follows the number of rows.
-So the filters never fill up, no task holds more than one segment, and a hash that comes a billion
-times costs its segment two entries per batch. All bits of a hash lie in one 64-bit word.
+A hash that the once-seen filter already holds goes into the twice-seen filter. Both are cut into
+segments whose number follows the number of rows, so they never fill up, and a hash that comes a
+billion times costs its segment two entries per batch. The large once-seen segments never leave
+their tasks. The twice-seen ones are sized for the repeats alone, and are all that rows are checked
+against. All bits of a hash lie in one 64-bit word.
 """
 
 from __future__ import annotations
@@ -16,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.operators.skew import SaltedRows
+from spinmart.sources.scratch import materialize
 
-BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES = 64 << 20
 _WORDS = 1 << 14
 _SEGMENT_BITS = 64 * _WORDS
+_REPEATS_PER_WORD = 2
 # A slot is 32 bits of a hash: the word in its top 14, and three bits of that word in 6 each.
 _BIT_FIELDS = (0, 6, 12)
 _WORD_FIELD = 18
@@ -47,7 +51,9 @@ def suspected_repeats(
         .groupBy("segment")
         .applyInArrow(_fill_segment, "segment long, twice array<long>")
     )
-    if segments * _SEGMENT_BITS // 8 <= broadcast_bytes:
+    twice = materialize(twice, "twice-seen")
+    (words,) = twice.agg(F.zeroifnull(F.sum(F.array_size("twice")))).first()
+    if 8 * words <= broadcast_bytes:
         probed = placed.join(F.broadcast(twice), "segment")
     else:
         probed = SaltedRows(placed, ["segment"]).join(twice.hint("shuffle_hash"))
@@ -68,17 +74,27 @@ def _pack_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fill_segment(
     key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    once, twice = np.zeros((2, _SEGMENT_BITS), bool)
+    once, repeats = np.zeros(_WORDS, np.int64), np.empty(0, np.uint32)
     for batch in batches:
-        slots = np.frombuffer(b"".join(batch["slots"].to_pylist()), np.uint32)
-        bits = [(slots >> _WORD_FIELD) * 64 + (slots >> field & 63) for field in _BIT_FIELDS]
-        times = once + np.bincount(np.concatenate(bits), minlength=_SEGMENT_BITS)
-        once, twice = times > 0, twice | (times > 1)
-    words = np.packbits(twice, bitorder="little").view("<i8")
-    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [words]})
+        arrived = np.frombuffer(b"".join(batch["slots"].to_pylist()), np.uint32)
+        slots, times = np.unique(arrived, return_counts=True)
+        seen = once[slots >> _WORD_FIELD] & _masks(slots) == _masks(slots)
+        repeats = np.union1d(repeats, slots[seen | (times > 1)])
+        _insert(once, slots)
+    twice = np.zeros(1 + len(repeats) // _REPEATS_PER_WORD, np.int64)[:_WORDS]
+    _insert(twice, repeats)
+    yield pa.record_batch({"segment": [key[0].as_py()], "twice": [twice]})
+
+
+def _masks(slots: np.ndarray) -> np.ndarray:
+    return np.bitwise_or.reduce([np.int64(1) << (slots >> field & 63) for field in _BIT_FIELDS])
+
+
+def _insert(words: np.ndarray, slots: np.ndarray) -> None:
+    np.bitwise_or.at(words, (slots >> _WORD_FIELD) % len(words), _masks(slots))
 
 
 def _holds(words: Column, slot: Column) -> Column:
-    word = F.get(words, F.shiftright(slot, _WORD_FIELD).cast("int"))
+    word = F.get(words, F.shiftright(slot, _WORD_FIELD).cast("int") % F.array_size(words))
     bits = (F.shiftright(slot, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
     return reduce(lambda a, b: a & b, (F.bit_get(word, bit) == 1 for bit in bits))

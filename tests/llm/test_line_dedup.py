@@ -33,7 +33,7 @@ def test_every_repeat_is_suspected_and_few_others(spark, broadcast_bytes):
     number = F.col("id")
     value = F.when(number < 100_000, 0).when(number < 104_000, number % 2_000).otherwise(number)
     rows = spark.range(300_000, numPartitions=7).select(value.alias("value"))
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, AS_IF_LARGE | {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
         suspects = bloom.suspected_repeats(rows, "value", broadcast_bytes=broadcast_bytes)
         counts = dict(suspects.groupBy(F.col("value") < 2_000).count().collect())
     assert counts[True] == 104_000
