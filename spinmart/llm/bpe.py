@@ -3,14 +3,13 @@
 The distinct words of the corpus are counted, and the most frequent are encoded once into a table
 of bounded size that is broadcast. Every other word is encoded by the same expression inside its
 own row. So no text and no token is shuffled, and the table's bound changes no result. Python
-only splits the texts into words and looks them up.
+only splits the texts into words, looks them up, and joins pieces when decoding.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinmart.llm.text import bind, whole_text
-from spinmart.llm.vocabulary import Vocabulary, Words, split_words
+from spinmart.llm.text import bind, limit_arrow_batches, whole_text
+from spinmart.llm.vocabulary import BYTES_AT_ONCE, Vocabulary, Words, cut_bytes, split_words
 from spinmart.operators.frames import constant
 from spinmart.sources.scratch import materialize
 
 _TOKENS_PER_BUCKET = 4
+# Up to this many cuts, merging one place at a time is cheaper than marking all, and as right.
+_FEW_CUTS = 32
 _TABLE = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
@@ -34,9 +35,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
     repeat and no other column matters. What is a letter or a digit follows the Unicode version of
     the installed `regex` package.
 
+    Tokens take several times the memory of their text, so this lowers the session's limit on the
+    size of Arrow batches to `BYTES_AT_ONCE`.
+
     Args:
         table_bytes: The bound on the broadcast table of encoded words.
     """
+    limit_arrow_batches(docs.sparkSession, BYTES_AT_ONCE)
     joinable = vocabulary.joinable_bytes()
     frequent = _frequent_words(docs, joinable, table_bytes)
     encoded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
@@ -50,6 +55,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
         for texts in batches:
             parts = [_look_up(words, table) for words in split_words(texts, joinable)]
             yield pa.concat_arrays(parts)
+        # The worker lives on for other tasks, and would hold the table's memory meanwhile.
+        del table
+        pa.default_memory_pool().release_unused()
 
     def extend(run: Column, rare: Column) -> Column:
         return F.when(rare.isNull(), run).otherwise(F.concat(run, encode_word(rare, vocabulary)))
@@ -59,29 +67,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that `ids` stand for. An id outside the vocabulary stands for none."""
-    content = F.lit(b"".join(vocabulary.pieces))
-    offsets = constant(list(accumulate(map(len, vocabulary.pieces), initial=0)), "array<int>")
-
-    def pieces(starts: Column) -> Column:
-        def piece(token: Column) -> Column:
-            start = F.get(starts, token)
-            return F.substring(content, start + 1, F.get(starts, token + 1) - start)
+    """The concatenated pieces that `ids` stand for. An id outside the vocabulary is an error."""
+    pieces = pa.array(vocabulary.pieces, pa.binary())
 
-        return _concatenated(ids, piece)
+    @F.arrow_udf("binary")
+    def concatenate(tokens: pa.Array) -> pa.Array:
+        found = pa.ListArray.from_arrays(tokens.offsets, pieces.take(tokens.values))
+        return pc.binary_join(found, b"")
 
-    return bind(offsets, pieces)
+    return concatenate(ids)
 
 
-def as_uint32(ids: Column, vocabulary: Vocabulary) -> Column:
+def as_uint32(ids: Column) -> Column:
     """`ids` as little-endian 32-bit integers, the form in which trainers read them."""
-    every_id = F.lit(np.arange(len(vocabulary.pieces), dtype="<u4").tobytes())
-    return _concatenated(ids, lambda token: F.substring(every_id, 4 * token + 1, 4))
 
+    @F.arrow_udf("binary")
+    def pack(tokens: pa.Array) -> pa.Array:
+        content = tokens.values.to_numpy().astype("<u4").view(np.uint8)
+        return cut_bytes(content, 4 * tokens.offsets.to_numpy())
 
-def _concatenated(ids: Column, piece: Callable[[Column], Column]) -> Column:
-    # Cast to strings, the pieces keep their bytes, and Spark joins them all in one copy.
-    return F.concat_ws("", F.transform(ids, lambda n: piece(n).cast("string"))).cast("binary")
+    return pack(ids)
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
@@ -142,8 +147,12 @@ def _merge_lowest(cuts: Column, ranks: Column) -> Column:
         # Of neighbouring cuts with that rank, as in "aaaa", every second goes, from the left.
         marks = F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-"))
         chosen = F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x-")).cast("binary")
-        rest = bind(chosen, unmarked)
-        return F.when(lowest.isNull(), _state(cuts, True)).otherwise(_state(rest, False))
+        first = F.element_at(cuts, F.array_position(ranks, lowest).cast("int"))
+        return (
+            F.when(lowest.isNull(), _state(cuts, True))
+            .when(F.array_size(cuts) <= _FEW_CUTS, _state(F.array_remove(cuts, first), False))
+            .otherwise(_state(bind(chosen, unmarked), False))
+        )
 
     return bind(F.array_min(ranks), without)
 

@@ -53,7 +53,7 @@ def token_digests(vocabulary: Vocabulary) -> list[Column]:
     ids = F.col("ids")
     return [
         F.array_size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.as_uint32(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(bpe.as_uint32(ids), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     ]
 

@@ -6,7 +6,7 @@ import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -51,6 +51,12 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") ->
     return lookup(packed, facts.hint("shuffle_hash"), ["key"], how)
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int) -> None:
+    """Lower the session's limit on the size of Arrow batches, unless it is lower already."""
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > max_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
+
+
 def per_value(function: Callable[..., object], returns: str) -> Callable[[Column], Column]:
     """A column function that receives Arrow batches and decodes one value of them at a time."""
     spark_type = DataType.fromDDL(returns)

@@ -14,10 +14,10 @@ import regex
 
 # The split pattern that belongs to the public GPT-2 family of rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTES_AT_ONCE = 8 << 20
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _LAST_BYTES_OF_SPACES = [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]
-_BYTES_AT_ONCE = 8 << 20
 _LONG_WORD_BYTES = 48
 
 
@@ -59,7 +59,7 @@ def split_words(texts: pa.Array, joinable: np.ndarray) -> Iterator[Words]:
     the merges of a very long word from taking quadratic time.
     """
     texts = texts.cast(pa.binary())
-    _, firsts = np.unique(_layout(texts)[1][:-1] // _BYTES_AT_ONCE, return_index=True)
+    _, firsts = np.unique(_layout(texts)[1][:-1] // BYTES_AT_ONCE, return_index=True)
     for start, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield _split(texts[start:end], joinable)
 
@@ -70,14 +70,14 @@ def _split(texts: pa.BinaryArray, joinable: np.ndarray) -> Words:
     data, text_starts = _layout(texts)
     spaces = np.flatnonzero(data[1:] == ord(" "))
     starts = _merged(text_starts, 1 + spaces[~np.isin(data[spaces], _LAST_BYTES_OF_SPACES)])
-    stretches = _cut(data, starts).dictionary_encode()
+    stretches = cut_bytes(data, starts).dictionary_encode()
 
     matches = map(_SPLIT.findall, stretches.dictionary.cast(pa.string()).to_numpy(False))
     data, word_starts = _layout(pa.array([word for found in matches for word in found], "binary"))
     lengths = np.diff(word_starts)
     inside = np.flatnonzero(np.repeat(lengths > _LONG_WORD_BYTES, lengths)[1:])
     word_starts = _merged(word_starts, 1 + inside[~joinable[data[inside], data[inside + 1]]])
-    words = _cut(data, word_starts).dictionary_encode()
+    words = cut_bytes(data, word_starts).dictionary_encode()
 
     first_words = np.searchsorted(word_starts, _layout(stretches.dictionary)[1])
     in_order = pa.ListArray.from_arrays(first_words, words.indices).take(stretches.indices)
@@ -98,6 +98,7 @@ def _merged(starts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks)
 
 
-def _cut(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+    """The runs of bytes between neighbouring `starts`, without a copy."""
     buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
