@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,14 @@ def sha256(content: str | bytes) -> str:
     return hashlib.sha256(content.encode() if isinstance(content, str) else content).hexdigest()
 
 
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a matrix of links, the smallest row that it is connected with."""
+    roots = np.arange(len(linked))
+    while not np.array_equal(less := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
+        roots = less
+    return roots
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, "doc_id long, text string", enumerate(texts))
 

@@ -21,13 +21,6 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def smallest_reachable(linked: np.ndarray) -> np.ndarray:
-    roots = np.arange(len(linked))
-    while not np.array_equal(lower := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
-        roots = lower
-    return roots
-
-
 @pytest.fixture(scope="module")
 def planted(spark):
     """Pairs on both sides of the threshold, exact copies, and a third of the rows in one cloud."""
@@ -55,7 +48,7 @@ def test_probing_in_full_is_exact_however_the_lists_are_tiled(spark, planted):
     with settings(spark, AS_IF_LARGE):
         groups = embedding_groups(vectors, probe_deviations=math.inf, tile_rows=150)
         found = corpus.in_id_order(groups, "n_links", "component_id", "kept")
-    roots = smallest_reachable(linked)
+    roots = corpus.smallest_reachable(linked)
     assert found == list(zip(linked.sum(axis=1) - 1, roots, roots == np.arange(len(roots))))
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from spinmart.llm import queries
 from spinmart.sources.scratch import materialize
 from tests.llm import corpus
 from tests.llm.corpus import prose
+from tests.support import table
 
 FOOTER = "A footer that many documents share"
 
@@ -44,6 +47,24 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(decoded) == Counter((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [1, 1, None]),
+        ("line_dedup", [1, 1, None, 2, 3]),
+        ("simhash_near_dedup", [1, None, 2]),
+        ("source_mixing", [1, 1, None]),
+        ("bpe_encoding", [1, 1, None, 2, 3]),
+    ],
+)
+def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, ids):
+    rows = [(1, prose(1), "a", 1)] * 2 + [(None, prose(2), None, None)]
+    rows += [(2, None, None, None), (3, "", "a", 0)]
+    docs = table(spark, "doc_id long, text string, source string, n_chars long", rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus.write_corpus(tmp_path, []))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids)
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     result = corpus_pipeline.run(spark, corpus.write_corpus(tmp_path, []))
     assert result.collect() == [] and "ids" in result.columns

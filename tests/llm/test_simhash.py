@@ -9,7 +9,6 @@ import xxhash
 from spinmart.llm import queries
 from spinmart.llm.simhash import drop_near_duplicates, simhash_groups
 from tests.llm import corpus
-from tests.llm.test_embedding_dedup import smallest_reachable
 from tests.support import AS_IF_LARGE, rows_of, settings, table
 
 
@@ -22,7 +21,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_components(prints: list[int], max_distance: int) -> list[int]:
     bits = np.array(prints, np.uint64)
-    return smallest_reachable(np.bitwise_count(bits[:, None] ^ bits) <= max_distance).tolist()
+    linked = np.bitwise_count(bits[:, None] ^ bits) <= max_distance
+    return corpus.smallest_reachable(linked).tolist()
 
 
 @pytest.fixture(scope="module")
