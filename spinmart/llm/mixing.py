@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.llm.text import WHITE_SPACE, attach, bind, document_key, whole_text
+from spinmart.operators.ranking import number_rows
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 
 _SHUFFLE_STEPS = 24
 _STRETCH = 256
 
+Weights = Mapping[str | None, float] | Sequence[float]
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -43,7 +46,7 @@ class Mix:
 
 def plan_mix(
     docs: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
+    weights: Weights,
     *,
     budget: float = 1.0,
     max_epochs: int = 1,
@@ -68,8 +71,8 @@ def plan_mix(
         F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long").alias("size"),
     )
     sizes = materialize(sizes.distinct(), "document-sizes")
-    sources = _with_draws(_targets(sizes, weights, budget, max_epochs), block_words)
-    sources = materialize(sources, "source-targets")
+    sources = _with_targets(_weighted_sources(sizes, weights), budget, max_epochs)
+    sources = _with_draws(sources, block_words)
 
     blocks = _pack(sizes, sources, block_words, seed)
     slots = _fill_slots(_draw_counts(sources, shard_blocks, seed), sources, block_words, seed)
@@ -140,60 +143,54 @@ def _blocks_in(words: Column, block_words: int) -> Column:
     return _div(words + block_words - 1, block_words)
 
 
-def _targets(
-    sizes: DataFrame,
-    weights: Mapping[str | None, float] | Sequence[float],
-    budget: float,
-    max_epochs: int,
-) -> DataFrame:
-    """Fill all sources to one level of words per weight. The windows see one row per source."""
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out rows that are about to multiply. Adaptive execution would merge them as few."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _weighted_sources(sizes: DataFrame, weights: Weights) -> DataFrame:
     sources = sizes.groupBy("stream").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("documents")
     )
-    source, weight = F.col("stream.source"), F.col("weight")
+    source = F.col("stream.source")
     if isinstance(weights, Mapping):
         given = (F.when(source.eqNullSafe(name), float(value)) for name, value in weights.items())
-        dealt = F.coalesce(*given, F.lit(0.0))
-    else:
-        turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        dealt = F.get(F.lit([float(value) for value in weights]), turn % len(weights))
+        return materialize(sources.withColumn("weight", F.coalesce(*given, F.lit(0.0))), "sources")
+    dealt = F.lit([float(value) for value in weights])[F.col("turn") % len(weights)]
+    return number_rows(sources, [source.asc_nulls_last()], "turn").withColumn("weight", dealt)
+
 
-    # Were the sources before this one full, the rest would reach `level`. The highest is right.
+def _with_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
+    """Raise one level of words per weight until the sources that are not full take the rest."""
+    weight = F.col("weight")
     limit = F.when(weight > 0, max_epochs * F.col("source_size")).otherwise(0)
-    filling = Window.orderBy(F.try_divide(limit, weight), source)
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = budget * F.sum("source_size").over(everyone) - (F.sum(limit).over(filling) - limit)
-    weight_left = F.sum(weight).over(everyone) - F.sum(weight).over(filling) + weight
-    return (
-        sources.withColumn("weight", dealt)
-        .withColumn("level", F.zeroifnull(F.try_divide(left, weight_left)))
-        .withColumn("target", F.least(limit, weight * F.max("level").over(everyone)))
-    )
+    level, raised = -1.0, 0.0
+    while raised > level:
+        level, full = raised, weight * raised >= limit
+        rest = budget * F.sum("source_size") - F.sum(F.when(full, limit).otherwise(0))
+        raised = sources.agg(rest / F.sum(F.when(~full, weight))).first()[0] or 0.0
+    return sources.withColumn("target", F.least(limit, weight * level))
 
 
 def _with_draws(sources: DataFrame, block_words: int) -> DataFrame:
-    """Add the `draws` of a block that meet each target, and number them through all sources."""
+    """Add each target in whole words, `quota`, and the `draws` of a block that it takes."""
     size, quota = F.greatest("source_size", F.lit(1)), F.round("target").cast("long")
-    draws = _div(quota, size) * _blocks_in(size, block_words) + _blocks_in(quota % size, block_words)
-    in_order = Window.orderBy("stream")
-    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sources.withColumns({"quota": quota, "draws": draws}).withColumns(
-        {
-            "first_ticket": F.sum("draws").over(in_order) - F.col("draws"),
-            "tickets": F.sum("draws").over(everyone),
-        }
-    )
+    in_full_epochs = _div(quota, size) * _blocks_in(size, block_words)
+    draws = in_full_epochs + _blocks_in(quota % size, block_words)
+    return sources.withColumns({"quota": quota, "draws": draws})
 
 
-def _with_start(rows: DataFrame, value: str, order: Sequence[str | Column]) -> DataFrame:
-    """Add `start`: the sum of `value` over the stream's earlier rows, by `stretch` and `order`.
+def _with_start(
+    rows: DataFrame, value: str, by: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """Add `start`: the sum of `value` over a group's earlier rows, by `stretch` and `order`.
 
-    Each stretch is summed on its own and only their totals meet, so no task sorts a whole source.
+    Each stretch is summed on its own and only their totals meet, so no task sorts a whole group.
     """
-    totals = rows.groupBy("stream", "stretch").agg(F.sum(value).alias("total"))
-    earlier = F.sum("total").over(Window.partitionBy("stream").orderBy("stretch")) - F.col("total")
-    within = F.sum(value).over(Window.partitionBy("stream", "stretch").orderBy(*order))
-    joined = rows.join(totals.withColumn("earlier", earlier), ["stream", "stretch"])
+    totals = rows.groupBy(*by, "stretch").agg(F.sum(value).alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy(*by).orderBy("stretch")) - F.col("total")
+    within = F.sum(value).over(Window.partitionBy(*by, "stretch").orderBy(*order))
+    joined = rows.join(totals.withColumn("earlier", earlier), [*by, "stretch"])
     return joined.withColumn("start", F.col("earlier") + within - F.col(value))
 
 
@@ -206,7 +203,7 @@ def _pack(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) ->
     spanned = F.sequence(_div(start, block_words), _div(end - 1, block_words))
     begin = F.greatest(start, block * block_words)
     return (
-        _with_start(rows, "size", [lot, "key"])
+        _with_start(rows, "size", ["stream"], [lot, "key"])
         .withColumn("block", F.explode(spanned))
         .select(
             "stream",
@@ -222,14 +219,13 @@ def _pack(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) ->
 def _draw_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     """The `count` of slots that each `shard` gives each source: all draws, shuffled and dealt."""
     last, first = F.col("draws") - 1, F.col("first_draw")
-    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draws = (
-        sources.where(last >= 0)
-        .withColumn("first_draw", F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH))))
-        .repartition(tasks, "stream", "first_draw")
-        .withColumn("draw", F.explode(F.sequence(first, F.least(first + _STRETCH - 1, last))))
-    )
-    place = permuted(F.col("first_ticket") + F.col("draw"), F.col("tickets"), F.lit(seed))
+    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(_STRETCH)))
+    (total,) = sources.agg(F.zeroifnull(F.sum("draws"))).first()
+    drawing = sources.where(last >= 0).withColumn("stretch", F.pmod(F.xxhash64("stream"), _STRETCH))
+    runs = _with_start(drawing, "draws", [], ["stream"]).withColumn("first_draw", firsts)
+    run = F.sequence(first, F.least(first + _STRETCH - 1, last))
+    draws = _spread(runs, "stream", "first_draw").withColumn("draw", F.explode(run))
+    place = permuted(F.col("start") + F.col("draw"), F.lit(total), F.lit(seed))
     counts = draws.withColumn("shard", _div(place, shard_blocks)).groupBy("stream", "shard").count()
     return materialize(counts, "shard-counts")
 
@@ -245,7 +241,7 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
     shuffled = permuted(turn, full_blocks, F.xxhash64("stream", epoch, F.lit(seed)))
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("stream", draw, F.lit(seed)))
     return (
-        _with_start(counts, "count", ["shard"])
+        _spread(_with_start(counts, "count", ["stream"], ["shard"]), "shard")
         .withColumn("draw", F.explode(F.sequence(start, start + F.col("count") - 1)))
         .select(
             "stream",
