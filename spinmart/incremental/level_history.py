@@ -25,7 +25,7 @@ _FIRSTS = "firsts"
 LEVEL_SIGHTINGS = Table(
     "level_sightings",
     (required("user_id", BIGINT), required("ts", BIGINT), required("level", TEXT)),
-    partition=f"if(opens_week, '{_FIRSTS}', {by_date('week')})",
+    partition=f"if(opens_week, '{_FIRSTS}', string({by_date('week')}))",
     tracking=(optional("week", DATE), optional("opens_week", BOOLEAN)),
 )
 

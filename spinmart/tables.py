@@ -59,9 +59,8 @@ class Table:
 
 
 def by_date(date: str) -> str:
-    """A partition per value of a date expression. Absurd dates share the first or the last."""
-    clamped = f"least(greatest({date}, DATE'1969-01-01'), DATE'2100-01-01')"
-    return f"nvl2({date}, string({clamped}), 'undated')"
+    """A partition per value of a date expression. Null and absurd ones share the first or last."""
+    return f"least(greatest({date}, DATE'1969-01-01'), DATE'2100-01-01')"
 
 
 _SOURCE_FILE = optional("file_path", TEXT)
