@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spinmart.llm.links import spanning_stars
 from spinmart.llm.quantizer import ProductQuantizer, fit_width
+from spinmart.llm.sampling import bounded_sample
 from spinmart.operators.components import connected_components
 from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
@@ -127,7 +128,7 @@ def _index_space(vectors: pa.Array, width: int) -> np.ndarray:
 
 
 def _train(classes: DataFrame, list_rows: int, training_rows: int) -> ProductQuantizer:
-    sample = classes.orderBy("class").limit(training_rows).select("vector").toArrow()["vector"]
+    sample = bounded_sample(classes, F.xxhash64("class"), training_rows).toArrow()["vector"]
     if not len(sample):
         return ProductQuantizer.train(np.ones((1, _SUBSPACES)), 1, _SUBSPACES)
     usual_width = statistics.mode(pc.list_value_length(sample).to_pylist())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.llm.checksums import passes_luhn
+from spinmart.llm.sampling import bounded_sample
 from spinmart.llm.semi_crf import Candidates, Example, SemiCrf
 from spinmart.llm.span_features import ANCHOR, NAME_CUES, Passage
 from spinmart.llm.text import per_value, whole_text
@@ -46,7 +47,8 @@ def train_personal_data_model(
     if one of its spans is no candidate. A model without examples finds nothing.
     """
     rows = examples.select("text", "spans").dropna()
-    return fit_sentences(rows.orderBy(F.xxhash64("text", "spans")).take(max_rows), epochs)
+    sample = bounded_sample(rows, F.xxhash64("text", "spans"), max_rows)
+    return fit_sentences(sample.collect(), epochs)
 
 
 def fit_sentences(sentences: Iterable[tuple[str, Iterable[Span]]], epochs: int) -> SemiCrf:
@@ -129,5 +131,6 @@ def _as_example(text: str, spans: Iterable[Span]) -> Example | None:
         (same,) = np.nonzero((starts == start) & (ends == end))
         if not len(same):
             return None
-        entities.append((candidates.starts[same[0]], candidates.ends[same[0]], 1 + KINDS.index(kind)))
+        label = 1 + KINDS.index(kind)
+        entities.append((candidates.starts[same[0]], candidates.ends[same[0]], label))
     return Example(len(passage), candidates, entities)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinmart.llm.checksums import passes_luhn, passes_mod97
+from spinmart.llm.sampling import bounded_sample
 from spinmart.llm.span_features import ANCHOR
 from spinmart.llm.text import per_value, whole_text
 
@@ -41,7 +42,8 @@ _FORMS = {
     "iban": ("|IBAN |IBAN: |account |transfer to ", "{iban}"),
     "birthdate": (
         "born |born on |date of birth: |DOB: |DOB |birthday ",
-        "{year}-0%-{day}|{day}/0%/{year}|{day}.0%.{year}|{day} {month} {year}|{month} {day}, {year}",
+        "{year}-0%-{day}|{day}/0%/{year}|{day}.0%.{year}|{day} {month} {year}"
+        "|{month} {day}, {year}",
     ),
     "address": (
         "|at |lives at |address: |ship to ",
@@ -68,16 +70,17 @@ _CHOICES = {
 }
 _HARMLESS_WEIGHT = 7
 _CARRIER_WORDS = 12
+_LONGEST_WORD = 39
 
 
 def planted_examples(docs: DataFrame, count: int = 3_000, seed: int = 0) -> DataFrame:
-    """`count` rows of `text` and `spans`, set in the words of at most as many documents."""
-    words = F.split(whole_text(), r"\s+")
-    lot = F.xxhash64("doc_id", "text", F.lit(seed))
+    """`count` rows of `text` and `spans`, set in the words of a quarter as many documents."""
+    words, lot = F.split(whole_text(), r"\s+"), F.xxhash64("doc_id", "text", F.lit(seed))
     start = 1 + F.pmod(lot, F.greatest(F.array_size(words) - _CARRIER_WORDS, F.lit(1)))
-    excerpt = F.filter(F.slice(words, start.cast("int"), _CARRIER_WORDS), lambda w: F.length(w) < 40)
-    sample = docs.select("doc_id", "text").withColumn("lot", lot).orderBy("lot").limit(count // 4)
-    carriers = sorted(row[0] for row in sample.select(excerpt).collect()) or [[]]
+    excerpt = F.slice(words, start.cast("int"), _CARRIER_WORDS)
+    ordinary = F.filter(excerpt, lambda word: F.length(word) <= _LONGEST_WORD)
+    sample = bounded_sample(docs.select("doc_id", "text"), lot, count // 4)
+    carriers = sorted(row[0] for row in sample.select(ordinary).collect()) or [[]]
 
     returns = "text string, spans array<struct<kind: string, start: int, end: int>>"
     plant = per_value(partial(planted_example, carriers=carriers), returns)
@@ -132,7 +135,8 @@ def _part(name: str, dice: random.Random) -> str:
                 return dice.choice(["", " ", "-"]).join([number[:4], number[4:10], number[10:]])
             return in_fours(number, ["", " ", "-"])
         case "iban":
-            country, bank, length = dice.choice([("DE", "", 18), ("FR", "", 23), ("GB", "BANK", 14)])
+            layouts = [("DE", "", 18), ("FR", "", 23), ("GB", "BANK", 14)]
+            country, bank, length = dice.choice(layouts)
             body = bank + digits(length)
             accounts = (f"{country}{check:02}{body}" for check in range(2, 99))
             return in_fours(next(filter(passes_mod97, accounts)), ["", " "])
