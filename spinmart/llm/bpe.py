@@ -1,26 +1,35 @@
 """Byte-level BPE whose merges run in Spark's higher-order functions, over a literal rank map.
 
 The distinct words of the corpus are counted, and the most frequent are encoded once into a table
-of bounded size that is broadcast. Every other word is encoded by the same expression inside its
-own row. So no text and no token is shuffled, and the table's bound changes no result. Python
+of bounded size that every executor fetches. Any other word is encoded by the same expression inside
+its own row. So no text and no token is shuffled, and the table's bound changes no result. Python
 only splits the texts into words, looks them up, and joins pieces when decoding.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinmart.llm.text import bind, limit_arrow_batches, whole_text
+from spinmart.llm.text import bind, whole_text
 from spinmart.llm.vocabulary import BYTES_AT_ONCE, Vocabulary, Words, cut_bytes, split_words
 from spinmart.operators.frames import constant
-from spinmart.sources.scratch import materialize
+from spinmart.sources.scratch import materialize, new_folder
+
+SESSION_LIMITS = {
+    # Tokens take several times the memory of their text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": BYTES_AT_ONCE,
+    # Spark keeps the text of every plan that it has run, which would spell out the rank map.
+    "spark.sql.maxPlanStringLength": 64 << 10,
+}
 
 _TOKENS_PER_BUCKET = 4
 # Up to this many cuts, merging one place at a time is cheaper than marking all, and as right.
@@ -35,23 +44,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
     repeat and no other column matters. What is a letter or a digit follows the Unicode version of
     the installed `regex` package.
 
-    Tokens take several times the memory of their text, so this lowers the session's limit on the
-    size of Arrow batches to `BYTES_AT_ONCE`.
+    This lowers the session's `SESSION_LIMITS`, which bound memory and change no result.
 
     Args:
-        table_bytes: The bound on the broadcast table of encoded words.
+        table_bytes: The bound on the table of encoded words that each task holds.
     """
-    limit_arrow_batches(docs.sparkSession, BYTES_AT_ONCE)
+    _lower_limits(docs.sparkSession)
     joinable = vocabulary.joinable_bytes()
     frequent = _frequent_words(docs, joinable, table_bytes)
     encoded = frequent.withColumn("ids", encode_word(F.col("word"), vocabulary))
-    # The table is collected and broadcast compressed, and only tasks unpack it.
-    packed = encoded.mapInArrow(_compress, "batch binary").collect()
-    shared = docs.sparkSession.sparkContext.broadcast([row.batch for row in packed])
+    names = _send_to_executors(encoded)
 
     @F.arrow_udf("runs array<array<int>>, rare array<binary>")
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.Table.from_batches((next(pa.ipc.open_stream(b)) for b in shared.value), _TABLE)
+        table = pq.read_table([SparkFiles.get(n) for n in names], schema=_TABLE, use_threads=False)
         for texts in batches:
             parts = [_look_up(words, table) for words in split_words(texts, joinable)]
             yield pa.concat_arrays(parts)
@@ -92,8 +98,8 @@ def as_uint32(ids: Column) -> Column:
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
     """The ids of a word of one byte or more.
 
-    The fold's state is the list of cuts between the word's parts, at first around every byte.
-    Each step removes the cuts whose two sides form the token of the lowest rank.
+    The fold's state is the list of cuts between the word's parts, at first around every byte, and
+    for each cut the rank of the token that its two sides would form. Each step removes the lowest.
     """
     rank_map = _bucketed_ranks(vocabulary)
 
@@ -102,11 +108,30 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
             piece = F.substring(letters, start + 1, end - start)
             return F.get(buckets, (F.crc32(piece) % len(rank_map)).cast("int"))[F.hex(piece)]
 
+        def rank_across(cuts: Column, n: Column) -> Column:
+            return rank(F.get(cuts, n - 1), F.get(cuts, n + 1))
+
+        def ranked(cuts: Column) -> Column:
+            return _state(cuts, lambda n: rank_across(cuts, n))
+
         def step(state: Column, _: Column) -> Column:
-            cuts = state["cuts"]
-            ranks = F.transform(cuts, lambda _, n: rank(F.get(cuts, n - 1), F.get(cuts, n + 1)))
-            merged = bind(ranks, lambda bound: _merge_lowest(cuts, bound))
-            return F.when(state["done"], state).otherwise(merged)
+            cuts, ranks = state["cuts"], state["ranks"]
+
+            def reranked(rest: Column, place: Column) -> Column:
+                return _state(
+                    rest,
+                    lambda n: F.when(n > place, F.get(ranks, n + 1))
+                    .when(n < place - 1, F.get(ranks, n))
+                    .otherwise(rank_across(rest, n)),
+                )
+
+            def merge(place: Column) -> Column:
+                here = bind(F.array_remove(cuts, F.get(cuts, place)), lambda c: reranked(c, place))
+                everywhere = bind(_without_rank(cuts, ranks, F.get(ranks, place)), ranked)
+                few = F.array_size(cuts) <= _FEW_CUTS
+                return F.when(place.isNull(), state).when(few, here).otherwise(everywhere)
+
+            return bind(F.array_position(ranks, F.array_min(ranks)).cast("int") - 1, merge)
 
         def ids(state: Column) -> Column:
             cuts = state["cuts"]
@@ -117,11 +142,12 @@ def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
         # spells of doubling length, and a finished word skips the later spells whole.
         def spell(state: Column, power: Column) -> Column:
             steps = F.sequence(F.lit(1), F.least(length, F.pow(2, power)).cast("int"))
-            return F.when(state["done"], state).otherwise(F.aggregate(steps, state, step))
+            done = F.array_min(state["ranks"]).isNull()
+            return F.when(done, state).otherwise(F.aggregate(steps, state, step))
 
         length = F.length(letters)
         powers = F.sequence(F.lit(4), F.greatest(F.lit(4), F.ceil(F.log2(length))))
-        return F.aggregate(powers, _state(F.sequence(F.lit(0), length), False), spell, ids)
+        return F.aggregate(powers, bind(F.sequence(F.lit(0), length), ranked), spell, ids)
 
     literal = constant(rank_map, "array<map<string, int>>")
     return bind(literal, lambda buckets: bind(word, lambda letters: merge_with(buckets, letters)))
@@ -135,26 +161,15 @@ def _bucketed_ranks(vocabulary: Vocabulary) -> list[dict[str, int]]:
     return buckets
 
 
-def _state(cuts: Column, done: bool) -> Column:
-    return F.struct(cuts.alias("cuts"), F.lit(done).alias("done"))
-
-
-def _merge_lowest(cuts: Column, ranks: Column) -> Column:
-    def unmarked(marks: Column) -> Column:
-        return F.filter(cuts, lambda _, n: F.substring(marks, n + 1, 1) == b"-")
+def _state(cuts: Column, rank_of: Callable[[Column], Column]) -> Column:
+    return F.struct(cuts.alias("cuts"), F.transform(cuts, lambda _, n: rank_of(n)).alias("ranks"))
 
-    def without(lowest: Column) -> Column:
-        # Of neighbouring cuts with that rank, as in "aaaa", every second goes, from the left.
-        marks = F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-"))
-        chosen = F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x-")).cast("binary")
-        first = F.element_at(cuts, F.array_position(ranks, lowest).cast("int"))
-        return (
-            F.when(lowest.isNull(), _state(cuts, True))
-            .when(F.array_size(cuts) <= _FEW_CUTS, _state(F.array_remove(cuts, first), False))
-            .otherwise(_state(bind(chosen, unmarked), False))
-        )
 
-    return bind(F.array_min(ranks), without)
+def _without_rank(cuts: Column, ranks: Column, lowest: Column) -> Column:
+    """Of neighbouring cuts with the lowest rank, as in "aaaa", every second goes, from the left."""
+    marks = F.transform(ranks, lambda rank: F.when(rank == lowest, "x").otherwise("-"))
+    chosen = F.replace(F.array_join(marks, ""), F.lit("xx"), F.lit("x-")).cast("binary")
+    return bind(chosen, lambda at: F.filter(cuts, lambda _, n: F.substring(at, n + 1, 1) == b"-"))
 
 
 def _frequent_words(docs: DataFrame, joinable: np.ndarray, table_bytes: int) -> DataFrame:
@@ -176,13 +191,24 @@ def _frequent_words(docs: DataFrame, joinable: np.ndarray, table_bytes: int) ->
     return tiers.where(F.col("tier").isin(fitting)).select("word")
 
 
-def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sink = pa.BufferOutputStream()
-        options = pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, _TABLE, options=options) as stream:
-            stream.write(batch.cast(_TABLE))
-        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+def _send_to_executors(table: DataFrame) -> list[str]:
+    """Store a table in the shared folder for every executor to fetch, and return its file names.
+
+    An executor that replaces a lost one fetches them too, so they stay until the application ends.
+    """
+    spark, folder = table.sparkSession, new_folder(table.sparkSession, "word-table")
+    table.write.parquet(folder)
+    locations = spark.read.schema(table.schema).parquet(folder).inputFiles()
+    for location in locations:
+        spark.sparkContext.addFile(location)
+    return [location.rpartition("/")[2] for location in locations]
+
+
+def _lower_limits(spark: SparkSession) -> None:
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for name, limit in SESSION_LIMITS.items():
+        if as_bytes(spark.conf.get(name)) > limit:
+            spark.conf.set(name, str(limit))
 
 
 def _look_up(words: Words, table: pa.Table) -> pa.StructArray:
