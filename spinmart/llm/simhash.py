@@ -28,6 +28,8 @@ from spinmart.operators.skew import lookup
 from spinmart.sources.scratch import materialize
 
 SEED = 42
+SEGMENTS = 2
+CHUNK_ROWS = 256
 _SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -47,8 +49,8 @@ def simhash_groups(
     docs: DataFrame,
     shingle_words: int = 3,
     max_distance: int = 3,
-    segments: int = 2,
-    chunk_rows: int = 256,
+    segments: int = SEGMENTS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Each row's `doc_id`, `fingerprint` and `component_id`, the smallest id that it reaches.
 
@@ -61,21 +63,7 @@ def simhash_groups(
             the balls smaller where `max_distance` is large.
         chunk_rows: About how many fingerprints of one table entry are verified together.
     """
-    if segments not in (2, 4):
-        raise ValueError("a fingerprint is cut into 2 or 4 segments")
-    fingerprint_of = per_value(partial(fingerprint, shingle_words=shingle_words), "long")
-    prints = docs.select("doc_id", fingerprint_of(whole_text().cast("binary")).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
-    classes = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
-    classes = materialize(classes, "distinct-fingerprints")
-
-    tiles = _fetch_tiles(classes, segments, max_distance // segments, chunk_rows)
-    links = tiles.mapInArrow(partial(_verify, max_distance=max_distance), "node long, root long")
-    groups = classes.join(connected_components(links), "node", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
-    return lookup(prints, groups, ["fingerprint"]).select(
-        "doc_id", "fingerprint", component.alias("component_id")
-    )
+    return _groups(docs, shingle_words, max_distance, segments, chunk_rows).drop("content")
 
 
 def drop_near_duplicates(
@@ -83,20 +71,49 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, that with the smallest id, with its own columns.
 
-    Rows with a null id belong to no group. They stay, but for exact copies of one another.
+    Where that id has several texts in the group, a hash of the text decides. Rows with a null id
+    belong to no group. They stay, but for exact copies of one another.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    keepers = groups.where(F.col("doc_id") == F.col("component_id"))
-    keepers = keepers.select(F.col("doc_id").alias("key"), F.lit(True).alias("stays")).distinct()
+    keepers = (
+        _groups(docs, shingle_words, max_distance, SEGMENTS, CHUNK_ROWS)
+        .where(F.col("doc_id") == F.col("component_id"))
+        .groupBy(F.col("doc_id").alias("key"))
+        .agg(F.min("content").alias("chosen"))
+    )
     return (
         attach(docs, F.col("doc_id"), keepers)
-        .where(F.col("stays") | F.isnull("key"))
+        .where((F.xxhash64("doc.text") == F.col("chosen")) | F.isnull("key"))
         .withColumn("content", F.when(F.isnull("key"), F.sha2("doc.text", 256)))
         .dropDuplicates(["key", "content"])
         .select("doc.*")
     )
 
 
+def _groups(
+    docs: DataFrame, shingle_words: int, max_distance: int, segments: int, chunk_rows: int
+) -> DataFrame:
+    """The result of `simhash_groups`, with a hash of each text as `content`."""
+    if segments not in (2, 4):
+        raise ValueError("a fingerprint is cut into 2 or 4 segments")
+    fingerprint_of = per_value(partial(fingerprint, shingle_words=shingle_words), "long")
+    prints = docs.select(
+        "doc_id",
+        fingerprint_of(whole_text().cast("binary")).alias("fingerprint"),
+        F.xxhash64("text").alias("content"),
+    )
+    prints = materialize(prints, "fingerprints")
+    classes = prints.dropna().groupBy("fingerprint").agg(F.min("doc_id").cast("long").alias("node"))
+    classes = materialize(classes, "distinct-fingerprints")
+
+    tiles = _fetch_tiles(classes, segments, max_distance // segments, chunk_rows)
+    links = tiles.mapInArrow(partial(_verify, max_distance=max_distance), "node long, root long")
+    groups = classes.join(connected_components(links), "node", "left")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node"))
+    return lookup(prints, groups, ["fingerprint"]).select(
+        "doc_id", "fingerprint", component.alias("component_id"), "content"
+    )
+
+
 def _fetch_tiles(classes: DataFrame, segments: int, radius: int, chunk_rows: int) -> DataFrame:
     """Pairs of chunks (`near`, `far`) whose table entries lie within `radius` bits."""
     width = 64 // segments

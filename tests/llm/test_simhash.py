@@ -61,3 +61,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "key") == {(2, "mine"): 1, (7, "mine"): 1, (None, "mine"): 2}
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_id_with_two_texts_keeps_the_one_that_leads_a_group(spark, step):
+    first, second = corpus.prose(1), corpus.prose(2)
+    rows = [(1, first), (2, first), (2, second), (3, second)][::step]
+    kept = drop_near_duplicates(table(spark, "doc_id long, text string", rows))
+    assert rows_of(kept, "doc_id", "text") == {(1, first): 1, (2, second): 1}
