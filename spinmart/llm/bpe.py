@@ -3,13 +3,14 @@
 The distinct words of the corpus are counted, and the most frequent are encoded once into a table
 of bounded size that every executor fetches. Any other word is encoded by the same expression inside
 its own row. So no text and no token is shuffled, and the table's bound changes no result. Python
-only splits the texts into words, looks them up, and joins pieces when decoding.
+only splits the texts into words and looks them up, so a task needs a single Python worker.
 """
 
 from __future__ import annotations
 
+import base64
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinmart.llm.text import bind, whole_text
-from spinmart.llm.vocabulary import BYTES_AT_ONCE, Vocabulary, Words, cut_bytes, split_words
+from spinmart.llm.vocabulary import BYTES_AT_ONCE, Vocabulary, Words, split_words
 from spinmart.operators.frames import constant
 from spinmart.sources.scratch import materialize, new_folder
 
@@ -74,25 +75,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, table_bytes: int = 128 << 20
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The concatenated pieces that `ids` stand for. An id outside the vocabulary is an error."""
-    pieces = pa.array(vocabulary.pieces, pa.binary())
+    return _concatenated(ids, vocabulary.pieces)
 
-    @F.arrow_udf("binary")
-    def concatenate(tokens: pa.Array) -> pa.Array:
-        found = pa.ListArray.from_arrays(tokens.offsets, pieces.take(tokens.values))
-        return pc.binary_join(found, b"")
 
-    return concatenate(ids)
-
-
-def as_uint32(ids: Column) -> Column:
+def as_uint32(ids: Column, vocabulary: Vocabulary) -> Column:
     """`ids` as little-endian 32-bit integers, the form in which trainers read them."""
+    return _concatenated(ids, [n.to_bytes(4, "little") for n in range(len(vocabulary.pieces))])
 
-    @F.arrow_udf("binary")
-    def pack(tokens: pa.Array) -> pa.Array:
-        content = tokens.values.to_numpy().astype("<u4").view(np.uint8)
-        return cut_bytes(content, 4 * tokens.offsets.to_numpy())
 
-    return pack(ids)
+def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
+    # Spark joins only strings, but neither the casts nor the join look at the bytes.
+    table = constant([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
+    table, unknown = table.cast("array<string>"), F.raise_error("an id outside the vocabulary")
+    found = F.transform(ids, lambda n: F.coalesce(F.get(table, n), unknown))
+    return F.array_join(found, "").cast("binary")
 
 
 def encode_word(word: Column, vocabulary: Vocabulary) -> Column:

@@ -70,14 +70,14 @@ def _split(texts: pa.BinaryArray, joinable: np.ndarray) -> Words:
     data, text_starts = _layout(texts)
     spaces = np.flatnonzero(data[1:] == ord(" "))
     starts = _merged(text_starts, 1 + spaces[~np.isin(data[spaces], _LAST_BYTES_OF_SPACES)])
-    stretches = cut_bytes(data, starts).dictionary_encode()
+    stretches = _cut_bytes(data, starts).dictionary_encode()
 
     matches = map(_SPLIT.findall, stretches.dictionary.cast(pa.string()).to_numpy(False))
     data, word_starts = _layout(pa.array([word for found in matches for word in found], "binary"))
     lengths = np.diff(word_starts)
     inside = np.flatnonzero(np.repeat(lengths > _LONG_WORD_BYTES, lengths)[1:])
     word_starts = _merged(word_starts, 1 + inside[~joinable[data[inside], data[inside + 1]]])
-    words = cut_bytes(data, word_starts).dictionary_encode()
+    words = _cut_bytes(data, word_starts).dictionary_encode()
 
     first_words = np.searchsorted(word_starts, _layout(stretches.dictionary)[1])
     in_order = pa.ListArray.from_arrays(first_words, words.indices).take(stretches.indices)
@@ -98,7 +98,7 @@ def _merged(starts: np.ndarray, more: np.ndarray) -> np.ndarray:
     return np.flatnonzero(marks)
 
 
-def cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
+def _cut_bytes(data: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
     """The runs of bytes between neighbouring `starts`, without a copy."""
     buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)

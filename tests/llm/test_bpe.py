@@ -12,6 +12,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from spinmart.llm import bpe, queries
@@ -67,6 +68,26 @@ def test_the_word_table_changes_no_result(spark, table_bytes):
         assert (row.back.decode(), row.words) == (row.text or "", "mine")
 
 
+def test_decoding_and_packing_keep_every_byte_without_python(spark):
+    lists = [list(range(len(TINY.pieces))), [0xC3], [0, 0xFF, 0], [], None]
+    ids = F.col("ids")
+    rows = table(spark, "n long, ids array<int>", enumerate(lists)).repartition(2)
+    result = rows.select("n", bpe.decode(ids, TINY).alias("a"), bpe.as_uint32(ids, TINY).alias("b"))
+    expected = [
+        (b"".join(TINY.pieces[n] for n in tokens), np.array(tokens, "<u4").tobytes())
+        for tokens in lists[:-1]
+    ]
+    assert corpus.in_id_order(result, "a", "b") == [*expected, (None, None)]
+    assert "Python" not in plan_of(result)
+
+
+@pytest.mark.parametrize("token", [-1, len(TINY.pieces), None])
+def test_an_unknown_id_is_not_passed_over(spark, token):
+    decoded = bpe.decode(F.array(F.lit(97), F.lit(token)), TINY)
+    with pytest.raises(PySparkException, match="outside the vocabulary"):
+        spark.range(1).select(decoded).collect()
+
+
 def test_a_vocabulary_must_cover_every_byte(tmp_path):
     (tmp_path / "ranks").write_text("YQ== 0\n")
     with pytest.raises(ValueError, match="single byte"):
