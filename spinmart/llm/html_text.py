@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -49,7 +49,8 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     ratios = eligible * unlinked / np.maximum([line.tags for line in lines], 1)
     dense = eligible.copy()
     dense[eligible] = _upper_cluster(_smoothed(np.log1p(ratios), smoothing)[eligible])
-    region = _covered(_article_elements(page, unlinked * dense, unlinked * eligible), len(lines))
+    elements = _article_elements(page, unlinked * dense, unlinked * eligible)
+    region = _covered(elements, len(lines)) & ~_remark_lines(page, elements[0], dense)
 
     prose = np.array([line.holder.tag == "p" or line.holder.tag in HEADINGS for line in lines])
     kept = region & eligible & (prose | (2 * unlinked >= lengths))
@@ -68,20 +69,26 @@ def _covered(elements: Iterable[Element], line_count: int) -> np.ndarray:
     return np.cumsum(edges)[:-1] > 0
 
 
+def _sum_within(values: np.ndarray) -> Callable[[Element], int]:
+    """A function that sums the values of an element's lines in constant time."""
+    before = [0, *np.cumsum(values).tolist()]
+    return lambda element: before[element.end] - before[element.first]
+
+
 def _furniture_lines(page: LineParser, sizes: np.ndarray) -> np.ndarray:
     """The lines inside furniture, but for a wrapper of the article and the article's own title."""
     count = len(page.lines)
     in_article = _covered((e for e in page.elements if e.tag in ("article", "main")), count)
     is_title = np.array([line.holder.tag == "h1" for line in page.lines], bool)
     is_main = _covered((e for e in page.elements if e.tag == "main"), count)
-    text_before, titles_before = (np.cumsum([0, *values]) for values in (sizes, is_title))
+    text_in, titles_in = _sum_within(sizes), _sum_within(is_title)
     main_lines = np.flatnonzero(is_main)
 
     def wraps_article(element: Element) -> bool:
         first, end = element.first, element.end
         holds_main = len(main_lines) and first <= main_lines[0] and main_lines[-1] < end
-        holds_title = 0 < titles_before[end] - titles_before[first] < end - first
-        holds_most = 2 * (text_before[end] - text_before[first]) > text_before[-1]
+        holds_title = 0 < titles_in(element) < end - first
+        holds_most = 2 * text_in(element) > text_in(page.elements[0])
         is_article = holds_title and (holds_most or element.tag == "article")
         return element.may_wrap_article and bool(holds_main or is_article)
 
@@ -115,7 +122,7 @@ def _containers(line: Line) -> Iterator[Element]:
     yield element
 
 
-def _densest_container(page: LineParser, dense: np.ndarray, titles: list[int]) -> Element:
+def _densest_container(page: LineParser, dense: np.ndarray, titles: np.ndarray) -> Element:
     """A title's container if it holds much dense text itself, or else the one most voted for."""
     own, votes = Counter(), Counter({page.elements[0]: 0.0})
     for number in np.flatnonzero(dense):
@@ -130,13 +137,26 @@ def _densest_container(page: LineParser, dense: np.ndarray, titles: list[int]) -
 
 
 def _article_elements(page: LineParser, dense: np.ndarray, sizes: np.ndarray) -> list[Element]:
-    """The densest container, fitted to its `article` or `main`, or joined by its like siblings."""
-    titles = [n for n in np.flatnonzero(sizes) if page.lines[n].holder.tag == "h1"]
-    best = _densest_container(page, dense, titles)
+    """The titled `article` with the most dense text, if any holds some.
+
+    Otherwise the densest container, fitted to its `article` or `main`, or joined by like siblings.
+    """
+    is_title = (sizes > 0) & [line.holder.tag == "h1" for line in page.lines]
+    dense_in, titles_in = _sum_within(dense), _sum_within(is_title)
     marked = [e for tag in ("article", "main") for e in page.elements if e.tag == tag]
-    titled = [e for e in marked if e.tag == "article" and titles and e.first <= titles[-1] < e.end]
-    around = [e for e in marked if e.first <= best.first and best.end <= e.end]
-    if titled or around:
-        return (titled or around)[:1]
+    if titled := [e for e in marked if e.tag == "article" and titles_in(e) and dense_in(e)]:
+        return [max(titled, key=dense_in)]
+
+    best = _densest_container(page, dense, np.flatnonzero(is_title))
+    if around := [e for e in marked if e.first <= best.first and best.end <= e.end]:
+        return around[:1]
     like = (best.parent, best.tag, best.name)
     return [e for e in page.elements if e is best or e.name and (e.parent, e.tag, e.name) == like]
+
+
+def _remark_lines(page: LineParser, region: Element, dense: np.ndarray) -> np.ndarray:
+    """HTML marks comments as articles within the article, which then has dense prose of its own."""
+    inside = (e for e in page.elements if region.first < e.first and e.end <= region.end)
+    nested = _covered((e for e in inside if e.tag == region.tag == "article"), len(dense))
+    own = np.flatnonzero(dense & ~nested & _covered([region], len(dense)))
+    return nested & any(page.lines[n].holder.tag not in HEADINGS for n in own)

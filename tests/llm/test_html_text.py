@@ -19,6 +19,7 @@ TITLE = f"<h1>{BLOCKS[0]}</h1>"
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(9))
 REMARKS = "".join(f"<div><b>reader {n}</b><p>{prose(n, 40)}</p></div>" for n in range(4))
+TEASER = '<article><h1><a href="/next">Another story</a></h1><p>Read on</p></article>'
 HALVES = ["".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[1:3], BLOCKS[3:])]
 
 LAYOUTS = {
@@ -55,6 +56,14 @@ LAYOUTS = {
     ),
     "tagged": f'<article class="tag-social">{TITLE}{BODY}</article><div>{REMARKS * 3}</div>',
     "teasers": f"<article>{TITLE}{BODY}</article><article><h2>Next</h2>{prose(8, 300)}</article>",
+    "titled teasers": f"<article>{TITLE}{BODY}</article>{TEASER * 3}",
+    "teaser beside divs": f"<div>{TITLE}{BODY}</div><div><ul>{LINKS}</ul>{TEASER}</div>",
+    "nested remarks": (
+        f"<article>{TITLE}{BODY}<section>{REMARKS.replace('div>', 'article>')}</section></article>"
+    ),
+    "nested entries": (
+        f"<article>{TITLE}<article>{HALVES[0]}</article><article>{HALVES[1]}</article></article>"
+    ),
     "unclosed": f"<div class=menu><ul>{LINKS.replace('</li>', '')}</div>{TITLE}<p><b>"
     + "<p>".join(BLOCKS[1:]),
     "unseen": (
