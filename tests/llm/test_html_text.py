@@ -19,7 +19,7 @@ TITLE = f"<h1>{BLOCKS[0]}</h1>"
 BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 2)}</a></li>' for n in range(9))
 REMARKS = "".join(f"<div><b>reader {n}</b><p>{prose(n, 40)}</p></div>" for n in range(4))
-TEASER = '<article><h1><a href="/next">Another story</a></h1><p>Read on</p></article>'
+TEASER = '<article><h1>Another story</h1><p><a href="/next">Read on</a></p></article>'
 HALVES = ["".join(f"<p>{block}</p>" for block in half) for half in (BLOCKS[1:3], BLOCKS[3:])]
 
 LAYOUTS = {
