@@ -12,6 +12,7 @@ import pytest
 from spinmart.discovery import communities, flow
 from spinmart.operators.components import connected_components
 from spinmart.operators.pagerank import pagerank
+from spinmart.operators.spectral import spectral_vectors
 from spinmart.sources.dataset import Dataset
 from tests import awkward
 from tests.support import event, frame, song, table
@@ -115,6 +116,20 @@ def test_there_may_be_more_communities_than_the_first_directions_tried(spark):
     assert all(row.community_id == f"{row.artist_id[:-1]}0" for row in found)
 
 
+def test_the_spectrum_is_not_widened_once_no_greater_drop_can_follow(spark):
+    shapes = [(40, 60)] * TASTES + [(8, 8)] * 20
+    links = [
+        (100 * group + row, 100 * group + column, 1.0)
+        for group, shape in enumerate(shapes)
+        for row, column in np.ndindex(shape)
+    ]
+    spectrum = spectral_vectors(
+        table(spark, "row int, column int, weight double", links), 8, widen=True
+    )
+    assert len(spectrum.strengths) == 8
+    assert np.argmin(np.diff(spectrum.strengths)) == TASTES - 1
+
+
 def test_embeddings_foresee_which_titles_later_follow_each_other(spark, sample_dir):
     data = Dataset(spark, sample_dir)
     vectors = {row.song: np.array(row.vector) for row in flow.embeddings(data.events).collect()}
