@@ -46,3 +46,11 @@ def test_spectral_passes_leave_the_links_in_place(spark, links, monkeypatch):
     assert large.strengths == pytest.approx(plain.strengths, rel=1e-9)
     found, expected = ([v for _, v in sorted(s.vectors.collect())] for s in (large, plain))
     assert np.array(found) == pytest.approx(np.array(expected), abs=1e-9)
+
+
+def test_starting_vectors_are_summed_where_the_links_lie(spark, links, monkeypatch):
+    even = materialize(links.where("row > 0 AND column > 0"), "links")
+    plans = stored_plans(monkeypatch, spectral, "vectors")
+    with settings(spark, AS_IF_LARGE):
+        spectral.spectral_vectors(even, 3, tolerance=1)
+    assert {plan.count("ENSURE_REQUIREMENTS") for plan in plans} == {2}
