@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinmart.operators.pinned import pinned
 from spinmart.operators.skew import SaltedRows, lookup
 from spinmart.sources.scratch import materialize
 
@@ -33,7 +34,8 @@ def pagerank(
     loops = numbered.select("id", F.col("id").alias("target_id"), F.lit(None).alias("share"))
     graph = materialize(linked.select("id", "target_id", share).union(loops), "graph")
 
-    scores = _iterate(SaltedRows(graph, ["id"]), _guess(numbered, damping), 1 - damping, tolerance)
+    with pinned(graph, "id", value_bytes=16) as by_source:
+        scores = _iterate(by_source, _guess(numbered, damping), 1 - damping, tolerance)
     return numbered.join(scores, "id").select("node", "score")
 
 

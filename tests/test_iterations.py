@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from spinmart.operators import spectral
+from spinmart.operators import pagerank, spectral
 from spinmart.sources.scratch import materialize
 from tests.support import AS_IF_LARGE, plan_of, settings, table
 
@@ -54,3 +54,15 @@ def test_starting_vectors_are_summed_where_the_links_lie(spark, links, monkeypat
     with settings(spark, AS_IF_LARGE):
         spectral.spectral_vectors(even, 3, tolerance=1)
     assert {plan.count("ENSURE_REQUIREMENTS") for plan in plans} == {2}
+
+
+def test_pagerank_steps_leave_the_edges_in_place(spark, links, monkeypatch):
+    graph = links.selectExpr("row AS node").distinct(), links.toDF("source", "target", "weight")
+    plain = dict(pagerank.pagerank(*graph, damping=0.3).collect())
+    plans = stored_plans(monkeypatch, pagerank, "scores")
+    with settings(spark, AS_IF_LARGE):
+        large = dict(pagerank.pagerank(*graph, damping=0.3).collect())
+
+    forced = [line for line in plans[-1].splitlines() if "ENSURE_REQUIREMENTS" in line]
+    assert forced and all("hashpartitioning(target_id" in line for line in forced)
+    assert large == pytest.approx(plain, rel=1e-9)
