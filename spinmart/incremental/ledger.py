@@ -51,16 +51,26 @@ def _with_entry(events: DataFrame) -> DataFrame:
 
 
 def open_ledger(changes: Transaction, staged_events: DataFrame) -> None:
-    """Start the ledger with the events of the full load."""
-    entries = _with_entry(staged_events).select(EVENT_LEDGER.names)
-    changes.overwrite(EVENT_LEDGER, entries.distinct())
+    """Start the ledger with the events of the full load.
+
+    Digests do not compress, so a single shuffle both finds the copies and gathers the days. Each
+    day is cut into a slice per core.
+    """
+    day_slice = F.pmod(F.xxhash64("digest"), changes.spark.sparkContext.defaultParallelism)
+    entries = _with_entry(staged_events).select(*EVENT_LEDGER.names, day_slice.alias("slice"))
+    entries = entries.repartition("event_date", "slice").distinct()
+    changes.create(EVENT_LEDGER)
+    changes.replace_folders(EVENT_LEDGER, changes.folders(EVENT_LEDGER), entries, placed=True)
 
 
 def admit_new_events(changes: Transaction, events: DataFrame) -> DataFrame:
     """Record and return the events not seen before, once each, with their earliest batch_date."""
     days = partitions_touched(EVENT_LEDGER, _with_entry(events))
     known = changes.read(EVENT_LEDGER, partitions=days)
-    arrivals = events.groupBy(*EVENT_COLUMNS).agg(F.min(batch_date(events)).alias("batch_date"))
-    fresh = materialize(_with_entry(arrivals).join(known, "digest", "left_anti"), "new-events")
+    arrivals = events.select(*EVENT_COLUMNS, batch_date(events).alias("batch_date"))
+    # The join brings the copies of an event together, so merging them takes no second shuffle.
+    unseen = _with_entry(arrivals).join(known, "digest", "left_anti")
+    copies = unseen.groupBy(unseen.drop("batch_date").columns)
+    fresh = materialize(copies.agg(F.min("batch_date").alias("batch_date")), "new-events")
     changes.append(EVENT_LEDGER, fresh)
     return fresh.select(arrivals.columns)
