@@ -6,11 +6,38 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS
 from spinmart.incremental import ledger
+from spinmart.operators.shorthand import Shorthand
+from spinmart.plans import star
 from spinmart.sources.warehouse import Transaction
-from tests.support import MONDAY_MS, event, frame, plan_of
+from spinmart.tables import FACT_SONGPLAY
+from tests.support import (
+    AS_IF_LARGE,
+    MONDAY_MS,
+    event,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    song,
+    stored_files,
+    table,
+)
+
+# User agents and places made up for the test: a few common ones, and some that occur once.
+PLAYS = [
+    event(
+        userid=n % 50,
+        ts=MONDAY_MS - 1000 * n,
+        song="Tune" if n % 4 else "Unknown",
+        useragent=f"A player with a rather long name, version {n % 3}" if n % 20 else str(n),
+        location=[None, "", "=", "Town"][n % 7 % 4],
+    )
+    for n in range(2_000)
+]
 
 
 @pytest.fixture
@@ -36,3 +63,39 @@ def test_the_ledger_is_opened_in_one_shuffle_and_stored_compactly(spark, warehou
     assert len(warehouse.snapshot().partitions(ledger.EVENT_LEDGER)) == 4
     footers = map(pq.read_metadata, Path(warehouse.root).rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_shorthand_restores_listed_and_unlisted_texts_byte_for_byte(spark):
+    # The broken UTF-8 is made up for the test.
+    texts = [b"common", b"=", b"0", b"1", b"=common", b"", None, b"\xff\xe2", b"long" * 100]
+    rows = table(spark, "raw binary", [(text,) for text in texts])
+    rows = rows.withColumn("text", F.col("raw").cast("string"))
+    shorthand = Shorthand(rows.where(F.col("text").isin("common", "=")), ["text"])
+    restored = shorthand.restore(shorthand.shorten(rows))
+    found = restored.select("raw", F.col("text").cast("binary"))
+    assert rows_of(found) == {(text, text): 1 for text in texts}
+
+
+def test_the_fact_build_shuffles_frequent_texts_as_numbers(spark, warehouse, monkeypatch):
+    events, songs = frame(spark, "staging_events", PLAYS), frame(spark, "staging_songs", [song()])
+    columns = FACT_SONGPLAY.names[1:]
+    expected = rows_of(star.songplays(events, songs), *columns)
+    joined, match = [], star.match_titles
+
+    def noting(plays, *others):
+        joined.append(plays)
+        return match(plays, *others)
+
+    monkeypatch.setattr(star, "match_titles", noting)
+    with settings(spark, AS_IF_LARGE), warehouse.transaction() as changes:
+        star.INSERT_SONGPLAYS.write(changes, events, songs)
+
+    assert joined[0].agg(F.max(F.length("user_agent"))).first()[0] <= 5
+    assert rows_of(warehouse.read(FACT_SONGPLAY), *columns) == expected
+    assert_files_sorted(warehouse)
+
+
+def assert_files_sorted(warehouse) -> None:
+    for file in stored_files(warehouse.read(FACT_SONGPLAY)):
+        keys = list(zip(*(file[name].to_pylist() for name in FACT_SONGPLAY.sort_key)))
+        assert keys == sorted(keys)
