@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinmart.functions import clock
 from spinmart.incremental import daily_plays, refresh
 from spinmart.lifecycle.upkeep import SIDE_TABLES
-from spinmart.operators.skew import lookup
+from spinmart.operators.skew import is_small, lookup
 from spinmart.plans import star
 from spinmart.sources.scratch import materialize
 from spinmart.sources.warehouse import Transaction, Warehouse
@@ -39,7 +39,10 @@ def remove_rows(changes: Transaction, table: Table, keys: DataFrame) -> None:
     rows = changes.read_folders(table, folders)
     if changes.revisions(table):
         folders, rows = changes.folders(table), changes.read(table, tracking=True)
-    changes.replace_folders(table, folders, lookup(rows, keys, keys.columns, "left_anti"))
+    # Broadcast keys only filter the files, whose rows were brought together when they were written.
+    placed = is_small(keys) and not changes.revisions(table)
+    kept = lookup(rows, keys, keys.columns, "left_anti")
+    changes.replace_folders(table, folders, kept, placed=placed)
 
 
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:

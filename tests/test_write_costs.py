@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS
 from spinmart.incremental import ledger
+from spinmart.lifecycle import removal
 from spinmart.operators.shorthand import Shorthand
 from spinmart.plans import star
 from spinmart.sources.warehouse import Transaction
@@ -99,3 +100,16 @@ def assert_files_sorted(warehouse) -> None:
     for file in stored_files(warehouse.read(FACT_SONGPLAY)):
         keys = list(zip(*(file[name].to_pylist() for name in FACT_SONGPLAY.sort_key)))
         assert keys == sorted(keys)
+
+
+def test_removing_a_few_users_does_not_shuffle_the_others(spark, warehouse, written):
+    events, songs = frame(spark, "staging_events", PLAYS), frame(spark, "staging_songs", [song()])
+    with warehouse.transaction() as changes:
+        star.INSERT_SONGPLAYS.write(changes, events, songs)
+    expected = rows_of(warehouse.read(FACT_SONGPLAY).where("user_id >= 3"))
+    with warehouse.transaction() as changes:
+        removal.remove_rows(changes, FACT_SONGPLAY, spark.range(3).toDF("user_id"))
+
+    assert " Exchange " not in plan_of(written["fact_songplay"])
+    assert rows_of(warehouse.read(FACT_SONGPLAY)) == expected
+    assert_files_sorted(warehouse)
