@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from spinmart.functions.clock import DAY_MS
 from spinmart.incremental import ledger
-from spinmart.lifecycle import removal
+from spinmart.lifecycle import diff, removal
 from spinmart.operators.shorthand import Shorthand
 from spinmart.plans import star
-from spinmart.sources.warehouse import Transaction
-from spinmart.tables import FACT_SONGPLAY
+from spinmart.sources.warehouse import Transaction, Warehouse
+from spinmart.tables import FACT_SONGPLAY, STAR_TABLES
 from tests.support import (
     AS_IF_LARGE,
     MONDAY_MS,
@@ -113,3 +113,25 @@ def test_removing_a_few_users_does_not_shuffle_the_others(spark, warehouse, writ
     assert " Exchange " not in plan_of(written["fact_songplay"])
     assert rows_of(warehouse.read(FACT_SONGPLAY)) == expected
     assert_files_sorted(warehouse)
+
+
+def test_large_facts_are_paired_on_short_texts_and_reviewed_in_full(
+    spark, warehouse, tmp_path, written
+):
+    stars, songs = [], frame(spark, "staging_songs", [song()])
+    for name, plays in {"old": PLAYS[:-30], "new": PLAYS[30:]}.items():
+        built = Warehouse(spark, str(tmp_path / name))
+        with built.transaction() as changes:
+            changes.create(*STAR_TABLES)
+            star.INSERT_SONGPLAYS.write(changes, frame(spark, "staging_events", plays), songs)
+        stars.append(built.snapshot())
+    with settings(spark, AS_IF_LARGE), warehouse.transaction() as review:
+        diff.write_differences(review, *stars)
+
+    assert "/shorthand-" in plan_of(written["fact_songplay_changes"])
+    columns = FACT_SONGPLAY.names[1:]
+    old, new = (rows_of(stored.read(FACT_SONGPLAY), *columns) for stored in stars)
+    changed = warehouse.read(diff.changed_rows(FACT_SONGPLAY))
+    assert rows_of(changed.where("rows_removed = 1"), *columns) == old - new
+    assert rows_of(changed.where("rows_added = 1"), *columns) == new - old
+    assert changed.count() == 60
