@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,23 @@ def test_splitting_distinct_stretches_equals_splitting_whole_texts(texts):
     assert parts == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text(string.printable + " " * 20 + "\x00\x7fé"))
+def test_every_kind_of_ascii_character_splits_as_by_the_pattern(text):
+    (words,) = split_words(pa.array([text]), np.ones((256, 256), bool))
+    found = words.distinct.cast(pa.string()).take(words.sequence).to_pylist()
+    assert found == regex.findall(SPLIT_PATTERN, text)
+
+
+def test_plain_stretches_are_split_without_the_pattern():
+    text = "Take 12kg, (or so)... it's très bien"
+    with mock.patch("spinmart.llm.vocabulary._SPLIT", wraps=regex.compile(SPLIT_PATTERN)) as split:
+        (words,) = split_words(pa.array([text]), np.ones((256, 256), bool))
+    assert [call.args[0] for call in split.findall.call_args_list] == [" it's", " très"]
+    found = words.distinct.cast(pa.string()).take(words.sequence).to_pylist()
+    assert found == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_the_query_equals_the_library(spark, tmp_path, sample_dir):
     dice = random.Random(1)
     texts = [*corpus.sample_texts(sample_dir)[:200], *corpus.ODD_TEXTS, " " * 20_000]
