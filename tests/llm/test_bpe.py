@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import string
 from unittest import mock
@@ -57,6 +58,53 @@ def test_plain_stretches_are_split_without_the_pattern():
     assert found == regex.findall(SPLIT_PATTERN, text)
 
 
+def test_line_breaks_and_accents_do_not_send_their_neighbours_through_the_pattern():
+    text = "one.\nTwo\nthree Köln schön\nböse"
+    joinable = np.ones((256, 256), bool)
+    joinable[:128, 128:] = joinable[128:, :128] = False
+    with mock.patch("spinmart.llm.vocabulary._SPLIT", wraps=regex.compile(SPLIT_PATTERN)) as split:
+        list(split_words(pa.array([text]), joinable))
+    assert [call.args[0] for call in split.findall.call_args_list] == ["\n", "ö"]
+
+
+def test_short_words_share_the_parts_that_no_token_joins():
+    (words,) = split_words(pa.array(["abxab", "xaab", "aabx"]), TINY.joinable_bytes())
+    assert words.distinct.to_pylist() == [b"ab", b"x", b"aab"]
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.text("arest''1.  \n\n\t\x1c\x85\u00a0àö”\u2003\u3000音\U0001f3b5"), min_size=1),
+    st.integers(0, 99),
+)
+def test_words_end_where_a_match_does_or_no_token_joins(texts, seed):
+    joinable = np.random.default_rng(seed).random((256, 256)) < 0.5
+    (words,) = split_words(pa.array(texts), joinable)
+    found = words.distinct.take(words.sequence).to_pylist()
+    for text, start, end in zip(texts, words.bounds[:-1], words.bounds[1:], strict=True):
+        expected = []
+        for match in map(str.encode, regex.findall(SPLIT_PATTERN, text)):
+            cuts = [n for n in range(1, len(match)) if not joinable[match[n - 1], match[n]]]
+            expected += [match[a:b] for a, b in zip([0, *cuts], [*cuts, None])]
+        assert found[start:end] == expected
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_the_leftmost_merge_wins_however_a_token_is_formed(spark, shuffled):
+    dice = random.Random(2)
+    merges = [bytes(piece) for size in (2, 3, 4) for piece in itertools.product(b"ab", repeat=size)]
+    pieces = [*(bytes([n]) for n in range(256)), *merges]
+    if shuffled:
+        dice.shuffle(pieces)
+    vocabulary = Vocabulary(tuple(pieces))
+    sizes = range(1, 32 if shuffled else 150)
+    texts = ["".join(dice.choices("aaabbc", k=size)) for size in sizes for _ in range(5)]
+    rows = table(spark, "n long, text string", enumerate(texts))
+    result = rows.withColumn("ids", bpe.encode_word(F.col("text").cast("binary"), vocabulary))
+    expected = library_encoder(vocabulary).encode_ordinary_batch(texts)
+    assert [row.ids for row in sorted(result.collect())] == expected
+
+
 def test_the_query_equals_the_library(spark, tmp_path, sample_dir):
     dice = random.Random(1)
     texts = [*corpus.sample_texts(sample_dir)[:200], *corpus.ODD_TEXTS, " " * 20_000]
