@@ -8,7 +8,7 @@ first of a later week. Those firsts are kept once more, apart, so a merge reads
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spinmart.functions import clock
@@ -53,8 +53,9 @@ def level_periods(events: DataFrame) -> DataFrame:
 def start_history(changes: Transaction, staged_events: DataFrame) -> None:
     """Store the history that the events of the full load tell."""
     sightings = materialize(_one_level_per_instant(_sightings(staged_events)), "sightings")
-    changes.overwrite(LEVEL_SIGHTINGS, _as_stored(sightings))
-    changes.overwrite(LEVEL_HISTORY, _periods(sightings))
+    openers = materialize(_openers(sightings), "openers")
+    changes.overwrite(LEVEL_SIGHTINGS, _as_stored(sightings, openers))
+    changes.overwrite(LEVEL_HISTORY, _periods(openers))
 
 
 def merge_history(changes: Transaction, events: DataFrame) -> None:
@@ -93,8 +94,9 @@ def _first_of_weeks(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("user_id", _week()).agg(first).select("user_id", "first.*")
 
 
-def _as_stored(sightings: DataFrame) -> DataFrame:
-    return _in_weeks(sightings, False).union(_in_weeks(_first_of_weeks(sightings), True))
+def _as_stored(sightings: DataFrame, openers: DataFrame | None = None) -> DataFrame:
+    firsts = _first_of_weeks(sightings if openers is None else openers)
+    return _in_weeks(sightings, False).union(_in_weeks(firsts, True))
 
 
 def _sightings(events: DataFrame) -> DataFrame:
@@ -106,6 +108,17 @@ def _one_level_per_instant(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("user_id", "ts").agg(F.min("level").alias("level"))
 
 
+def _openers(sightings: DataFrame) -> DataFrame:
+    """The sightings that may open a period or a week: each hour's first, and changes of level.
+
+    With one sighting per user and instant, an hour fits in a task however busy the user is.
+    """
+    hour = clock.floor_div(clock.epoch_second(), clock.HOUR_SECONDS)
+    previous = F.lag("level").over(Window.partitionBy("user_id", _week(), hour).orderBy("ts"))
+    marked = sightings.withColumn("repeats", F.col("level").eqNullSafe(previous))
+    return marked.where(~F.col("repeats")).drop("repeats")
+
+
 def _periods(sightings: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """The history told by sightings that have one level per user and instant."""
     timeline = (["user_id"], ["ts"])

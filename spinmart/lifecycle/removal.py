@@ -28,12 +28,18 @@ from spinmart.tables import (
 )
 
 
-def remove_rows(changes: Transaction, table: Table, keys: DataFrame) -> None:
-    """Remove the rows, superseded ones too, that match one of the distinct `keys`."""
+def remove_rows(
+    changes: Transaction, table: Table, keys: DataFrame, folders: list[str] | None = None
+) -> None:
+    """Remove the rows, superseded ones too, that match one of the distinct `keys`.
+
+    Args:
+        folders: All folders that hold such rows, if they are known and need not be searched for.
+    """
     if not changes.exists(table):
         return
-    stored = changes.read_located(table, changes.folders(table))
-    folders = changes.folders_of(table, lookup(stored, keys, keys.columns, "left_semi"))
+    if folders is None:
+        folders = _folders_holding(changes, table, keys)
     if not folders:
         return
     rows = changes.read_folders(table, folders)
@@ -45,6 +51,22 @@ def remove_rows(changes: Transaction, table: Table, keys: DataFrame) -> None:
     changes.replace_folders(table, folders, kept, placed=placed)
 
 
+def _folders_holding(changes: Transaction, table: Table, keys: DataFrame) -> list[str]:
+    """One match settles a folder, so its other files are searched only if its first has none."""
+
+    def search(paths: list[str]) -> list[str]:
+        return changes.folders_of(table, _matches(changes, table, paths, keys)) if paths else []
+
+    listed = {folder: changes.files_in(folder) for folder in changes.folders(table)}
+    found = search([paths[0] for paths in listed.values()])
+    unsettled = sorted(listed.keys() - found)
+    return found + search([path for folder in unsettled for path in listed[folder][1:]])
+
+
+def _matches(changes: Transaction, table: Table, paths: list[str], keys: DataFrame) -> DataFrame:
+    return lookup(changes.read_located(table, paths), keys, keys.columns, "left_semi")
+
+
 def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     """Remove every non-null `userid` of `requests` from all tables, and free the old versions.
 
@@ -58,9 +80,10 @@ def erase_users(warehouse: Warehouse, requests: DataFrame) -> list[str]:
     with warehouse.transaction() as changes, refresh.keeping_summaries(changes):
         users = materialize(requests.select("userid").dropna().distinct(), "erased-users")
         erased = _staged_events(changes, users)
+        known = {STAGING_EVENTS: changes.folders_of(STAGING_EVENTS, erased)}
         for table in (*STAR_TABLES, *SIDE_TABLES):
             for column in {"userid", "user_id"}.intersection(table.names):
-                remove_rows(changes, table, users.toDF(column))
+                remove_rows(changes, table, users.toDF(column), known.get(table))
         _drop_vacated_seconds(changes, erased)
         if changes.exists(daily_plays.DAILY_PLAYS):
             daily_plays.restate(changes, erased)
@@ -77,7 +100,8 @@ def withdraw_files(warehouse: Warehouse, damaged: DataFrame) -> None:
     with warehouse.transaction() as changes:
         paths = materialize(damaged.select("file_path").distinct(), "withdrawn-files")
         withdrawn = _staged_events(changes, paths)
-        for table in (STAGING_EVENTS, FACT_SONGPLAY, QUARANTINED_EVENTS):
+        remove_rows(changes, STAGING_EVENTS, paths, changes.folders_of(STAGING_EVENTS, withdrawn))
+        for table in (FACT_SONGPLAY, QUARANTINED_EVENTS):
             remove_rows(changes, table, paths)
         remove_rows(changes, LOAD_ERRORS, paths.withColumn("source", F.lit("logs")))
         _drop_vacated_seconds(changes, withdrawn)
@@ -91,8 +115,8 @@ def withdraw_files(warehouse: Warehouse, damaged: DataFrame) -> None:
 
 
 def _staged_events(changes: Transaction, keys: DataFrame) -> DataFrame:
-    chosen = lookup(changes.read(STAGING_EVENTS, tracking=True), keys, keys.columns, "left_semi")
-    return materialize(chosen.select("userid", "ts", "page"), "removed-events")
+    chosen = _matches(changes, STAGING_EVENTS, changes.folders(STAGING_EVENTS), keys)
+    return materialize(chosen.select("userid", "ts", "page", "folder"), "removed-events")
 
 
 def _drop_vacated_seconds(changes: Transaction, removed: DataFrame) -> None:

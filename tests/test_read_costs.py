@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from spinmart.errors import LoadRefused
+from spinmart.functions.clock import FURTHEST_MS, HOUR_MS
+from spinmart.incremental import level_history
+from spinmart.lifecycle import removal
 from spinmart.plans import load, star
-from spinmart.sources.warehouse import Transaction, Warehouse
+from spinmart.sources.warehouse import Snapshot, Transaction, Warehouse
 from spinmart.tables import DIM_TIME, DIM_USER, FACT_SONGPLAY, QUARANTINED_EVENTS, STAGING_EVENTS
 from tests.support import AS_IF_LARGE, MONDAY_MS, event, frame, plan_of, rows_of, settings, song
 
@@ -108,3 +111,84 @@ def test_an_empty_table_counts_zero_and_a_revised_row_once(spark, warehouse):
             changes.revise(DIM_USER, star.users(events))
     assert rows_of(empty) == {(0,): 1}
     assert rows_of(load.row_count(warehouse.snapshot(), DIM_USER)) == {(3,): 1}
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """The table and the paths of each search for rows to remove."""
+    made, read = [], Snapshot.read_located
+
+    def noting(stored, table, paths):
+        made.append((table, list(paths)))
+        return read(stored, table, paths)
+
+    monkeypatch.setattr(Snapshot, "read_located", noting)
+    return made
+
+
+@pytest.mark.parametrize("plans", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_folder_is_searched_to_its_end_only_without_a_match_in_its_first_file(
+    spark, warehouse, searches, plans
+):
+    def stage_a_file_each(changes, *users):
+        rows = frame(spark, "staging_events", [event(userid=user) for user in users])
+        with settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+            changes.append(STAGING_EVENTS, rows.coalesce(1))
+
+    with settings(spark, plans), warehouse.transaction() as changes:
+        for users in ((0, 1, 0), (1, None, 0), (None, 2, 2)):
+            stage_a_file_each(changes, *users)
+        folders = changes.folders(STAGING_EVENTS)
+        removal.remove_rows(changes, STAGING_EVENTS, spark.range(1).toDF("userid"))
+
+    read = [path for _, paths in searches for path in paths]
+    assert [sum(path.startswith(f"{folder}/") for path in read) for folder in folders] == [1, 3, 3]
+    assert rows_of(warehouse.read(STAGING_EVENTS), "userid") == {(1,): 2, (2,): 2, (None,): 2}
+    assert set(folders) & set(changes.folders(STAGING_EVENTS)) == {folders[2]}
+
+
+def test_an_erasure_looks_for_its_users_in_staging_once(spark, warehouse, monkeypatch):
+    load.append(warehouse, steps_for(spark, EVENTS))
+    staged = warehouse.read(STAGING_EVENTS)
+    staged_files, others = set(staged.inputFiles()), rows_of(staged.where("NOT userid <=> 1"))
+    joins, lookup = [], removal.lookup
+
+    def noting(rows, keys, on, how):
+        if staged_files & set(rows.inputFiles()):
+            joins.append(how)
+        return lookup(rows, keys, on, how)
+
+    monkeypatch.setattr(removal, "lookup", noting)
+    removal.erase_users(warehouse, spark.sql("SELECT explode(array(1L, 1L, NULL, 99L)) AS userid"))
+    assert joins == ["left_semi", "left_anti"]
+    assert rows_of(warehouse.read(STAGING_EVENTS)) == others
+
+
+def test_the_level_history_starts_from_the_few_sightings_that_matter(spark, warehouse, monkeypatch):
+    steady = [event(ts=MONDAY_MS + 10_000 * n) for n in range(-500, 500)]
+    borders = (-FURTHEST_MS, -1000, 0, MONDAY_MS, MONDAY_MS + HOUR_MS, FURTHEST_MS)
+    odd = [
+        event(userid=user, ts=border + step, level=level)
+        for user, levels in {2: ["free"] * 3, 3: ["free", "paid", "free"]}.items()
+        for border in borders
+        for step, level in enumerate(levels, start=-1)
+    ]
+    tied = [event(userid=3, level=level) for level in ("free", None)]
+    events = frame(spark, "staging_events", 2 * (steady + odd + tied + ODD_EVENTS))
+    sightings = level_history._one_level_per_instant(level_history._sightings(events))
+    history = rows_of(level_history.level_periods(events))
+    given, periods = [], level_history._periods
+
+    def noting(rows):
+        given.append(rows.count())
+        return periods(rows)
+
+    monkeypatch.setattr(level_history, "_periods", noting)
+    with warehouse.transaction() as changes:
+        level_history.start_history(changes, events)
+
+    assert given[0] < sightings.count() / 10
+    assert rows_of(warehouse.read(level_history.LEVEL_HISTORY)) == history
+    stored = warehouse.read(level_history.LEVEL_SIGHTINGS, tracking=True)
+    expected = level_history._as_stored(sightings)
+    assert stored.exceptAll(expected).isEmpty() and expected.exceptAll(stored).isEmpty()
