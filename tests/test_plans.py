@@ -45,6 +45,12 @@ def test_the_time_dimension_shuffles_bare_seconds(data):
     assert scanned_columns(plan) == [{"ts"}]
 
 
+def test_session_summaries_shuffle_once_and_without_the_long_texts(data):
+    above, below = plan_of(sessions.summaries(data.events)).split("Exchange")
+    assert re.match(r" hashpartitioning\(userid#\w+, sessionid#\w+, 8\)", below)
+    assert "sha2" in below and not re.search("useragent|location|song#", above)
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(data):
     parsed = staging.parse_logs(data.read("log_lines"), LOG_KEYS)
     filtered = parsed.where(staging.is_rejected()).where("userid > 0")

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from spinmart.functions.clock import DAY_MS, HOUR_MS
 from spinmart.quality.delivery import daily_volume
-from spinmart.reports import queries, subscriptions
-from tests.support import MONDAY_MS, event, frame, rows_of, write_dataset
+from spinmart.reports import queries, sessions, subscriptions
+from spinmart.tables import STAGING_EVENTS, TEXT
+from tests.support import (
+    MONDAY_MS,
+    assert_matches_sql,
+    event,
+    frame,
+    plan_of,
+    rows_of,
+    write_dataset,
+)
 
 
 def test_unset_clocks_raise_no_alert_and_a_missing_last_day_does(spark):
@@ -41,3 +53,28 @@ def test_a_resent_play_is_paid_once_and_an_undated_one_not_at_all(spark):
     events = frame(spark, "staging_events", [play | {"level": "paid"} for play in plays])
     shares = {(date(2021, 1, 1), artist, 1, 0.5, 0.5): 1 for artist in ("Band", "Duo")}
     assert rows_of(subscriptions.royalty_shares(events)) == shares
+
+
+@pytest.mark.parametrize("hot_plays", [0, 3_000], ids=["ordinary", "hot"])
+def test_session_events_are_copies_only_if_equal_in_every_column(spark, tmp_path, hot_plays):
+    one_apart = [
+        event(**{field.name: value})
+        for field in STAGING_EVENTS.columns
+        for value in (None, "" if field.dataType == TEXT else 7)
+    ]
+    lengths = [event(length=length) for length in (0.0, -0.0, float("nan"), float("inf"))]
+    no_plays = [event(userid=2, page=page, artist=a) for page in ("Home", None) for a in "AB"]
+    busy = [event(ts=MONDAY_MS + n // 4, artist=str(n % 3)) for n in range(hot_plays)]
+    events = 2 * [*one_apart, *lengths, *no_plays, {}] + busy
+    folder = write_dataset(tmp_path, staging_events=events)
+
+    report = queries.session_summary(spark, folder)
+    assert ("Union" in plan_of(report)) == bool(hot_plays)
+    assert_matches_sql(report, "session_summary", folder)
+
+
+def test_session_events_that_differ_only_in_broken_bytes_both_count(spark):
+    # The broken UTF-8 is made up for the test.
+    events = frame(spark, "staging_events", [event(song=raw) for raw in ("FF", "FE", "FE")])
+    broken = events.withColumn("song", F.unhex("song").cast("string"))
+    assert rows_of(sessions.summaries(broken), "event_count", "artists") == {(2, 1): 1}
